@@ -33,6 +33,11 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({epoch_micros(moment)})"
 
 
+def interval(duration: timedelta) -> str:
+    """A duration as Spark's windows and watermarks take it."""
+    return f"{micros(duration)} microseconds"
+
+
 def shifted(time: str, duration: timedelta) -> str:
     return f"timestamp_micros(unix_micros({time}) + {micros(duration)})"
 

@@ -87,14 +87,15 @@ def percent_change(current: Mean, previous: Mean) -> str:
 def means_differ(current: Mean, previous: Mean, threshold: str) -> str:
     """Whether ``current`` is at least ``threshold`` percent away from a non-zero ``previous``.
 
-    False, never null, where a mean is missing. Doubles dismiss the moves that are clearly too
-    small; the others must lie on or outside one of the two exact bounds.
+    False, never null, where a mean is missing. Doubles settle the moves that are clearly smaller
+    or larger; a close call must lie on or outside one of the two exact bounds.
     """
     step = f"bigint({threshold} * {_PARTS // 100})"
-    rough = f"abs(try_divide({current.value}, {previous.value}) - 1) * {_PARTS}"
+    excess = f"(abs(try_divide({current.value}, {previous.value}) - 1) * {_PARTS} - {step})"
     upper = _side(current, previous, f"({_PARTS} + {step})")
     lower = _side(current, previous, f"({_PARTS} - {step})")
-    return f"CASE WHEN {rough} > {step} - 0.001D THEN {upper} * {lower} >= 0 ELSE false END"
+    return f"""CASE WHEN {excess} > -0.001D
+        THEN if({excess} > 0.001D, true, {upper} * {lower} >= 0) ELSE false END"""
 
 
 def _side(current: Mean, previous: Mean, parts: str) -> str:
@@ -106,8 +107,9 @@ def _side(current: Mean, previous: Mean, parts: str) -> str:
     """
     limit = f"({_PARTS} + abs({parts}))"
     lead = f"{current.whole} * {_PARTS} - {previous.whole} * {parts}"
+    clamped = f"greatest(least({lead}, {limit}), -{limit})"
     return f"""sign(
-        greatest(least({lead}, {limit}), -{limit}) * {current.count} * {previous.count}
+        {clamped} * {_UNITS_PER_ONE} * {current.count} * {previous.count}
         + {current.rest} * {_PARTS} * {previous.count}
         - {previous.rest} * {parts} * {current.count})"""
 

@@ -30,11 +30,22 @@ def text(value: str) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` equals one of some texts; false if there are none."""
+    listed = ", ".join(map(text, texts))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def folder_name(value: str) -> str:
     """A short, portable folder name for any text: a readable stem and a hash of the exact text.
 
     Symbols can be empty, very long, full of separators or equal but for case, and none of that
     survives as a path. Readers still filter on the real column, so a hash collision is harmless.
     """
-    stem = f"left(regexp_replace(lower({value}), '[^a-z0-9]', ''), 24)"
-    return f"concat({stem}, '-', lower(hex(xxhash64({value}))))"
+    stem = f"left(regexp_replace({value}, '[^A-Za-z0-9]', ''), 24)"
+    return f"concat({stem}, '-', hex(xxhash64({value})))"
+
+
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Spark's hash skips nulls, so nullness is hashed as well."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"

@@ -1,0 +1,100 @@
+"""Run ingest, view refresh and monitoring in order, over one folder of outputs."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.functions.clock import shifted, utc_date
+from tickloom.functions.expressions import named
+from tickloom.jobs.monitor import monitor_new_marks
+from tickloom.jobs.views import read_view, refresh_changed_days
+from tickloom.operators.changes import DEFAULT_RULE, Rule
+from tickloom.operators.messages import MAIN_TOPIC, anomaly_topics
+from tickloom.sources.landing import stream_responses
+from tickloom.sources.ticks import TickTable, read_ticks
+from tickloom.sources.topics import Broker, Topics
+from tickloom.streaming.ingest import ingest_stream
+from tickloom.streaming.job import StreamJob
+
+JOBS = ("ingest", "view", "monitor")
+
+
+@dataclass(frozen=True)
+class Deployment:
+    """Where responses land, where the outputs go, and what to watch for."""
+
+    landing: str
+    root: str
+    coins: Collection[str] | None = None
+    drop_repeats: bool = False
+    rule: Rule = DEFAULT_RULE
+    topic: str = MAIN_TOPIC
+    broker: Broker | None = None
+    archive: str | None = None
+
+    @property
+    def table(self) -> str:
+        return f"{self.root}/ticks"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def view(self) -> str:
+        return f"{self.root}/daily_view"
+
+    @property
+    def topics(self) -> Topics:
+        return Topics(f"{self.root}/topics", self.broker)
+
+    @property
+    def ingest_progress(self) -> str:
+        return f"{self.root}/ingest_progress"
+
+    def ingest_job(self, spark: SparkSession) -> StreamJob:
+        responses = stream_responses(spark, self.landing, self.coins)
+        return ingest_stream(responses, self.table, self.quarantine, self.drop_repeats)
+
+
+def run_jobs(
+    spark: SparkSession,
+    site: Deployment,
+    jobs: Collection[str] = JOBS,
+    until: datetime | None = None,
+) -> None:
+    """Run some of the three jobs, or all. Each takes up only what is new, so retries are safe.
+
+    Monitoring covers the marks up to ``until``, or else up to the newest tick.
+    """
+    if unknown := set(jobs) - set(JOBS):
+        raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOBS}")
+    TickTable.at(spark, site.table)
+    if "ingest" in jobs:
+        site.ingest_job(spark).catch_up(site.ingest_progress)
+    if "view" in jobs:
+        refresh_changed_days(spark, site.table, site.view, archive=site.archive)
+    if "monitor" in jobs:
+        monitor_new_marks(spark, site.table, site.topics, until, site.rule, site.topic)
+
+
+def daily_report(spark: SparkSession, site: Deployment) -> DataFrame:
+    """Ticks, bars, messages and alerts per UTC day, counted from what the jobs wrote."""
+    topics = {"n_messages": site.topic}
+    topics |= {f"{metric}_alerts": name for metric, name in anomaly_topics(site.topic).items()}
+    window_start = shifted("as_of", -site.rule.window)
+    outputs = (
+        read_ticks(spark, site.table).select(*named(day=utc_date("timestamp"), n_ticks="true")),
+        read_view(spark, site.view).select(*named(day=utc_date("day"), n_bars="true")),
+        site.topics.read(spark).select(
+            *named(day=utc_date(window_start), **{c: f"topic = '{t}'" for c, t in topics.items()})
+        ),
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
+        .groupBy("day")
+        .agg(*named(**{name: f"count_if({name})" for name in ("n_ticks", "n_bars", *topics)}))
+    )

@@ -1,14 +1,21 @@
 """Alerts, one row each, and what can be read from their history."""
 
 from collections.abc import Iterable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import micros, period_number, shifted, utc_date
 from tickloom.functions.exact import Mean, percent_change, totals
 from tickloom.functions.expressions import named, over
-from tickloom.operators.changes import DEFAULT_RULE, METRICS, Rule, compare_at_marks, means
+from tickloom.operators.changes import (
+    DEFAULT_RULE,
+    METRICS,
+    Rule,
+    compare_at,
+    compare_at_marks,
+    means,
+)
 from tickloom.operators.slices import OWN_SLICE, SERIES_SLICE, sliced_with_overlap
 from tickloom.schema import SERIES
 
@@ -47,6 +54,11 @@ def alerts_of(comparisons: DataFrame, rule: Rule, metrics: Iterable[str] = METRI
     )
 
 
+def alerts_at(ticks: DataFrame, as_of: datetime, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """The alerts of one instant."""
+    return alerts_of(compare_at(ticks, as_of, rule.window), rule)
+
+
 def alerts_at_marks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Every alert of the history, at clock-aligned marks."""
     return alerts_of(compare_at_marks(ticks, rule.window), rule)

@@ -6,7 +6,7 @@ from math import gcd
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import MINUTE, micros, period_end, shifted
+from tickloom.functions.clock import MINUTE, micros, period_end, shifted, utc_date
 from tickloom.functions.exact import Mean, Percent, means_differ, percent, percent_change
 from tickloom.functions.expressions import named, over
 from tickloom.operators.alerts import CAN_ALERT, CURRENT, PREVIOUS, by_metric
@@ -14,6 +14,7 @@ from tickloom.operators.changes import (
     DEFAULT_RULE,
     METRICS,
     Rule,
+    changes_at_marks,
     compare_at_marks,
     means,
     metric_totals,
@@ -111,6 +112,26 @@ def lateness_errors(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     )
 
 
+def downtime_losses(ticks: DataFrame, runs: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Per day, the marks with ticks, those for which a run started, and the alerts of the others."""
+    watched = runs.groupBy(*named(as_of="scheduled_at")).agg(*named(starts="count(started_at)"))
+    return (
+        changes_at_marks(ticks, rule)
+        .groupBy("as_of")
+        .agg(*named(alerts="count_if(price_alert) + count_if(volume_alert)"))
+        .join(watched, "as_of", "left")
+        .groupBy(*named(day=utc_date(shifted("as_of", -rule.window))))
+        .agg(
+            *named(
+                n_marks="count(*)",
+                n_watched="count_if(starts > 0)",
+                n_alerts="sum(alerts)",
+                n_missed="sum(if(starts > 0, 0, alerts))",
+            )
+        )
+    )
+
+
 def follow_through(ticks: DataFrame, rule: Rule = DEFAULT_RULE, windows_later: int = 3) -> DataFrame:
     """Whether each price alert had ``held``, ``faded`` or ``reversed`` some windows later."""
     current, previous = means("price")

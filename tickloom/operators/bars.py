@@ -23,14 +23,14 @@ DAILY_BAR_COLUMNS = (*SERIES, *MEASURES, "day")
 
 _DAY = period_start("timestamp", DAY)
 _PRICED = "last_price IS NOT NULL"
+_EXTREMES = {"high_price": "max(last_price)", "low_price": "min(last_price)"}
 _OPEN_RULES = {"lowest": "min(last_price)", "first": earliest("last_price")}
 
 
 def _measures(open_price: str, close_price: str) -> dict[str, str]:
     return {
         "open_price": open_price,
-        "high_price": "max(last_price)",
-        "low_price": "min(last_price)",
+        **_EXTREMES,
         "close_price": close_price,
         "total_volume": "sum(volume)",
     }
@@ -75,11 +75,11 @@ def merge_daily_bars(parts: DataFrame) -> DataFrame:
 
 
 def daily_closes(ticks: DataFrame) -> DataFrame:
-    """Each series' ``close_price`` per ``day``, leaving out days that close without a price."""
+    """Each series' close, high and low per ``day``, but for days that close without a price."""
     return (
         ticks.where("timestamp IS NOT NULL")
         .groupBy(*SERIES, *named(day=utc_date("timestamp")))
-        .agg(*named(close_price=latest("last_price")))
+        .agg(*named(close_price=latest("last_price"), **_EXTREMES))
         .where("close_price IS NOT NULL")
     )
 

@@ -90,6 +90,35 @@ def return_volatility(closes: DataFrame, days: int = 14) -> DataFrame:
     )
 
 
+def average_true_range(closes: DataFrame, bars: int = 14) -> DataFrame:
+    """Each day's range, stretched to reach the close before, and its mean over ``bars`` days."""
+    before = f"lag(close_price) {_BY_DAY}"
+    span = f"greatest(high_price, {before}) - least(low_price, {before})"
+    mean = f"double(sum(span) {_last(bars)}) / {bars}"
+    return closes.selectExpr(*_CLOSE, f"{span} AS span").selectExpr(
+        *_CLOSE,
+        "double(span) AS true_range",
+        f"CASE WHEN row_number() {_BY_DAY} >= {bars} THEN {mean} END AS average_range",
+    )
+
+
+def stochastic_oscillator(closes: DataFrame, bars: int = 14, smoothing: int = 3) -> DataFrame:
+    """Where the close lies between the low and the high of the last ``bars`` days, in percent.
+
+    ``percent_k`` is null if the price never moved; ``percent_d`` is its mean over ``smoothing``
+    bars, null unless all of them have one.
+    """
+    low, high = f"min(low_price) {_last(bars)}", f"max(high_price) {_last(bars)}"
+    position = f"100 * try_divide(double(close_price - {low}), double({high} - {low}))"
+    complete = f"count(percent_k) {_last(smoothing)} = {smoothing}"
+    return (
+        closes.selectExpr(*_CLOSE, f"{position} AS percent_k", f"row_number() {_BY_DAY} AS n")
+        .where(f"n >= {bars}")
+        .drop("n")
+        .selectExpr("*", f"if({complete}, avg(percent_k) {_last(smoothing)}, NULL) AS percent_d")
+    )
+
+
 def _moves(closes: DataFrame, bars: int) -> DataFrame:
     """Add each close's ``gain`` and ``loss``, and their sums once ``bars`` moves are known."""
     move = f"close_price - lag(close_price) {_BY_DAY}"

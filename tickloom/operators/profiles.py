@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
-from tickloom.functions.expressions import named
+from tickloom.functions.expressions import named, row_hash
 from tickloom.schema import SERIES, SNAPSHOT
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -17,9 +17,9 @@ def inventory(ticks: DataFrame, *keys: str | Column) -> DataFrame:
     )
 
 
-def daily_coverage(ticks: DataFrame) -> DataFrame:
-    """Ticks, series and volume per UTC day."""
-    return ticks.groupBy(*named(day=utc_date("timestamp"))).agg(
+def daily_coverage(ticks: DataFrame, *keys: str | Column) -> DataFrame:
+    """Ticks, series and volume per UTC day and any further ``keys``."""
+    return ticks.groupBy(*named(day=utc_date("timestamp")), *keys).agg(
         *named(
             n_ticks="count(*)",
             n_series=f"count(DISTINCT struct({', '.join(SERIES)}))",
@@ -60,9 +60,7 @@ def distinct_estimates(ticks: DataFrame, days: int = 7, precision: int = 14) ->
     """
 
     def sketch(columns: tuple[str, ...]) -> str:
-        # The hash skips nulls, so each column's nullness is hashed as well.
-        parts = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-        return f"hll_sketch_agg(xxhash64({parts}), {precision})"
+        return f"hll_sketch_agg({row_hash(columns)}, {precision})"
 
     merged = {
         "n_ticks": "max(n_ticks) FILTER (WHERE age = 0)",

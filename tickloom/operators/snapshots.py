@@ -12,7 +12,7 @@ from tickloom.functions.expressions import named
 from tickloom.schema import SNAPSHOT
 
 
-def _one_per(rows: DataFrame, keys: Iterable[str], pick: str, order: str, **extra: str) -> DataFrame:
+def one_per(rows: DataFrame, keys: Iterable[str], pick: str, order: str, **extra: str) -> DataFrame:
     """The whole row that the aggregate ``pick`` chooses by ``order``, plus ``extra`` aggregates."""
     keys, columns = tuple(keys), rows.columns
     others = [name for name in columns if name not in keys and name not in extra]
@@ -28,14 +28,14 @@ def _one_per(rows: DataFrame, keys: Iterable[str], pick: str, order: str, **extr
 
 def first_ticks(ticks: DataFrame) -> DataFrame:
     """The tick with the lowest id of every snapshot."""
-    return _one_per(ticks, SNAPSHOT, "min_by", "id")
+    return one_per(ticks, SNAPSHOT, "min_by", "id")
 
 
 def first_ticks_with_copies(ticks: DataFrame) -> DataFrame:
     """``first_ticks`` plus the number of ``copies`` and whether they are ``conflicting``."""
     quote = "struct(last_price, volume)"
     conflicting = f"min({quote}) != max({quote})"
-    return _one_per(ticks, SNAPSHOT, "min_by", "id", copies="count(*)", conflicting=conflicting)
+    return one_per(ticks, SNAPSHOT, "min_by", "id", copies="count(*)", conflicting=conflicting)
 
 
 def clean_quotes(ticks: DataFrame) -> DataFrame:
@@ -51,36 +51,47 @@ def clean_quotes(ticks: DataFrame) -> DataFrame:
     return first_ticks(quotes).where("NOT flagged").drop("flagged")
 
 
-def latest_fetches(stored: DataFrame, incoming: DataFrame, load: int) -> DataFrame:
-    """Merge ticks into rows of one snapshot each. The later fetch wins, then the higher id.
+def latest_fetches(loaded: DataFrame) -> DataFrame:
+    """One row per snapshot: the latest fetch, then the highest id, then the earliest load.
 
-    ``first_load`` and ``last_load`` tell which load brought a snapshot and which its values. The
-    stored row wins a full tie, so merging the same ticks again changes nothing.
+    The rows carry a ``first_load`` and a ``last_load``. As the earlier load wins a full tie,
+    loading the same ticks again changes nothing.
     """
-    labelled = incoming.selectExpr("*", f"{load}L AS first_load", f"{load}L AS last_load")
-    return _one_per(
-        stored.unionByName(labelled),
-        SNAPSHOT,
-        "max_by",
-        "struct(last_fetch_at, id, -last_load)",
-        first_load="min(first_load)",
-    )
+    order = "struct(last_fetch_at, id, -last_load)"
+    return one_per(loaded, SNAPSHOT, "max_by", order, first_load="min(first_load)")
 
 
-def id_range(ticks: DataFrame) -> tuple[int, int] | None:
-    """The least and the greatest id, or None without ticks."""
-    lowest, highest = ticks.selectExpr("min(id)", "max(id)").first()
+def value_range(rows: DataFrame, value: str) -> tuple[int, int] | None:
+    """The least and the greatest of an integer ``value``, or None if there is none."""
+    lowest, highest = rows.selectExpr(f"min({value})", f"max({value})").first()
     return None if lowest is None else (lowest, highest)
 
 
-def unseen_ticks(increment: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each tick of ``increment`` whose id is not stored yet, once.
+def not_among(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
+    """One of ``rows`` for each value of the column ``serial`` that ``stored`` lacks.
 
-    Ids rise with arrival, so limiting the stored side to the increment's id range lets Parquet
-    statistics skip nearly all of the history.
+    Serial numbers rise with arrival, so limiting the stored side to the range of the new ones lets
+    Parquet statistics skip nearly all of the history.
     """
-    ids = id_range(increment)
-    if ids is None:
-        return increment
-    known = stored.where(f"id BETWEEN {ids[0]} AND {ids[1]}").select("id")
-    return increment.dropDuplicates(["id"]).join(known, "id", "left_anti")
+    numbers = value_range(rows, serial)
+    if numbers is None:
+        return rows
+    known = stored.where(f"{serial} BETWEEN {numbers[0]} AND {numbers[1]}").select(serial)
+    return rows.dropDuplicates([serial]).join(known.distinct(), serial, "left_anti")
+
+
+def unseen_ticks(increment: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each tick of ``increment`` whose id is not stored yet, once."""
+    return not_among(increment, stored, "id")
+
+
+def unseen_snapshots(ticks: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first tick of each snapshot that is not among ``stored``, a table without repeats."""
+    # Inside a struct, a null market or time equals another.
+    snapshot = f"struct({', '.join(SNAPSHOT)}) AS _snapshot"
+    return (
+        first_ticks(ticks)
+        .selectExpr("*", snapshot)
+        .join(stored.selectExpr(snapshot), "_snapshot", "left_anti")
+        .drop("_snapshot")
+    )

@@ -73,7 +73,8 @@ def _as_stored(field: TickerField) -> str:
         return f"CASE coalesce({value}, 'false') WHEN 'true' THEN true WHEN 'false' THEN false END"
     if field.is_number:
         # Rounding 1e-999999999 digit by digit would stall the task, or fail it.
-        vanishing = f"contains(lower({value}), 'e') AND try_cast({value} AS DOUBLE) = 0"
+        has_exponent = f"(contains({value}, 'e') OR contains({value}, 'E'))"
+        vanishing = f"{has_exponent} AND try_cast({value} AS DOUBLE) = 0"
         return f"try_cast(if({vanishing}, '0', {value}) AS {field.type.simpleString()})"
     return value
 

@@ -38,14 +38,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a runtime setting a value for the length of a block."""
-    before = spark.conf.get(name)
-    if before == value:
-        yield
-        return
-    spark.conf.set(name, value)
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give runtime settings other values for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

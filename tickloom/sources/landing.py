@@ -1,20 +1,22 @@
 """The landing area: raw API responses as JSON lines, in one folder per coin.
 
 Each line holds one response with its body as untouched text, so a broken body is still a readable
-record. Whatever polls the API writes here; everything else reads from here.
+record. A line that is itself torn is read as the body of a response without a status, which sends
+it to quarantine. Whatever polls the API writes here; everything else reads from here.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import folder_name, named, text
+from tickloom.functions.expressions import folder_name, named, one_of, text
 from tickloom.schema import RESPONSE_SCHEMA
 
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, coin string"
-_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST"}
+_LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, torn_line string, coin string"
+_READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "torn_line"}
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:
@@ -51,7 +53,7 @@ def stream_responses(
 
 def _of_coins(landed: DataFrame, coins: Collection[str] | None) -> DataFrame:
     if coins is not None:
-        ids = [text(coin) for coin in coins] or ["NULL"]
-        folders = ", ".join(map(folder_name, ids))
-        landed = landed.where(f"coin IN ({folders}) AND coin_id IN ({', '.join(ids)})")
-    return landed.drop("coin")
+        folders = ", ".join(folder_name(text(coin)) for coin in coins) or "NULL"
+        asked_for = f"coin_id IS NULL OR {one_of('coin_id', coins)}"
+        landed = landed.where(f"coin IN ({folders}) AND ({asked_for})")
+    return landed.withColumn("body", F.expr("coalesce(body, torn_line)")).drop("coin", "torn_line")

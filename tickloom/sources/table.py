@@ -13,18 +13,25 @@ folder behind. ``unused_folders`` tells an operator what may be expired.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_date
 from tickloom.functions.expressions import named
-from tickloom.session import setting
+from tickloom.session import overriding
 from tickloom.sources.files import Folder
+from tickloom.sources.partitions import Layout
+
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Opening a file takes time however small it is, so small writes use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -51,21 +58,33 @@ class Staged(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """One state of a table: the ``writes`` in each partition, and the ``notes`` of its jobs."""
+
     columns: dict[str, str]
-    layout: dict[str, str]
+    layout: Layout
     number: int = 0
     appends: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        names = sorted(self.writes if partitions is None else set(partitions))
+        return [f"data/{write}/{name}" for name in names for write in self.writes.get(name, ())]
+
+    def differing_from(self, other: Self) -> list[str]:
+        names = {*self.writes, *other.writes}
+        return sorted(name for name in names if self.writes.get(name) != other.writes.get(name))
 
-def by_day(time: str) -> dict[str, str]:
-    """The layout with one partition per UTC day of a timestamp column, and one for nulls."""
-    return {"utc_day": f"coalesce(string({utc_date(time)}), 'none')"}
 
+def column_types(schema: StructType | str) -> dict[str, str]:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {column.name: column.dataType.simpleString() for column in columns}
 
-def column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+
+def require_columns(found: StructType | str, expected: dict[str, str]) -> None:
+    differing = set(column_types(found).items()) ^ set(expected.items())
+    if differing:
+        raise SchemaMismatch(f"columns differ from those of the table: {sorted(differing)}")
 
 
 class Table:
@@ -74,8 +93,6 @@ class Table:
     One job may append at a time. Others may meanwhile replace partitions that it doesn't touch.
     """
 
-    sort_columns: tuple[str, ...] = ()
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -89,14 +106,15 @@ class Table:
 
     @classmethod
     def create_if_absent(
-        cls, spark: SparkSession, location: str, schema: StructType, layout: Mapping[str, str]
+        cls, spark: SparkSession, location: str, schema: StructType | str, layout: Layout
     ) -> Self:
-        """Open a table. ``layout`` maps each folder level to SQL giving a path-safe text."""
-        first = Version(column_types(schema), dict(layout))
-        if not cls.exists(spark, location):
-            Folder(spark, location).create_text(_version_file(0), json.dumps(asdict(first)))
+        """Open a table, which must have these columns and this layout if it exists already."""
+        folder = Folder(spark, location)
+        if not folder.has(_version_file(0)):
+            first = Version(column_types(schema), layout)
+            folder.create_text(_version_file(0), json.dumps(asdict(first)))
         table = cls(spark, location)
-        table.check_columns(schema)
+        require_columns(schema, table.version.columns)
         if list(table.version.layout) != list(layout):
             raise SchemaMismatch(f"{location} is divided by {list(table.version.layout)}")
         return table
@@ -117,19 +135,17 @@ class Table:
 
     def changed_since(self, number: int) -> list[str]:
         """The partitions that were written or dropped after version ``number``."""
-        return _differing(self._load(number), self.version)
+        return self.version.differing_from(self._load(number))
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.version.notes.get(batch.writer) == batch.number
 
-    def check_columns(self, schema: StructType) -> None:
-        differing = set(column_types(schema).items()) ^ set(self.version.columns.items())
-        if differing:
-            raise SchemaMismatch(f"columns differ from {self.folder.location}: {sorted(differing)}")
-
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others are not even listed."""
-        return self._scan(self._folders(partitions))
+        return self._scan(self.version.folders(partitions))
+
+    def read_written_after(self, earlier: Version) -> DataFrame:
+        return self._scan(sorted(set(self.version.folders()) - set(earlier.folders())))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan([f"data/{staged.write}/{name}" for name in staged.partitions])
@@ -138,9 +154,8 @@ class Table:
         """The number of data files and their bytes per partition, from listings alone."""
         depth = len(self.version.layout)
         partition = f"array_join(slice(split(path, '/'), -{depth + 1}, {depth}), '/')"
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return (
-            files.load(self._paths(self._folders()))
+            self._list(self.spark.read.format("binaryFile"), self.version.folders())
             .groupBy(*named(partition=partition))
             .agg(*named(n_files="count(*)", n_bytes="sum(length)"))
         )
@@ -148,7 +163,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders outside this version: superseded, abandoned, or still being written."""
         present = self.folder.find("data/*" + "/*=*" * len(self.version.layout))
-        return self._paths(sorted(set(present) - set(self._folders())))
+        return self._paths(sorted(set(present) - set(self.version.folders())))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **notes: int) -> None:
         """Add rows, unless ``batch`` is the one that its writer stored last."""
@@ -173,15 +188,15 @@ class Table:
 
     def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
         """Write rows to a new folder. Rebalancing merges small partitions and splits hot ones."""
-        self.check_columns(rows.schema)
+        require_columns(rows.schema, self.version.columns)
         write, layout = uuid4().hex, self.version.layout
         placed = rows.selectExpr(*self.version.columns).select("*", *named(**layout))
         if rebalance:
             placed = placed.hint("rebalance", *layout)
-        writer = placed.sortWithinPartitions(*layout, *self.sort_columns).write.partitionBy(*layout)
-        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-        with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            writer.parquet(f"{self.folder.location}/data/{write}")
+        # Files in time order let a reader of the last ten minutes skip the rest of the day.
+        in_order = placed.sortWithinPartitions(*layout, *{"timestamp"} & set(self.version.columns))
+        with overriding(rows.sparkSession, _WRITE_SETTINGS):
+            in_order.write.partitionBy(*layout).parquet(f"{self.folder.location}/data/{write}")
         written = self.folder.find(f"data/{write}" + "/*=*" * len(layout))
         return Staged(write, [name.removeprefix(f"data/{write}/") for name in written])
 
@@ -198,33 +213,34 @@ class Table:
         newest = self.version if number == self.version.number else self._load(number)
         appending = bool(set(staged.partitions) - replaced)
         overtaken = appending and newest.appends != self.version.appends
-        if overtaken or replaced.intersection(_differing(self.version, newest)):
+        if overtaken or replaced.intersection(newest.differing_from(self.version)):
             raise WriteConflict(f"{self.folder.location} changed during the write")
 
         writes = {name: kept for name, kept in newest.writes.items() if name not in replaced}
         for name in staged.partitions:
             writes[name] = [*writes.get(name, ()), staged.write]
-        following = replace(
-            newest,
-            number=number + 1,
-            appends=newest.appends + appending,
-            writes=writes,
-            notes={**newest.notes, **notes, **dict([batch] if batch else [])},
-        )
-        self.folder.create_text(_version_file(following.number), json.dumps(asdict(following)))
-        self.version = following
-
-    def _folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        names = self.partitions if partitions is None else sorted(set(partitions))
-        return [f"data/{w}/{name}" for name in names for w in self.version.writes.get(name, ())]
+        if batch:
+            notes[batch.writer] = batch.number
+        changed = replace(newest, writes=writes, notes={**newest.notes, **notes})
+        if changed != newest:
+            changed = replace(changed, number=number + 1, appends=newest.appends + appending)
+            self.folder.create_text(_version_file(changed.number), json.dumps(asdict(changed)))
+        self.version = changed
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.folder.location}/{name}" for name in folders]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in self.version.columns.items())
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*self._paths(folders)) if folders else reader.parquet().limit(0)
+        return self._list(self.spark.read.format("parquet").schema(schema), folders)
+
+    def _list(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        """Load folders with one listing task per core, where Spark would start one per folder."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with overriding(self.spark, listing):
+            rows = reader.load(self._paths(folders), recursiveFileLookup=True)
+        return rows if folders else rows.limit(0)
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self.folder.read_text(_version_file(number))))
@@ -243,8 +259,3 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
-
-
-def _differing(old: Version, new: Version) -> list[str]:
-    names = {*old.writes, *new.writes}
-    return sorted(name for name in names if old.writes.get(name) != new.writes.get(name))

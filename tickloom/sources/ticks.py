@@ -1,14 +1,16 @@
 """The append-only tick table, divided by UTC day and sorted by time within each file."""
 
-from datetime import date, datetime
+from collections.abc import Iterable
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tickloom.functions.clock import epoch_micros, from_epoch_micros, instant
+from tickloom.functions.clock import instant
 from tickloom.schema import TICK_COLUMNS, TICK_SCHEMA
-from tickloom.sources.table import Table, by_day
+from tickloom.sources.partitions import by_period, dated_between, days_spanned
+from tickloom.sources.table import Table
 
 # Where an ingested tick came from; null for ticks that arrived as finished rows.
 ORIGIN_FIELDS = (
@@ -20,12 +22,11 @@ STORED_TICK_SCHEMA = StructType([*TICK_SCHEMA, *ORIGIN_FIELDS])
 
 
 class TickTable(Table):
-    sort_columns = ("timestamp",)
-
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Self:
         """Open the tick table, creating it if it is absent."""
-        return cls.create_if_absent(spark, location, STORED_TICK_SCHEMA, by_day("timestamp"))
+        layout = by_period("day", "timestamp")
+        return cls.create_if_absent(spark, location, STORED_TICK_SCHEMA, layout)
 
     @property
     def last_id(self) -> int:
@@ -33,10 +34,10 @@ class TickTable(Table):
         return self.version.notes.get("last_id", 0)
 
 
-def partition_date(partition: str) -> date | None:
-    """The date in the first level of a partition's name; None for rows without a time."""
-    value = partition.split("/")[0].partition("=")[2]
-    return None if value == "none" else date.fromisoformat(value)
+def without_origin(ticks: DataFrame) -> DataFrame:
+    """Finished ticks in the columns of the tick table."""
+    unknown = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in ORIGIN_FIELDS)
+    return ticks.selectExpr("*", *unknown)
 
 
 def within(ticks: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -48,23 +49,33 @@ def within(ticks: DataFrame, start: datetime | None, end: datetime | None) -> Da
     return ticks
 
 
-def days_spanned(start: datetime | None, end: datetime | None) -> tuple[date, date]:
-    """The first and the last UTC day that ``[start, end)`` touches."""
-    return (
-        date.min if start is None else from_epoch_micros(epoch_micros(start)).date(),
-        date.max if end is None else from_epoch_micros(epoch_micros(end) - 1).date(),
-    )
-
-
 def read_ticks(
     spark: SparkSession, location: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
     """The declared tick columns of a tick table or of plain Parquet, optionally for a range."""
     if not Table.exists(spark, location):
         return within(spark.read.schema(TICK_SCHEMA).parquet(location), start, end)
-    table = TickTable(spark, location)
+    table = TickTable.at(spark, location)
     days = table.partitions
     if start is not None or end is not None:
-        first, last = days_spanned(start, end)
-        days = [name for name in days if (day := partition_date(name)) and first <= day <= last]
+        days = dated_between(days, *days_spanned(start, end))
     return within(table.read(days).selectExpr(*TICK_COLUMNS), start, end)
+
+
+def read_tiers(active: Table, archive: Table, days: Iterable[str] | None = None) -> DataFrame:
+    """Active and archived ticks as one table, each with its ``tier``.
+
+    A tick that a stopped archive job has copied but not yet removed counts once, as active. Only
+    the days present in both tiers are joined to find those.
+    """
+    days = {*active.partitions, *archive.partitions} if days is None else set(days)
+    shared = days.intersection(active.partitions, archive.partitions)
+    archived = archive.read(days - shared)
+    if shared:
+        moved = archive.read(shared).join(active.read(shared).select("id"), "id", "left_anti")
+        archived = archived.unionByName(moved)
+    return (
+        active.read(days)
+        .selectExpr("*", "'active' AS tier")
+        .unionByName(archived.selectExpr("*", "'archive' AS tier"))
+    )

@@ -9,61 +9,73 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StringType, StructType, TimestampType
 
+from tickloom.sources.partitions import by_period
 from tickloom.sources.table import Batch, Table
 
-MESSAGE_SCHEMA = (
-    StructType()
-    .add("topic", StringType())
-    .add("key", BinaryType())
-    .add("value", BinaryType())
-    .add("as_of", TimestampType())
-)
+MESSAGE_SCHEMA = "topic string, key binary, value binary, as_of timestamp"
 
 
-class Topics(Protocol):
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> bool:
-        """Deliver all messages before returning. False if ``batch`` had been delivered before."""
+class Broker(Protocol):
+    def send(self, messages: DataFrame) -> None:
+        """Deliver all messages before returning."""
 
 
 @dataclass(frozen=True)
-class FolderTopics:
-    """One partition per topic. A batch reaches all its topics at once, and only once."""
+class Topics:
+    """A folder per topic, and optionally a broker that gets every message too.
 
-    location: str
+    A batch reaches all its folders at once, and only once. It is recorded there only after the
+    broker has taken it, so the broker gets it at least once.
+    """
 
-    def table(self, spark: SparkSession) -> Table:
-        return Table.create_if_absent(spark, self.location, MESSAGE_SCHEMA, {"name": "topic"})
+    location: str
+    broker: Broker | None = None
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> bool:
-        table = self.table(messages.sparkSession)
-        is_new = not table.has_applied(batch)
-        table.append(messages, batch)
-        return is_new
+        """Deliver all messages before returning. False if ``batch`` had been delivered before."""
+        table = self._table(messages.sparkSession)
+        if table.has_applied(batch):
+            return False
+        staged = table.stage(messages)
+        if self.broker:
+            self.broker.send(table.read_staged(staged))
+        table.commit(staged, batch=batch)
+        return True
+
+    def last_batch(self, spark: SparkSession, writer: str) -> int | None:
+        """The number of the batch that ``writer`` published last."""
+        return self._table(spark).version.notes.get(writer)
 
     def read(self, spark: SparkSession, topics: Iterable[str] | None = None) -> DataFrame:
-        return self.table(spark).read(None if topics is None else (f"name={t}" for t in topics))
+        """The messages of some topics, or of all."""
+        table = self._table(spark)
+        if topics is None:
+            return table.read()
+        folders = tuple(f"name={topic}/" for topic in topics)
+        return table.read(name for name in table.partitions if name.startswith(folders))
 
+    def _table(self, spark: SparkSession) -> Table:
+        layout = {"name": "topic", **by_period("month", "as_of")}
+        return Table.create_if_absent(spark, self.location, MESSAGE_SCHEMA, layout)
 
-@dataclass(frozen=True)
-class KafkaTopics:
-    """A broker, through the ``spark-sql-kafka`` package.
 
-    Delivery is at least once. ``as_of`` travels as a header, in microseconds since 1970, so that
-    consumers can recognise repeats.
-    """
+@dataclass(frozen=True)
+class Kafka:
+    """A Kafka-compatible broker, through the ``spark-sql-kafka`` package."""
 
     servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> bool:
+    def send(self, messages: DataFrame) -> None:
         options = {**self.options, "kafka.bootstrap.servers": self.servers}
         kafka_records(messages).write.save(format="kafka", mode="append", **options)
-        return True
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages in the columns that Spark's Kafka sink expects."""
+    """Messages in the columns that Spark's Kafka sink expects.
+
+    ``as_of`` travels as a header, in microseconds since 1970, so consumers can recognise repeats.
+    """
     header = "named_struct('key', 'as_of', 'value', binary(string(unix_micros(as_of))))"
     return messages.selectExpr("topic", "key", "value", f"array({header}) AS headers")
