@@ -53,7 +53,7 @@ def totals(prefix: str, value: str, where: str | None = None) -> dict[str, str]:
 
 
 def units(value: str) -> str:
-    """A decimal with 8 places as an integer. Spark never rounds a product of integers."""
+    """A decimal with 8 places as an integer. A product of integers is always exact."""
     return f"CAST(({value}) * {_UNITS_PER_ONE} AS DECIMAL(28,0))"
 
 
@@ -92,10 +92,10 @@ def means_differ(current: Mean, previous: Mean, threshold: str) -> str:
     """
     step = f"bigint({threshold} * {_PARTS // 100})"
     excess = f"(abs(try_divide({current.value}, {previous.value}) - 1) * {_PARTS} - {step})"
-    upper = _side(current, previous, f"({_PARTS} + {step})")
-    lower = _side(current, previous, f"({_PARTS} - {step})")
-    return f"""CASE WHEN {excess} > -0.001D
-        THEN if({excess} > 0.001D, true, {upper} * {lower} >= 0) ELSE false END"""
+    # In a lambda, the long and rarely needed arithmetic stays out of the generated code.
+    side = _side(current, previous, f"({_PARTS} + way * {step})")
+    outside = f"exists(array(1, -1), way -> way * sign({previous.total}) * {side} >= 0)"
+    return f"if({excess} > -0.001D, {excess} > 0.001D OR {outside}, false)"
 
 
 def _side(current: Mean, previous: Mean, parts: str) -> str:

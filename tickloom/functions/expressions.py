@@ -1,6 +1,6 @@
 """Glue between SQL text and the DataFrame API."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +9,14 @@ SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """One ``<sql> AS <name>`` per entry, for ``selectExpr``."""
+    return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    return [F.expr(sql) for sql in aliased(expressions)]
 
 
 def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:

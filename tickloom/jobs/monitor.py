@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import DAY, epoch_micros, from_epoch_micros, instant, micros
+from tickloom.operators.alerts import alerts_at, with_alert_text
 from tickloom.operators.changes import DEFAULT_RULE, Rule, changes_at, changes_at_marks
 from tickloom.operators.messages import MAIN_TOPIC, encode_messages
 from tickloom.operators.snapshots import value_range
@@ -22,14 +23,15 @@ def monitor(
     rule: Rule = DEFAULT_RULE,
     topic: str = MAIN_TOPIC,
 ) -> DataFrame:
-    """Publish the monitoring result at one instant, by default now, and return it.
+    """Publish the monitoring result at one instant, by default now, and return its alert lines.
 
     Only the two windows before the instant are read. A retry for the same instant sends nothing.
     """
     as_of = as_of or datetime.now(UTC)
-    changes = changes_at(read_ticks(spark, table, as_of - 2 * rule.window, as_of), as_of, rule)
-    topics.publish(encode_messages(changes, topic), Batch(f"instant:{topic}", epoch_micros(as_of)))
-    return changes
+    ticks = read_ticks(spark, table, as_of - 2 * rule.window, as_of)
+    messages = encode_messages(changes_at(ticks, as_of, rule), topic)
+    topics.publish(messages, Batch(f"instant:{topic}", epoch_micros(as_of)))
+    return with_alert_text(alerts_at(ticks, as_of, rule))
 
 
 def monitor_new_marks(

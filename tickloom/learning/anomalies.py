@@ -1,12 +1,12 @@
 """Learn the provider's anomaly flag, to score ticks that come without it or ahead of it."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import DAY, MINUTE, period_number
-from tickloom.functions.expressions import named
-from tickloom.learning.grid import on_grid, weighted_cells, with_features
+from tickloom.functions.expressions import aliased, named
+from tickloom.learning.grid import linear_score, on_grid, weighted_cells
+from tickloom.operators.joins import as_lookup, join_on
 from tickloom.schema import SERIES
 
 LOG_PRICE = "ln(nullif(abs(double(last_price)), 0))"
@@ -27,15 +27,16 @@ def with_anomaly_features(ticks: DataFrame) -> DataFrame:
     The usual level is a median over the day's five-minute means. That is at most 288 values, and
     a wrong tick counts once however often it was stored.
     """
-    series_day = f"struct({', '.join(SERIES)}, {period_number('timestamp', DAY)} AS day)"
-    keyed = ticks.selectExpr("*", f"{series_day} AS series_day")
+    series_day = ("day", *SERIES)
+    dated = ticks.selectExpr("*", f"{period_number('timestamp', DAY)} AS day")
     usual = (
-        keyed.groupBy("series_day", *named(window=period_number("timestamp", 5 * MINUTE)))
+        dated.groupBy(*series_day, *named(window=period_number("timestamp", 5 * MINUTE)))
         .agg(*named(price=f"avg({LOG_PRICE})", spread=f"avg({LOG_SPREAD})"))
-        .groupBy("series_day")
+        .groupBy(*series_day)
         .agg(*named(usual_price="median(price)", usual_spread="median(spread)"))
     )
-    return keyed.join(usual, "series_day").select(*ticks.columns, *named(**FEATURES))
+    compared = join_on(dated, as_lookup(usual), series_day)
+    return compared.selectExpr(*ticks.columns, *aliased(FEATURES))
 
 
 def fit_anomaly_model(ticks: DataFrame) -> LogisticRegressionModel | None:
@@ -44,12 +45,12 @@ def fit_anomaly_model(ticks: DataFrame) -> LogisticRegressionModel | None:
     cells = weighted_cells(examples, FEATURES, "double(is_anomaly)")
     if cells.isEmpty():
         return None
-    return LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, tol=1e-4).fit(cells)
+    regression = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3, tol=1e-4)
+    return regression.fit(cells)
 
 
 def score_anomalies(ticks: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add ``score``, the chance of being flagged. No tick's flag is looked at."""
-    if model is None:
-        return ticks.selectExpr("*", "0.5D AS score")
-    scored = model.transform(with_features(with_anomaly_features(ticks), FEATURES))
-    return scored.select(*ticks.columns, vector_to_array("probability")[1].alias("score"))
+    log_odds = linear_score(model, FEATURES) if model else "0"
+    score = f"1 / (1 + exp(-({log_odds}))) AS score"
+    return with_anomaly_features(ticks).selectExpr(*ticks.columns, score)

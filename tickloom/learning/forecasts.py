@@ -61,14 +61,14 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
     ``train_until``. ``warning`` tells that the forecast move would meet the rule, and
     ``actual_price`` is what came, null if the next window stayed empty.
     """
-    windows = with_features(cut_lineage(_price_features(ticks, rule.window)), PRICE_FEATURES)
+    windows = cut_lineage(_price_features(ticks, rule.window))
     examples = windows.where(f"as_of < {instant(train_until)} AND label IS NOT NULL")
+    prediction = "0D"
+    if not examples.isEmpty():
+        ridge = LinearRegression(solver="normal", regParam=1e-4)
+        prediction = linear_score(ridge.fit(with_features(examples, PRICE_FEATURES)), PRICE_FEATURES)
     later = windows.where(f"as_of >= {instant(train_until)}")
-    if examples.isEmpty():
-        predicted = later.selectExpr("*", "0D AS prediction")
-    else:
-        predicted = LinearRegression(solver="normal", regParam=1e-4).fit(examples).transform(later)
-    return predicted.selectExpr(
+    return later.selectExpr("*", f"{prediction} AS prediction").selectExpr(
         *SERIES,
         "as_of",
         "mean_price",

@@ -6,7 +6,9 @@ aggregate then reads the ticks once, and a model's many passes touch only the gr
 
 from collections.abc import Iterable
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import named
@@ -24,6 +26,12 @@ def with_features(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(names), outputCol="features").transform(rows)
 
 
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel, names: Iterable[str]) -> str:
+    """A fitted linear model as SQL, so that applying it builds no vector per row."""
+    weights = zip(model.coefficients.toArray(), names, strict=True)
+    return " + ".join([f"double('{model.intercept}')", *(f"{w}D * {name}" for w, name in weights)])
+
+
 def weighted_cells(examples: DataFrame, names: Iterable[str], label: str) -> DataFrame:
     """The distinct pairs of ``features`` and ``label``, each with its count as ``weight``."""
     names = list(names)

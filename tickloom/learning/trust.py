@@ -3,6 +3,7 @@
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import DataFrame
 
+from tickloom.functions.expressions import aliased
 from tickloom.learning.anomalies import LOG_SPREAD
 from tickloom.learning.grid import on_grid, weighted_cells, with_features
 
@@ -21,7 +22,7 @@ FEATURES = {
 
 def fit_trust_model(ticks: DataFrame, depth: int = 6) -> DecisionTreeClassificationModel | None:
     """A decision tree on the rated ticks; None if there are none."""
-    examples = ticks.where(IS_RATED).selectExpr("trust_score", *_feature_columns())
+    examples = ticks.where(IS_RATED).selectExpr("trust_score", *aliased(FEATURES))
     cells = weighted_cells(examples, FEATURES, f"array_position(array{RATINGS}, trust_score) - 1")
     if cells.isEmpty():
         return None
@@ -35,9 +36,5 @@ def predict_trust(ticks: DataFrame, model: DecisionTreeClassificationModel | Non
     """Add the ``predicted`` rating, which is the middle one if there is no model."""
     if model is None:
         return ticks.selectExpr("*", f"'{RATINGS[1]}' AS predicted")
-    rated = model.transform(with_features(ticks.selectExpr("*", *_feature_columns()), FEATURES))
+    rated = model.transform(with_features(ticks.selectExpr("*", *aliased(FEATURES)), FEATURES))
     return rated.selectExpr(*ticks.columns, f"array{RATINGS}[int(prediction)] AS predicted")
-
-
-def _feature_columns() -> list[str]:
-    return [f"{sql} AS {name}" for name, sql in FEATURES.items()]

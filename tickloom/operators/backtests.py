@@ -34,44 +34,39 @@ def threshold_sweep(
     The ticks are read once, into windows that divide all the lengths.
     """
     lengths = f"explode(array({', '.join(map(str, set(window_minutes)))})) AS window_minutes"
-    levels = f"explode(array_distinct(array({', '.join(map(percent, thresholds))}))) AS threshold"
-    setting = ("window_minutes", "metric", "threshold")
+    levels = [percent(level) for level in sorted({Decimal(str(t)) for t in thresholds})]
     length = f"(window_minutes * {micros(MINUTE)}L)"
     end = f"timestamp_micros(unix_micros(as_of) + pmod(-unix_micros(as_of), {length}))"
+    keys = (*SERIES, "window_minutes")
 
     windows = (
         window_totals(ticks.where(CAN_ALERT), gcd(*window_minutes) * MINUTE)
         .repartition(*SERIES)
         .selectExpr("*", lengths)
-        .groupBy(*SERIES, "window_minutes", *named(as_of=end))
+        .groupBy(*keys, *named(as_of=end))
         .agg(*named(**{name: f"sum({name})" for name in metric_totals()}))
     )
-    comparisons = with_previous(
-        windows,
-        metric_totals(),
-        f"timestamp_micros(unix_micros(as_of) - {length})",
-        (*SERIES, "window_minutes"),
-    )
+    previous_mark = f"timestamp_micros(unix_micros(as_of) - {length})"
+    counts = ", ".join(f"count_if({means_differ(CURRENT, PREVIOUS, level)})" for level in levels)
     per_series = (
-        by_metric(comparisons)
+        by_metric(with_previous(windows, metric_totals(), previous_mark, keys))
         .where(f"{CURRENT.total} IS NOT NULL AND {PREVIOUS.total} != 0")
-        .selectExpr("*", levels)
-        .selectExpr("*", f"{means_differ(CURRENT, PREVIOUS, 'threshold')} AS alerting")
-        .groupBy(*SERIES, *setting)
-        .agg(*named(compared="count(*)", alerts="count_if(alerting)"))
-        .drop(*SERIES)
+        .groupBy(*keys, "metric")
+        .agg(*named(compared="count(*)", alerts=f"array({counts})"))
     )
-    every_setting = (
-        ticks.sparkSession.sql(f"SELECT {lengths}")
-        .selectExpr("*", f"explode(array({', '.join(map(repr, METRICS))})) AS metric")
-        .selectExpr("*", levels, "0L AS compared", "0L AS alerts")
+    # A setting without a single comparison still gets its row.
+    every_setting = ticks.sparkSession.sql(f"SELECT {lengths}").selectExpr(
+        "*", f"explode(array({', '.join(map(repr, METRICS))})) AS metric"
     )
     return (
-        per_series.unionByName(every_setting)
-        .groupBy(*setting)
+        per_series.unionByName(every_setting, allowMissingColumns=True)
+        .selectExpr("*", f"posexplode(array({', '.join(levels)})) AS (level, threshold)")
+        .groupBy("window_minutes", "metric", "threshold")
         .agg(
             *named(
-                n_compared="sum(compared)", n_alerts="sum(alerts)", n_series="count_if(alerts > 0)"
+                n_compared="coalesce(sum(compared), 0)",
+                n_alerts="coalesce(sum(alerts[level]), 0)",
+                n_series="count_if(alerts[level] > 0)",
             )
         )
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import DAY, HOUR, MINUTE, first_day, midnight, period_start, utc_date
 from tickloom.functions.expressions import SO_FAR, named, over
 from tickloom.functions.ordering import TICK_ORDER, earliest, latest
+from tickloom.operators.joins import join_on
 from tickloom.operators.snapshots import clean_quotes, unseen_ticks
 from tickloom.schema import SERIES
 
@@ -21,6 +22,7 @@ OpenRule = Literal["lowest", "first"]
 MEASURES = ("open_price", "high_price", "low_price", "close_price", "total_volume")
 DAILY_BAR_COLUMNS = (*SERIES, *MEASURES, "day")
 
+_BAR = ("day", *SERIES)
 _DAY = period_start("timestamp", DAY)
 _PRICED = "last_price IS NOT NULL"
 _EXTREMES = {"high_price": "max(last_price)", "low_price": "min(last_price)"}
@@ -93,15 +95,7 @@ def clean_daily_bars(ticks: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(*named(n_raw="count(*)", raw_volume="sum(volume)"))
     )
-    return _join_bars(clean, raw, "inner")
-
-
-def _join_bars(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on series and day. Inside a struct, a null market or day equals another."""
-    key = (*SERIES, "day")
-    bar = f"struct({', '.join(key)}) AS bar"
-    keyed = right.selectExpr("*", bar).drop(*key)
-    return left.selectExpr("*", bar).join(keyed, "bar", how).drop("bar")
+    return join_on(clean, raw, _BAR)
 
 
 def chart_bars(ticks: DataFrame) -> DataFrame:
@@ -198,7 +192,7 @@ def bar_revisions(ticks: DataFrame, increment: DataFrame) -> DataFrame:
     }
     unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in after)
     return (
-        _join_bars(partial_daily_bars(unseen_ticks(increment, ticks)), old, "left")
+        join_on(partial_daily_bars(unseen_ticks(increment, ticks)), old, _BAR, "left")
         .selectExpr(
             *SERIES,
             "day",

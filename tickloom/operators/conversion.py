@@ -9,7 +9,7 @@ from tickloom.functions.clock import HOUR, elapsed, micros, utc_date
 from tickloom.functions.exact import Percent, units, values_differ
 from tickloom.functions.expressions import SO_FAR, named, over, text
 from tickloom.functions.ordering import latest
-from tickloom.operators.slices import OWN_SLICE, sliced_with_overlap
+from tickloom.operators.slices import OWN_SLICE, sliced, sliced_with_overlap
 from tickloom.schema import SERIES
 from tickloom.sources.workspace import cut_lineage
 
@@ -18,7 +18,10 @@ _GIVES_RATE = "timestamp IS NOT NULL AND converted_last_usd > 0 AND is_anomaly I
 
 
 def _rates_as_of(ticks: DataFrame, max_age: timedelta) -> DataFrame:
-    """The latest dollar rate for each coin and instant at which some tick is quoted in it."""
+    """The latest dollar rate for each coin and instant at which some tick is quoted in it.
+
+    Each slice of a coin is searched on its own, starting from the closing rates of earlier ones.
+    """
     roles = f"""stack(2,
         if({_GIVES_RATE}, coin_id, NULL), id, converted_last_usd,
         if({_NEEDS_RATE}, target_coin_id, NULL), NULL, NULL) AS (coin, rate_id, rate)"""
@@ -32,13 +35,19 @@ def _rates_as_of(ticks: DataFrame, max_age: timedelta) -> DataFrame:
             )
         )
     )
-    so_far = over(("coin", "slice"), "timestamp", SO_FAR)
+    so_far = over(("slice", "coin"), "timestamp", SO_FAR)
     known = f"last(CASE WHEN id IS NOT NULL THEN struct(id, usd, timestamp) END, true) {so_far}"
+    closing = (
+        sliced(ticks.where(f"coin_id IS NOT NULL AND {_GIVES_RATE}"))
+        .groupBy("slice", *named(coin="coin_id"))
+        .agg(*named(timestamp="max(timestamp)", id=latest("id"), usd=latest("converted_last_usd")))
+    )
+    carried = sliced_with_overlap(closing.drop("slice"), max_age).where(f"slice > {OWN_SLICE}")
     return (
-        sliced_with_overlap(instants, max_age)
+        sliced(instants)
+        .unionByName(carried, allowMissingColumns=True)
         .selectExpr("*", f"{known} AS known")
-        .where(f"wanted AND slice = {OWN_SLICE}")
-        .where(f"{elapsed('known.timestamp', 'timestamp')} <= {micros(max_age)}")
+        .where(f"wanted AND {elapsed('known.timestamp', 'timestamp')} <= {micros(max_age)}")
         .selectExpr(
             "coin AS target_coin_id", "timestamp", "known.id AS rate_id", "known.usd AS rate"
         )
@@ -62,7 +71,7 @@ def check_conversions(
         ELSE {values_differ(stated, implied, threshold)} END"""
     return (
         ticks.where(_NEEDS_RATE)
-        .join(_rates_as_of(ticks, max_age), ["target_coin_id", "timestamp"], "left")
+        .join(_rates_as_of(ticks, max_age), ["timestamp", "target_coin_id"], "left")
         .selectExpr("*", "double(last_price) * double(rate) AS implied_usd")
         .selectExpr("id", "rate_id", "implied_usd", "converted_last_usd", f"{mismatch} AS mismatch")
     )

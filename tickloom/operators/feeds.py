@@ -1,16 +1,14 @@
-"""The health of the feeds behind the tick table: quality, lateness, gaps and renamings."""
+"""The health of the feeds behind the tick table: quality, lateness and gaps."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import HOUR, MINUTE, elapsed, micros, period_number, utc_date
-from tickloom.functions.expressions import SO_FAR, named, over
+from tickloom.functions.expressions import named, over
 from tickloom.operators.changes import DEFAULT_RULE
 from tickloom.operators.numbering import with_greatest_before
-from tickloom.operators.slices import number_runs
 from tickloom.schema import SERIES, TICKER_FIELDS
-from tickloom.sources.workspace import cut_lineage
 
 DEFECTS = {
     "n_null_price": "last_price IS NULL",
@@ -71,55 +69,3 @@ def gaps(
         .where(f"{elapsed('gap_start', 'gap_end')} > {micros(longer_than)}")
         .selectExpr(*SERIES, "gap_start", "gap_end", f"{between} AS empty_windows")
     )
-
-
-def market_versions(ticks: DataFrame) -> DataFrame:
-    """The successive names and incentive flags of each market, with their periods of validity.
-
-    Every tick can start a version, even among the ticks of one instant, so copies cannot be
-    collapsed. The ticks are cut into even chunks of the order (market, time, id) instead. Each
-    chunk numbers its own runs, and one summary row per chunk shifts those numbers into place.
-    """
-    market, labels = "market_identifier", ("market_name", "has_trading_incentive")
-    chunk, label = (market, "chunk"), f"struct({', '.join(labels)})"
-    chunks = cut_lineage(
-        ticks.dropna(subset=[market, "timestamp", "has_trading_incentive"])
-        .select(market, "timestamp", "id", *labels)
-        .repartitionByRange(market, "timestamp", "id")
-        .selectExpr("*", "spark_partition_id() AS chunk")
-    )
-    pieces = (
-        number_runs(chunks, chunk, "timestamp, id", ", ".join(labels), "piece")
-        .groupBy(*chunk, "piece", *labels)
-        .agg(*named(start="min(timestamp)", n_ticks="count(*)"))
-    )
-    by_chunk = over([market], "chunk")
-    shifts = (
-        pieces.groupBy(*chunk)
-        .agg(
-            *named(
-                n_pieces="count(*)",
-                opening=f"min_by({label}, piece)",
-                closing=f"max_by({label}, piece)",
-                start="min(start)",
-            )
-        )
-        .selectExpr("*", f"n_pieces - int(opening <=> lag(closing) {by_chunk}) AS n_new")
-        .selectExpr(
-            *chunk,
-            f"sum(n_new) {over([market], 'chunk', SO_FAR)} - n_pieces AS shift",
-            f"lead(start) {by_chunk} AS next_chunk_start",
-        )
-    )
-    return (
-        pieces.selectExpr("*", f"lead(start) {over(chunk, 'piece')} AS next_start")
-        .join(shifts, list(chunk))
-        .groupBy(market, *named(version="int(shift + piece)"), *labels)
-        .agg(
-            *named(
-                valid_from="min(start)",
-                valid_to="max_by(coalesce(next_start, next_chunk_start), chunk)",
-                n_ticks="sum(n_ticks)",
-            )
-        )
-    )

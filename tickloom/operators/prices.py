@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import DAY, HOUR, elapsed, micros, period_end, utc_date
 from tickloom.functions.expressions import BEFORE, SO_FAR, named, over
 from tickloom.functions.ordering import ratio_order
+from tickloom.operators.joins import as_lookup, join_on
 from tickloom.operators.slices import SERIES_SLICE, number_runs, prices_by_instant, sliced
 from tickloom.schema import SERIES
 
@@ -62,47 +63,48 @@ def time_weighted_prices(ticks: DataFrame) -> DataFrame:
 def max_drawdowns(ticks: DataFrame) -> DataFrame:
     """Each series' deepest fall from an earlier peak; the first one if several are as deep.
 
-    A fall either lies within one slice, or leads from the high of earlier slices to a slice's low,
-    so three figures per slice are enough to find it.
+    The highs and lows of a series' slices rule out nearly all of them. Only the ticks of the rest
+    are put in order.
     """
-
-    def fall(peak: str, trough: str) -> str:
-        # Peaks never sink, so of two equally deep falls the one from the lower peak came first.
-        return f"""struct({ratio_order(f"{trough}.last_price", peak)} AS remaining,
-            {peak} AS peak, {trough}.timestamp AS time, {trough}.last_price AS price)"""
-
-    # Of equal ticks at one instant, the first can set a peak and the last can fall the farthest.
-    points = (
-        ticks.where("timestamp IS NOT NULL AND last_price > 0 AND is_anomaly IS NOT TRUE")
-        .groupBy(*SERIES, "timestamp", "last_price")
-        .agg(*named(first_id="min(id)", last_id="max(id)"))
-        .selectExpr("*", "explode(array_distinct(array(first_id, last_id))) AS id")
-    )
-    slices = (
-        sliced(points)
-        .selectExpr("*", f"max(last_price) {over(SERIES_SLICE, 'timestamp, id', SO_FAR)} AS peak")
-        .groupBy(*SERIES_SLICE, "peak")
-        .agg(*named(trough="min(struct(last_price, timestamp))"))
-        .selectExpr("*", f"{fall('peak', 'trough')} AS fall")
-        .groupBy(*SERIES_SLICE)
-        .agg(*named(inside="min(fall)", high="max(peak)", low="min(trough)"))
-    )
-    across = f"CASE WHEN earlier_high > low.last_price THEN {fall('earlier_high', 'low')} END"
+    usable = sliced(ticks.where("timestamp IS NOT NULL AND last_price > 0 AND is_anomaly IS NOT TRUE"))
+    peak = f"greatest(earlier_high, max(last_price) {over(SERIES_SLICE, 'timestamp, id', SO_FAR)})"
+    deepest = f"min(struct({ratio_order('last_price', 'peak')}, timestamp, id, peak, last_price))"
     return (
-        slices.selectExpr("*", f"max(high) {over(SERIES, 'slice', BEFORE)} AS earlier_high")
-        .selectExpr(*SERIES, f"least(inside, {across}) AS fall")
+        join_on(usable, as_lookup(_drawdown_suspects(usable)), SERIES_SLICE)
+        # Of equal ticks at one instant, the first can set a peak and the last can fall the farthest.
+        .groupBy(*SERIES_SLICE, "earlier_high", "timestamp", "last_price")
+        .agg(*named(ids="array_distinct(array(min(id), max(id)))"))
+        .selectExpr("*", "explode(ids) AS id")
+        .selectExpr("*", f"{peak} AS peak")
         .groupBy(*SERIES)
-        .agg(*named(fall="min(fall)"))
+        .agg(*named(fall=deepest))
         .selectExpr(
             *SERIES,
-            "100 * double(fall.peak - fall.price) / double(fall.peak) AS drawdown_percent",
+            "100 * double(fall.peak - fall.last_price) / double(fall.peak) AS drawdown_percent",
             "fall.peak AS peak_price",
-            "fall.price AS trough_price",
-            "fall.time AS trough_at",
+            "fall.last_price AS trough_price",
+            "fall.timestamp AS trough_at",
         )
     )
 
 
+def _drawdown_suspects(ticks: DataFrame) -> DataFrame:
+    """The slices that may hold a series' deepest fall, each with the high of those before it.
+
+    A fall from that earlier high to a slice's low is certain, and one from the slice's own high is
+    possible. The first slice is kept for a series that never falls.
+    """
+    certain = f"min(double(low) / double(earlier_high)) {over(SERIES)}"
+    return (
+        ticks.groupBy(*SERIES_SLICE)
+        .agg(*named(high="max(last_price)", low="min(last_price)"))
+        .selectExpr("*", f"max(high) {over(SERIES, 'slice', BEFORE)} AS earlier_high")
+        .selectExpr("*", f"{certain} AS certain", "greatest(high, earlier_high) AS top")
+        .where("earlier_high IS NULL OR low < top AND double(low) / top <= certain * (1 + 1e-12)")
+        .selectExpr(*SERIES_SLICE, "earlier_high")
+    )
+
+
 def frozen_runs(ticks: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
     """Runs of an unchanged price that last ``at_least`` so long, and how much was marked stale.
 

@@ -14,7 +14,8 @@ USABLE = "outcome IN ('ok', 'empty')"
 
 # A member's number that VARIANT would hold as a double: one with an exponent or very many digits.
 _INEXACT_NUMBER = (
-    r'("(?<=\w")\s*+:\s*+)(?=[-\d.]*+[eE]|[-\d.]{38})(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+    r':(?=\s*+[-0-9.]{1,37}+[eE0-9.])(?<=\w"\s{0,99}:)\s*+'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 )
 
 
@@ -26,7 +27,7 @@ def open_responses(responses: DataFrame, exact_numbers: bool = False) -> DataFra
     """
     # JSON allows a repeated key, and the last one counts. Spark reads this when the plan runs.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = f"regexp_replace(body, r'{_INEXACT_NUMBER}', '$1\"$2\"')" if exact_numbers else "body"
+    body = f"regexp_replace(body, r'{_INEXACT_NUMBER}', ':\"$1\"')" if exact_numbers else "body"
     # The parser ignores whatever follows the first value, so a marker must come right after it.
     marked = f"try_parse_json(concat('[', {body}, ',', xxhash64(body), ']'))"
     well_formed = "try_variant_get(_parsed, '$[1]', 'bigint') <=> xxhash64(body)"

@@ -15,7 +15,8 @@ from tickloom.functions.expressions import SO_FAR, named, over
 from tickloom.schema import SERIES
 
 OWN_SLICE = period_number("timestamp", HOUR)
-SERIES_SLICE = (*SERIES, "slice")
+# Spark sorts fastest on a first key that is a number with many values, so the slice comes first.
+SERIES_SLICE = ("slice", *SERIES)
 
 
 def sliced(rows: DataFrame) -> DataFrame:

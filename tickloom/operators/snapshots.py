@@ -9,8 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import named
+from tickloom.operators.joins import join_on
 from tickloom.schema import SNAPSHOT
 
+# Aggregates of whole rows sort their input, which is fastest with the timestamp as the first key.
+_BY_SNAPSHOT = SNAPSHOT[::-1]
+
 
 def one_per(rows: DataFrame, keys: Iterable[str], pick: str, order: str, **extra: str) -> DataFrame:
     """The whole row that the aggregate ``pick`` chooses by ``order``, plus ``extra`` aggregates."""
@@ -28,14 +32,14 @@ def one_per(rows: DataFrame, keys: Iterable[str], pick: str, order: str, **extra
 
 def first_ticks(ticks: DataFrame) -> DataFrame:
     """The tick with the lowest id of every snapshot."""
-    return one_per(ticks, SNAPSHOT, "min_by", "id")
+    return one_per(ticks, _BY_SNAPSHOT, "min_by", "id")
 
 
 def first_ticks_with_copies(ticks: DataFrame) -> DataFrame:
     """``first_ticks`` plus the number of ``copies`` and whether they are ``conflicting``."""
     quote = "struct(last_price, volume)"
     conflicting = f"min({quote}) != max({quote})"
-    return one_per(ticks, SNAPSHOT, "min_by", "id", copies="count(*)", conflicting=conflicting)
+    return one_per(ticks, _BY_SNAPSHOT, "min_by", "id", copies="count(*)", conflicting=conflicting)
 
 
 def clean_quotes(ticks: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def latest_fetches(loaded: DataFrame) -> DataFrame:
     loading the same ticks again changes nothing.
     """
     order = "struct(last_fetch_at, id, -last_load)"
-    return one_per(loaded, SNAPSHOT, "max_by", order, first_load="min(first_load)")
+    return one_per(loaded, _BY_SNAPSHOT, "max_by", order, first_load="min(first_load)")
 
 
 def value_range(rows: DataFrame, value: str) -> tuple[int, int] | None:
@@ -87,11 +91,4 @@ def unseen_ticks(increment: DataFrame, stored: DataFrame) -> DataFrame:
 
 def unseen_snapshots(ticks: DataFrame, stored: DataFrame) -> DataFrame:
     """The first tick of each snapshot that is not among ``stored``, a table without repeats."""
-    # Inside a struct, a null market or time equals another.
-    snapshot = f"struct({', '.join(SNAPSHOT)}) AS _snapshot"
-    return (
-        first_ticks(ticks)
-        .selectExpr("*", snapshot)
-        .join(stored.selectExpr(snapshot), "_snapshot", "left_anti")
-        .drop("_snapshot")
-    )
+    return join_on(first_ticks(ticks), stored.selectExpr(*SNAPSHOT), _BY_SNAPSHOT, "left_anti")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import feeds, prices, profiles
+from tickloom.operators import feeds, prices, profiles, renamings
 from tickloom.plans.bars import PRICES_BY_INSTANT_SQL
 from tickloom.sources.dataset import load
 
@@ -41,7 +41,7 @@ GROUP BY ALL
 
 def market_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's successive names and incentive flags, to trace series split by a renaming."""
-    return feeds.market_versions(load(spark, data_dir, "ticks"))
+    return renamings.market_versions(load(spark, data_dir, "ticks"))
 
 
 MARKET_VERSIONS_SQL = """

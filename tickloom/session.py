@@ -32,6 +32,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
