@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.awkward import write_awkward_tables, write_tables
+from tests.awkward import write_awkward_tables
 from tickloom.session import local_session
 
 
@@ -32,11 +32,6 @@ def awkward_dir(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture
 def at(tmp_path):
     """Names a location in the test's own folder."""

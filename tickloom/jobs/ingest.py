@@ -55,7 +55,7 @@ def ingest(
     valid = fresh = _valid_ticks(checked)
     if drop_repeats:
         fresh = unseen_snapshots(valid, ticks.read(ticks.partitions_of(valid)))
-    ticks.append(fresh, batch, last_id=last_id)
+    ticks.add(fresh, last_id, batch)
     return valid
 
 
@@ -80,7 +80,7 @@ def ingest_whole_runs(responses: DataFrame, table: str, run_log: str) -> None:
 
     due = not_among(verdicts.where("status = 'committed'").select("run_id"), ticks.read(), "run_id")
     accepted = counted.join(due, "run_id").select("response_id")
-    ticks.append(_valid_ticks(checked).join(accepted, "response_id", "left_semi"), last_id=last_id)
+    ticks.add(_valid_ticks(checked).join(accepted, "response_id", "left_semi"), last_id)
 
     log = Table.create_if_absent(spark, run_log, verdicts.schema, UNDIVIDED)
     log.overwrite(log.read().join(verdicts, "run_id", "left_anti").unionByName(verdicts))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import instant, period_number, utc_date
 from tickloom.functions.exact import Mean, percent, totals
 from tickloom.functions.expressions import named, over
-from tickloom.learning.grid import with_features
+from tickloom.learning.grid import linear_score, with_features
 from tickloom.operators.changes import DEFAULT_RULE, Rule, window_totals
 from tickloom.schema import SERIES
 from tickloom.sources.workspace import cut_lineage

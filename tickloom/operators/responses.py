@@ -12,11 +12,21 @@ from tickloom.schema import TICKER_FIELDS
 
 USABLE = "outcome IN ('ok', 'empty')"
 
-# A member's number that VARIANT would hold as a double: one with an exponent or very many digits.
-_INEXACT_NUMBER = (
-    r':(?=\s*+[-0-9.]{1,37}+[eE0-9.])(?<=\w"\s{0,99}:)\s*+'
-    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
-)
+_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_NUMBER_KEYS = "|".join(sorted({f.path.rpartition(".")[2] for f in TICKER_FIELDS if f.is_number}))
+# VARIANT holds a number as a double if it has an exponent or more than 38 digits.
+_INEXACT = r"(?=\s*+[-0-9.]{1,37}+[eE0-9.])"
+
+
+def _quote_inexact(json: str) -> str:
+    """Make such values of number fields texts, marked by trailing spaces that a cast ignores."""
+    value = rf':{_INEXACT}(?<="(?:{_NUMBER_KEYS})"\s{{0,99}}:)\s*+{_NUMBER}'
+    return f"""regexp_replace({json}, r'{value}', ':"$1   "')"""
+
+
+def original_json(ticker: str) -> str:
+    """A ticker as JSON text, with the numbers that ``open_responses`` quoted as numbers again."""
+    return f"""regexp_replace(to_json({ticker}), r':"{_NUMBER}   "', ':$1')"""
 
 
 def open_responses(responses: DataFrame, exact_numbers: bool = False) -> DataFrame:
@@ -27,7 +37,7 @@ def open_responses(responses: DataFrame, exact_numbers: bool = False) -> DataFra
     """
     # JSON allows a repeated key, and the last one counts. Spark reads this when the plan runs.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = f"regexp_replace(body, r'{_INEXACT_NUMBER}', ':\"$1\"')" if exact_numbers else "body"
+    body = _quote_inexact("body") if exact_numbers else "body"
     # The parser ignores whatever follows the first value, so a marker must come right after it.
     marked = f"try_parse_json(concat('[', {body}, ',', xxhash64(body), ']'))"
     well_formed = "try_variant_get(_parsed, '$[1]', 'bigint') <=> xxhash64(body)"

@@ -71,6 +71,11 @@ def value_range(rows: DataFrame, value: str) -> tuple[int, int] | None:
     return None if lowest is None else (lowest, highest)
 
 
+def greatest_id(ticks: DataFrame) -> int:
+    """The id that a sequence continues from: the greatest one, or 0 without ticks."""
+    return ticks.selectExpr("coalesce(max(id), 0)").first()[0]
+
+
 def not_among(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
     """One of ``rows`` for each value of the column ``serial`` that ``stored`` lacks.
 

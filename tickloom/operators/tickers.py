@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import iso_time
 from tickloom.functions.expressions import named
 from tickloom.operators.numbering import number_rows
-from tickloom.operators.responses import USABLE, open_responses
+from tickloom.operators.responses import USABLE, open_responses, original_json
 from tickloom.schema import (
     FLAG,
     MAX_TEXT_LENGTH,
@@ -51,7 +51,7 @@ def check_tickers(responses: DataFrame) -> DataFrame:
             "coalesce(position + 1, 0) AS ticker_no",
             *(field.column for field in TICKER_FIELDS),
             "reason",
-            f"CASE WHEN {REJECTED} THEN coalesce(to_json(ticker), unusable_body) END AS payload",
+            f"if({REJECTED}, coalesce({original_json('ticker')}, unusable_body), NULL) AS payload",
         )
     )
 

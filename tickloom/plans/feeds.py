@@ -100,11 +100,26 @@ def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.spread_quantiles(load(spark, data_dir, "ticks"))
 
 
+SORTED_SPREADS_SQL = """
+SELECT market_identifier, list_sort(list(bid_ask_spread_percentage)) AS spreads
+FROM ticks WHERE bid_ask_spread_percentage IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily estimates of how many stored ticks are distinct and how many series are live."""
     return profiles.distinct_estimates(load(spark, data_dir, "ticks"))
 
 
+DISTINCT_COUNTS_SQL = """
+SELECT *, (SELECT count(DISTINCT (base, target, market_name)) FROM ticks
+           WHERE timestamp::DATE BETWEEN day - 6 AND day) AS n_series_7d
+FROM (SELECT timestamp::DATE AS day, count(*) AS n_ticks,
+             count(DISTINCT (base, target, market_identifier, timestamp)) AS n_snapshots
+      FROM ticks WHERE timestamp IS NOT NULL GROUP BY ALL)
+"""
+
+
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading pairs that take at least one percent of the tick table."""
     return profiles.heavy_pairs(load(spark, data_dir, "ticks"))

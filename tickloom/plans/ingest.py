@@ -7,7 +7,7 @@ from tickloom.jobs.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs.views import read_view
 from tickloom.operators import responses, tickers
 from tickloom.operators.profiles import response_yield
-from tickloom.operators.snapshots import value_range
+from tickloom.operators.snapshots import greatest_id
 from tickloom.plans.bars import DAILY_BARS_SQL
 from tickloom.plans.monitoring import CHANGES_AT_MARKS_SQL
 from tickloom.schema import FLAG, TEXT, TICKER_FIELDS, TIME, TickerField
@@ -231,8 +231,8 @@ FROM ({BATCH_TICKERS_SQL}) WHERE ticker IS NOT NULL
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial ids for fetched tickers, in order of arrival, continuing the tick table's sequence."""
-    ids = value_range(load(spark, data_dir, "ticks"), "id")
-    return tickers.number_batch_tickers(load(spark, data_dir, "fetch_batches"), ids[1] if ids else 0)
+    last_id = greatest_id(load(spark, data_dir, "ticks"))
+    return tickers.number_batch_tickers(load(spark, data_dir, "fetch_batches"), last_id)
 
 
 SERIAL_IDS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tickloom.functions.clock import instant
 from tickloom.schema import TICK_COLUMNS, TICK_SCHEMA
 from tickloom.sources.partitions import by_period, dated_between, days_spanned
-from tickloom.sources.table import Table
+from tickloom.sources.table import Batch, Table
 
 # Where an ingested tick came from; null for ticks that arrived as finished rows.
 ORIGIN_FIELDS = (
@@ -33,6 +33,11 @@ class TickTable(Table):
         """The greatest id handed out so far. It outlives archiving, so no id is used twice."""
         return self.version.notes.get("last_id", 0)
 
+    def add(self, ticks: DataFrame, last_id: int, batch: Batch | None = None) -> None:
+        """Append ticks, and note in the same commit that the ids up to ``last_id`` are taken."""
+        notes = {"last_id": last_id} if last_id > self.last_id else {}
+        self.append(ticks, batch, **notes)
+
 
 def without_origin(ticks: DataFrame) -> DataFrame:
     """Finished ticks in the columns of the tick table."""

@@ -5,13 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, interval, shifted
+from tickloom.functions.clock import MINUTE, interval
 from tickloom.functions.expressions import named
 from tickloom.sources.partitions import by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.alerts import PATIENCE
 from tickloom.streaming.job import StreamJob, drain
 
+# Watermarks count milliseconds, but a session can end on any microsecond. Event time is therefore
+# stretched by this factor, which also shows in the watermark of the query's progress reports.
+_STRETCH = 1000
+
 
 def track_sessions(
     ticks: DataFrame, sessions: str, gap: timedelta = 15 * MINUTE, patience: timedelta = PATIENCE
@@ -27,19 +31,21 @@ def track_sessions(
             drain(rows)
         stored.append(rows, batch)
 
+    stretched = f"timestamp_micros(try_multiply(unix_micros(timestamp), {_STRETCH})) AS clock"
     finished = (
-        ticks.selectExpr("market_identifier", "timestamp", "is_stale")
-        .where("timestamp IS NOT NULL")
-        .withWatermark("timestamp", interval(patience))
-        .groupBy("market_identifier", F.session_window("timestamp", interval(gap)))
-        .agg(*named(n_ticks="count(*)", n_stale="count_if(is_stale)"))
-        .selectExpr(
-            "market_identifier",
-            "session_window.start AS session_start",
-            f"{shifted('session_window.end', -gap)} AS session_end",
-            "n_ticks",
-            "n_stale",
+        ticks.selectExpr("market_identifier", "timestamp", "is_stale", stretched)
+        .where("clock IS NOT NULL")
+        .withWatermark("clock", interval(patience * _STRETCH))
+        .groupBy("market_identifier", F.session_window("clock", interval(gap * _STRETCH)))
+        .agg(
+            *named(
+                session_start="min(timestamp)",
+                session_end="max(timestamp)",
+                n_ticks="count(*)",
+                n_stale="count_if(is_stale)",
+            )
         )
+        .drop("session_window")
     )
     layout = by_period("month", "session_start")
     Table.create_if_absent(ticks.sparkSession, sessions, finished.schema, layout)
