@@ -87,7 +87,7 @@ def _ticks(random: Random) -> list[dict]:
         row = {name: value for name, value in row.items() if random.random() > 0.04}
         rows += [{**row, "base": base, "target": target}] * random.choice([1, 1, 1, 2, 5])
     # The ids start below zero and leap, so they cross every boundary that divides them in blocks.
-    return [{**row, "id": (number - 100) * 700_001 * abs(number)} for number, row in enumerate(rows, 51)]
+    return [{**row, "id": (n - 100) * n * 700_001} for n, row in enumerate(rows, 51)]
 
 
 def _attempt(number: int, start: datetime | None) -> dict:

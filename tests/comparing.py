@@ -36,13 +36,14 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
     assert len(found) == len(expected)
     for one, other in zip(_sorted(found), _sorted(expected), strict=True):
         assert list(one) == list(other)
-        differing = {name: (one[name], other[name]) for name in one if _differ(one[name], other[name])}
-        assert not differing, f"{differing} in {one}"
+        differing = {name: other[name] for name in one if _differ(one[name], other[name])}
+        assert not differing, f"expected {differing} in {one}"
 
 
 def _sorted(rows: list[dict]) -> list[dict]:
     floats = {name for row in rows for name, value in row.items() if isinstance(value, float)}
-    return sorted(rows, key=lambda row: _order(row[n] for n in sorted(row, key=floats.__contains__)))
+    floats_last = sorted(rows[0] if rows else (), key=lambda name: name in floats)
+    return sorted(rows, key=lambda row: _order(row[name] for name in floats_last))
 
 
 def _order(values) -> list[tuple]:

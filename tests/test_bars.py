@@ -46,7 +46,7 @@ def test_only_the_days_with_new_ticks_are_rebuilt(spark, at):
     before = Table(spark, at("view")).version.number
     append_ticks(late, at("ticks"))
 
-    touched = ["utc_day=2025-02-11", "utc_day=none"]
+    touched = ["utc_day=2025-02-11", "utc_day=__HIVE_DEFAULT_PARTITION__"]
     assert refresh_changed_days(spark, at("ticks"), at("view")) == touched
     assert refresh_changed_days(spark, at("ticks"), at("view")) == []
     assert Table(spark, at("view")).changed_since(before) == touched

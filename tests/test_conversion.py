@@ -13,11 +13,11 @@ from tickloom.sources.dataset import load
 
 
 def brute_force_prices(rows: list[dict]) -> list[dict]:
-    usable = [r for r in rows if r["timestamp"] and (r["last_price"] or 0) > 0 and not r["is_anomaly"]]
+    usable = [r for r in rows if r["timestamp"] and (r["last_price"] or 0) > 0]
     latest = {
         (r["timestamp"].date(), r["base"], r["target"], r["market_name"]): float(r["last_price"])
         for r in sorted(usable, key=lambda r: (r["timestamp"], r["id"]))
-        if r["base"] != r["target"]
+        if r["base"] != r["target"] and not r["is_anomaly"]
     }
     links = defaultdict(list)
     for (day, base, target, _), price in latest.items():

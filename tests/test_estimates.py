@@ -14,7 +14,7 @@ def data_dir(request):
 
 
 def test_spread_quantiles_are_values_near_their_rank(spark, data_dir):
-    spreads = {r["market_identifier"]: r["spreads"] for r in run_sql(feeds.SORTED_SPREADS_SQL, data_dir)}
+    spreads = dict(row.values() for row in run_sql(feeds.SORTED_SPREADS_SQL, data_dir))
     estimates = rows_of(feeds.approx_spread_quantiles(spark, data_dir))
     assert len(estimates) == len(spreads)
     for row in estimates:

@@ -56,7 +56,7 @@ def test_equal_means_give_the_same_double_whatever_their_counts(spark):
 
 def test_ratios_that_doubles_cannot_tell_apart_are_ordered(spark):
     top = 10**20 - 1
-    rows = [{"step": step, "a": decimal(top - step - 1), "b": decimal(top - step)} for step in (0, 1)]
+    rows = [{"step": n, "a": decimal(top - n - 1), "b": decimal(top - n)} for n in (0, 1)]
     pairs = frame(rows, "step int, a decimal(20,8), b decimal(20,8)")
     assert values_of(pairs, f"min_by(step, {ratio_order('a', 'b')})") == [1]
     assert values_of(pairs, f"max_by(step, {ratio_order('a', 'b')})") == [0]

@@ -1,14 +1,16 @@
 """The ingest job: ids, quarantine, restarts and the run of all jobs."""
 
+import json
 from pathlib import Path
 
 import pytest
 
-from tests.building import NOON, minute, response, responses, tick, ticker, ticks
+from tests.building import MICROSECOND, NOON, minute, response, responses, tick, ticker, ticks
 from tests.comparing import assert_same_rows, values_of
 from tickloom.jobs import ingest
 from tickloom.jobs.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs.merge import append_ticks
+from tickloom.operators.responses import response_outcomes
 from tickloom.sources.landing import land_responses, read_responses
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import TickTable
@@ -23,6 +25,12 @@ def test_ids_continue_the_table_in_order_of_response_and_position(spark, at):
     assert stored == [(41, None, None), (42, 1, 1), (43, 2, 1), (44, 2, 2)]
 
 
+def test_a_body_with_a_repeated_key_is_ingested_and_counts_as_healthy(spark, at):
+    landed = responses(response(1, f'{{"tickers": null, "tickers": [{json.dumps(ticker())}]}}'))
+    assert ingest.ingest(landed, at("ticks"), at("quarantine")).count() == 1
+    assert values_of(response_outcomes(landed), "outcome") == ["ok"]
+
+
 def test_empty_input_creates_the_tables_and_appends_nothing(spark, at):
     ingest.ingest(responses(), at("ticks"), at("quarantine"))
     assert [Table(spark, at(name)).version.number for name in ("ticks", "quarantine")] == [0, 0]
@@ -64,7 +72,8 @@ def test_a_failed_run_can_succeed_later_and_a_stored_one_is_not_stored_again(spa
 
 def test_landed_responses_come_back_unchanged_and_by_coin(spark, at):
     coins = ["aaa", "AAA", "007", "a/b", ""]
-    rows = responses(*(response(n, "é\n\"", coin_id=c, fetched_at=minute(1e-6)) for n, c in enumerate(coins)))
+    fields = {"body": 'é\n"', "fetched_at": NOON + MICROSECOND}
+    rows = responses(*(response(n, coin_id=coin, **fields) for n, coin in enumerate(coins)))
     land_responses(rows, at("landing"))
     assert_same_rows(read_responses(spark, at("landing")), rows)
     assert values_of(read_responses(spark, at("landing"), ["aaa", ""]), "coin_id") == ["", "aaa"]

@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, rows_of, values_of
 from tickloom.functions.clock import instant
 from tickloom.learning import anomalies, clusters, forecasts, outliers, trust
 from tickloom.plans import models
+from tickloom.schema import SERIES
 from tickloom.sources.dataset import load
 
 
@@ -67,7 +68,9 @@ def test_clusters_are_tight_and_every_series_is_in_its_nearest(spark, sample_dir
     assert distances.min(axis=1).sum() <= 0.6 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("spreads, expected", [([1, 1], 1), ([1, 1, 2], 2), ([1] * 9 + [2, 3, 99], 4)])
+@pytest.mark.parametrize(
+    "spreads, expected", [([1, 1], 1), ([1, 1, 2], 2), ([1] * 9 + [2, 3, 99], 4)]
+)
 def test_few_distinct_series_fill_as_many_clusters(spark, spreads, expected):
     rows = [
         tick(NOON, base=str(number), bid_ask_spread_percentage=spread, converted_volume_usd=5)
@@ -94,17 +97,18 @@ def test_an_unusual_combination_of_usual_moves_scores_highest(spark):
 def test_windows_that_the_provider_flags_score_high_without_labels(spark, sample_dir):
     flagged = (
         load(spark, sample_dir, "ticks")
-        .groupBy("base", "target", "market_name", F.window("timestamp", "5 minutes").end.alias("as_of"))
+        .groupBy(*SERIES, F.window("timestamp", "5 minutes").end.alias("as_of"))
         .agg(F.expr("bool_or(is_anomaly IS TRUE) AS flagged"))
     )
-    scored = models.learn_window_outliers(spark, sample_dir).join(flagged, flagged.columns[:4])
+    scored = models.learn_window_outliers(spark, sample_dir).join(flagged, [*SERIES, "as_of"])
     windows = scored.select("score", "flagged").toPandas()
     assert area_under_curve(windows.score, windows.flagged) >= 0.8
 
 
 def test_price_forecasts_beat_the_last_price_on_held_out_windows(spark, sample_dir):
-    errors = (f"avg(pow(ln({guess} / actual_price), 2))" for guess in ("forecast_price", "mean_price"))
-    ((model, last_price),) = values_of(models.forecast_next_window_price(spark, sample_dir), *errors)
+    forecast = models.forecast_next_window_price(spark, sample_dir)
+    errors = (f"avg(pow(ln({guess}_price / actual_price), 2))" for guess in ("forecast", "mean"))
+    ((model, last_price),) = values_of(forecast, *errors)
     assert model < 0.8 * last_price
 
 

@@ -5,8 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import NOON, response, responses, tick, ticks
+from tests.building import NOON, minute, response, responses, tick, ticks
+from tests.comparing import values_of
+from tickloom.functions.clock import DAY
 from tickloom.operators.joins import as_lookup
+from tickloom.operators.pruning import in_periods_of
 from tickloom.plans import bars, feeds, indicators, ingest, markets, monitoring
 from tickloom.session import overriding
 from tickloom.sources.landing import land_responses, read_responses
@@ -73,7 +76,18 @@ def test_no_python_no_cross_join_and_no_single_task(spark, sample_dir, plan_of,
 
 def test_unlisted_coins_are_pruned_as_folders(spark, at, plan_of):
     land_responses(responses(response(1, [])), at("landing"))
-    assert re.search(r"PartitionFilters: \[.*coin#", plan_of(read_responses(spark, at("landing"), "ab")))
+    plan = plan_of(read_responses(spark, at("landing"), ["aaa", "bbb"]))
+    assert re.search(r"PartitionFilters: \[.*coin#", plan)
+
+
+def test_scattered_periods_become_a_short_filter_that_loses_no_tick(spark, at, plan_of):
+    ticks(tick(None), *(tick(minute(0, day)) for day in range(200))).write.parquet(at("stored"))
+    touched = [None, *(minute(0, day) for day in (*range(0, 100, 2), 199))]
+    found = in_periods_of(spark.read.parquet(at("stored")), ticks(*map(tick, touched)), DAY)
+
+    assert set(touched) <= set(values_of(found, "timestamp"))
+    assert minute(0, 150) not in values_of(found, "timestamp")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan_of(found))
 
 
 def test_a_lookup_is_broadcast_only_below_its_size_limit(spark, plan_of):

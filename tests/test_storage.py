@@ -1,6 +1,5 @@
 """Stored tables: whole writes, merges, layouts, archiving and compaction."""
 
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -75,8 +74,8 @@ def test_merging_snapshots_again_changes_no_row(spark, at):
     refetched = ticks(tick(NOON, 2, last_fetch_at=NOON), tick(None, 2))
     load = merge.upsert_snapshots(refetched, at("table"))
     merge.upsert_snapshots(refetched, at("table"))
-    stored = Table(spark, at("table")).read()
-    assert values_of(stored, "id", "last_price", f"last_load = {load}") == [(1, 2, True), (8, 1, False)]
+    stored = values_of(Table(spark, at("table")).read(), "id", "last_price", f"last_load = {load}")
+    assert stored == [(1, 2, True), (8, 1, False)]
 
 
 def test_any_symbol_survives_the_layout_and_only_its_files_are_read(spark, at):
@@ -131,7 +130,7 @@ def fragmented(spark, at):
 
 def test_compaction_leaves_one_file_per_small_day_and_the_same_rows(spark, at, fragmented):
     report = upkeep.compact_ticks(spark, at("ticks"))
-    assert values_of(report, "total_volume", "files_before", "files_after") == [(Decimal(30), 3, 1)] * 2
+    assert values_of(report, "total_volume", "files_before", "files_after") == [(30, 3, 1)] * 2
     assert_same_rows(Table(spark, at("ticks")).read(), fragmented.read())
     assert upkeep.compact(spark, at("ticks")) == []
 

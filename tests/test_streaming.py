@@ -61,7 +61,8 @@ def test_a_late_tick_revises_both_of_its_comparisons(spark, at, play):
         return tables.keep_changes(feed, at("out"))
 
     def changes():
-        return values_of(tables.read_changes(spark, at("out")), "as_of", "percent_change_last_price")
+        stored = tables.read_changes(spark, at("out"))
+        return values_of(stored, "as_of", "percent_change_last_price")
 
     play(job, tick(minute(706), 100), tick(minute(716), 100))
     assert changes() == [(minute(710), 0), (minute(720), 0)]
@@ -76,7 +77,7 @@ def test_the_latest_quote_is_not_set_back_within_a_batch_or_after_it(spark, at,
     deliver_ticks(ticks(tick(NOON, 1, id=50)), at("feed"))
     play(job, tick(NOON, 2, id=50), tick(NOON, 3, id=49))
     play(job, tick(minute(-1), 4, id=51), tick(minute(1), None, id=52), tick(NOON, 5, id=50))
-    assert values_of(tables.read_latest_quotes(spark, at("out")), "id", "last_price") == [(50, 1)]
+    assert values_of(Table(spark, at("out")).read(), "id", "last_price") == [(50, 1)]
 
 
 def test_a_mark_is_published_once_it_closes_and_never_revised(spark, at, play):
@@ -116,7 +117,8 @@ def test_a_session_bridges_fifteen_minutes_and_ends_after_twenty_five(spark, at,
 
     start, end = NOON + 500 * MICROSECOND, minute(15) + 500 * MICROSECOND
     play(job, tick(start))
-    play(job, tick(end), tick(end + 15 * MINUTE + MICROSECOND), tick(end + 25 * MINUTE - MICROSECOND))
+    too_far, too_soon = end + 15 * MINUTE + MICROSECOND, end + 25 * MINUTE - MICROSECOND
+    play(job, tick(end), tick(too_far), tick(too_soon))
     assert finished() == []
     play(job, tick(end + 25 * MINUTE, market_identifier=None))
     assert finished() == [(start, end, 2)]

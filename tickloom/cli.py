@@ -3,7 +3,7 @@
 import importlib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -37,7 +37,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         broker=args.kafka,
         archive=args.archive,
     )
-    run_jobs(spark, site, args.jobs, args.until)
+    run_jobs(spark, site, args.jobs, args.until or datetime.now(UTC))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +157,7 @@ _OPTIONS = {
     "--open": {"choices": ("lowest", "first"), "default": "lowest"},
     "--archive": {"help": "the archive, so that archived days keep their bars"},
     "--as-of": {"type": datetime.fromisoformat, "help": "an ISO-8601 instant; by default now"},
-    "--until": {"type": datetime.fromisoformat, "help": "publish no mark after this instant"},
+    "--until": {"type": datetime.fromisoformat, "help": "the last mark; by default now"},
     "--window": {"type": _minutes, "default": DEFAULT_RULE.window, "help": "in minutes"},
     "--threshold": {"type": Decimal, "default": DEFAULT_RULE.threshold, "help": "in percent"},
     "--topic": {"default": MAIN_TOPIC},

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.clock import HOUR
 from tickloom.functions.expressions import named
 from tickloom.operators.numbering import Numbered, number_rows
-from tickloom.operators.snapshots import not_among, unseen_snapshots
+from tickloom.operators.pruning import in_periods_of, in_range_of
+from tickloom.operators.snapshots import unseen_snapshots
 from tickloom.operators.tickers import (
     REJECTED,
     VALID,
@@ -54,16 +56,17 @@ def ingest(
 
     valid = fresh = _valid_ticks(checked)
     if drop_repeats:
-        fresh = unseen_snapshots(valid, ticks.read(ticks.partitions_of(valid)))
+        same_days = ticks.read(ticks.partitions_of(valid))
+        fresh = unseen_snapshots(valid, in_periods_of(same_days, valid, HOUR))
     ticks.add(fresh, last_id, batch)
     return valid
 
 
-def screen(responses: DataFrame, quarantine: str) -> None:
+def screen(responses: DataFrame, quarantine: str, batch: Batch | None = None) -> None:
     """Quarantine what ``ingest`` would reject, without storing any tick."""
     checked = cut_lineage(check_tickers(responses))
     _reconcile(checked)
-    quarantine_table(responses.sparkSession, quarantine).append(rejects(checked))
+    quarantine_table(responses.sparkSession, quarantine).append(rejects(checked), batch)
 
 
 def ingest_whole_runs(responses: DataFrame, table: str, run_log: str) -> None:
@@ -78,8 +81,9 @@ def ingest_whole_runs(responses: DataFrame, table: str, run_log: str) -> None:
     counted = cut_lineage(counted_responses(checked))
     verdicts = run_verdicts(counted)
 
-    due = not_among(verdicts.where("status = 'committed'").select("run_id"), ticks.read(), "run_id")
-    accepted = counted.join(due, "run_id").select("response_id")
+    stored = in_range_of(ticks.read(), counted, "run_id").select("run_id").distinct()
+    due = verdicts.where("status = 'committed'").join(stored, "run_id", "left_anti")
+    accepted = counted.join(due, "run_id", "left_semi").select("response_id")
     ticks.add(_valid_ticks(checked).join(accepted, "response_id", "left_semi"), last_id)
 
     log = Table.create_if_absent(spark, run_log, verdicts.schema, UNDIVIDED)

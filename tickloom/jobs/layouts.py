@@ -13,7 +13,7 @@ from tickloom.sources.ticks import within
 
 
 def write_by_asset(ticks: DataFrame, store: str, period: Period) -> Table:
-    """Replace the store's content. A busy asset's period is written by as many tasks as it needs."""
+    """Replace the store's content. A busy asset is written by as many tasks as it needs."""
     layout = {**by_period(period, "timestamp"), "asset": folder_name("base")}
     table = Table.create_if_absent(ticks.sparkSession, store, TICK_SCHEMA, layout)
     table.overwrite(ticks)

@@ -8,7 +8,7 @@ from tickloom.functions.clock import DAY, epoch_micros, from_epoch_micros, insta
 from tickloom.operators.alerts import alerts_at, with_alert_text
 from tickloom.operators.changes import DEFAULT_RULE, Rule, changes_at, changes_at_marks
 from tickloom.operators.messages import MAIN_TOPIC, encode_messages
-from tickloom.operators.snapshots import value_range
+from tickloom.operators.pruning import value_range
 from tickloom.sources.partitions import by_period, dated_between
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import read_ticks

@@ -66,7 +66,8 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
     prediction = "0D"
     if not examples.isEmpty():
         ridge = LinearRegression(solver="normal", regParam=1e-4)
-        prediction = linear_score(ridge.fit(with_features(examples, PRICE_FEATURES)), PRICE_FEATURES)
+        model = ridge.fit(with_features(examples, PRICE_FEATURES))
+        prediction = linear_score(model, PRICE_FEATURES)
     later = windows.where(f"as_of >= {instant(train_until)}")
     return later.selectExpr("*", f"{prediction} AS prediction").selectExpr(
         *SERIES,
@@ -87,7 +88,8 @@ def _price_features(ticks: DataFrame, window: timedelta) -> DataFrame:
     """
     in_order = over(SERIES, "mark")
     recently = over(SERIES, "mark", f"RANGE BETWEEN {_RECENT_WINDOWS} PRECEDING AND CURRENT ROW")
-    peers = over(("base", "mark"))
+    peers = over(("mark", "base"))
+    recent_median = "(recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2"
 
     def neighbour(shift: str, value: str) -> str:
         return f"if(abs({shift}(mark) {in_order} - mark) = 1, {shift}({value}) {in_order}, NULL)"
@@ -105,7 +107,7 @@ def _price_features(ticks: DataFrame, window: timedelta) -> DataFrame:
         .selectExpr(
             "*",
             f"if(abs(move) < {_SPIKE}, move, NULL) AS calm_move",
-            "level - (recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2 AS distance",
+            f"level - {recent_median} AS distance",
         )
         .selectExpr(
             *SERIES,

@@ -26,7 +26,9 @@ def with_features(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(names), outputCol="features").transform(rows)
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, names: Iterable[str]) -> str:
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, names: Iterable[str]
+) -> str:
     """A fitted linear model as SQL, so that applying it builds no vector per row."""
     weights = zip(model.coefficients.toArray(), names, strict=True)
     return " + ".join([f"double('{model.intercept}')", *(f"{w}D * {name}" for w, name in weights)])

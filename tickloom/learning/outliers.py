@@ -42,7 +42,7 @@ def score_windows(ticks: DataFrame, window: timedelta = DEFAULT_RULE.window) ->
 
 
 def _robust_z_scores(ticks: DataFrame, window: timedelta) -> DataFrame:
-    """Each signal's distance from its series' median, in units of scatter; 0 where it is unknown."""
+    """Each signal's distance from its series' median, in units of scatter; 0 if unknown."""
     levels = window_totals(ticks, window, log_spread=f"avg({LOG_SPREAD})").selectExpr(
         *SERIES,
         "as_of",

@@ -108,7 +108,7 @@ def lateness_errors(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
 
 
 def downtime_losses(ticks: DataFrame, runs: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Per day, the marks with ticks, those for which a run started, and the alerts of the others."""
+    """Per day, the marks with ticks, those at which a run started, and the others' alerts."""
     watched = runs.groupBy(*named(as_of="scheduled_at")).agg(*named(starts="count(started_at)"))
     return (
         changes_at_marks(ticks, rule)
@@ -127,7 +127,9 @@ def downtime_losses(ticks: DataFrame, runs: DataFrame, rule: Rule = DEFAULT_RULE
     )
 
 
-def follow_through(ticks: DataFrame, rule: Rule = DEFAULT_RULE, windows_later: int = 3) -> DataFrame:
+def follow_through(
+    ticks: DataFrame, rule: Rule = DEFAULT_RULE, windows_later: int = 3
+) -> DataFrame:
     """Whether each price alert had ``held``, ``faded`` or ``reversed`` some windows later."""
     current, previous = means("price")
     later = Mean.stored("later")

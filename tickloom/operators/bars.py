@@ -14,6 +14,7 @@ from tickloom.functions.clock import DAY, HOUR, MINUTE, first_day, midnight, per
 from tickloom.functions.expressions import SO_FAR, named, over
 from tickloom.functions.ordering import TICK_ORDER, earliest, latest
 from tickloom.operators.joins import join_on
+from tickloom.operators.pruning import in_periods_of
 from tickloom.operators.snapshots import clean_quotes, unseen_ticks
 from tickloom.schema import SERIES
 
@@ -167,13 +168,9 @@ def gap_filled_closes(ticks: DataFrame) -> DataFrame:
 def bar_revisions(ticks: DataFrame, increment: DataFrame) -> DataFrame:
     """The daily bars that an increment would create or change, with old and new values.
 
-    Only the stored ticks of the increment's days are aggregated; the list of those days is all
-    that is gathered.
+    Only the stored ticks around the increment's days are read.
     """
-    day = f"coalesce(unix_date({utc_date('timestamp')}), {-(2**31)})"
-    days = [str(row[0]) for row in increment.selectExpr(day).distinct().collect()]
-    touched = ticks.where(f"{day} IN ({', '.join(days) or 'NULL'})")
-    old = partial_daily_bars(touched).selectExpr(
+    old = partial_daily_bars(in_periods_of(ticks, increment, DAY)).selectExpr(
         *SERIES,
         "day",
         "high_price AS old_high",
@@ -190,6 +187,7 @@ def bar_revisions(ticks: DataFrame, increment: DataFrame) -> DataFrame:
         "close": "if(old_order > close_order, old_close, close_price)",
         "volume": f"coalesce({both_volumes}, old_volume, total_volume)",
     }
+    compared = (sql for name, new in after.items() for sql in (f"old_{name}", f"{new} new_{name}"))
     unchanged = " AND ".join(f"old_{name} <=> new_{name}" for name in after)
     return (
         join_on(partial_daily_bars(unseen_ticks(increment, ticks)), old, _BAR, "left")
@@ -197,7 +195,7 @@ def bar_revisions(ticks: DataFrame, increment: DataFrame) -> DataFrame:
             *SERIES,
             "day",
             "if(old_order IS NULL, 'inserted', 'updated') AS change_type",
-            *(sql for name, new in after.items() for sql in (f"old_{name}", f"{new} AS new_{name}")),
+            *compared,
         )
         .where(f"change_type = 'inserted' OR NOT ({unchanged})")
     )

@@ -9,6 +9,7 @@ from tickloom.functions.clock import HOUR, elapsed, micros, utc_date
 from tickloom.functions.exact import Percent, units, values_differ
 from tickloom.functions.expressions import SO_FAR, named, over, text
 from tickloom.functions.ordering import latest
+from tickloom.operators.prices import CREDIBLE_PRICE
 from tickloom.operators.slices import OWN_SLICE, sliced, sliced_with_overlap
 from tickloom.schema import SERIES
 from tickloom.sources.workspace import cut_lineage
@@ -81,7 +82,7 @@ def _daily_links(ticks: DataFrame) -> DataFrame:
     """Per day and ordered pair of symbols, the number of links and their summed log worth."""
     both_ways = "stack(2, base, target, worth, target, base, -worth) AS (symbol, via, worth)"
     return (
-        ticks.where("timestamp IS NOT NULL AND last_price > 0 AND is_anomaly IS NOT TRUE")
+        ticks.where(CREDIBLE_PRICE)
         .where("base != target")
         .groupBy(*named(day=utc_date("timestamp")), *SERIES)
         .agg(*named(worth=f"ln({latest('last_price')})"))

@@ -1,4 +1,7 @@
-"""Thin out alerts: after one is sent, its series stays quiet for a while."""
+"""Thin out alerts: after one is sent, its series stays quiet for a while.
+
+A *silence* is a row of a series, the mark of its last sent alert, and the number suppressed since.
+"""
 
 from datetime import timedelta
 
@@ -6,46 +9,48 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import elapsed, micros
 from tickloom.functions.expressions import named
+from tickloom.functions.recurrence import recurrence
 from tickloom.schema import SERIES
 
 _SERIES_FIELDS = ", ".join(f"{name} string" for name in SERIES)
-_SENT_FIELDS = "as_of timestamp, percent_change double, n_suppressed bigint"
 
-SILENCE_SCHEMA = f"{_SERIES_FIELDS}, last_sent timestamp, n_suppressed bigint"
-SENT_SCHEMA = f"{_SERIES_FIELDS}, {_SENT_FIELDS}"
+SILENCE_SCHEMA = f"{_SERIES_FIELDS}, last_sent timestamp, n_held bigint"
+SENT_SCHEMA = f"{_SERIES_FIELDS}, as_of timestamp, percent_change double, n_suppressed bigint"
 
 
 def apply_cooldown(alerts: DataFrame, silences: DataFrame, cooldown: timedelta) -> DataFrame:
-    """Each series' silence after a batch of ``alerts``, and the array of those that are ``sent``.
+    """Each of a batch of ``alerts``, with its series' silence as it stands after that alert.
 
     Whether an alert is sent depends on the one sent before it, so a series' alerts are walked in
     order. There is at most one per mark of the batch, however many ticks the series has.
     """
-    start = f"""named_struct('last_sent', last_sent, 'n_suppressed', coalesce(n_suppressed, 0),
-        'sent', CAST(array() AS array<struct<{_SENT_FIELDS}>>))"""
-    suppress = """named_struct('last_sent', state.last_sent, 'n_suppressed', state.n_suppressed + 1,
-        'sent', state.sent)"""
-    send = """named_struct('last_sent', alert.as_of, 'n_suppressed', 0L, 'sent',
-        array_append(state.sent, struct(alert.as_of, alert.percent_change, state.n_suppressed)))"""
-    is_quiet = f"{elapsed('state.last_sent', 'alert.as_of')} < {micros(cooldown)}"
-    walk = f"aggregate(alerts, {start}, (state, alert) -> if({is_quiet}, {suppress}, {send}))"
-    alert = "CASE WHEN as_of IS NOT NULL THEN struct(as_of, percent_change) END"
+    is_quiet = f"{elapsed('before.last_sent', 'item.as_of')} < {micros(cooldown)}"
+    state = {
+        "as_of": ("timestamp(NULL)", "item.as_of"),
+        "percent_change": ("double(NULL)", "item.percent_change"),
+        "n_suppressed": ("0L", "before.n_held"),
+        "last_sent": ("last_sent", f"if({is_quiet}, before.last_sent, item.as_of)"),
+        "n_held": ("coalesce(n_held, 0)", f"if({is_quiet}, before.n_held + 1, 0)"),
+    }
     return (
-        alerts.selectExpr(*SERIES, "as_of", "percent_change")
-        .unionByName(silences, allowMissingColumns=True)
-        .groupBy(*SERIES)
-        .agg(
-            *named(
-                alerts=f"sort_array(collect_list({alert}))",
-                last_sent="max(last_sent)",
-                n_suppressed="max(n_suppressed)",
-            )
-        )
-        .selectExpr(*SERIES, f"{walk} AS state")
-        .selectExpr(*SERIES, "state.*")
+        alerts.groupBy(*SERIES)
+        .agg(*named(alerts="sort_array(collect_list(struct(as_of, percent_change)))"))
+        .join(silences, list(SERIES), "left")
+        .selectExpr(*SERIES, f"inline({recurrence('alerts', state)})")
     )
 
 
-def sent_alerts(outcome: DataFrame) -> DataFrame:
-    """One row per alert that ``apply_cooldown`` let through, with the number held back before it."""
-    return outcome.selectExpr(*SERIES, "inline(sent)")
+def sent_alerts(walked: DataFrame) -> DataFrame:
+    """The alerts that ``apply_cooldown`` let through, each with the number held back before it."""
+    return walked.where("as_of = last_sent").drop("last_sent", "n_held")
+
+
+def silences_after(walked: DataFrame, silences: DataFrame) -> DataFrame:
+    """The silences, brought up to date with the result of ``apply_cooldown``."""
+    return (
+        walked.selectExpr(*silences.columns)
+        .unionByName(silences)
+        .groupBy(*SERIES)
+        .agg(*named(silence="max(struct(last_sent, n_held))"))
+        .selectExpr(*SERIES, "silence.*")
+    )

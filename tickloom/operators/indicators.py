@@ -7,6 +7,7 @@ array stays a few thousand rows long and the busiest series is no larger than th
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import last_rows, named, over
+from tickloom.functions.recurrence import recurrence
 from tickloom.schema import SERIES
 
 _CLOSE = (*SERIES, "day", "close_price")
@@ -142,17 +143,15 @@ def wilder_rsi(closes: DataFrame, bars: int = 14) -> DataFrame:
     """The relative strength index, seeded with plain means and smoothed over the whole history."""
 
     def smoothed(average: str, move: str, seed: str) -> str:
-        following = f"({bars - 1} * before.{average} + double(today.{move})) / {bars}"
-        return f"coalesce({following}, today.{seed} / {bars})"
+        following = f"({bars - 1} * before.{average} + double(item.{move})) / {bars}"
+        return f"coalesce({following}, item.{seed} / {bars})"
 
-    history = _histories(_moves(closes, bars), "gain", "loss", "gains", "losses")
-    history = _recur(
-        history,
+    averages = _walk_days(
+        _moves(closes, bars).selectExpr(*_CLOSE, "gain", "loss", "gains", "losses"),
         avg_gain=smoothed("avg_gain", "gain", "gains"),
         avg_loss=smoothed("avg_loss", "loss", "losses"),
     )
-    rsi = "100 * try_divide(avg_gain, avg_gain + avg_loss)"
-    return _days(history).selectExpr("*", f"{rsi} AS rsi")
+    return averages.selectExpr("*", "100 * try_divide(avg_gain, avg_gain + avg_loss) AS rsi")
 
 
 def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -161,35 +160,23 @@ def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     def average(name: str, value: str, span: int) -> str:
         return f"coalesce(before.{name} + ({value} - before.{name}) * 2 / {span + 1}, {value})"
 
-    spans = {f"ema_{fast}": fast, f"ema_{slow}": slow}
-    close, line = "double(today.close_price)", f"(today.ema_{fast} - today.ema_{slow})"
-    history = _recur(
-        _histories(closes), **{name: average(name, close, span) for name, span in spans.items()}
-    )
-    history = _recur(
-        history,
-        **{name: f"today.{name}" for name in spans},
+    emas = {f"ema_{span}": average(f"ema_{span}", "item.close", span) for span in (fast, slow)}
+    line = f"({emas[f'ema_{fast}']} - {emas[f'ema_{slow}']})"
+    return _walk_days(
+        closes.selectExpr(*_CLOSE, "double(close_price) AS close"),
+        **emas,
         macd=line,
         macd_signal=average("macd_signal", line, signal),
     )
-    return _days(history)
-
-
-def _histories(closes: DataFrame, *extra: str) -> DataFrame:
-    fields = ", ".join(("day", "close_price", *extra))
-    return closes.groupBy(*SERIES).agg(*named(history=f"sort_array(collect_list(struct({fields})))"))
-
 
-def _recur(histories: DataFrame, **steps: str) -> DataFrame:
-    """Walk each history in order. A step sees ``today`` and the result of the day ``before``."""
-    fields = ", ".join(f"{name}: double" for name in steps)
-    nothing = f"CAST(array() AS array<struct<day: date, close_price: decimal(20,8), {fields}>>)"
-    values = ", ".join(f"{sql} AS {name}" for name, sql in steps.items())
-    step = f"transform(array(try_element_at(done, -1)), before -> struct(today.day, today.close_price, {values}))"
-    walk = f"aggregate(history, {nothing}, (done, today) -> concat(done, {step}))"
-    return histories.selectExpr(*SERIES, f"{walk} AS history")
 
-
-def _days(histories: DataFrame) -> DataFrame:
-    # The inner form would add an emptiness filter that walks every history a second time.
-    return histories.selectExpr(*SERIES, "inline_outer(history)")
+def _walk_days(closes: DataFrame, **figures: str) -> DataFrame:
+    """Each close with ``figures`` that follow from its row (``item``) and the day ``before``."""
+    row = f"struct({', '.join(name for name in closes.columns if name not in SERIES)})"
+    state = {name: (f"history[0].{name}", f"item.{name}") for name in ("day", "close_price")}
+    state |= {name: ("double(NULL)", sql) for name, sql in figures.items()}
+    return (
+        closes.groupBy(*SERIES)
+        .agg(*named(history=f"sort_array(collect_list({row}))"))
+        .selectExpr(*SERIES, f"inline({recurrence('history', state)})")
+    )

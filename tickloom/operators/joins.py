@@ -10,7 +10,9 @@ from tickloom.sources.workspace import cut_lineage
 BROADCAST_BYTES = 64 * 2**20
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which a null key, such as a missing market name, equals another null."""
     theirs = {key: f"_their_{key}" for key in keys}
     same = " AND ".join(f"{key} <=> {their}" for key, their in theirs.items())

@@ -11,6 +11,8 @@ from tickloom.operators.joins import as_lookup, join_on
 from tickloom.operators.slices import SERIES_SLICE, number_runs, prices_by_instant, sliced
 from tickloom.schema import SERIES
 
+CREDIBLE_PRICE = "timestamp IS NOT NULL AND last_price > 0 AND is_anomaly IS NOT TRUE"
+
 _NEXT_IN_SLICE = f"lead(timestamp) {over(SERIES_SLICE, 'timestamp')}"
 
 
@@ -66,12 +68,12 @@ def max_drawdowns(ticks: DataFrame) -> DataFrame:
     The highs and lows of a series' slices rule out nearly all of them. Only the ticks of the rest
     are put in order.
     """
-    usable = sliced(ticks.where("timestamp IS NOT NULL AND last_price > 0 AND is_anomaly IS NOT TRUE"))
+    usable = sliced(ticks.where(CREDIBLE_PRICE))
     peak = f"greatest(earlier_high, max(last_price) {over(SERIES_SLICE, 'timestamp, id', SO_FAR)})"
     deepest = f"min(struct({ratio_order('last_price', 'peak')}, timestamp, id, peak, last_price))"
     return (
         join_on(usable, as_lookup(_drawdown_suspects(usable)), SERIES_SLICE)
-        # Of equal ticks at one instant, the first can set a peak and the last can fall the farthest.
+        # Of equal ticks at one instant, the first can set a peak and the last falls farthest.
         .groupBy(*SERIES_SLICE, "earlier_high", "timestamp", "last_price")
         .agg(*named(ids="array_distinct(array(min(id), max(id)))"))
         .selectExpr("*", "explode(ids) AS id")
@@ -112,7 +114,8 @@ def frozen_runs(ticks: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
     are complete runs and are settled within the slice.
     """
     long_enough = f"{elapsed('run_start', 'run_end')} >= {micros(at_least)}"
-    prices = sliced(prices_by_instant(ticks)).selectExpr("*", f"{_NEXT_IN_SLICE} IS NULL AS is_last")
+    is_last = f"{_NEXT_IN_SLICE} IS NULL AS is_last"
+    prices = sliced(prices_by_instant(ticks)).selectExpr("*", is_last)
     pieces = (
         number_runs(prices, SERIES_SLICE, "timestamp", "last_price", "piece")
         .groupBy(*SERIES_SLICE, "piece", "last_price")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import utc_date
 from tickloom.functions.expressions import named
 from tickloom.schema import TICKER_FIELDS
+from tickloom.session import overriding
 
 USABLE = "outcome IN ('ok', 'empty')"
 
@@ -35,8 +36,6 @@ def open_responses(responses: DataFrame, exact_numbers: bool = False) -> DataFra
     The outcome is ``http_error``, ``malformed``, ``no_tickers``, ``empty`` or ``ok``. With
     ``exact_numbers``, numbers that would pass through a double are quoted to keep their digits.
     """
-    # JSON allows a repeated key, and the last one counts. Spark reads this when the plan runs.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = _quote_inexact("body") if exact_numbers else "body"
     # The parser ignores whatever follows the first value, so a marker must come right after it.
     marked = f"try_parse_json(concat('[', {body}, ',', xxhash64(body), ']'))"
@@ -48,9 +47,11 @@ def open_responses(responses: DataFrame, exact_numbers: bool = False) -> DataFra
         WHEN tickers IS NULL THEN 'no_tickers'
         WHEN size(tickers) = 0 THEN 'empty'
         ELSE 'ok' END"""
+    # JSON allows a repeated key, and the last one counts.
+    with overriding(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = responses.selectExpr("*", f"if(http_status = 200, {marked}, NULL) AS _parsed")
     return (
-        responses.selectExpr("*", f"CASE WHEN http_status = 200 THEN {marked} END AS _parsed")
-        .selectExpr("*", f"{well_formed} AS _well_formed")
+        parsed.selectExpr("*", f"{well_formed} AS _well_formed")
         .selectExpr("*", f"CASE WHEN _well_formed THEN {tickers} END AS tickers")
         .selectExpr("*", f"{outcome} AS outcome", "coalesce(array_size(tickers), 0) AS n_tickers")
         .drop("_parsed", "_well_formed")
@@ -128,7 +129,9 @@ def field_drift(responses: DataFrame) -> DataFrame:
         .selectExpr("fetched_at", f"{present} AS present")
         .selectExpr("fetched_at", f"inline(concat(present, {absent}))")
         .groupBy("path", *named(kind=kind))
-        .agg(*named(n_tickers="count(*)", first_seen="min(fetched_at)", last_seen="max(fetched_at)"))
+        .agg(
+            *named(n_tickers="count(*)", first_seen="min(fetched_at)", last_seen="max(fetched_at)")
+        )
         .selectExpr(
             "path",
             "kind",

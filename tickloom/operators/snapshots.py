@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import named
 from tickloom.operators.joins import join_on
+from tickloom.operators.pruning import in_range_of
 from tickloom.schema import SNAPSHOT
 
 # Aggregates of whole rows sort their input, which is fastest with the timestamp as the first key.
@@ -65,33 +66,15 @@ def latest_fetches(loaded: DataFrame) -> DataFrame:
     return one_per(loaded, _BY_SNAPSHOT, "max_by", order, first_load="min(first_load)")
 
 
-def value_range(rows: DataFrame, value: str) -> tuple[int, int] | None:
-    """The least and the greatest of an integer ``value``, or None if there is none."""
-    lowest, highest = rows.selectExpr(f"min({value})", f"max({value})").first()
-    return None if lowest is None else (lowest, highest)
-
-
 def greatest_id(ticks: DataFrame) -> int:
     """The id that a sequence continues from: the greatest one, or 0 without ticks."""
     return ticks.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
-def not_among(rows: DataFrame, stored: DataFrame, serial: str) -> DataFrame:
-    """One of ``rows`` for each value of the column ``serial`` that ``stored`` lacks.
-
-    Serial numbers rise with arrival, so limiting the stored side to the range of the new ones lets
-    Parquet statistics skip nearly all of the history.
-    """
-    numbers = value_range(rows, serial)
-    if numbers is None:
-        return rows
-    known = stored.where(f"{serial} BETWEEN {numbers[0]} AND {numbers[1]}").select(serial)
-    return rows.dropDuplicates([serial]).join(known.distinct(), serial, "left_anti")
-
-
 def unseen_ticks(increment: DataFrame, stored: DataFrame) -> DataFrame:
     """Each tick of ``increment`` whose id is not stored yet, once."""
-    return not_among(increment, stored, "id")
+    known = in_range_of(stored, increment, "id").select("id")
+    return increment.dropDuplicates(["id"]).join(known, "id", "left_anti")
 
 
 def unseen_snapshots(ticks: DataFrame, stored: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def check_tickers(responses: DataFrame) -> DataFrame:
     Responses are rejected as ``http_error`` or ``bad_body``, tickers as ``missing_pair``,
     ``bad_time``, ``too_long`` or ``bad_value``. Nothing is shuffled, so the rows keep their order.
     """
-    raw_type = ticker_type(lambda field: "string" if field.is_number else "variant")
+    raw_type = ticker_type(lambda field: "variant" if field.type == FLAG else "string")
     return (
         open_responses(responses, exact_numbers=True)
         .withColumnRenamed("coin_id", "requested_coin")
@@ -43,7 +43,6 @@ def check_tickers(responses: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "posexplode_outer(tickers) AS (position, ticker)")
         .selectExpr("*", f"try_variant_get(ticker, '$', '{raw_type}') AS raw")
-        .selectExpr("*", *(f"{_as_text(f)} AS {f.column}_text" for f in TICKER_FIELDS))
         .selectExpr("*", *(f"{_as_stored(f)} AS {f.column}" for f in TICKER_FIELDS))
         .selectExpr("*", f"{_reason()} AS reason")
         .selectExpr(
@@ -56,43 +55,37 @@ def check_tickers(responses: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(field: TickerField) -> str:
-    """The value as text. Flags keep their JSON spelling, which tells ``null`` from absence."""
-    if field.type == FLAG:
-        return f"""CASE schema_of_variant(raw.{field.path})
-            WHEN 'BOOLEAN' THEN string(raw.{field.path}) ELSE to_json(raw.{field.path}) END"""
-    return f"string(raw.{field.path})"
-
-
 def _as_stored(field: TickerField) -> str:
     """The value in the column's type; null if it does not fit."""
-    value = f"{field.column}_text"
+    value = f"raw.{field.path}"
     if field.type == TIME:
         return iso_time(value)
     if field.type == FLAG:
-        return f"CASE coalesce({value}, 'false') WHEN 'true' THEN true WHEN 'false' THEN false END"
+        # Only an absent flag is null as a VARIANT; an explicit null becomes one through the cast.
+        return f"if({value} IS NULL, false, try_cast({value} AS BOOLEAN))"
     if field.is_number:
         # Rounding 1e-999999999 digit by digit would stall the task, or fail it.
-        has_exponent = f"(contains({value}, 'e') OR contains({value}, 'E'))"
-        vanishing = f"{has_exponent} AND try_cast({value} AS DOUBLE) = 0"
+        vanishing = f"contains({value}, '-') AND try_cast({value} AS DOUBLE) = 0"
         return f"try_cast(if({vanishing}, '0', {value}) AS {field.type.simpleString()})"
     return value
 
 
 def _reason() -> str:
+    """Why a row is rejected. A text's JSON kind is looked up only where its look leaves doubt."""
     bad_time, too_long, bad_value = [], [], []
     for field in TICKER_FIELDS:
-        name, kind = field.column, f"schema_of_variant(raw.{field.path})"
+        name, raw = field.column, f"raw.{field.path}"
+        no_text = f"schema_of_variant(variant_get(ticker, '$.{field.path}')) != 'STRING'"
         if field.type == TIME:
-            bad_time.append(f"{name} IS NULL OR length({name}_text) = 8 AND {kind} != 'STRING'")
+            bad_time.append(f"{name} IS NULL OR octet_length({raw}) = 8 AND {no_text}")
         elif field.type == FLAG:
-            bad_value.append(f"{name} IS NULL AND {name}_text != 'null'")
+            bad_value.append(f"schema_of_variant({raw}) NOT IN ('BOOLEAN', 'VOID')")
         elif field.type == TEXT:
-            bad_value.append(f"left({name}, 1) IN ('{{', '[') AND {kind} != 'STRING'")
+            bad_value.append(f"left({name}, 1) IN ('{{', '[') AND {no_text}")
             if name not in UNLIMITED_TEXTS:
                 too_long.append(f"length({name}) > {MAX_TEXT_LENGTH}")
         else:
-            bad_value.append(f"{name} IS NULL AND {name}_text IS NOT NULL")
+            bad_value.append(f"{name} IS NULL AND {raw} IS NOT NULL")
     return f"""CASE
         WHEN outcome = 'http_error' THEN 'http_error'
         WHEN NOT {USABLE} THEN 'bad_body'

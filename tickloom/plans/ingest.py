@@ -156,7 +156,8 @@ FROM ({VALID_TICKERS_SQL}) GROUP BY ALL
 def responses_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily view, built from landed responses without their repeated snapshots."""
     site = _landed_site(spark, data_dir, drop_repeats=True)
-    run_jobs(spark, site, ["ingest", "view"])
+    for _ in ("first run", "rerun with nothing new"):
+        run_jobs(spark, site, ["ingest", "view"])
     return read_view(spark, site.view)
 
 

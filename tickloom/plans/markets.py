@@ -20,7 +20,8 @@ SELECT coin_id, day, count(*) AS n_series, sum(converted_volume_usd) AS usd_volu
 FROM (SELECT *, timestamp::DATE AS day FROM ticks
       WHERE coin_id IS NOT NULL AND timestamp IS NOT NULL AND converted_last_usd > 0
           AND converted_volume_usd > 0 AND is_anomaly IS NOT TRUE
-      QUALIFY row_number() OVER (PARTITION BY coin_id, day, base, target, market_name {_LATEST}) = 1)
+      QUALIFY row_number()
+          OVER (PARTITION BY coin_id, day, base, target, market_name {_LATEST}) = 1)
 GROUP BY ALL
 """
 
@@ -65,7 +66,8 @@ SELECT base, target, window_start, count(*) AS n_markets,
 FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start FROM ticks
       WHERE market_name IS NOT NULL AND timestamp IS NOT NULL AND last_price > 0
           AND is_anomaly IS NOT TRUE AND is_stale IS NOT TRUE
-      QUALIFY row_number() OVER (PARTITION BY base, target, market_name, window_start {_LATEST}) = 1)
+      QUALIFY row_number()
+          OVER (PARTITION BY base, target, market_name, window_start {_LATEST}) = 1)
 GROUP BY base, target, window_start HAVING n_markets >= 2
 """
 

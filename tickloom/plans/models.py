@@ -30,7 +30,9 @@ def learn_trust_score(spark: SparkSession, data_dir: str, split: datetime = SPLI
     return rated.select("id", "trust_score", "predicted")
 
 
-def learn_alert_thresholds(spark: SparkSession, data_dir: str, split: datetime = SPLIT) -> DataFrame:
+def learn_alert_thresholds(
+    spark: SparkSession, data_dir: str, split: datetime = SPLIT
+) -> DataFrame:
     """Each series' own price threshold, and its later alerts beside those of the fixed rule."""
     return thresholds.learn_thresholds(load(spark, data_dir, "ticks"), split)
 

@@ -18,7 +18,9 @@ from tickloom.sources.workspace import new_folder
 SERIES_TICK = ("id", *SERIES, "timestamp", "last_price", "volume")
 SNAPSHOT_TICK = ("id", *SNAPSHOT, "market_name", "last_price", "volume")
 
-_INVENTORY = "count(*) AS n_ticks, min(id) AS min_id, max(id) AS max_id, sum(volume) AS total_volume"
+_INVENTORY = """
+    count(*) AS n_ticks, min(id) AS min_id, max(id) AS max_id, sum(volume) AS total_volume
+"""
 
 
 def dedup_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

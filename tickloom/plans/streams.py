@@ -17,9 +17,10 @@ from tickloom.streaming import alerts, ingest, sessions, tables
 from tickloom.streaming.replay import (
     BY_ARRIVAL,
     BY_TIME,
-    in_deliveries,
+    DELIVERIES,
     replay_responses,
     replay_ticks,
+    with_delivery,
 )
 
 _LAST_CLOSED = "(SELECT max(timestamp) - INTERVAL 10 MINUTE FROM ticks)"
@@ -27,21 +28,17 @@ _LAST_CLOSED = "(SELECT max(timestamp) - INTERVAL 10 MINUTE FROM ticks)"
 
 def _tick_deliveries(
     spark: SparkSession, data_dir: str, order: str, columns: tuple[str, ...] = SERIES_TICK
-) -> list[DataFrame]:
-    return in_deliveries(load(spark, data_dir, "ticks").selectExpr(*columns), order)
-
-
-def _response_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_deliveries(load(spark, data_dir, "api_responses"), "response_id")
+) -> DataFrame:
+    return with_delivery(load(spark, data_dir, "ticks").selectExpr(*columns), order)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table after continuous ingest: every valid ticker, exactly once."""
     table, quarantine = new_folder(spark, "ticks"), new_folder(spark, "quarantine")
-    deliveries = _response_deliveries(spark, data_dir)
-    replay_responses(deliveries, lambda landed: ingest.ingest_stream(landed, table, quarantine))
-    ticks = TickTable.at(spark, table).read()
-    return ticks.selectExpr("response_id", "ticker_no", *SERIES, "last_price", "volume", "timestamp")
+    responses = load(spark, data_dir, "api_responses")
+    replay_responses(responses, lambda landed: ingest.ingest_stream(landed, table, quarantine))
+    columns = ("response_id", "ticker_no", *SERIES, "last_price", "volume", "timestamp")
+    return TickTable.at(spark, table).read().selectExpr(*columns)
 
 
 INGESTED_QUOTES_SQL = f"""
@@ -54,8 +51,8 @@ def stream_responses_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price alerts that stand once all responses have gone through the whole live path."""
     folder = new_folder(spark, "live")
     outputs = [f"{folder}/{name}" for name in ("ticks", "quarantine", "changes", "alerts")]
-    deliveries = _response_deliveries(spark, data_dir)
-    replay_responses(deliveries, lambda landed: ingest.ingest_and_alert(landed, *outputs))
+    responses = load(spark, data_dir, "api_responses")
+    replay_responses(responses, lambda landed: ingest.ingest_and_alert(landed, *outputs))
     return Table(spark, outputs[-1]).read()
 
 
@@ -100,10 +97,10 @@ def stream_ohlcv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest price of every series, after ``ticks`` and then ``new_ticks`` have streamed in."""
     quotes, columns = new_folder(spark, "quotes"), (*SERIES, *tables.QUOTE_COLUMNS)
-    deliveries = _tick_deliveries(spark, data_dir, BY_ARRIVAL, columns)
-    deliveries.append(load(spark, data_dir, "new_ticks").selectExpr(*columns))
+    increment = load(spark, data_dir, "new_ticks").selectExpr(*columns, f"{DELIVERIES} AS delivery")
+    deliveries = _tick_deliveries(spark, data_dir, BY_ARRIVAL, columns).unionByName(increment)
     replay_ticks(deliveries, lambda ticks: tables.keep_latest_quotes(ticks, quotes))
-    return tables.read_latest_quotes(spark, quotes)
+    return Table(spark, quotes).read()
 
 
 LATEST_QUOTES_SQL = """

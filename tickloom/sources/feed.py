@@ -17,4 +17,4 @@ def stream_ticks(spark: SparkSession, feed: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(TICK_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(feed)
+    return reader.parquet(feed, recursiveFileLookup=True)

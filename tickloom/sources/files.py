@@ -33,13 +33,20 @@ class Folder:
         finally:
             stream.close()
 
+    def create_folder(self, name: str) -> None:
+        self._files.mkdirs(self._path(name))
+
     def create_text(self, name: str, content: str) -> None:
         """Make a new file appear with its whole content at once."""
-        draft = self._path(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.location}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, but never over another."""
+        if self.has(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name}")

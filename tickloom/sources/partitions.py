@@ -1,7 +1,7 @@
 """How stored tables are divided into folders.
 
-A layout maps each folder level to SQL that gives a path-safe text. A partition is named by its
-relative path, such as ``utc_day=2025-01-15``.
+A layout maps each folder level to SQL that gives a date or a path-safe text. A partition is named
+by its relative path, such as ``utc_day=2025-01-15``.
 """
 
 from datetime import date, datetime
@@ -14,19 +14,25 @@ Period = Literal["day", "week", "month"]
 
 UNDIVIDED: Layout = {"part": "'all'"}
 
-_NO_TIME = "none"
+# What Spark calls the folder of a null value.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def by_period(period: Period, time: str) -> Layout:
     """One partition per UTC period of a timestamp, named by its first day, and one for nulls."""
-    start = utc_date(time) if period == "day" else first_day(time, period)
-    return {f"utc_{period}": f"coalesce(string({start}), '{_NO_TIME}')"}
+    return {f"utc_{period}": utc_date(time) if period == "day" else first_day(time, period)}
+
+
+def partition_name(layout: Layout) -> str:
+    """SQL for the name of the partition that a row belongs to."""
+    levels = (f"'{name}=' || coalesce(string({sql}), '{_NULL}')" for name, sql in layout.items())
+    return f"concat_ws('/', {', '.join(levels)})"
 
 
 def partition_date(partition: str) -> date | None:
     """The date in the first level of a partition's name; None for rows without a time."""
     value = partition.split("/")[0].partition("=")[2]
-    if value == _NO_TIME:
+    if value == _NULL:
         return None
     # Spark's calendar reaches beyond the years 1 to 9999 that Python's covers.
     if value.startswith(("-", "0000")):

@@ -21,10 +21,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.functions.expressions import named
+from tickloom.functions.expressions import aliased, named
 from tickloom.session import overriding
 from tickloom.sources.files import Folder
-from tickloom.sources.partitions import Layout
+from tickloom.sources.partitions import Layout, partition_name
 
 _WRITE_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
@@ -125,13 +125,13 @@ class Table:
 
     @property
     def partition_of_row(self) -> str:
-        """SQL for the name of the partition that a row belongs to."""
-        levels = (f"concat('{name}=', {sql})" for name, sql in self.version.layout.items())
-        return f"concat_ws('/', {', '.join(levels)})"
+        return partition_name(self.version.layout)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        return sorted(row[0] for row in rows.selectExpr(self.partition_of_row).distinct().collect())
+        levels = rows.selectExpr(*aliased(self.version.layout)).distinct()
+        names = levels.selectExpr(partition_name({name: name for name in self.version.layout}))
+        return sorted(row[0] for row in names.collect())
 
     def changed_since(self, number: int) -> list[str]:
         """The partitions that were written or dropped after version ``number``."""
@@ -190,7 +190,7 @@ class Table:
         """Write rows to a new folder. Rebalancing merges small partitions and splits hot ones."""
         require_columns(rows.schema, self.version.columns)
         write, layout = uuid4().hex, self.version.layout
-        placed = rows.selectExpr(*self.version.columns).select("*", *named(**layout))
+        placed = rows.selectExpr(*self.version.columns, *aliased(layout))
         if rebalance:
             placed = placed.hint("rebalance", *layout)
         # Files in time order let a reader of the last ten minutes skip the rest of the day.

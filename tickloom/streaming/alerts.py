@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, interval
 from tickloom.operators.alerts import alerts_of
 from tickloom.operators.changes import DEFAULT_RULE, Rule, both_windows, judge
-from tickloom.operators.cooldown import SENT_SCHEMA, SILENCE_SCHEMA, apply_cooldown, sent_alerts
+from tickloom.operators.cooldown import (
+    SENT_SCHEMA,
+    SILENCE_SCHEMA,
+    apply_cooldown,
+    sent_alerts,
+    silences_after,
+)
 from tickloom.operators.messages import MAIN_TOPIC, encode_messages
 from tickloom.schema import SERIES
 from tickloom.sources.partitions import UNDIVIDED, by_period
@@ -56,7 +62,7 @@ def route_alerts(
         if not topics.publish(encode_messages(judge(comparisons, rule), topic), batch):
             drain(comparisons)
 
-    return StreamJob(closed_comparisons(ticks, rule.window, patience), write)
+    return StreamJob(closed_comparisons(ticks, rule.window, patience), write, stateful=True)
 
 
 def alert_with_cooldown(
@@ -76,10 +82,11 @@ def alert_with_cooldown(
     def write(comparisons: DataFrame, batch: Batch) -> None:
         quiet = Table(comparisons.sparkSession, silences)
         alerts = alerts_of(comparisons, rule, ["price"])
-        outcome = cut_lineage(apply_cooldown(alerts, quiet.read(), cooldown))
-        Table(comparisons.sparkSession, sent).append(sent_alerts(outcome), batch)
-        quiet.overwrite(outcome.drop("sent"), batch=batch)
+        walked = cut_lineage(apply_cooldown(alerts, quiet.read(), cooldown))
+        if not walked.isEmpty():
+            Table(comparisons.sparkSession, sent).append(sent_alerts(walked), batch)
+            quiet.overwrite(silences_after(walked, quiet.read()), batch=batch)
 
     Table.create_if_absent(ticks.sparkSession, silences, SILENCE_SCHEMA, UNDIVIDED)
     Table.create_if_absent(ticks.sparkSession, sent, SENT_SCHEMA, by_period("month", "as_of"))
-    return StreamJob(closed_comparisons(ticks, rule.window, patience), write)
+    return StreamJob(closed_comparisons(ticks, rule.window, patience), write, stateful=True)

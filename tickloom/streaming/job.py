@@ -1,8 +1,9 @@
 """A stream together with what to do with each of its batches."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,19 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.session import overriding
 from tickloom.sources.table import Batch
 
-# Each task merges its own sessions first, so a busy market's ticks never meet in one task.
-_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Spark replays the last batch after a stop, so ``write`` gets a name to recognise it by."""
+    """Spark replays the last batch after a stop, so ``write`` gets a name to recognise it by.
+
+    ``stateful`` tells that ``rows`` use Spark's state store. ``settings`` apply to this job alone.
+    """
 
     rows: DataFrame
     write: Callable[[DataFrame, Batch], object]
+    stateful: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_state_partitions(self, count: int) -> Self:
+        """The job with its state, if any, in ``count`` parts. The first start fixes the count."""
+        parts = {"spark.sql.shuffle.partitions": str(count)} if self.stateful else {}
+        return replace(self, settings={**self.settings, **parts})
 
     def start(self, checkpoint: str, every: timedelta | None = None) -> StreamingQuery:
-        """Resume from ``checkpoint`` and run a batch ``every`` so often, or only until caught up."""
+        """Resume from ``checkpoint`` and run a batch ``every`` so often, or until caught up."""
 
         def write_batch(rows: DataFrame, number: int) -> None:
             # The query id lives in the checkpoint, so it lasts exactly as long as the numbering.
@@ -34,7 +42,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        with overriding(self.rows.sparkSession, _SETTINGS):
+        with overriding(self.rows.sparkSession, self.settings):
             return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:

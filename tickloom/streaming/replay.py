@@ -4,13 +4,13 @@ The history arrives in a few deliveries. The job stops after each one and resume
 checkpoint for the next, just as it would under a scheduler.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tickloom.sources.feed import deliver_ticks, stream_ticks
+from tickloom.sources.feed import stream_ticks
+from tickloom.sources.files import Folder
 from tickloom.sources.landing import land_responses, stream_responses
 from tickloom.sources.table import Batch
 from tickloom.sources.workspace import new_folder
@@ -18,43 +18,57 @@ from tickloom.streaming.job import StreamJob
 
 BY_ARRIVAL = "id"
 BY_TIME = "unix_micros(timestamp)"
+DELIVERIES = 3
 
 JobOf = Callable[[DataFrame], StreamJob]
 
+# Short row groups let several tasks share a delivered file.
+_SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
 
-def in_deliveries(rows: DataFrame, order: str, count: int = 3) -> list[DataFrame]:
-    """All rows, in ``count`` consecutive parts of about equal size along an integer ``order``.
 
-    Rows for which it is null come with the first part.
+def with_delivery(rows: DataFrame, order: str, count: int = DELIVERIES) -> DataFrame:
+    """Add ``delivery``, which cuts an integer ``order`` into ``count`` parts of about equal size.
+
+    Parts are numbered from 0, and rows whose order is null come with the first.
     """
     shares = ", ".join(str(part / count) for part in range(count))
-    starts = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0]
-    beyond = ["true", *(f"{order} > {cut}" for cut in (starts or [0] * count)[1:]), "false"]
-    return [rows.where(f"{start} AND ({end}) IS NOT TRUE") for start, end in pairwise(beyond)]
-
+    starts = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
+    passed = (f"if({order} > {start}, 1, 0)" for start in starts[1:])
+    return rows.selectExpr("*", f"{' + '.join(passed) or 0} AS delivery")
 
-def replay_ticks(deliveries: Sequence[DataFrame], job_of: JobOf) -> None:
-    """Deliver ticks to a new feed and let the job catch up after each delivery."""
-    _replay(deliveries, deliver_ticks, stream_ticks, job_of)
 
+def in_deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """The parts of ``with_delivery``, which together hold every row once."""
+    numbered = with_delivery(rows, order, count)
+    return [numbered.where(f"delivery = {number}").drop("delivery") for number in range(count)]
 
-def replay_responses(deliveries: Sequence[DataFrame], job_of: JobOf) -> None:
-    """Land responses in a new folder and let the job catch up after each delivery."""
-    _replay(deliveries, land_responses, stream_responses, job_of)
 
+def replay_ticks(ticks: DataFrame, job_of: JobOf) -> None:
+    """Feed ticks to a job in order of their ``delivery``, and let it catch up after each.
 
-def _replay(
-    deliveries: Sequence[DataFrame],
-    deliver: Callable[[DataFrame, str], None],
-    stream: Callable[[SparkSession, str], DataFrame],
-    job_of: JobOf,
-) -> None:
-    spark, job = deliveries[0].sparkSession, None
-    folder = new_folder(spark, "replay")
-    for rows in deliveries:
-        deliver(rows, f"{folder}/input")
-        job = job or job_of(stream(spark, f"{folder}/input"))
-        job.catch_up(f"{folder}/progress")
+    One pass over the history writes all deliveries, which then move into the feed one by one.
+    """
+    spark = ticks.sparkSession
+    folder = Folder(spark, new_folder(spark, "replay"))
+    ticks.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(f"{folder.location}/waiting")
+    folder.create_folder("feed")
+    job = job_of(stream_ticks(spark, f"{folder.location}/feed"))
+    # Every part of the state is saved after every batch, so more parts than cores only cost time.
+    job = job.with_state_partitions(spark.sparkContext.defaultParallelism)
+    for number in sorted(int(name.rpartition("=")[2]) for name in folder.find("waiting/*=*")):
+        folder.move(f"waiting/delivery={number}", f"feed/{number}")
+        job.catch_up(f"{folder.location}/progress")
+
+
+def replay_responses(responses: DataFrame, job_of: JobOf) -> None:
+    """Land responses in order of their ids, and let the job catch up after each delivery."""
+    spark = responses.sparkSession
+    folder = Folder(spark, new_folder(spark, "replay"))
+    folder.create_folder("landing")
+    job = job_of(stream_responses(spark, f"{folder.location}/landing"))
+    for delivery in in_deliveries(responses, "response_id"):
+        land_responses(delivery, f"{folder.location}/landing")
+        job.catch_up(f"{folder.location}/progress")
 
 
 def stop_before_progress(job: StreamJob, checkpoint: str) -> None:

@@ -16,6 +16,9 @@ from tickloom.streaming.job import StreamJob, drain
 # stretched by this factor, which also shows in the watermark of the query's progress reports.
 _STRETCH = 1000
 
+# Each task merges its own sessions first, so a busy market's ticks never meet in one task.
+_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 def track_sessions(
     ticks: DataFrame, sessions: str, gap: timedelta = 15 * MINUTE, patience: timedelta = PATIENCE
@@ -49,4 +52,4 @@ def track_sessions(
     )
     layout = by_period("month", "session_start")
     Table.create_if_absent(ticks.sparkSession, sessions, finished.schema, layout)
-    return StreamJob(finished, write)
+    return StreamJob(finished, write, stateful=True, settings=_MERGE_EARLY)

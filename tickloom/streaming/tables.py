@@ -96,18 +96,17 @@ def refresh_price_alerts(spark: SparkSession, changes: str, alerts: str) -> None
 def keep_latest_quotes(ticks: DataFrame, quotes: str, arrival: str = DELIVERED_AT) -> StreamJob:
     """Keep each series' newest priced tick; late and redelivered ticks never set it back.
 
-    The greatest timestamp wins, then the highest id, then the earlier ``arrival`` time.
+    The greatest timestamp wins, then the highest id, then the tick that came first: in an earlier
+    batch, or within one batch at an earlier ``arrival`` time.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         stored = Table(rows.sparkSession, quotes)
-        order = "struct(timestamp, id, -unix_micros(arrived_at))"
-        stored.overwrite(one_per(rows.unionByName(stored.read()), SERIES, "max_by", order))
-
-    priced = ticks.selectExpr(*SERIES, *QUOTE_COLUMNS, f"{arrival} AS arrived_at")
-    Table.create_if_absent(ticks.sparkSession, quotes, priced.schema, UNDIVIDED)
-    return StreamJob(priced.where("timestamp IS NOT NULL AND last_price IS NOT NULL"), write)
-
-
-def read_latest_quotes(spark: SparkSession, quotes: str) -> DataFrame:
-    return Table(spark, quotes).read().drop("arrived_at")
+        both = rows.unionByName(stored.read(), allowMissingColumns=True)
+        order = "struct(timestamp, id, arrived_at IS NULL, -unix_micros(arrived_at))"
+        stored.overwrite(one_per(both, SERIES, "max_by", order).drop("arrived_at"), batch=batch)
+
+    priced = ticks.where("timestamp IS NOT NULL AND last_price IS NOT NULL")
+    columns = (*SERIES, *QUOTE_COLUMNS)
+    Table.create_if_absent(ticks.sparkSession, quotes, ticks.select(*columns).schema, UNDIVIDED)
+    return StreamJob(priced.selectExpr(*columns, f"{arrival} AS arrived_at"), write)
