@@ -7,8 +7,8 @@ import pytest
 
 from tests.building import MICROSECOND, NOON, minute, response, responses, tick, ticker, ticks
 from tests.comparing import assert_same_rows, values_of
+from tickloom.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs import ingest
-from tickloom.jobs.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs.merge import append_ticks
 from tickloom.operators.responses import response_outcomes
 from tickloom.sources.landing import land_responses, read_responses

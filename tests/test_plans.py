@@ -26,6 +26,7 @@ STATEMENTS = {
     ingest.flatten_fetch_batches: ingest.FLAT_BATCHES_SQL,
     ingest.assign_row_ids: ingest.SERIAL_IDS_SQL,
     ingest.response_health: ingest.RESPONSE_OUTCOMES_SQL,
+    ingest.polling_yield: ingest.POLLING_YIELD_SQL,
     ingest.payload_field_drift: ingest.FIELD_DRIFT_SQL,
     storage.dedup_snapshots: storage.FIRST_TICKS_SQL,
     storage.append_new_ticks: storage.APPENDED_TICKS_SQL,
@@ -70,6 +71,7 @@ STATEMENTS = {
     markets.market_volume_share: markets.VOLUME_SHARES_SQL,
     markets.cross_market_price_gap: markets.PRICE_GAPS_SQL,
     markets.price_outliers: markets.STRAY_QUOTES_SQL,
+    markets.market_lead_lag: markets.LEAD_AND_LAG_SQL,
     markets.coin_return_correlation: markets.RETURN_CORRELATIONS_SQL,
     markets.usd_conversion_check: markets.CONVERSION_CHECK_SQL,
     feeds.tick_quality_report: feeds.QUALITY_REPORT_SQL,

@@ -13,7 +13,7 @@ from tickloom.operators.pruning import in_periods_of
 from tickloom.plans import bars, feeds, indicators, ingest, markets, monitoring
 from tickloom.session import overriding
 from tickloom.sources.landing import land_responses, read_responses
-from tickloom.sources.workspace import new_folder, shared_folder
+from tickloom.workspace import new_folder, shared_folder
 
 
 @pytest.fixture

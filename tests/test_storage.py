@@ -135,6 +135,18 @@ def test_compaction_leaves_one_file_per_small_day_and_the_same_rows(spark, at, f
     assert upkeep.compact(spark, at("ticks")) == []
 
 
+def test_a_large_day_is_compacted_into_as_many_files_as_it_needs(spark, at):
+    for first_id in range(1, 60, 10):
+        rows = ticks(*(tick(minute(offset)) for offset in range(10)), first_id=first_id)
+        before = merge.append_ticks(rows, at("ticks"))
+    (size,) = values_of(before.file_counts(), "n_bytes")
+    upkeep.compact(spark, at("ticks"), target_bytes=size // 4 + 1)
+
+    after = Table(spark, at("ticks"))
+    assert values_of(after.file_counts(), "n_files") == [4]
+    assert_same_rows(after.read(), before.read())
+
+
 def test_a_compaction_that_loses_a_row_is_not_committed(spark, at, fragmented, monkeypatch):
     stage = Table.stage
     monkeypatch.setattr(Table, "stage", lambda self, rows, **_: stage(self, rows.where("id > 1")))

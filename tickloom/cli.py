@@ -8,8 +8,8 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
+from tickloom.deployment import JOBS, Deployment, run_jobs
 from tickloom.jobs import ingest, layouts, merge, monitor, upkeep, views
-from tickloom.jobs.deployment import JOBS, Deployment, run_jobs
 from tickloom.operators.changes import DEFAULT_RULE, Rule
 from tickloom.operators.messages import MAIN_TOPIC
 from tickloom.session import build_session

@@ -18,7 +18,7 @@ from tickloom.operators.tickers import (
 from tickloom.sources.partitions import UNDIVIDED, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import STORED_TICK_SCHEMA, TickTable
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 QUARANTINE_SCHEMA = (
     "response_id bigint, ticker_no int, coin_id string, reason string, payload string, "

@@ -7,7 +7,7 @@ from tickloom.functions.exact import Mean, totals
 from tickloom.functions.expressions import named
 from tickloom.learning.grid import with_features
 from tickloom.schema import SERIES
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 TRAITS = ("log_spread", "log_volume", "stale_share")
 

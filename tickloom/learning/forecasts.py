@@ -11,7 +11,7 @@ from tickloom.functions.expressions import named, over
 from tickloom.learning.grid import linear_score, with_features
 from tickloom.operators.changes import DEFAULT_RULE, Rule, window_totals
 from tickloom.schema import SERIES
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 PRICE_FEATURES = ("own_move", "peer_move", "stretch", "spike")
 

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import named
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 
 def on_grid(value: str, low: float, high: float, step: float, missing: float) -> str:

@@ -11,7 +11,7 @@ from tickloom.functions.expressions import named, over
 from tickloom.learning.anomalies import LOG_SPREAD
 from tickloom.operators.changes import DEFAULT_RULE, window_totals, with_previous
 from tickloom.schema import SERIES
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 # What is watched, and the least scatter assumed for it, so that a frozen series isn't all outliers.
 SIGNALS = {

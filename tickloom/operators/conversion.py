@@ -12,7 +12,7 @@ from tickloom.functions.ordering import latest
 from tickloom.operators.prices import CREDIBLE_PRICE
 from tickloom.operators.slices import OWN_SLICE, sliced, sliced_with_overlap
 from tickloom.schema import SERIES
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 _NEEDS_RATE = "timestamp IS NOT NULL AND last_price IS NOT NULL AND target_coin_id IS NOT NULL"
 _GIVES_RATE = "timestamp IS NOT NULL AND converted_last_usd > 0 AND is_anomaly IS NOT TRUE"

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 BROADCAST_BYTES = 64 * 2**20
 

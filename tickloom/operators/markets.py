@@ -8,11 +8,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import period_start, utc_date
+from tickloom.functions.clock import period_start, shifted, utc_date
 from tickloom.functions.exact import Mean, Percent, totals, values_differ
 from tickloom.functions.expressions import named, over
 from tickloom.functions.ordering import latest
-from tickloom.operators.changes import DEFAULT_RULE
+from tickloom.operators.changes import DEFAULT_RULE, window_totals, with_previous
+from tickloom.operators.prices import CREDIBLE_PRICE
 from tickloom.schema import SERIES
 
 USD_QUOTED = "coin_id IS NOT NULL AND timestamp IS NOT NULL AND converted_last_usd > 0"
@@ -131,6 +132,41 @@ def stray_quotes(
     )
 
 
+def lead_and_lag(
+    ticks: DataFrame, window: timedelta = DEFAULT_RULE.window, min_windows: int = 10
+) -> DataFrame:
+    """Whether each series moves before or after the other markets of its pair.
+
+    A move is the log change of the mean price between adjacent windows. ``leads`` correlates the
+    series' move with the others' mean move one window later, and ``follows`` the reverse. The
+    others' mean is the pair's total less the series' own part, so markets are never paired up.
+    """
+    pair, previous_mark = over(("as_of", "base", "target")), shifted("as_of", -window)
+    levels = window_totals(ticks.where(CREDIBLE_PRICE), window).selectExpr(
+        *SERIES, "as_of", f"ln({Mean.stored('price').value}) AS level"
+    )
+    moves = (
+        with_previous(levels, ["level"], previous_mark)
+        .selectExpr(*SERIES, "as_of", "level - previous_level AS move")
+        .where("move IS NOT NULL")
+        .selectExpr("*", f"try_divide(sum(move) {pair} - move, count(*) {pair} - 1) AS others")
+        .where("others IS NOT NULL")
+    )
+    return (
+        with_previous(moves, ["move", "others"], previous_mark)
+        .where("previous_move IS NOT NULL")
+        .groupBy(*SERIES)
+        .agg(
+            *named(
+                n_windows="count(*)",
+                leads=_correlation("previous_move", "others"),
+                follows=_correlation("previous_others", "move"),
+            )
+        )
+        .where(f"n_windows >= {min_windows}")
+    )
+
+
 def return_correlations(ticks: DataFrame, coins: DataFrame, min_days: int = 10) -> DataFrame:
     """The correlation matrix of the daily dollar returns of the configured ``coins``.
 
@@ -152,19 +188,18 @@ def return_correlations(ticks: DataFrame, coins: DataFrame, min_days: int = 10)
         )
         .where("days_apart = 1")
     )
-    # Returns that differ by rounding alone are constant, and correlating that noise means nothing.
-    varies = "max(a) - min(a) > 1e-14 AND max(b) - min(b) > 1e-14"
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     return (
         returns.selectExpr("day", "coin_id AS coin_a", "move AS a")
         .join(returns.selectExpr("day", "coin_id AS coin_b", "move AS b"), "day")
         .where("coin_a < coin_b")
         .groupBy("coin_a", "coin_b")
-        .agg(
-            *named(
-                n_days="count(*)",
-                correlation=f"CASE WHEN {varies} THEN greatest(-1, least(1, {pearson})) END",
-            )
-        )
+        .agg(*named(n_days="count(*)", correlation=_correlation("a", "b")))
         .where(f"n_days >= {min_days}")
     )
+
+
+def _correlation(one: str, other: str) -> str:
+    """Aggregate: the correlation of two log moves; null if either varies by rounding alone."""
+    varies = " AND ".join(f"max({move}) - min({move}) > 1e-14" for move in (one, other))
+    pearson = f"try_divide(covar_pop({one}, {other}), stddev_pop({one}) * stddev_pop({other}))"
+    return f"CASE WHEN {varies} THEN greatest(-1, least(1, {pearson})) END"

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import BEFORE, named, over
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.expressions import SO_FAR, named, over
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.slices import number_runs, sliced
-from tickloom.sources.workspace import cut_lineage
+from tickloom.workspace import cut_lineage
 
 _MARKET = "market_identifier"
 _LABELS = ("market_name", "has_trading_incentive")

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import iso_time
-from tickloom.functions.expressions import named
+from tickloom.functions.clock import elapsed, iso_time, utc_date
+from tickloom.functions.expressions import named, over
 from tickloom.operators.numbering import number_rows
 from tickloom.operators.responses import USABLE, open_responses, original_json
 from tickloom.schema import (
     FLAG,
     MAX_TEXT_LENGTH,
+    SNAPSHOT,
     TEXT,
     TICKER_FIELDS,
     TIME,
@@ -30,6 +31,8 @@ def check_tickers(responses: DataFrame) -> DataFrame:
     is null unless the row is rejected, and then ``payload`` holds the element or the body.
     Responses are rejected as ``http_error`` or ``bad_body``, tickers as ``missing_pair``,
     ``bad_time``, ``too_long`` or ``bad_value``. Nothing is shuffled, so the rows keep their order.
+
+    Store the result before filtering it, or Spark will parse each ticker again for the filter.
     """
     raw_type = ticker_type(lambda field: "variant" if field.type == FLAG else "string")
     return (
@@ -139,6 +142,29 @@ def run_verdicts(counted: DataFrame) -> DataFrame:
     )
 
 
+def polling_yield(checked: DataFrame) -> DataFrame:
+    """Per coin asked for and UTC day of the fetch, how many valid tickers were news.
+
+    A ticker is new if no earlier response for that coin held its snapshot. ``mean_age_seconds`` is
+    how old the new ones were when fetched. Little news means the coin is polled too often.
+    """
+    snapshot = ("requested_coin", *SNAPSHOT)
+    return (
+        checked.where(VALID)
+        .groupBy(*snapshot, *named(day=utc_date("fetched_at")))
+        .agg(*named(copies="count(*)", seen_at="min(fetched_at)"))
+        .selectExpr("*", f"day = min(day) {over(reversed(snapshot))} AS is_new")
+        .groupBy(*named(coin_id="requested_coin"), "day")
+        .agg(
+            *named(
+                n_tickers="sum(copies)",
+                n_new="count_if(is_new)",
+                mean_age_seconds=f"avg(if(is_new, {elapsed('timestamp', 'seen_at')}, NULL)) / 1e6",
+            )
+        )
+    )
+
+
 def _batch_tickers(batches: DataFrame) -> DataFrame:
     return (
         batches.selectExpr("batch_id", "fetched_at", "posexplode(coins) AS (coin_at, coin)")

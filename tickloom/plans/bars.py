@@ -8,7 +8,7 @@ from tickloom.jobs.views import read_view, refresh_changed_days, refresh_view
 from tickloom.operators import bars, prices
 from tickloom.sources.dataset import load, table_location
 from tickloom.sources.table import Table
-from tickloom.sources.workspace import new_folder
+from tickloom.workspace import new_folder
 
 
 def ohlcv_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs import ingest
-from tickloom.jobs.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs.views import read_view
 from tickloom.operators import responses, tickers
 from tickloom.operators.profiles import response_yield
@@ -14,8 +14,8 @@ from tickloom.schema import FLAG, TEXT, TICKER_FIELDS, TIME, TickerField
 from tickloom.sources.dataset import load
 from tickloom.sources.landing import land_responses, read_responses
 from tickloom.sources.table import Table
-from tickloom.sources.workspace import new_folder
 from tickloom.streaming.replay import in_deliveries, stop_before_progress
+from tickloom.workspace import cut_lineage, new_folder
 
 _FIELD_NAMES = [field.column for field in TICKER_FIELDS]
 
@@ -256,6 +256,24 @@ FROM ({OPENED_RESPONSES_SQL}) GROUP BY ALL
 """
 
 
+def polling_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each coin's polls return is new, to choose how often to poll it."""
+    checked = cut_lineage(tickers.check_tickers(load(spark, data_dir, "api_responses")))
+    return tickers.polling_yield(checked)
+
+
+POLLING_YIELD_SQL = f"""
+SELECT asked AS coin_id, fetched_at::DATE AS day, count(*) AS n_tickers,
+       count(*) FILTER (sighting = 1) AS n_new,
+       avg(epoch_us(fetched_at) - epoch_us(timestamp)) FILTER (sighting = 1) / 1e6
+           AS mean_age_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY asked, base, target, market_identifier, timestamp
+                                   ORDER BY fetched_at) AS sighting
+      FROM ({CHECKED_TICKERS_SQL}) WHERE reason IS NULL)
+GROUP BY ALL
+"""
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where tickers depart from the declared schema: unknown fields, types, absences and nulls."""
     return responses.field_drift(load(spark, data_dir, "api_responses"))

@@ -97,6 +97,34 @@ WHERE n_quotes >= 3 AND abs(2 * converted_last_usd - twice) * 50 >= twice
 """
 
 
+def market_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which markets move a pair's price first, and so give the earliest alerts."""
+    return markets.lead_and_lag(load(spark, data_dir, "ticks"))
+
+
+LEAD_AND_LAG_SQL = """
+WITH levels AS (
+    SELECT base, target, market_name, floor(epoch_us(timestamp) / 300e6) AS mark,
+           ln(avg(last_price)) AS level
+    FROM ticks WHERE last_price > 0 AND is_anomaly IS NOT TRUE GROUP BY ALL
+), moves AS (
+    SELECT c.*, c.level - p.level AS move FROM levels c JOIN levels p USING (base, target)
+    WHERE c.mark = p.mark + 1 AND c.market_name IS NOT DISTINCT FROM p.market_name
+), compared AS (
+    SELECT c.*, avg(o.move) AS others FROM moves c JOIN moves o USING (base, target, mark)
+    WHERE c.market_name IS DISTINCT FROM o.market_name GROUP BY ALL
+)
+SELECT base, target, c.market_name, count(*) AS n_windows,
+       CASE WHEN least(stddev_pop(p.move), stddev_pop(c.others)) > 1e-14
+            THEN corr(p.move, c.others) END AS leads,
+       CASE WHEN least(stddev_pop(p.others), stddev_pop(c.move)) > 1e-14
+            THEN corr(p.others, c.move) END AS follows
+FROM compared c JOIN compared p USING (base, target)
+WHERE c.mark = p.mark + 1 AND c.market_name IS NOT DISTINCT FROM p.market_name
+GROUP BY ALL HAVING n_windows >= 10
+"""
+
+
 def coin_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the daily dollar returns of the tracked coins move together."""
     ticks, coins = load(spark, data_dir, "ticks"), load(spark, data_dir, "tracked_coins")

@@ -15,7 +15,7 @@ from tickloom.plans.bars import CLEAN_TICKS_SQL
 from tickloom.schema import SERIES
 from tickloom.sources.dataset import load, table_location
 from tickloom.sources.topics import Topics
-from tickloom.sources.workspace import new_folder
+from tickloom.workspace import new_folder
 
 
 def _latest_run(spark: SparkSession, data_dir: str) -> datetime | None:

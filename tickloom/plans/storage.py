@@ -13,7 +13,7 @@ from tickloom.schema import SERIES, SNAPSHOT
 from tickloom.sources.dataset import load
 from tickloom.sources.table import Table
 from tickloom.sources.ticks import TickTable, read_tiers
-from tickloom.sources.workspace import new_folder
+from tickloom.workspace import new_folder
 
 SERIES_TICK = ("id", *SERIES, "timestamp", "last_price", "volume")
 SNAPSHOT_TICK = ("id", *SNAPSHOT, "market_name", "last_price", "volume")

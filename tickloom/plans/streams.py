@@ -12,7 +12,6 @@ from tickloom.sources.dataset import load
 from tickloom.sources.table import Table
 from tickloom.sources.ticks import TickTable
 from tickloom.sources.topics import Topics
-from tickloom.sources.workspace import new_folder
 from tickloom.streaming import alerts, ingest, sessions, tables
 from tickloom.streaming.replay import (
     BY_ARRIVAL,
@@ -22,6 +21,7 @@ from tickloom.streaming.replay import (
     replay_ticks,
     with_delivery,
 )
+from tickloom.workspace import new_folder
 
 _LAST_CLOSED = "(SELECT max(timestamp) - INTERVAL 10 MINUTE FROM ticks)"
 

@@ -22,6 +22,8 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
+        if set(self.location) & set("*?[]{}\\"):
+            raise ValueError(f"a location cannot itself be a pattern: {self.location}")
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._path(pattern)) or ()
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]

@@ -111,8 +111,7 @@ class Table:
         """Open a table, which must have these columns and this layout if it exists already."""
         folder = Folder(spark, location)
         if not folder.has(_version_file(0)):
-            first = Version(column_types(schema), layout)
-            folder.create_text(_version_file(0), json.dumps(asdict(first)))
+            _publish(folder, Version(column_types(schema), layout))
         table = cls(spark, location)
         require_columns(schema, table.version.columns)
         if list(table.version.layout) != list(layout):
@@ -129,9 +128,12 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        levels = rows.selectExpr(*aliased(self.version.layout)).distinct()
+        return self.partition_names(rows.selectExpr(*aliased(self.version.layout)).distinct())
+
+    def partition_names(self, levels: DataFrame) -> list[str]:
+        """The names of partitions that are given by a column for each level of the layout."""
         names = levels.selectExpr(partition_name({name: name for name in self.version.layout}))
-        return sorted(row[0] for row in names.collect())
+        return sorted(name for (name,) in names.collect())
 
     def changed_since(self, number: int) -> list[str]:
         """The partitions that were written or dropped after version ``number``."""
@@ -224,7 +226,7 @@ class Table:
         changed = replace(newest, writes=writes, notes={**newest.notes, **notes})
         if changed != newest:
             changed = replace(changed, number=number + 1, appends=newest.appends + appending)
-            self.folder.create_text(_version_file(changed.number), json.dumps(asdict(changed)))
+            _publish(self.folder, changed)
         self.version = changed
 
     def _paths(self, folders: list[str]) -> list[str]:
@@ -259,3 +261,10 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
+
+
+def _publish(folder: Folder, version: Version) -> None:
+    try:
+        folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+    except FileExistsError as error:
+        raise WriteConflict(f"{folder.location} changed during the write") from error

@@ -24,8 +24,8 @@ from tickloom.schema import SERIES
 from tickloom.sources.partitions import UNDIVIDED, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.topics import Topics
-from tickloom.sources.workspace import cut_lineage
 from tickloom.streaming.job import StreamJob, drain
+from tickloom.workspace import cut_lineage
 
 PATIENCE = 10 * MINUTE
 

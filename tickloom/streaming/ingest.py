@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.jobs.ingest import ingest
 from tickloom.operators.changes import DEFAULT_RULE, Rule
 from tickloom.sources.table import Batch
+from tickloom.sources.ticks import TickTable
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.tables import create_changes, refresh_price_alerts, revise_changes
 
@@ -13,9 +14,12 @@ def ingest_stream(
     responses: DataFrame, table: str, quarantine: str, drop_repeats: bool = False
 ) -> StreamJob:
     """Append the tickers of responses as they land, exactly once, and quarantine the rejects."""
-    return StreamJob(
-        responses, lambda rows, batch: ingest(rows, table, quarantine, batch, drop_repeats)
-    )
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        if not TickTable.at(rows.sparkSession, table).has_applied(batch):
+            ingest(rows, table, quarantine, batch, drop_repeats)
+
+    return StreamJob(responses, write)
 
 
 def ingest_and_alert(

@@ -13,8 +13,8 @@ from tickloom.sources.feed import stream_ticks
 from tickloom.sources.files import Folder
 from tickloom.sources.landing import land_responses, stream_responses
 from tickloom.sources.table import Batch
-from tickloom.sources.workspace import new_folder
 from tickloom.streaming.job import StreamJob
+from tickloom.workspace import new_folder
 
 BY_ARRIVAL = "id"
 BY_TIME = "unix_micros(timestamp)"
