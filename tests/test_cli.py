@@ -11,6 +11,9 @@ from tickloom.sources.database import Database
 from tickloom.sources.landing import land_responses
 from tickloom.sources.table import Table
 
+# The address is made up for the tests, and nothing connects to it.
+MADE_UP_URL = "jdbc:postgresql://db.invalid/ticks"
+
 
 @pytest.fixture
 def run(spark, at):
@@ -69,16 +72,29 @@ def test_upkeep(at, run, stored, capsys):
 def test_a_stream_and_a_query(spark, at, run, stored):
     ticks(tick(NOON, 7)).write.parquet(at("data/ticks.parquet"))
     run("stream quotes --feed @data/ticks.parquet --output @quotes --checkpoint @done")
-    run("query bars.ohlcv_daily --data @data --output @bars")
+    run("query ohlcv_daily --data @data --output @bars")
     assert stored("quotes", "last_price") == [7]
     assert values_of(spark.read.parquet(at("bars")), "close_price") == [7]
 
 
+def test_every_ready_made_query_is_listed_with_its_purpose(run, capsys):
+    run("queries")
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert {"ohlcv_daily", "stream_ingest"} <= set(purposes)
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
+def test_an_export_appends_over_a_limited_number_of_connections():
+    rows = Mock()
+    Database(MADE_UP_URL, connections=4).append(rows, "bars")
+    _, options = rows.write.jdbc.call_args
+    assert (options["mode"], options["properties"]["numPartitions"]) == ("append", "4")
+
+
 def test_a_database_table_is_read_in_id_ranges_up_to_a_fixed_end():
     session = Mock()
     session.read.jdbc.return_value.first.return_value = (6, 90)
-    # The address is made up for the test, and nothing connects to it.
-    Database("jdbc:postgresql://db.invalid/ticks", connections=4).read_ticks(session, "quotes", 5)
+    Database(MADE_UP_URL, connections=4).read_ticks(session, "quotes", 5)
 
     (_, source), options = session.read.jdbc.call_args
     assert source == "(SELECT * FROM quotes WHERE id > 5 AND id <= 90) ticks"

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.building import NOON, minute, response, responses, tick, ticks
-from tests.comparing import values_of
+from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
+from tickloom.operators import slices
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.pruning import in_periods_of
 from tickloom.plans import bars, feeds, indicators, ingest, markets, monitoring
@@ -42,20 +43,34 @@ def test_monitoring_reads_two_windows_once_and_joins_nothing(spark, sample_dir,
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThan\(timestamp", plan)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        bars.time_weighted_price,
-        feeds.frozen_price_runs,
-        indicators.max_drawdown,
-        markets.usd_conversion_check,
-        monitoring.tick_level_alerts,
-    ],
-)
+ORDERED = {
+    bars.time_weighted_price: bars.TIME_WEIGHTED_PRICES_SQL,
+    feeds.frozen_price_runs: feeds.FROZEN_RUNS_SQL,
+    indicators.max_drawdown: indicators.MAX_DRAWDOWN_SQL,
+    markets.usd_conversion_check: markets.CONVERSION_CHECK_SQL,
+    monitoring.tick_level_alerts: monitoring.TICK_LEVEL_ALERTS_SQL,
+}
+
+
+def test_slices_shrink_until_a_burst_fits(spark, monkeypatch):
+    burst = ticks(*(tick(minute(second / 60)) for second in range(120)), *[tick(None)] * 200)
+    for limit, seconds in {120: 3600, 60: 60, 59: 10, 0: 1}.items():
+        monkeypatch.setattr(slices, "MAX_SLICE_TICKS", limit)
+        assert slices.slice_length(burst).total_seconds() == seconds
+
+
+@pytest.mark.parametrize("query", ORDERED)
+def test_the_shortest_slices_give_the_same_result(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(slices, "MAX_SLICE_TICKS", 0)
+    assert_same_rows(query(spark, awkward_dir), run_sql(ORDERED[query], awkward_dir))
+
+
+@pytest.mark.parametrize("query", ORDERED)
 def test_ticks_are_collapsed_and_sliced_before_they_are_ordered(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert steps(plan).index("HashAggregate") < steps(plan).index("Window")
-    assert re.search(r"windowspecdefinition\((\w+)", plan)[1] == "slice"
+    in_tick_order = r"windowspecdefinition\((\w+)[^(]*(?:timestamp|position)#\w+ ASC"
+    assert set(re.findall(in_tick_order, plan)) == {"slice"}
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Streaming jobs, each stopped after a write and before Spark records it, and then restarted."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import MICROSECOND, NOON, minute, response, responses, tick, ticker, ticks
@@ -13,7 +15,14 @@ from tickloom.sources.landing import land_responses, stream_responses
 from tickloom.sources.table import Table
 from tickloom.sources.topics import Topics
 from tickloom.streaming import alerts, ingest, sessions, tables
-from tickloom.streaming.replay import in_deliveries, stop_before_progress
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.replay import (
+    in_deliveries,
+    replay_ticks,
+    stop_before_progress,
+    with_delivery,
+)
+from tickloom.workspace import shared_folder
 
 
 @pytest.fixture
@@ -38,6 +47,15 @@ def test_deliveries_hold_every_row_once_and_in_order(spark):
     assert sum(parts, []) == values_of(rows, "timestamp")
 
 
+def test_a_replay_runs_a_batch_per_delivery_and_removes_only_its_own_copy(spark):
+    shared, sizes = Path(shared_folder(spark)), []
+    (shared / "kept.txt").touch()
+    history = with_delivery(ticks(*[tick(NOON)] * 9), "id")
+    replay_ticks(history, lambda feed: StreamJob(feed, lambda rows, _: sizes.append(rows.count())))
+    assert sizes == [3, 3, 3]
+    assert (shared / "kept.txt").exists() and not list(shared.glob("scratch-*"))
+
+
 def test_a_copy_is_dropped_and_a_first_tick_kept_however_late(spark, at, play):
     def job(feed):
         return tables.keep_first_ticks(feed, at("out"))

@@ -1,6 +1,5 @@
 """Run the jobs from a shell or a scheduler: ``python -m tickloom <command> --help``."""
 
-import importlib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -12,6 +11,7 @@ from tickloom.deployment import JOBS, Deployment, run_jobs
 from tickloom.jobs import ingest, layouts, merge, monitor, upkeep, views
 from tickloom.operators.changes import DEFAULT_RULE, Rule
 from tickloom.operators.messages import MAIN_TOPIC
+from tickloom.plans import ready_made_queries
 from tickloom.session import build_session
 from tickloom.sources.database import Database
 from tickloom.sources.feed import stream_ticks
@@ -107,6 +107,11 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     merge.append_ticks(Database(args.url).read_ticks(spark, args.source, last_id), args.table)
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Insert the rows of a stored table, such as the daily view, into a SQL database."""
+    Database(args.url).append(Table(spark, args.table).read(), args.target)
+
+
 def _layout(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the ticks that is divided by period and asset."""
     layouts.write_by_asset(read_ticks(spark, args.table), args.store, args.period)
@@ -129,14 +134,19 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder, and show or write its result."""
-    module, _, name = args.name.partition(".")
-    result = getattr(importlib.import_module(f"tickloom.plans.{module}"), name)(spark, args.data)
+    result = ready_made_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each is for."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 def _rule(args: Namespace) -> Rule:
     return Rule(args.window, args.threshold)
 
@@ -147,7 +157,7 @@ def _minutes(text: str) -> timedelta:
 
 _OPTIONS = {
     "job": {"choices": list(_STREAMS)},
-    "name": {"help": "module and function, such as bars.ohlcv_daily"},
+    "name": {"help": "a name that the command 'queries' lists"},
     "--jobs": {"nargs": "+", "choices": JOBS, "default": JOBS},
     "--coins": {"nargs": "+", "help": "read only these coins' folders"},
     "--drop-repeats": {"action": "store_true", "help": "store each snapshot only once"},
@@ -190,11 +200,13 @@ _COMMANDS: dict[Command, tuple[str, str]] = {
     _append: ("--increment --table", ""),
     _upsert: ("--increment --table", ""),
     _migrate: ("--url --source --table", ""),
+    _export: ("--table --url --target", ""),
     _layout: ("--table --store", "--period"),
     _archive: ("--table --archive", "--keep-days --today"),
     _compact: ("--table", ""),
     _unused: ("--table", ""),
     _query: ("--data", "name --output"),
+    _queries: ("", ""),
 }
 
 

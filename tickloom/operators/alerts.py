@@ -16,7 +16,7 @@ from tickloom.operators.changes import (
     compare_at_marks,
     means,
 )
-from tickloom.operators.slices import OWN_SLICE, SERIES_SLICE, sliced_with_overlap
+from tickloom.operators.slices import SERIES_SLICE, slice_length
 from tickloom.schema import SERIES
 
 # The line shown for an alert, with the metric and the asset put in.
@@ -92,10 +92,14 @@ def alerts_at_ticks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         .agg(*named(**totals("price", "last_price")))
         .selectExpr("*", "unix_micros(timestamp) AS position")
     )
+    # An instant also joins the next slice if that looks back as far as it.
+    length = slice_length(ticks, at_least=2 * rule.window)
+    own_slice = period_number("timestamp", length)
+    last_slice = period_number(shifted("timestamp", 2 * rule.window), length)
     return (
-        sliced_with_overlap(instants, 2 * rule.window)
+        instants.selectExpr("*", f"explode(sequence({own_slice}, {last_slice})) AS slice")
         .select("*", *named(**amounts))
-        .where(f"slice = {OWN_SLICE} AND {rule.is_met(CURRENT, PREVIOUS)}")
+        .where(f"slice = {own_slice} AND {rule.is_met(CURRENT, PREVIOUS)}")
         .select(*SERIES, *named(as_of="timestamp", **_MOVE))
     )
 

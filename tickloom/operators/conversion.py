@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import HOUR, elapsed, micros, utc_date
 from tickloom.functions.exact import Percent, units, values_differ
-from tickloom.functions.expressions import SO_FAR, named, over, text
+from tickloom.functions.expressions import BEFORE, SO_FAR, named, over, text
 from tickloom.functions.ordering import latest
 from tickloom.operators.prices import CREDIBLE_PRICE
-from tickloom.operators.slices import OWN_SLICE, sliced, sliced_with_overlap
+from tickloom.operators.slices import slice_length, sliced
 from tickloom.schema import SERIES
 from tickloom.workspace import cut_lineage
 
@@ -21,7 +21,7 @@ _GIVES_RATE = "timestamp IS NOT NULL AND converted_last_usd > 0 AND is_anomaly I
 def _rates_as_of(ticks: DataFrame, max_age: timedelta) -> DataFrame:
     """The latest dollar rate for each coin and instant at which some tick is quoted in it.
 
-    Each slice of a coin is searched on its own, starting from the closing rates of earlier ones.
+    Each slice of a coin is searched on its own, starting from the last rate before it.
     """
     roles = f"""stack(2,
         if({_GIVES_RATE}, coin_id, NULL), id, converted_last_usd,
@@ -36,19 +36,21 @@ def _rates_as_of(ticks: DataFrame, max_age: timedelta) -> DataFrame:
             )
         )
     )
-    so_far = over(("slice", "coin"), "timestamp", SO_FAR)
-    known = f"last(CASE WHEN id IS NOT NULL THEN struct(id, usd, timestamp) END, true) {so_far}"
-    closing = (
-        sliced(ticks.where(f"coin_id IS NOT NULL AND {_GIVES_RATE}"))
-        .groupBy("slice", *named(coin="coin_id"))
-        .agg(*named(timestamp="max(timestamp)", id=latest("id"), usd=latest("converted_last_usd")))
+    rated = sliced(instants, slice_length(ticks)).selectExpr("*", "nvl2(id, timestamp, NULL) AS at")
+    last_rate = "last(nvl2(id, struct(at, id, usd), NULL), true)"
+    # Without a timestamp, the rate that is carried into a slice sorts before the slice's own rows.
+    carried = (
+        rated.groupBy("slice", "coin")
+        .agg(*named(at="max(at)", id="max_by(id, at)", usd="max_by(usd, at)", asked="any(wanted)"))
+        .selectExpr("*", f"{last_rate} {over(['coin'], 'slice', BEFORE)} AS earlier")
+        .where("asked")
+        .select("slice", "coin", "earlier.*")
     )
-    carried = sliced_with_overlap(closing.drop("slice"), max_age).where(f"slice > {OWN_SLICE}")
+    so_far = over(("slice", "coin"), "timestamp NULLS FIRST", SO_FAR)
     return (
-        sliced(instants)
-        .unionByName(carried, allowMissingColumns=True)
-        .selectExpr("*", f"{known} AS known")
-        .where(f"wanted AND {elapsed('known.timestamp', 'timestamp')} <= {micros(max_age)}")
+        rated.unionByName(carried, allowMissingColumns=True)
+        .selectExpr("*", f"{last_rate} {so_far} AS known")
+        .where(f"wanted AND {elapsed('known.at', 'timestamp')} <= {micros(max_age)}")
         .selectExpr(
             "coin AS target_coin_id", "timestamp", "known.id AS rate_id", "known.usd AS rate"
         )

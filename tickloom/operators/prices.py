@@ -8,7 +8,7 @@ from tickloom.functions.clock import DAY, HOUR, elapsed, micros, period_end, utc
 from tickloom.functions.expressions import BEFORE, SO_FAR, named, over
 from tickloom.functions.ordering import ratio_order
 from tickloom.operators.joins import as_lookup, join_on
-from tickloom.operators.slices import SERIES_SLICE, number_runs, prices_by_instant, sliced
+from tickloom.operators.slices import SERIES_SLICE, number_runs, slice_length, sliced, sliced_prices
 from tickloom.schema import SERIES
 
 CREDIBLE_PRICE = "timestamp IS NOT NULL AND last_price > 0 AND is_anomaly IS NOT TRUE"
@@ -29,7 +29,7 @@ def time_weighted_prices(ticks: DataFrame) -> DataFrame:
     next_slice = f"lead(first_at) {over((*SERIES, 'day'), 'slice')}"
     last_until = f"coalesce({next_slice}, {period_end('last_at', DAY)})"
     return (
-        sliced(prices_by_instant(ticks))
+        sliced_prices(ticks)
         .selectExpr("*", f"coalesce({elapsed('timestamp', _NEXT_IN_SLICE)}, 0) AS held")
         .groupBy(*SERIES_SLICE)
         .agg(
@@ -68,7 +68,7 @@ def max_drawdowns(ticks: DataFrame) -> DataFrame:
     The highs and lows of a series' slices rule out nearly all of them. Only the ticks of the rest
     are put in order.
     """
-    usable = sliced(ticks.where(CREDIBLE_PRICE))
+    usable = sliced(ticks.where(CREDIBLE_PRICE), slice_length(ticks))
     peak = f"greatest(earlier_high, max(last_price) {over(SERIES_SLICE, 'timestamp, id', SO_FAR)})"
     deepest = f"min(struct({ratio_order('last_price', 'peak')}, timestamp, id, peak, last_price))"
     return (
@@ -115,7 +115,7 @@ def frozen_runs(ticks: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
     """
     long_enough = f"{elapsed('run_start', 'run_end')} >= {micros(at_least)}"
     is_last = f"{_NEXT_IN_SLICE} IS NULL AS is_last"
-    prices = sliced(prices_by_instant(ticks)).selectExpr("*", is_last)
+    prices = sliced_prices(ticks).selectExpr("*", is_last)
     pieces = (
         number_runs(prices, SERIES_SLICE, "timestamp", "last_price", "piece")
         .groupBy(*SERIES_SLICE, "piece", "last_price")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.clock import HOUR
 from tickloom.functions.expressions import SO_FAR, named, over
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.slices import number_runs, sliced
@@ -44,9 +45,9 @@ def market_versions(ticks: DataFrame) -> DataFrame:
 
 
 def _sightings(ticks: DataFrame) -> DataFrame:
-    """One row for a slice in which a market's labels agree, and one per tick where they don't."""
+    """One row for an hour in which a market's labels agree, and one per tick where they don't."""
     keys = ["slice", _MARKET]
-    labelled = sliced(ticks.dropna(subset=[_MARKET, "timestamp", "has_trading_incentive"]))
+    labelled = sliced(ticks.dropna(subset=[_MARKET, "timestamp", "has_trading_incentive"]), HOUR)
     slices = cut_lineage(
         labelled.groupBy(*keys, *_LABELS)
         .agg(*named(timestamp="min(timestamp)", id="min(id)", n_ticks="count(*)"))

@@ -102,7 +102,8 @@ def coin_deliveries(responses: DataFrame, coins: DataFrame) -> DataFrame:
 def field_drift(responses: DataFrame) -> DataFrame:
     """How many tickers have each path (one level deep) with each kind of JSON value.
 
-    Declared paths that a ticker lacks count under the kind ``absent``.
+    Declared paths that a ticker lacks count under the kind ``absent``. Tickers are first counted by
+    shape, so only one of each shape is taken apart.
     """
     declared = {path for f in TICKER_FIELDS for path in (f.path, f.path.partition(".")[0])}
     known = f"array({', '.join(repr(path) for path in sorted(declared))})"
@@ -123,15 +124,18 @@ def field_drift(responses: DataFrame) -> DataFrame:
         WHEN '' THEN 'absent' WHEN 'VOI' THEN 'null' WHEN 'STR' THEN 'string'
         WHEN 'BOO' THEN 'boolean' WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array'
         ELSE 'number' END"""
+    shape = r"regexp_replace(schema_of_variant(ticker), r': (DECIMAL\(\d+,\d+\)|BIGINT)', ': N')"
+    period = {"since": "min(fetched_at)", "until": "max(fetched_at)"}
     return (
         open_responses(responses)
         .selectExpr("fetched_at", "explode_outer(tickers) AS ticker")
-        .selectExpr("fetched_at", f"{present} AS present")
-        .selectExpr("fetched_at", f"inline(concat(present, {absent}))")
+        .selectExpr("*", f"{shape} AS shape")
+        .groupBy(*named(sort_key="xxhash64(shape)"), "shape")
+        .agg(*named(ticker="any_value(ticker)", n="count(*)", **period))
+        .selectExpr("*", f"{present} AS present")
+        .selectExpr("*", f"inline(concat(present, {absent}))")
         .groupBy("path", *named(kind=kind))
-        .agg(
-            *named(n_tickers="count(*)", first_seen="min(fetched_at)", last_seen="max(fetched_at)")
-        )
+        .agg(*named(n_tickers="sum(n)", first_seen="min(since)", last_seen="max(until)"))
         .selectExpr(
             "path",
             "kind",

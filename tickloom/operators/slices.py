@@ -1,8 +1,8 @@
 """Ordered work on a hot key, cut into slices of time.
 
 One series or coin can hold a third of all ticks, so nothing sorts a key's ticks in one task.
-Operators first collapse the ticks of one instant with an aggregate, then work within hourly slices,
-and connect the slices through a summary row each or through a short overlap.
+Operators first collapse the ticks of one instant with an aggregate, then work within slices, and
+connect the slices through a summary row each or through a short overlap.
 """
 
 from collections.abc import Iterable
@@ -10,33 +10,45 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import HOUR, period_number, shifted
+from tickloom.functions.clock import period_number
 from tickloom.functions.expressions import SO_FAR, named, over
 from tickloom.schema import SERIES
 
-OWN_SLICE = period_number("timestamp", HOUR)
 # Spark sorts fastest on a first key that is a number with many values, so the slice comes first.
 SERIES_SLICE = ("slice", *SERIES)
 
+MAX_SLICE_TICKS = 20_000_000
+
+# Each length divides a day, and the shortest has room for only a million instants.
+_LENGTHS = tuple(timedelta(seconds=seconds) for seconds in (3600, 600, 60, 10, 1))
 
-def sliced(rows: DataFrame) -> DataFrame:
-    """Add the ``slice`` of each row's timestamp."""
-    return rows.selectExpr("*", f"{OWN_SLICE} AS slice")
 
+def slice_length(ticks: DataFrame, at_least: timedelta = _LENGTHS[-1]) -> timedelta:
+    """The longest length at which no slice holds more than ``MAX_SLICE_TICKS`` ticks.
 
-def sliced_with_overlap(rows: DataFrame, look_back: timedelta) -> DataFrame:
-    """Put each row in its own slice and in the later ones that look back as far as it."""
-    last = period_number(shifted("timestamp", look_back), HOUR)
-    return rows.selectExpr("*", f"explode(sequence({OWN_SLICE}, {last})) AS slice")
+    Only timestamps are read for this, and usually only once.
+    """
+    timed = ticks.where("timestamp IS NOT NULL")
+    for length in (length for length in _LENGTHS if length > at_least):
+        sizes = sliced(timed, length).groupBy("slice").count()
+        if sizes.where(f"count > {MAX_SLICE_TICKS}").isEmpty():
+            return length
+    return at_least
 
 
-def prices_by_instant(ticks: DataFrame) -> DataFrame:
+def sliced(rows: DataFrame, length: timedelta) -> DataFrame:
+    """Add the ``slice`` of each row's timestamp."""
+    return rows.selectExpr("*", f"{period_number('timestamp', length)} AS slice")
+
+
+def sliced_prices(ticks: DataFrame) -> DataFrame:
     """Per series and timestamp, price and stale flag of the priced tick with the highest id."""
-    return (
+    instants = (
         ticks.where("timestamp IS NOT NULL AND last_price IS NOT NULL")
         .groupBy(*SERIES, "timestamp")
         .agg(*named(last_price="max_by(last_price, id)", is_stale="max_by(is_stale, id)"))
     )
+    return sliced(instants, slice_length(ticks))
 
 
 def number_runs(

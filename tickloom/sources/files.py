@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system holds a location."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._new_path(self.location).getFileSystem(settings)
@@ -52,3 +55,13 @@ class Folder:
         """Rename a file or folder, but never over another."""
         if self.has(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
             raise FileExistsError(f"{self.location}/{new_name}")
+
+    @contextmanager
+    def scratch(self) -> Iterator["Folder"]:
+        """Make a subfolder with a fresh random name, and remove just that one after the block."""
+        name = f"scratch-{uuid4().hex}"
+        self.create_folder(name)
+        try:
+            yield Folder(self._spark, f"{self.location}/{name}")
+        finally:
+            self._files.delete(self._path(name), True)

@@ -5,6 +5,7 @@ checkpoint for the next, just as it would under a scheduler.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tickloom.sources.files import Folder
 from tickloom.sources.landing import land_responses, stream_responses
 from tickloom.sources.table import Batch
 from tickloom.streaming.job import StreamJob
-from tickloom.workspace import new_folder
+from tickloom.workspace import shared_folder
 
 BY_ARRIVAL = "id"
 BY_TIME = "unix_micros(timestamp)"
@@ -49,26 +50,27 @@ def replay_ticks(ticks: DataFrame, job_of: JobOf) -> None:
     One pass over the history writes all deliveries, which then move into the feed one by one.
     """
     spark = ticks.sparkSession
-    folder = Folder(spark, new_folder(spark, "replay"))
-    ticks.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(f"{folder.location}/waiting")
-    folder.create_folder("feed")
-    job = job_of(stream_ticks(spark, f"{folder.location}/feed"))
-    # Every part of the state is saved after every batch, so more parts than cores only cost time.
-    job = job.with_state_partitions(spark.sparkContext.defaultParallelism)
-    for number in sorted(int(name.rpartition("=")[2]) for name in folder.find("waiting/*=*")):
-        folder.move(f"waiting/delivery={number}", f"feed/{number}")
-        job.catch_up(f"{folder.location}/progress")
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        writer = ticks.write.options(**_SPLITTABLE).partitionBy("delivery")
+        writer.parquet(f"{folder.location}/waiting")
+        folder.create_folder("feed")
+        job = job_of(stream_ticks(spark, f"{folder.location}/feed"))
+        # Each part of the state is saved after each batch, so more parts than cores only cost time.
+        job = job.with_state_partitions(spark.sparkContext.defaultParallelism)
+        for number in sorted(int(name.rpartition("=")[2]) for name in folder.find("waiting/*=*")):
+            folder.move(f"waiting/delivery={number}", f"feed/{number}")
+            job.catch_up(f"{folder.location}/progress")
 
 
 def replay_responses(responses: DataFrame, job_of: JobOf) -> None:
     """Land responses in order of their ids, and let the job catch up after each delivery."""
     spark = responses.sparkSession
-    folder = Folder(spark, new_folder(spark, "replay"))
-    folder.create_folder("landing")
-    job = job_of(stream_responses(spark, f"{folder.location}/landing"))
-    for delivery in in_deliveries(responses, "response_id"):
-        land_responses(delivery, f"{folder.location}/landing")
-        job.catch_up(f"{folder.location}/progress")
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        folder.create_folder("landing")
+        job = job_of(stream_responses(spark, f"{folder.location}/landing"))
+        for delivery in in_deliveries(responses, "response_id"):
+            land_responses(delivery, f"{folder.location}/landing")
+            job.catch_up(f"{folder.location}/progress")
 
 
 def stop_before_progress(job: StreamJob, checkpoint: str) -> None:
@@ -81,7 +83,7 @@ def stop_before_progress(job: StreamJob, checkpoint: str) -> None:
         raise InterruptedError("stopped on purpose, to rehearse a restart")
 
     try:
-        StreamJob(job.rows, write_and_stop).catch_up(checkpoint)
+        replace(job, write=write_and_stop).catch_up(checkpoint)
     except StreamingQueryException:
         if not written:
             raise
