@@ -54,6 +54,12 @@ def test_all_jobs_together(run, stored, landed):
     assert stored("out/topics", "as_of") == [minute(-5), NOON]
 
 
+def test_the_live_path_with_hourly_partitions(spark, at, run, stored, landed):
+    run("live --landing @landing --root @out --coins aaa --threshold 1 --hourly")
+    assert stored("out/alerts", "as_of", "percent_change") == [(NOON, -1)]
+    assert len(Table(spark, at("out/changes")).partitions) == 2
+
+
 def test_upkeep(at, run, stored, capsys):
     for number in (1, 2):
         ticks(tick(NOON), first_id=number).write.parquet(at(f"new{number}"))

@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, values_of
 from tickloom.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs import ingest
 from tickloom.jobs.merge import append_ticks
-from tickloom.operators.responses import response_outcomes
+from tickloom.operators.api_reports import response_outcomes
 from tickloom.sources.landing import land_responses, read_responses
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import TickTable

@@ -121,6 +121,12 @@ def test_nothing_is_removed_if_the_archive_holds_a_different_row(spark, at):
     assert read_ticks(spark, at("active")).count() == 2
 
 
+def test_a_table_is_refused_as_its_own_archive(spark, at):
+    merge.append_ticks(ticks(tick(NOON), tick(minute(0, 40))), at("active"))
+    with pytest.raises(ValueError):
+        upkeep.archive_old_days(spark, at("active"), f"file:{at('active')}/")
+
+
 @pytest.fixture
 def fragmented(spark, at):
     for first_id in (1, 11, 21):

@@ -20,7 +20,7 @@ from tickloom.sources.table import Table
 from tickloom.sources.ticks import TickTable, read_ticks
 from tickloom.sources.topics import Kafka, Topics
 from tickloom.streaming import alerts, sessions, tables
-from tickloom.streaming.ingest import ingest_stream
+from tickloom.streaming.ingest import ingest_and_alert, ingest_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -47,6 +47,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     job.start(args.checkpoint, args.every).awaitTermination()
 
 
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Ingest landed responses and keep a table of price alerts current, in one stream."""
+    responses = stream_responses(spark, args.landing, args.coins, args.files_per_batch)
+    outputs = (f"{args.root}/{name}" for name in ("ticks", "quarantine", "changes", "alerts"))
+    job = ingest_and_alert(responses, *outputs, _rule(args), args.hourly)
+    job.start(f"{args.root}/live_progress", args.every).awaitTermination()
+
+
 def _ingest_runs(spark: SparkSession, args: Namespace) -> None:
     """Ingest each run whole or not at all, and log its status."""
     ingest.ingest_whole_runs(read_responses(spark, args.landing), args.table, args.run_log)
@@ -73,7 +81,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 _STREAMS = {
     "dedup": lambda ticks, args: tables.keep_first_ticks(ticks, args.output),
     "bars": lambda ticks, args: tables.keep_daily_view(ticks, args.output),
-    "changes": lambda ticks, args: tables.keep_changes(ticks, args.output, _rule(args)),
+    "changes": lambda ticks, args: tables.keep_changes(
+        ticks, args.output, _rule(args), args.hourly
+    ),
     "quotes": lambda ticks, args: tables.keep_latest_quotes(ticks, args.output),
     "sessions": lambda ticks, args: sessions.track_sessions(ticks, args.output),
     "routing": lambda ticks, args: alerts.route_alerts(
@@ -119,7 +129,8 @@ def _layout(spark: SparkSession, args: Namespace) -> None:
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Move old days from the tick table to the archive."""
-    upkeep.archive_old_days(spark, args.table, args.archive, args.keep_days, args.today)
+    today = args.today or datetime.now(UTC).date()
+    upkeep.archive_old_days(spark, args.table, args.archive, args.keep_days, today)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -163,6 +174,7 @@ _OPTIONS = {
     "--drop-repeats": {"action": "store_true", "help": "store each snapshot only once"},
     "--every": {"type": _minutes, "help": "keep running, with a batch every so many minutes"},
     "--files-per-batch": {"type": int},
+    "--hourly": {"action": "store_true", "help": "store changes by the hour, to rewrite less"},
     "--incremental": {"action": "store_true", "help": "rebuild only the days that changed"},
     "--open": {"choices": ("lowest", "first"), "default": "lowest"},
     "--archive": {"help": "the archive, so that archived days keep their bars"},
@@ -175,7 +187,7 @@ _OPTIONS = {
     "--days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "--period": {"choices": ("day", "week", "month"), "default": "month"},
     "--keep-days": {"type": int, "default": 30},
-    "--today": {"type": date.fromisoformat, "help": "by default the day of the newest tick"},
+    "--today": {"type": date.fromisoformat, "help": "the UTC day to count back from"},
     "--output": {"help": "a new folder for the result as Parquet"},
 }
 
@@ -189,13 +201,17 @@ _COMMANDS: dict[Command, tuple[str, str]] = {
         "--landing --table --quarantine --checkpoint",
         "--coins --drop-repeats --every --files-per-batch",
     ),
+    _live: (
+        "--landing --root",
+        "--coins --every --files-per-batch --hourly --window --threshold",
+    ),
     _ingest_runs: ("--landing --table --run-log", ""),
     _view: ("--table --view", "--incremental --open --archive"),
     _monitor: ("--table --topics", "--as-of --window --threshold --topic --kafka"),
     _backfill: ("--table --history", "--days --window --threshold"),
     _stream: (
         "--feed --output --checkpoint",
-        "job --every --files-per-batch --window --threshold --topic --kafka",
+        "job --every --files-per-batch --hourly --window --threshold --topic --kafka",
     ),
     _append: ("--increment --table", ""),
     _upsert: ("--increment --table", ""),

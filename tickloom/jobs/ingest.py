@@ -6,15 +6,9 @@ from tickloom.functions.clock import HOUR
 from tickloom.functions.expressions import named
 from tickloom.operators.numbering import Numbered, number_rows
 from tickloom.operators.pruning import in_periods_of, in_range_of
+from tickloom.operators.runs import counted_responses, run_verdicts
 from tickloom.operators.snapshots import unseen_snapshots
-from tickloom.operators.tickers import (
-    REJECTED,
-    VALID,
-    check_tickers,
-    counted_responses,
-    rejects,
-    run_verdicts,
-)
+from tickloom.operators.tickers import REJECTED, VALID, check_tickers, rejects
 from tickloom.sources.partitions import UNDIVIDED, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import STORED_TICK_SCHEMA, TickTable

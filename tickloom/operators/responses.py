@@ -1,4 +1,4 @@
-"""Open raw API responses and report on what they hold.
+"""Open raw API responses.
 
 Bodies are parsed once into VARIANT, which, unlike ``from_json``, tells an absent key from an
 explicit null and never turns an unfit value into a silent null.
@@ -6,8 +6,6 @@ explicit null and never turns an unfit value into a silent null.
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import utc_date
-from tickloom.functions.expressions import named
 from tickloom.schema import TICKER_FIELDS
 from tickloom.session import overriding
 
@@ -20,7 +18,7 @@ _INEXACT = r"(?=\s*+[-0-9.]{1,37}+[eE0-9.])"
 
 
 def _quote_inexact(json: str) -> str:
-    """Make such values of number fields texts, marked by trailing spaces that a cast ignores."""
+    """Quote the inexact values of number fields, marked by trailing spaces that a cast ignores."""
     value = rf':{_INEXACT}(?<="(?:{_NUMBER_KEYS})"\s{{0,99}}:)\s*+{_NUMBER}'
     return f"""regexp_replace({json}, r'{value}', ':"$1   "')"""
 
@@ -56,92 +54,3 @@ def open_responses(responses: DataFrame, exact_numbers: bool = False) -> DataFra
         .selectExpr("*", f"{outcome} AS outcome", "coalesce(array_size(tickers), 0) AS n_tickers")
         .drop("_parsed", "_well_formed")
     )
-
-
-def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Responses, runs and tickers per coin, UTC day and outcome."""
-    return (
-        open_responses(responses)
-        .groupBy("coin_id", *named(day=utc_date("fetched_at")), "outcome")
-        .agg(
-            *named(
-                n_responses="count(*)", n_runs="count(DISTINCT run_id)", n_tickers="sum(n_tickers)"
-            )
-        )
-    )
-
-
-def coin_deliveries(responses: DataFrame, coins: DataFrame) -> DataFrame:
-    """What each of ``coins`` delivered; zero counts for a coin without responses."""
-    # The first element's row stands for its response, so one pass counts responses and markets.
-    once = "coalesce(position, 0) = 0"
-    delivered = (
-        open_responses(responses)
-        .selectExpr("*", "posexplode_outer(tickers) AS (position, ticker)")
-        .selectExpr("*", "try_variant_get(ticker, '$.market.identifier', 'string') AS market")
-        .groupBy("coin_id")
-        .agg(
-            *named(
-                n_responses=f"count_if({once})",
-                n_usable=f"count_if({once} AND {USABLE})",
-                n_tickers="count(position)",
-                n_markets="count(DISTINCT market)",
-                last_usable_at=f"max(CASE WHEN {USABLE} THEN fetched_at END)",
-            )
-        )
-    )
-    counts = ("n_responses", "n_usable", "n_tickers", "n_markets")
-    return (
-        coins.select("coin_id")
-        .distinct()
-        .join(delivered, "coin_id", "left")
-        .selectExpr("coin_id", *(f"coalesce({n}, 0) AS {n}" for n in counts), "last_usable_at")
-    )
-
-
-def field_drift(responses: DataFrame) -> DataFrame:
-    """How many tickers have each path (one level deep) with each kind of JSON value.
-
-    Declared paths that a ticker lacks count under the kind ``absent``. Tickers are first counted by
-    shape, so only one of each shape is taken apart.
-    """
-    declared = {path for f in TICKER_FIELDS for path in (f.path, f.path.partition(".")[0])}
-    known = f"array({', '.join(repr(path) for path in sorted(declared))})"
-
-    def members(value: str) -> str:
-        return f"map_entries(try_variant_get({value}, '$', 'map<string, variant>'))"
-
-    def entry(path: str, value: str) -> str:
-        return f"named_struct('path', {path}, 'type', left(schema_of_variant({value}), 3))"
-
-    nested = f"""transform(coalesce({members("m.value")}, array()),
-        n -> {entry("concat(m.key, '.', n.key)", "n.value")})"""
-    present = f"""array_distinct(flatten(transform({members("ticker")},
-        m -> array_append({nested}, {entry("m.key", "m.value")}))))"""
-    absent = f"""transform(array_except({known}, present.path),
-        path -> named_struct('path', path, 'type', ''))"""
-    kind = """CASE type
-        WHEN '' THEN 'absent' WHEN 'VOI' THEN 'null' WHEN 'STR' THEN 'string'
-        WHEN 'BOO' THEN 'boolean' WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array'
-        ELSE 'number' END"""
-    shape = r"regexp_replace(schema_of_variant(ticker), r': (DECIMAL\(\d+,\d+\)|BIGINT)', ': N')"
-    period = {"since": "min(fetched_at)", "until": "max(fetched_at)"}
-    return (
-        open_responses(responses)
-        .selectExpr("fetched_at", "explode_outer(tickers) AS ticker")
-        .selectExpr("*", f"{shape} AS shape")
-        .groupBy(*named(sort_key="xxhash64(shape)"), "shape")
-        .agg(*named(ticker="any_value(ticker)", n="count(*)", **period))
-        .selectExpr("*", f"{present} AS present")
-        .selectExpr("*", f"inline(concat(present, {absent}))")
-        .groupBy("path", *named(kind=kind))
-        .agg(*named(n_tickers="sum(n)", first_seen="min(since)", last_seen="max(until)"))
-        .selectExpr(
-            "path",
-            "kind",
-            f"array_contains({known}, path) AS known",
-            "n_tickers",
-            "first_seen",
-            "last_seen",
-        )
-    )

@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import elapsed, iso_time, utc_date
-from tickloom.functions.expressions import named, over
-from tickloom.operators.numbering import number_rows
+from tickloom.functions.clock import iso_time
 from tickloom.operators.responses import USABLE, open_responses, original_json
 from tickloom.schema import (
     FLAG,
     MAX_TEXT_LENGTH,
-    SNAPSHOT,
     TEXT,
     TICKER_FIELDS,
     TIME,
@@ -67,14 +64,21 @@ def _as_stored(field: TickerField) -> str:
         # Only an absent flag is null as a VARIANT; an explicit null becomes one through the cast.
         return f"if({value} IS NULL, false, try_cast({value} AS BOOLEAN))"
     if field.is_number:
-        # Rounding 1e-999999999 digit by digit would stall the task, or fail it.
-        vanishing = f"contains({value}, '-') AND try_cast({value} AS DOUBLE) = 0"
-        return f"try_cast(if({vanishing}, '0', {value}) AS {field.type.simpleString()})"
+        # Writing out a number such as 1e-999999999 would stall the task, or fail it.
+        roughly = f"abs(try_cast({value} AS DOUBLE))"
+        return f"""try_cast(CASE
+            WHEN NOT (contains({value}, 'e') OR contains({value}, 'E')) THEN {value}
+            WHEN {roughly} < 1e38 THEN if({roughly} = 0, '0', {value})
+        END AS {field.type.simpleString()})"""
     return value
 
 
 def _reason() -> str:
-    """Why a row is rejected. A text's JSON kind is looked up only where its look leaves doubt."""
+    """Why a row is rejected.
+
+    Read as text, the number 20250210 passes for a date and an object for a name. The JSON kind is
+    slow to look up, so that is done only for texts that look like these.
+    """
     bad_time, too_long, bad_value = [], [], []
     for field in TICKER_FIELDS:
         name, raw = field.column, f"raw.{field.path}"
@@ -105,104 +109,3 @@ def rejects(checked: DataFrame) -> DataFrame:
     return checked.where(REJECTED).selectExpr(
         "response_id", "ticker_no", "requested_coin AS coin_id", "reason", "payload", "fetched_at"
     )
-
-
-def counted_responses(checked: DataFrame) -> DataFrame:
-    """Per run and coin, the earliest usable response; ``response_id`` is null without one."""
-    first_usable = """min(CASE WHEN usable
-        THEN struct(fetched_at, response_id, n_tickers, n_invalid) END)"""
-    return (
-        checked.groupBy("run_id", "requested_coin", "response_id", "fetched_at")
-        .agg(
-            *named(
-                usable="bool_and(ticker_no > 0 OR reason IS NULL)",
-                n_tickers="count_if(ticker_no > 0)",
-                n_invalid="count(reason)",
-            )
-        )
-        .groupBy("run_id", "requested_coin")
-        .agg(*named(counted=first_usable))
-        .select("run_id", "counted.*")
-    )
-
-
-def run_verdicts(counted: DataFrame) -> DataFrame:
-    """Whether each run may be stored: one failed coin or one bad ticker keeps all of it out."""
-    status = """CASE
-        WHEN bool_or(response_id IS NULL) THEN 'fetch_failed'
-        WHEN sum(n_invalid) > 0 THEN 'rolled_back'
-        WHEN sum(n_tickers) = 0 THEN 'empty'
-        ELSE 'committed' END"""
-    return counted.groupBy("run_id").agg(
-        *named(
-            status=status,
-            n_tickers="coalesce(sum(n_tickers), 0)",
-            n_invalid="coalesce(sum(n_invalid), 0)",
-        )
-    )
-
-
-def polling_yield(checked: DataFrame) -> DataFrame:
-    """Per coin asked for and UTC day of the fetch, how many valid tickers were news.
-
-    A ticker is new if no earlier response for that coin held its snapshot. ``mean_age_seconds`` is
-    how old the new ones were when fetched. Little news means the coin is polled too often.
-    """
-    snapshot = ("requested_coin", *SNAPSHOT)
-    return (
-        checked.where(VALID)
-        .groupBy(*snapshot, *named(day=utc_date("fetched_at")))
-        .agg(*named(copies="count(*)", seen_at="min(fetched_at)"))
-        .selectExpr("*", f"day = min(day) {over(reversed(snapshot))} AS is_new")
-        .groupBy(*named(coin_id="requested_coin"), "day")
-        .agg(
-            *named(
-                n_tickers="sum(copies)",
-                n_new="count_if(is_new)",
-                mean_age_seconds=f"avg(if(is_new, {elapsed('timestamp', 'seen_at')}, NULL)) / 1e6",
-            )
-        )
-    )
-
-
-def _batch_tickers(batches: DataFrame) -> DataFrame:
-    return (
-        batches.selectExpr("batch_id", "fetched_at", "posexplode(coins) AS (coin_at, coin)")
-        .selectExpr("*", "posexplode(coin.tickers) AS (ticker_at, ticker)")
-        .selectExpr(
-            "batch_id",
-            "fetched_at",
-            "coin_at + 1 AS coin_no",
-            "ticker_at + 1 AS ticker_no",
-            "ticker",
-        )
-    )
-
-
-def flatten_batches(batches: DataFrame) -> DataFrame:
-    """Merge the per-coin lists of already parsed tickers into flat rows, rejecting nothing."""
-
-    def flat(field: TickerField) -> str:
-        value = f"ticker.{field.path}"
-        if field.type == FLAG:
-            return f"coalesce({value}, false)"
-        return iso_time(value) if field.type == TIME else value
-
-    return (
-        _batch_tickers(batches)
-        .where("ticker IS NOT NULL")
-        .selectExpr(
-            "batch_id", "coin_no", "ticker_no", *(f"{flat(f)} AS {f.column}" for f in TICKER_FIELDS)
-        )
-    )
-
-
-def number_batch_tickers(batches: DataFrame, after: int) -> DataFrame:
-    """Give the tickers that name a pair consecutive ids, in order of arrival."""
-    pairs = (
-        _batch_tickers(batches)
-        .select("fetched_at", "batch_id", "coin_no", "ticker_no", "ticker.base", "ticker.target")
-        .where("base IS NOT NULL AND target IS NOT NULL")
-        .orderBy("fetched_at", "batch_id", "coin_no", "ticker_no")
-    )
-    return number_rows(pairs.drop("fetched_at"), after).rows

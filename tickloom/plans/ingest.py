@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs import ingest
 from tickloom.jobs.views import read_view
-from tickloom.operators import responses, tickers
+from tickloom.operators import api_reports, batches, tickers
 from tickloom.operators.profiles import response_yield
 from tickloom.operators.snapshots import greatest_id
 from tickloom.plans.bars import DAILY_BARS_SQL
@@ -154,10 +154,10 @@ FROM ({VALID_TICKERS_SQL}) GROUP BY ALL
 
 
 def responses_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily view, built from landed responses without their repeated snapshots."""
+    """The stored daily view of the landed responses' distinct snapshots, unchanged by a rerun."""
     site = _landed_site(spark, data_dir, drop_repeats=True)
-    for _ in ("first run", "rerun with nothing new"):
-        run_jobs(spark, site, ["ingest", "view"])
+    run_jobs(spark, site, ["ingest", "view"])
+    run_jobs(spark, site, ["ingest", "view"])
     return read_view(spark, site.view)
 
 
@@ -193,7 +193,7 @@ def coin_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     site = _landed_site(spark, data_dir)
     configured = load(spark, data_dir, "tracked_coins").select("coin_id")
     landed = read_responses(spark, site.landing, {row.coin_id for row in configured.collect()})
-    return responses.coin_deliveries(landed, configured)
+    return api_reports.coin_deliveries(landed, configured)
 
 
 COIN_DELIVERIES_SQL = f"""
@@ -210,7 +210,7 @@ GROUP BY ALL
 
 def flatten_fetch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's per-coin ticker lists, merged into flat rows in the tick table's order."""
-    return tickers.flatten_batches(load(spark, data_dir, "fetch_batches"))
+    return batches.flatten_batches(load(spark, data_dir, "fetch_batches"))
 
 
 def _flat(field: TickerField) -> str:
@@ -233,7 +233,7 @@ FROM ({BATCH_TICKERS_SQL}) WHERE ticker IS NOT NULL
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial ids for fetched tickers, in order of arrival, continuing the tick table's sequence."""
     last_id = greatest_id(load(spark, data_dir, "ticks"))
-    return tickers.number_batch_tickers(load(spark, data_dir, "fetch_batches"), last_id)
+    return batches.number_batch_tickers(load(spark, data_dir, "fetch_batches"), last_id)
 
 
 SERIAL_IDS_SQL = f"""
@@ -246,7 +246,7 @@ FROM ({BATCH_TICKERS_SQL}) WHERE ticker.base IS NOT NULL AND ticker.target IS NO
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, broken, empty and good responses per coin and day."""
-    return responses.response_outcomes(load(spark, data_dir, "api_responses"))
+    return api_reports.response_outcomes(load(spark, data_dir, "api_responses"))
 
 
 RESPONSE_OUTCOMES_SQL = f"""
@@ -259,7 +259,7 @@ FROM ({OPENED_RESPONSES_SQL}) GROUP BY ALL
 def polling_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of what each coin's polls return is new, to choose how often to poll it."""
     checked = cut_lineage(tickers.check_tickers(load(spark, data_dir, "api_responses")))
-    return tickers.polling_yield(checked)
+    return api_reports.polling_yield(checked)
 
 
 POLLING_YIELD_SQL = f"""
@@ -276,7 +276,7 @@ GROUP BY ALL
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where tickers depart from the declared schema: unknown fields, types, absences and nulls."""
-    return responses.field_drift(load(spark, data_dir, "api_responses"))
+    return api_reports.field_drift(load(spark, data_dir, "api_responses"))
 
 
 _KNOWN_PATHS = [*(f.path for f in TICKER_FIELDS), "market", "converted_last", "converted_volume"]

@@ -1,13 +1,20 @@
 """How stored tables are divided into folders.
 
-A layout maps each folder level to SQL that gives a date or a path-safe text. A partition is named
-by its relative path, such as ``utc_day=2025-01-15``.
+A layout maps each folder level to SQL that gives a date, a number or a path-safe text. A partition
+is named by its relative path, such as ``utc_day=2025-01-15``.
 """
 
 from datetime import date, datetime
 from typing import Literal
 
-from tickloom.functions.clock import epoch_micros, first_day, from_epoch_micros, utc_date
+from tickloom.functions.clock import (
+    HOUR,
+    epoch_micros,
+    first_day,
+    from_epoch_micros,
+    period_number,
+    utc_date,
+)
 
 Layout = dict[str, str]
 Period = Literal["day", "week", "month"]
@@ -23,6 +30,11 @@ def by_period(period: Period, time: str) -> Layout:
     return {f"utc_{period}": utc_date(time) if period == "day" else first_day(time, period)}
 
 
+def by_hour(time: str) -> Layout:
+    """One partition per hour since 1970, for tables that are too large to rewrite by the day."""
+    return {"epoch_hour": period_number(time, HOUR)}
+
+
 def partition_name(layout: Layout) -> str:
     """SQL for the name of the partition that a row belongs to."""
     levels = (f"'{name}=' || coalesce(string({sql}), '{_NULL}')" for name, sql in layout.items())

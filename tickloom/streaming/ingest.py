@@ -29,6 +29,7 @@ def ingest_and_alert(
     changes: str,
     alerts: str,
     rule: Rule = DEFAULT_RULE,
+    hourly: bool = False,
 ) -> StreamJob:
     """The whole live path: store the ticks, revise ``changes`` and keep price ``alerts`` current.
 
@@ -40,6 +41,6 @@ def ingest_and_alert(
         revise_changes(ingest(rows, table, quarantine, batch), changes, rule, batch)
         refresh_price_alerts(rows.sparkSession, changes, alerts)
 
-    create_changes(responses.sparkSession, changes)
+    create_changes(responses.sparkSession, changes, hourly)
     refresh_price_alerts(responses.sparkSession, changes, alerts)
     return StreamJob(responses, write)

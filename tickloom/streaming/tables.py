@@ -21,14 +21,12 @@ from tickloom.operators.changes import (
 from tickloom.operators.snapshots import one_per
 from tickloom.schema import SERIES, TICK_SCHEMA
 from tickloom.sources.feed import DELIVERED_AT
-from tickloom.sources.partitions import UNDIVIDED, by_period
+from tickloom.sources.partitions import UNDIVIDED, by_hour, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.job import StreamJob
 
 QUOTE_COLUMNS = ("id", "timestamp", "last_price", "volume", "is_stale")
 
-_BY_DAY_OF_MARK = by_period("day", "as_of")
-
 
 def keep_first_ticks(ticks: DataFrame, table: str) -> StreamJob:
     """Pass the first tick of each timed snapshot on to a tick table, and drop all later ones."""
@@ -49,20 +47,26 @@ def keep_daily_view(ticks: DataFrame, view: str) -> StreamJob:
     return StreamJob(ticks.selectExpr(*SERIES, "id", "timestamp", "last_price", "volume"), write)
 
 
-def keep_changes(ticks: DataFrame, changes: str, rule: Rule = DEFAULT_RULE) -> StreamJob:
+def keep_changes(
+    ticks: DataFrame, changes: str, rule: Rule = DEFAULT_RULE, hourly: bool = False
+) -> StreamJob:
     """Keep the monitoring result of every mark current. Read it with ``read_changes``."""
-    create_changes(ticks.sparkSession, changes)
+    create_changes(ticks.sparkSession, changes, hourly)
     return StreamJob(
         ticks.selectExpr(*SERIES, "timestamp", "last_price", "volume"),
         lambda rows, batch: revise_changes(rows, changes, rule, batch),
     )
 
 
-def create_changes(spark: SparkSession, changes: str) -> None:
-    """Create, if it is absent, the table of judged comparisons with their exact sums."""
+def create_changes(spark: SparkSession, changes: str, hourly: bool = False) -> None:
+    """Create, if it is absent, the table of judged comparisons with their exact sums.
+
+    A batch rewrites the days that it touches or, with ``hourly``, only the hours.
+    """
+    layout = by_hour("as_of") if hourly else by_period("day", "as_of")
     parts = partial_comparisons(spark.createDataFrame([], TICK_SCHEMA), DEFAULT_RULE.window)
     schema = with_verdicts(merge_comparisons(parts), DEFAULT_RULE).schema
-    Table.create_if_absent(spark, changes, schema, _BY_DAY_OF_MARK)
+    Table.create_if_absent(spark, changes, schema, layout)
 
 
 def revise_changes(ticks: DataFrame, changes: str, rule: Rule, batch: Batch | None = None) -> None:
@@ -88,7 +92,7 @@ def refresh_price_alerts(spark: SparkSession, changes: str, alerts: str) -> None
         return alerting.selectExpr("as_of", *SERIES, "percent_change_last_price AS percent_change")
 
     source = Table(spark, changes)
-    stored = Table.create_if_absent(spark, alerts, price_alerts([]).schema, _BY_DAY_OF_MARK)
+    stored = Table.create_if_absent(spark, alerts, price_alerts([]).schema, source.version.layout)
     if revised := source.changed_since(stored.version.notes.get("changes", 0)):
         stored.overwrite(price_alerts(revised), revised, changes=source.version.number)
 
