@@ -8,13 +8,15 @@ import pytest
 from tests.building import NOON, minute, response, responses, tick, ticks
 from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
+from tickloom.jobs.merge import append_ticks
 from tickloom.operators import slices
+from tickloom.operators.conversion import check_conversions
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.pruning import in_periods_of
 from tickloom.plans import bars, feeds, indicators, ingest, markets, monitoring
 from tickloom.session import overriding
 from tickloom.sources.landing import land_responses, read_responses
-from tickloom.workspace import new_folder, shared_folder
+from tickloom.workspace import cut_lineage, new_folder, shared_folder
 
 
 @pytest.fixture
@@ -81,7 +83,6 @@ def test_ticks_are_collapsed_and_sliced_before_they_are_ordered(spark, sample_di
         ingest.payload_field_drift,
         markets.coin_return_correlation,
         monitoring.alert_threshold_sweep,
-        monitoring.monitor_replay_runs,
     ],
 )
 def test_no_python_no_cross_join_and_no_single_task(spark, sample_dir, plan_of, query):
@@ -89,6 +90,37 @@ def test_no_python_no_cross_join_and_no_single_task(spark, sample_dir, plan_of,
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_replaying_runs_is_an_equi_join_that_shuffles_only_sums(spark, sample_dir, plan_of):
+    plan = plan_of(monitoring.monitor_replay_runs(spark, sample_dir))
+    in_order = [steps(plan).index(s) for s in ("BroadcastHashJoin", "HashAggregate", "Exchange")]
+    assert in_order == sorted(in_order)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.fixture
+def hot_copies(spark):
+    """Many copies of one tick, in a session that finds a few kilobytes too much for a task."""
+    original = ticks(tick(NOON, coin_id="a", target_coin_id="a", converted_last_usd=1)).drop("id")
+    copies = original.selectExpr("explode(sequence(1L, 20000)) AS id", "*").repartition(8)
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+    }
+    with overriding(spark, small_tasks):
+        yield cut_lineage(copies)
+
+
+def test_a_hot_instant_is_split_when_it_looks_up_its_rate(hot_copies, plan_of):
+    checked = check_conversions(hot_copies)
+    assert {row.rate_id for row in checked.collect()} == {20000}
+    assert "skew=true" in plan_of(checked)
+
+
+def test_a_hot_day_is_written_by_several_tasks(hot_copies, at):
+    assert len(append_ticks(hot_copies, at("ticks")).read().inputFiles()) > 1
+
+
 def test_unlisted_coins_are_pruned_as_folders(spark, at, plan_of):
     land_responses(responses(response(1, [])), at("landing"))
     plan = plan_of(read_responses(spark, at("landing"), ["aaa", "bbb"]))

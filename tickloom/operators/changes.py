@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from tickloom.functions.clock import MINUTE, instant, period_end, period_number, shifted
 from tickloom.functions.exact import Mean, Percent, means_differ, percent, percent_change, totals
 from tickloom.functions.expressions import named, over
+from tickloom.operators.joins import as_lookup
 from tickloom.schema import SERIES
 
 METRICS = {"price": "last_price", "volume": "volume"}
@@ -95,7 +96,7 @@ def compare_at_instants(ticks: DataFrame, instants: DataFrame, window: timedelta
     )
     return (
         ticks.selectExpr("*", f"{period_number('timestamp', window)} AS period")
-        .join(reach, "period")
+        .join(as_lookup(reach), "period")
         .where(f"timestamp >= {shifted('as_of', -2 * window)} AND timestamp < as_of")
         .groupBy("as_of", *SERIES)
         .agg(*both_windows(f"timestamp >= {shifted('as_of', -window)}"))

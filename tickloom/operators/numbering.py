@@ -10,7 +10,8 @@ from tickloom.workspace import cut_lineage
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
-_BLOCK_BITS = 21
+
+_BLOCK_BITS, _REGION_BITS = 18, 23
 
 
 class Numbered(NamedTuple):
@@ -38,13 +39,13 @@ def with_greatest_before(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add, as ``name``, the greatest ``value`` among all rows with a lower ``id``.
 
     The 64 bits of the unique id are split in three levels, and each level hands a running maximum
-    to the one below. No window holds more than 2**22 rows, however the ids are spread.
+    to the one below. No window holds more than 2**23 rows, however the ids are spread.
     """
     rows = rows.selectExpr("*", f"shiftright(id, {_BLOCK_BITS}) AS _block")
     blocks = (
         rows.groupBy("_block")
         .agg(*named(top=f"max({value})"))
-        .selectExpr("*", f"shiftright(_block, {_BLOCK_BITS}) AS region")
+        .selectExpr("*", f"shiftright(_block, {_REGION_BITS}) AS region")
     )
     regions = (
         blocks.groupBy("region")
