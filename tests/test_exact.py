@@ -35,13 +35,13 @@ def close_calls(threshold: str) -> list[dict]:
 
 
 @pytest.mark.parametrize("threshold", ["2", "0.5", "0.0001", "150"])
-def test_close_calls_are_judged_like_fractions(spark, threshold):
-    judged = frame(close_calls(threshold), COMPARISON).selectExpr(
+def test_close_calls_are_evaluated_like_fractions(spark, threshold):
+    evaluated = frame(close_calls(threshold), COMPARISON).selectExpr(
         "*",
         f"{means_differ(NOW, PAST, percent(threshold))} AS alerts",
         f"{percent_change(NOW, PAST)} AS change",
     )
-    for row in rows_of(judged):
+    for row in rows_of(evaluated):
         now, past = (Fraction(row[mean.total]) / row[mean.count] for mean in (NOW, PAST))
         change = 100 * (now - past) / past
         assert row["alerts"] == (abs(change) >= Fraction(threshold)), row

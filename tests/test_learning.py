@@ -1,4 +1,4 @@
-"""Models, judged on data that they were not fitted to."""
+"""Models, evaluated on data that they were not fitted to."""
 
 import numpy as np
 import pandas as pd

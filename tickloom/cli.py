@@ -1,5 +1,6 @@
 """Run the jobs from a shell or a scheduler: ``python -m tickloom <command> --help``."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -242,4 +243,6 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     args.command(SparkSession.getActiveSession() or build_session(), args)

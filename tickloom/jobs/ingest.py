@@ -1,5 +1,7 @@
 """The ingest job: from API responses to the tick table and its quarantine."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import HOUR
@@ -14,6 +16,8 @@ from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import STORED_TICK_SCHEMA, TickTable
 from tickloom.workspace import cut_lineage
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_SCHEMA = (
     "response_id bigint, ticker_no int, coin_id string, reason string, payload string, "
     "fetched_at timestamp"
@@ -80,8 +84,8 @@ def ingest_whole_runs(responses: DataFrame, table: str, run_log: str) -> None:
     accepted = counted.join(due, "run_id", "left_semi").select("response_id")
     ticks.add(_valid_ticks(checked).join(accepted, "response_id", "left_semi"), last_id)
 
-    log = Table.create_if_absent(spark, run_log, verdicts.schema, UNDIVIDED)
-    log.overwrite(log.read().join(verdicts, "run_id", "left_anti").unionByName(verdicts))
+    runs = Table.create_if_absent(spark, run_log, verdicts.schema, UNDIVIDED)
+    runs.overwrite(runs.read().join(verdicts, "run_id", "left_anti").unionByName(verdicts))
 
 
 def run_statuses(spark: SparkSession, table: str, run_log: str) -> DataFrame:
@@ -101,10 +105,12 @@ def _valid_ticks(checked: DataFrame) -> DataFrame:
 
 
 def _reconcile(checked: DataFrame) -> None:
-    received, valid, rejected = checked.selectExpr(
+    received, valid, rejected, unusable = checked.selectExpr(
         "coalesce(sum(n_tickers) FILTER (WHERE ticker_no = 1), 0)",
         f"count_if({VALID})",
         f"count_if(ticker_no > 0 AND {REJECTED})",
+        f"count_if(ticker_no = 0 AND {REJECTED})",
     ).first()
+    log.info("%d valid and %d rejected tickers; %d unusable responses", valid, rejected, unusable)
     if valid + rejected != received:
         raise LostTickers(f"{received} tickers received, but {valid} valid and {rejected} rejected")

@@ -38,4 +38,4 @@ def weighted_cells(examples: DataFrame, names: Iterable[str], label: str) -> Dat
     """The distinct pairs of ``features`` and ``label``, each with its count as ``weight``."""
     names = list(names)
     cells = examples.groupBy(*names, *named(label=label)).agg(*named(weight="double(count(*))"))
-    return with_features(cut_lineage(cells), names)
+    return with_features(cut_lineage(cells.sortWithinPartitions(*names, "label")), names)

@@ -26,8 +26,9 @@ def fit_trust_model(ticks: DataFrame, depth: int = 6) -> DecisionTreeClassificat
     cells = weighted_cells(examples, FEATURES, f"array_position(array{RATINGS}, trust_score) - 1")
     if cells.isEmpty():
         return None
+    # With this many bins MLlib looks at every cell, not at a sample, so the fit is repeatable.
     tree = DecisionTreeClassifier(
-        weightCol="weight", maxDepth=depth, maxBins=100, minWeightFractionPerNode=0.004, seed=0
+        weightCol="weight", maxDepth=depth, maxBins=160, minWeightFractionPerNode=0.004, seed=0
     )
     return tree.fit(cells)
 

@@ -2,8 +2,8 @@
 
 A *comparison* is a row of a series, an instant ``as_of``, and exact sums and counts of the windows
 ``[as_of - w, as_of)`` and ``[as_of - 2w, as_of - w)``. The functions here build comparisons for one
-instant, for many, or for every mark of the clock; ``judge`` turns any of them into means, percent
-changes and alerts, so batch and streaming jobs share one rule.
+instant, for many, or for every mark of the clock; ``evaluate`` turns any of them into means,
+percent changes and alerts, so batch and streaming jobs share one rule.
 """
 
 from collections.abc import Iterable
@@ -26,7 +26,7 @@ CHANGE_COLUMNS = (
     "percent_change_volume",
     "percent_change_last_price",
 )
-JUDGED_COLUMNS = ("as_of", *CHANGE_COLUMNS, "price_alert", "volume_alert")
+RESULT_COLUMNS = ("as_of", *CHANGE_COLUMNS, "price_alert", "volume_alert")
 
 
 @dataclass(frozen=True)
@@ -171,26 +171,26 @@ def with_verdicts(comparisons: DataFrame, rule: Rule) -> DataFrame:
     return comparisons.select("*", *named(**columns))
 
 
-def judge(comparisons: DataFrame, rule: Rule) -> DataFrame:
+def evaluate(comparisons: DataFrame, rule: Rule) -> DataFrame:
     """The monitoring result: one row per comparison whose current window holds a tick."""
-    return with_verdicts(comparisons.where("n_ticks > 0"), rule).selectExpr(*JUDGED_COLUMNS)
+    return with_verdicts(comparisons.where("n_ticks > 0"), rule).selectExpr(*RESULT_COLUMNS)
 
 
 def changes_at(ticks: DataFrame, as_of: datetime, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The monitoring result at one instant."""
-    return judge(compare_at(ticks, as_of, rule.window), rule)
+    return evaluate(compare_at(ticks, as_of, rule.window), rule)
 
 
 def changes_at_marks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The monitoring result at every clock-aligned mark of the history."""
-    return judge(compare_at_marks(ticks, rule.window), rule)
+    return evaluate(compare_at_marks(ticks, rule.window), rule)
 
 
 def changes_of_attempts(ticks: DataFrame, runs: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The monitoring result of every recorded attempt, at its own start time."""
     attempts = runs.selectExpr("attempt_id", "started_at AS as_of")
-    changes = judge(compare_at_instants(ticks, attempts, rule.window), rule)
-    return changes.join(attempts, "as_of").selectExpr("attempt_id", *JUDGED_COLUMNS)
+    changes = evaluate(compare_at_instants(ticks, attempts, rule.window), rule)
+    return changes.join(attempts, "as_of").selectExpr("attempt_id", *RESULT_COLUMNS)
 
 
 def averages_since(ticks: DataFrame, start: datetime) -> DataFrame:

@@ -18,25 +18,26 @@ _NEEDS_RATE = "timestamp IS NOT NULL AND last_price IS NOT NULL AND target_coin_
 _GIVES_RATE = "timestamp IS NOT NULL AND converted_last_usd > 0 AND is_anomaly IS NOT TRUE"
 
 
-def _rates_as_of(ticks: DataFrame, max_age: timedelta) -> DataFrame:
-    """The latest dollar rate for each coin and instant at which some tick is quoted in it.
-
-    Each slice of a coin is searched on its own, starting from the last rate before it.
-    """
+def _coin_instants(ticks: DataFrame) -> DataFrame:
+    """Per coin and instant, its rate tick's ``id`` and ``usd``, and whether one is ``wanted``."""
     roles = f"""stack(2,
         if({_GIVES_RATE}, coin_id, NULL), id, converted_last_usd,
         if({_NEEDS_RATE}, target_coin_id, NULL), NULL, NULL) AS (coin, rate_id, rate)"""
-    instants = (
+    return (
         ticks.selectExpr("timestamp", roles)
         .where("coin IS NOT NULL")
         .groupBy("coin", "timestamp")
-        .agg(
-            *named(
-                id="max(rate_id)", usd="max_by(rate, rate_id)", wanted="bool_or(rate_id IS NULL)"
-            )
-        )
+        .agg(*named(id="max(rate_id)", usd="max_by(rate, rate_id)", wanted="any(rate_id IS NULL)"))
     )
-    rated = sliced(instants, slice_length(ticks)).selectExpr("*", "nvl2(id, timestamp, NULL) AS at")
+
+
+def _rates_as_of(ticks: DataFrame, max_age: timedelta) -> DataFrame:
+    """The latest dollar rate for each coin and instant at which some tick is quoted in it.
+
+    Each slice of a coin is searched on its own, starting from the last rate before it.
+    """
+    instants = sliced(_coin_instants(ticks), slice_length(ticks))
+    rated = instants.selectExpr("*", "nvl2(id, timestamp, NULL) AS at")
     last_rate = "last(nvl2(id, struct(at, id, usd), NULL), true)"
     # Without a timestamp, the rate that is carried into a slice sorts before the slice's own rows.
     carried = (

@@ -52,7 +52,7 @@ def bollinger_bands(closes: DataFrame, bars: int = 20, deviations: float = 2) ->
 def crossovers(closes: DataFrame, short: int = 7, long: int = 20) -> DataFrame:
     """The days on which the short average passes to the other side of the long one.
 
-    Sides are judged on exact sums; a day on which the averages are equal has no side.
+    Sides are decided on exact sums; a day on which the averages are equal has no side.
     """
     return (
         closes.select(

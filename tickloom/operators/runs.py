@@ -1,4 +1,4 @@
-"""Judge ingest runs as a whole, from the rows of ``tickers.check_tickers``."""
+"""Assess ingest runs as a whole, from the rows of ``tickers.check_tickers``."""
 
 from pyspark.sql import DataFrame
 

@@ -22,7 +22,7 @@ _ORIGIN = ("run_id", "response_id", "requested_coin", "fetched_at", "n_tickers")
 
 
 def check_tickers(responses: DataFrame) -> DataFrame:
-    """One row per element of each response's ``tickers``, typed and judged.
+    """One row per element of each response's ``tickers``, typed and checked.
 
     ``ticker_no`` counts from 1; a response without elements keeps one row, numbered 0. ``reason``
     is null unless the row is rejected, and then ``payload`` holds the element or the body.

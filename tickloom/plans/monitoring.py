@@ -53,7 +53,7 @@ def _reaches(now: str, past: str, tenths: str = "20") -> str:
     return f"coalesce({past}.s != 0 AND {gap} >= {tenths} * abs({past}.s) * {now}.n, false)"
 
 
-_JUDGED = f"""
+_RESULT = f"""
     c.as_of, c.base, c.target, c.market_name,
     {_mean("c.volume")} AS avg_volume, {_mean("c.price")} AS avg_last_price,
     if(p.volume.s IS NULL, 0, {_change("c.volume", "p.volume")}) AS percent_change_volume,
@@ -69,7 +69,7 @@ WITH windows AS (
         ON timestamp >= as_of - INTERVAL 10 MINUTE AND timestamp < as_of
     GROUP BY ALL
 )
-SELECT {_JUDGED}
+SELECT {_RESULT}
 FROM (FROM windows WHERE is_current) c
 LEFT JOIN (FROM windows WHERE NOT is_current) p ON {_SAME_SERIES} AND c.as_of = p.as_of
 """
@@ -179,7 +179,7 @@ def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGES_AT_MARKS_SQL = f"""
-SELECT {_JUDGED}
+SELECT {_RESULT}
 FROM ({WINDOW_TOTALS_SQL}) c
 LEFT JOIN ({WINDOW_TOTALS_SQL}) p ON {_SAME_SERIES} AND p.as_of = c.as_of - INTERVAL 5 MINUTE
 """

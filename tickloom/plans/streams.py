@@ -16,7 +16,6 @@ from tickloom.streaming import alerts, ingest, sessions, tables
 from tickloom.streaming.replay import (
     BY_ARRIVAL,
     BY_TIME,
-    DELIVERIES,
     replay_responses,
     replay_ticks,
     with_delivery,
@@ -97,7 +96,8 @@ def stream_ohlcv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest price of every series, after ``ticks`` and then ``new_ticks`` have streamed in."""
     quotes, columns = new_folder(spark, "quotes"), (*SERIES, *tables.QUOTE_COLUMNS)
-    increment = load(spark, data_dir, "new_ticks").selectExpr(*columns, f"{DELIVERIES} AS delivery")
+    last_of_all = f"{2**31 - 1} AS delivery"
+    increment = load(spark, data_dir, "new_ticks").selectExpr(*columns, last_of_all)
     deliveries = _tick_deliveries(spark, data_dir, BY_ARRIVAL, columns).unionByName(increment)
     replay_ticks(deliveries, lambda ticks: tables.keep_latest_quotes(ticks, quotes))
     return Table(spark, quotes).read()

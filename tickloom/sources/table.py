@@ -12,6 +12,7 @@ folder behind. ``unused_folders`` tells an operator what may be expired.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
@@ -26,6 +27,8 @@ from tickloom.session import overriding
 from tickloom.sources.files import Folder
 from tickloom.sources.partitions import Layout, partition_name
 
+log = logging.getLogger(__name__)
+
 _WRITE_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -268,3 +271,4 @@ def _publish(folder: Folder, version: Version) -> None:
         folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
     except FileExistsError as error:
         raise WriteConflict(f"{folder.location} changed during the write") from error
+    log.info("%s is at version %d", folder.location, version.number)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, interval
 from tickloom.operators.alerts import alerts_of
-from tickloom.operators.changes import DEFAULT_RULE, Rule, both_windows, judge
+from tickloom.operators.changes import DEFAULT_RULE, Rule, both_windows, evaluate
 from tickloom.operators.cooldown import (
     SENT_SCHEMA,
     SILENCE_SCHEMA,
@@ -59,7 +59,7 @@ def route_alerts(
     """Publish each closed mark to the main topic, and its large moves to the anomaly topics."""
 
     def write(comparisons: DataFrame, batch: Batch) -> None:
-        if not topics.publish(encode_messages(judge(comparisons, rule), topic), batch):
+        if not topics.publish(encode_messages(evaluate(comparisons, rule), topic), batch):
             drain(comparisons)
 
     return StreamJob(closed_comparisons(ticks, rule.window, patience), write, stateful=True)

@@ -1,11 +1,12 @@
 """Play stored history through a streaming job, to build its tables or to rehearse it.
 
-The history arrives in a few deliveries. The job stops after each one and resumes from its
+The history arrives in several deliveries. The job stops after each one and resumes from its
 checkpoint for the next, just as it would under a scheduler.
 """
 
 from collections.abc import Callable
 from dataclasses import replace
+from math import ceil
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -19,26 +20,32 @@ from tickloom.workspace import shared_folder
 
 BY_ARRIVAL = "id"
 BY_TIME = "unix_micros(timestamp)"
-DELIVERIES = 3
 
 JobOf = Callable[[DataFrame], StreamJob]
 
+_MIN_DELIVERIES = 3
+_ROWS_PER_CORE = 2_000_000
+
 # Short row groups let several tasks share a delivered file.
 _SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
 
 
-def with_delivery(rows: DataFrame, order: str, count: int = DELIVERIES) -> DataFrame:
+def with_delivery(rows: DataFrame, order: str, count: int | None = None) -> DataFrame:
     """Add ``delivery``, which cuts an integer ``order`` into ``count`` parts of about equal size.
 
-    Parts are numbered from 0, and rows whose order is null come with the first.
+    Parts are numbered from 0, and rows whose order is null come with the first. By default there
+    are enough of them to keep a batch, and so a stream's state, small for each core.
     """
+    if count is None:
+        per_batch = _ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        count = max(_MIN_DELIVERIES, ceil(rows.count() / per_batch))
     shares = ", ".join(str(part / count) for part in range(count))
     starts = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
-    passed = (f"if({order} > {start}, 1, 0)" for start in starts[1:])
-    return rows.selectExpr("*", f"{' + '.join(passed) or 0} AS delivery")
+    later = [f"WHEN {order} > {start} THEN {part}" for part, start in enumerate(starts) if part]
+    return rows.selectExpr("*", f"CASE {' '.join(later[::-1])} WHEN true THEN 0 END AS delivery")
 
 
-def in_deliveries(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
+def in_deliveries(rows: DataFrame, order: str, count: int = _MIN_DELIVERIES) -> list[DataFrame]:
     """The parts of ``with_delivery``, which together hold every row once."""
     numbered = with_delivery(rows, order, count)
     return [numbered.where(f"delivery = {number}").drop("delivery") for number in range(count)]

@@ -12,7 +12,7 @@ from tickloom.jobs.views import VIEW_LAYOUT
 from tickloom.operators.bars import merge_daily_bars, partial_daily_bars
 from tickloom.operators.changes import (
     DEFAULT_RULE,
-    JUDGED_COLUMNS,
+    RESULT_COLUMNS,
     Rule,
     merge_comparisons,
     partial_comparisons,
@@ -59,7 +59,7 @@ def keep_changes(
 
 
 def create_changes(spark: SparkSession, changes: str, hourly: bool = False) -> None:
-    """Create, if it is absent, the table of judged comparisons with their exact sums.
+    """Create, if it is absent, the table of evaluated comparisons with their exact sums.
 
     A batch rewrites the days that it touches or, with ``hourly``, only the hours.
     """
@@ -70,7 +70,7 @@ def create_changes(spark: SparkSession, changes: str, hourly: bool = False) -> N
 
 
 def revise_changes(ticks: DataFrame, changes: str, rule: Rule, batch: Batch | None = None) -> None:
-    """Add new ticks to both comparisons that each belongs to, and judge those anew."""
+    """Add new ticks to both comparisons that each belongs to, and evaluate those anew."""
     merge_into(
         Table(ticks.sparkSession, changes),
         partial_comparisons(ticks, rule.window),
@@ -81,7 +81,7 @@ def revise_changes(ticks: DataFrame, changes: str, rule: Rule, batch: Batch | No
 
 def read_changes(spark: SparkSession, changes: str) -> DataFrame:
     """The monitoring result, without the marks whose own window has no tick so far."""
-    return Table(spark, changes).read().where("n_ticks > 0").selectExpr(*JUDGED_COLUMNS)
+    return Table(spark, changes).read().where("n_ticks > 0").selectExpr(*RESULT_COLUMNS)
 
 
 def refresh_price_alerts(spark: SparkSession, changes: str, alerts: str) -> None:
