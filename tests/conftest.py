@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # Hundreds of tiny jobs finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             # Several partitions survive even for a few rows, so work split among tasks is tested.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",

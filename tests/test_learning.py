@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import write_tables
 from tests.building import NOON, minute, tick, ticks
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tickloom.functions.clock import instant
@@ -19,13 +20,43 @@ def area_under_curve(scores: pd.Series, flags: pd.Series) -> float:
     return (scores.rank()[flags].sum() - hits * (hits + 1) / 2) / (hits * (~flags).sum())
 
 
-def test_later_anomalies_score_higher_than_other_ticks(spark, sample_dir):
-    scored = models.learn_anomaly_flag(spark, sample_dir).dropna().toPandas()
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """Made-up ticks whose flag follows price jumps and whose rating follows the spread.
+
+    Some fields are null and some rows are stored many times.
+    """
+    random, rows = np.random.default_rng(0), []
+    for step in range(1500):
+        market, wrong = step % 12, bool(random.random() < 0.06)
+        spread = 0.05 * (market + 1) ** 1.5 * random.lognormal(0, 0.3)
+        row = tick(
+            minute(step % 150, day=14 + step // 150),
+            f"{100 * random.lognormal(0.2 * wrong, 0.003):.4f}",
+            market_name=str(market),
+            bid_ask_spread_percentage=f"{spread:.4f}",
+            converted_volume_usd=10 ** (market % 5),
+            trust_score=trust.RATINGS[(spread > 0.4) + (spread > 1.2)],
+            is_anomaly=wrong,
+        )
+        holes = {name: None for name in list(row)[2:] if random.random() < 0.03}
+        rows += [row | holes] * (9 if step % 97 == 0 else 1)
+    numbered = [{**row, "id": number} for number, row in enumerate(rows)]
+    return write_tables(tmp_path_factory.mktemp("planted"), ticks=numbered)
+
+
+@pytest.fixture(params=["sample_dir", "planted_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_later_anomalies_score_higher_than_other_ticks(spark, data_dir):
+    scored = models.learn_anomaly_flag(spark, data_dir).dropna().toPandas()
     assert area_under_curve(scored.score, scored.is_anomaly) >= 0.8
 
 
-def test_held_out_trust_ratings_are_mostly_right(spark, sample_dir):
-    rated = models.learn_trust_score(spark, sample_dir).where(trust.IS_RATED)
+def test_held_out_trust_ratings_are_mostly_right(spark, data_dir):
+    rated = models.learn_trust_score(spark, data_dir).where(trust.IS_RATED)
     assert values_of(rated, "avg(int(predicted = trust_score))")[0] >= 0.75
 
 
@@ -56,8 +87,8 @@ def test_models_cope_with_one_class_or_none(spark, flag, rating):
     assert set(values_of(rated, "predicted")) == {rating or "yellow"}
 
 
-def test_clusters_are_tight_and_every_series_is_in_its_nearest(spark, sample_dir):
-    series = models.cluster_series(spark, sample_dir).toPandas()
+def test_clusters_are_tight_and_every_series_is_in_its_nearest(spark, data_dir):
+    series = models.cluster_series(spark, data_dir).toPandas()
     traits = series[list(clusters.TRAITS)]
     points = (traits - traits.mean()) / traits.std(ddof=0)
     centres = points.groupby(series.cluster).mean()
@@ -125,3 +156,15 @@ def test_a_lagging_market_is_forecast_from_its_leader_and_never_from_the_future(
         forecasts.forecast_price(history.where(f"timestamp < {later}"), split).drop("actual_price"),
         forecast.where(f"as_of <= {later}").drop("actual_price"),
     )
+
+
+@pytest.mark.parametrize(
+    "query, figure",
+    [
+        (models.learn_window_outliers, "score"),
+        (models.forecast_next_window_price, "forecast_price"),
+    ],
+)
+def test_zero_negative_and_missing_values_still_give_figures(spark, awkward_dir, query, figure):
+    figures = query(spark, awkward_dir).select(figure).toPandas()[figure]
+    assert len(figures) and np.isfinite(figures).all()
