@@ -90,7 +90,7 @@ def test_models_cope_with_one_class_or_none(spark, flag, rating):
 def test_clusters_are_tight_and_every_series_is_in_its_nearest(spark, data_dir):
     series = models.cluster_series(spark, data_dir).toPandas()
     traits = series[list(clusters.TRAITS)]
-    points = (traits - traits.mean()) / traits.std(ddof=0)
+    points = ((traits - traits.mean()) / traits.std(ddof=0)).fillna(0)
     centres = points.groupby(series.cluster).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
 

@@ -11,6 +11,7 @@ from tickloom.operators.pruning import in_periods_of, in_range_of
 from tickloom.operators.runs import counted_responses, run_verdicts
 from tickloom.operators.snapshots import unseen_snapshots
 from tickloom.operators.tickers import REJECTED, VALID, check_tickers, rejects
+from tickloom.session import USE_ALL_CORES, overriding
 from tickloom.sources.partitions import UNDIVIDED, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import STORED_TICK_SCHEMA, TickTable
@@ -95,7 +96,8 @@ def run_statuses(spark: SparkSession, table: str, run_log: str) -> DataFrame:
 
 
 def _check_and_number(responses: DataFrame, ticks: TickTable) -> Numbered:
-    numbered = number_rows(check_tickers(responses.orderBy("response_id")), ticks.last_id)
+    with overriding(responses.sparkSession, USE_ALL_CORES):
+        numbered = number_rows(check_tickers(responses.orderBy("response_id")), ticks.last_id)
     _reconcile(numbered.rows)
     return numbered
 

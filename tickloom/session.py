@@ -9,11 +9,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark merges shuffle output into tasks of a megabyte or more. That leaves cores idle where few
+# bytes mean much work, as in parsing JSON or opening many files.
+USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

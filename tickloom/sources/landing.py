@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import folder_name, named, one_of, text
 from tickloom.schema import RESPONSE_SCHEMA
+from tickloom.session import USE_ALL_CORES, overriding
 
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -21,13 +22,10 @@ _READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "torn_line"}
 
 def land_responses(responses: DataFrame, landing: str) -> None:
     """Add responses to the landing area."""
-    (
-        responses.select("*", *named(coin=folder_name("coin_id")))
-        .hint("rebalance", "coin")
-        .write.options(timeZone="UTC", timestampFormat=_TIME_FORMAT)
-        .partitionBy("coin")
-        .json(landing, mode="append")
-    )
+    by_coin = responses.select("*", *named(coin=folder_name("coin_id"))).hint("rebalance", "coin")
+    writer = by_coin.write.options(timeZone="UTC", timestampFormat=_TIME_FORMAT)
+    with overriding(responses.sparkSession, USE_ALL_CORES):
+        writer.partitionBy("coin").json(landing, mode="append")
 
 
 def read_responses(

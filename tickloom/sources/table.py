@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.functions.expressions import aliased, named
-from tickloom.session import overriding
+from tickloom.session import USE_ALL_CORES, overriding
 from tickloom.sources.files import Folder
 from tickloom.sources.partitions import Layout, partition_name
 
@@ -32,8 +32,7 @@ log = logging.getLogger(__name__)
 _WRITE_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Opening a file takes time however small it is, so small writes use all cores too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    **USE_ALL_CORES,
 }
 
 
