@@ -42,11 +42,14 @@ class Folder:
         self._files.mkdirs(self._path(name))
 
     def create_text(self, name: str, content: str) -> None:
+        self.create_file(name, content.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Sequence
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -32,3 +33,11 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def staged(frame: DataFrame, purpose: str, divided_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet: compressed, of known size and readable by column."""
+    spark = frame.sparkSession
+    location = new_folder(spark, purpose)
+    frame.write.partitionBy(*divided_by).parquet(location)
+    return spark.read.schema(frame.schema).parquet(location)
