@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schema import TICK_SCHEMA
+from tickloom.sources.files import FILES_OF_ANY_AGE
 
 # SQL for the time at which a row of the stream was added to the feed.
 DELIVERED_AT = "_metadata.file_modification_time"
@@ -14,7 +15,7 @@ def deliver_ticks(ticks: DataFrame, feed: str) -> None:
 
 def stream_ticks(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed as a stream with the declared tick schema, which picks up each new file once."""
-    reader = spark.readStream.schema(TICK_SCHEMA)
+    reader = spark.readStream.schema(TICK_SCHEMA).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(feed, recursiveFileLookup=True)

@@ -6,6 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips any file that is a week older than the newest one it has seen, such
+# as those of a backlog that was restored with its file times.
+FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 class Folder:
     """A location on a Hadoop file system. Names are relative to it."""
@@ -28,8 +32,14 @@ class Folder:
         if set(self.location) & set("*?[]{}\\"):
             raise ValueError(f"a location cannot itself be a pattern: {self.location}")
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._path(pattern)) or ()
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        matches = self._files.globStatus(self._path(pattern))
+        if not matches:
+            return []
+        # The paths come over as one text, because every call into the JVM is a round trip.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = paths[0].toString().rsplit("/", depth)[0]
+        return f",{listing[1:-1]}".split(f",{root}/")[1:]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))

@@ -1,11 +1,13 @@
-"""The landing area: raw API responses as JSON lines, in one folder per coin.
+"""The landing area: raw API responses as JSON lines, in a folder per coin and day of landing.
 
 Each line holds one response with its body as untouched text, so a broken body is still a readable
 record. A line that is itself torn is read as the body of a response without a status, which sends
-it to quarantine. Whatever polls the API writes here; everything else reads from here.
+it to quarantine. Whatever polls the API writes here; everything else reads from here. A stream
+lists all folders at every trigger, so move those of old days away once they are ingested.
 """
 
 from collections.abc import Collection
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,27 +15,34 @@ from pyspark.sql import functions as F
 from tickloom.functions.expressions import folder_name, named, one_of, text
 from tickloom.schema import RESPONSE_SCHEMA
 from tickloom.session import USE_ALL_CORES, overriding
+from tickloom.sources.files import FILES_OF_ANY_AGE
 
 # Spark's default format would cut times to milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, torn_line string, coin string"
+_LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, torn_line string, coin string, landed_on date"
 _READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "torn_line"}
 
 
 def land_responses(responses: DataFrame, landing: str) -> None:
     """Add responses to the landing area."""
-    by_coin = responses.select("*", *named(coin=folder_name("coin_id"))).hint("rebalance", "coin")
+    folders = named(coin=folder_name("coin_id"), landed_on=f"DATE '{datetime.now(UTC).date()}'")
+    by_coin = responses.select("*", *folders).hint("rebalance", "coin")
     writer = by_coin.write.options(timeZone="UTC", timestampFormat=_TIME_FORMAT)
     with overriding(responses.sparkSession, USE_ALL_CORES):
-        writer.partitionBy("coin").json(landing, mode="append")
+        writer.partitionBy("coin", "landed_on").json(landing, mode="append")
 
 
 def read_responses(
-    spark: SparkSession, landing: str, coins: Collection[str] | None = None
+    spark: SparkSession,
+    landing: str,
+    coins: Collection[str] | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """The landed responses. With ``coins``, only those coins' folders are read."""
-    reader = spark.read.schema(_LANDED_SCHEMA).options(**_READ_OPTIONS)
-    return _of_coins(reader.json(landing), coins)
+    """The landed responses. Only the folders of ``coins``, and of days from ``since``, are read."""
+    landed = spark.read.schema(_LANDED_SCHEMA).options(**_READ_OPTIONS).json(landing)
+    if since is not None:
+        landed = landed.where(f"landed_on IS NULL OR landed_on >= DATE '{since}'")
+    return _of_coins(landed, coins)
 
 
 def stream_responses(
@@ -43,7 +52,7 @@ def stream_responses(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The landed responses as a stream that picks up each new file once."""
-    reader = spark.readStream.schema(_LANDED_SCHEMA).options(**_READ_OPTIONS)
+    reader = spark.readStream.schema(_LANDED_SCHEMA).options(**_READ_OPTIONS, **FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _of_coins(reader.json(landing), coins)
@@ -54,4 +63,5 @@ def _of_coins(landed: DataFrame, coins: Collection[str] | None) -> DataFrame:
         folders = ", ".join(folder_name(text(coin)) for coin in coins) or "NULL"
         asked_for = f"coin_id IS NULL OR {one_of('coin_id', coins)}"
         landed = landed.where(f"coin IN ({folders}) AND ({asked_for})")
-    return landed.withColumn("body", F.expr("coalesce(body, torn_line)")).drop("coin", "torn_line")
+    mended = landed.withColumn("body", F.expr("coalesce(body, torn_line)"))
+    return mended.drop("coin", "landed_on", "torn_line")
