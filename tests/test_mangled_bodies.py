@@ -25,8 +25,6 @@ def mangled_bodies(count: int) -> list[str]:
     random, bodies = Random(0), []
     for _ in range(count):
         field, value = random.choice(TICKER_FIELDS), random.choice(VALUES)
-        if field.type not in (FLAG, TIME) and not field.is_number and re.match(r"[-\d]", value):
-            continue
         parent, _, leaf = field.path.rpartition(".")
         changed = {parent: {leaf: "@"}} if parent else {leaf: "@"}
         body = json.dumps({"tickers": [ticker(), ticker() | changed]}, indent=random.choice([0, 2]))
@@ -56,8 +54,8 @@ def stored_value(element: dict, field: TickerField):
         assert isinstance(value, str)
         fitting = Context(field.type.precision, ROUND_HALF_UP)
         return Decimal(value).quantize(Decimal(10) ** -field.type.scale, context=fitting)
-    assert isinstance(value, str | bool)
-    return "true" if value is True else value
+    assert type(value) is str
+    return value
 
 
 def valid_tickers(number: int, body: str) -> list[dict]:

@@ -45,6 +45,13 @@ STORED = {
     '"market": {"name": "' + "😀" * 500 + '"}': ("market_name", "😀" * 500),
     '"trade_url": "' + "u" * 3000 + '"': ("trade_url", "u" * 3000),
     '"base": ""': ("base", ""),
+    '"base": "1.10"': ("base", "1.10"),
+    '"base": "true"': ("base", "true"),
+    '"market": {}': ("market_name", None),
+    '"volume"' + " " * 100 + ": 1.2345678901234567891e15": (
+        "volume",
+        Decimal("1234567890123456.7891"),
+    ),
     '"timestamp": "2025-02-10T07:00:00-05:00"': ("timestamp", NOON),
 }
 REJECTED = {
@@ -63,6 +70,12 @@ REJECTED = {
     with_members('"last": [1]'): (1, "bad_value"),
     with_members('"is_anomaly": "maybe"'): (1, "bad_value"),
     with_members('"trust_score": {"a": 1}'): (1, "bad_value"),
+    with_members('"market": "Alpha"'): (1, "bad_value"),
+    with_members('"market": [1]'): (1, "bad_value"),
+    with_members('"converted_last": 5'): (1, "bad_value"),
+    with_members('"base": 1.10'): (1, "bad_value"),
+    with_members('"base": 1e5'): (1, "bad_value"),
+    with_members('"base": true'): (1, "bad_value"),
     None: (0, "bad_body"),
     "": (0, "bad_body"),
     "<html>": (0, "bad_body"),

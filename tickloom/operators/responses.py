@@ -19,8 +19,8 @@ _INEXACT = r"(?=\s*+[-0-9.]{1,37}+[eE0-9.])"
 
 def _quote_inexact(json: str) -> str:
     """Quote the inexact values of number fields, marked by trailing spaces that a cast ignores."""
-    value = rf':{_INEXACT}(?<="(?:{_NUMBER_KEYS})"\s{{0,99}}:)\s*+{_NUMBER}'
-    return f"""regexp_replace({json}, r'{value}', ':"$1   "')"""
+    member = rf'("(?:{_NUMBER_KEYS})")\s*+:{_INEXACT}\s*+{_NUMBER}'
+    return f"""regexp_replace({json}, r'{member}', '$1:"$2   "')"""
 
 
 def original_json(ticker: str) -> str:

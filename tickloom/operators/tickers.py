@@ -7,6 +7,7 @@ from tickloom.operators.responses import USABLE, open_responses, original_json
 from tickloom.schema import (
     FLAG,
     MAX_TEXT_LENGTH,
+    NESTED_OBJECTS,
     TEXT,
     TICKER_FIELDS,
     TIME,
@@ -19,15 +20,18 @@ VALID = "ticker_no > 0 AND reason IS NULL"
 REJECTED = "reason IS NOT NULL"
 
 _ORIGIN = ("run_id", "response_id", "requested_coin", "fetched_at", "n_tickers")
+# How values that are no strings can read as text without starting like an object, array or number.
+_JSON_WORDS = ("true", "false", "Infinity")
 
 
-def check_tickers(responses: DataFrame) -> DataFrame:
+def check_tickers(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per element of each response's ``tickers``, typed and checked.
 
     ``ticker_no`` counts from 1; a response without elements keeps one row, numbered 0. ``reason``
     is null unless the row is rejected, and then ``payload`` holds the element or the body.
     Responses are rejected as ``http_error`` or ``bad_body``, tickers as ``missing_pair``,
     ``bad_time``, ``too_long`` or ``bad_value``. Nothing is shuffled, so the rows keep their order.
+    ``carried`` names further columns of the responses to keep.
 
     Store the result before filtering it, or Spark will parse each ticker again for the filter.
     """
@@ -37,6 +41,7 @@ def check_tickers(responses: DataFrame) -> DataFrame:
         .withColumnRenamed("coin_id", "requested_coin")
         .selectExpr(
             *_ORIGIN,
+            *carried,
             "outcome",
             f"CASE WHEN NOT {USABLE} THEN body END AS unusable_body",
             "tickers",
@@ -47,6 +52,7 @@ def check_tickers(responses: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_reason()} AS reason")
         .selectExpr(
             *_ORIGIN,
+            *carried,
             "coalesce(position + 1, 0) AS ticker_no",
             *(field.column for field in TICKER_FIELDS),
             "reason",
@@ -76,19 +82,25 @@ def _as_stored(field: TickerField) -> str:
 def _reason() -> str:
     """Why a row is rejected.
 
-    Read as text, the number 20250210 passes for a date and an object for a name. The JSON kind is
-    slow to look up, so that is done only for texts that look like these.
+    Read as text, the number 20250210 passes for a date, and any value for a name. The JSON kind is
+    slow to look up, so that is done only for values that could be of another kind.
     """
-    bad_time, too_long, bad_value = [], [], []
+
+    def kind(path: str) -> str:
+        return f"schema_of_variant(try_variant_get(ticker, '$.{path}'))"
+
+    bad_time, too_long = [], []
+    bad_value = [f"raw.{name} IS NULL AND {kind(name)} != 'VOID'" for name in NESTED_OBJECTS]
     for field in TICKER_FIELDS:
         name, raw = field.column, f"raw.{field.path}"
-        no_text = f"schema_of_variant(variant_get(ticker, '$.{field.path}')) != 'STRING'"
+        no_text = f"{kind(field.path)} != 'STRING'"
         if field.type == TIME:
             bad_time.append(f"{name} IS NULL OR octet_length({raw}) = 8 AND {no_text}")
         elif field.type == FLAG:
             bad_value.append(f"schema_of_variant({raw}) NOT IN ('BOOLEAN', 'VOID')")
         elif field.type == TEXT:
-            bad_value.append(f"left({name}, 1) IN ('{{', '[') AND {no_text}")
+            doubtful = f"contains('{{[-0123456789', left({name}, 1)) OR {name} IN {_JSON_WORDS}"
+            bad_value.append(f"({doubtful}) AND {no_text}")
             if name not in UNLIMITED_TEXTS:
                 too_long.append(f"length({name}) > {MAX_TEXT_LENGTH}")
         else:

@@ -69,6 +69,7 @@ TICKER_FIELDS = (
     TickerField("coin_id", "coin_id", TEXT),
     TickerField("target_coin_id", "target_coin_id", TEXT),
 )
+NESTED_OBJECTS = tuple(dict.fromkeys(f.path.split(".")[0] for f in TICKER_FIELDS if "." in f.path))
 
 TICK_SCHEMA = StructType(
     [StructField("id", LongType()), *(StructField(f.column, f.type) for f in TICKER_FIELDS)]
