@@ -77,3 +77,13 @@ def test_a_refresh_replaces_all_bars_or_none(spark, at, tmp_path):
     assert values_of(read_view(spark, at("view")), "close_price") == [1]
     refresh_view(spark, at("new"), at("view"))
     assert values_of(read_view(spark, at("view")), "close_price") == [2]
+
+
+def test_a_view_cannot_mix_two_meanings_of_its_open(spark, at):
+    append_ticks(ticks(tick(NOON, 5), tick(minute(1), 3)), at("ticks"))
+    refresh_view(spark, at("ticks"), at("view"), "first")
+    append_ticks(ticks(tick(minute(0, 1), 5), tick(minute(1, 1), 3), first_id=3), at("ticks"))
+    with pytest.raises(ValueError, match="first price"):
+        refresh_changed_days(spark, at("ticks"), at("view"))
+    refresh_changed_days(spark, at("ticks"), at("view"), "first")
+    assert values_of(read_view(spark, at("view")), "open_price") == [5, 5]

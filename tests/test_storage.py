@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import NOON, minute, tick, ticks
 from tests.comparing import assert_same_rows, values_of
-from tickloom.jobs import layouts, merge, upkeep
+from tickloom.jobs import layouts, merge, upkeep, views
 from tickloom.sources.table import Batch, SchemaMismatch, Table, WriteConflict
 from tickloom.sources.ticks import TickTable, read_ticks, read_tiers, without_origin
 
@@ -159,3 +159,47 @@ def test_a_compaction_that_loses_a_row_is_not_committed(spark, at, fragmented, m
     with pytest.raises(upkeep.CopyMismatch):
         upkeep.compact(spark, at("ticks"))
     assert Table(spark, at("ticks")).version == fragmented.version
+
+
+def test_late_ticks_leave_large_files_in_place_and_compaction_rebuilds_no_bar(spark, at):
+    large = merge.append_ticks(ticks(*(tick(minute(n / 9), n) for n in range(3000))), at("ticks"))
+    (size,) = values_of(large.file_counts(), "n_bytes")
+    merge.append_ticks(one_a_day(1, first_id=5000), at("ticks"))
+    assert upkeep.compact(spark, at("ticks"), target_bytes=size) == []
+
+    merge.append_ticks(one_a_day(1, first_id=5001), at("ticks"))
+    views.refresh_changed_days(spark, at("ticks"), at("view"))
+    assert upkeep.compact(spark, at("ticks"), target_bytes=size) == large.partitions
+    files = Table(spark, at("ticks")).read().inputFiles()
+    assert len(files) == 2 and set(large.read().inputFiles()) < set(files)
+    assert views.refresh_changed_days(spark, at("ticks"), at("view")) == []
+
+    merge.append_ticks(one_a_day(1, first_id=5002), at("ticks"))
+    upkeep.compact(spark, at("ticks"))
+    assert views.refresh_changed_days(spark, at("ticks"), at("view")) == large.partitions
+
+
+def test_a_compaction_keeps_what_was_appended_meanwhile_and_yields_to_another(
+    spark, at, fragmented
+):
+    rival, folders = Table(spark, at("ticks")), fragmented.version.folders()
+    merged = fragmented.stage(fragmented.read())
+    appended = merge.append_ticks(one_a_day(1, first_id=99), at("ticks"))
+    fragmented.swap(folders, merged)
+    assert_same_rows(fragmented.read(), appended.read())
+    with pytest.raises(WriteConflict):
+        rival.swap(folders, rival.stage(rival.read()))
+
+
+def test_an_upsert_rewrites_only_the_folder_of_a_beaten_row(spark, at):
+    for number in range(4):
+        rows = (tick(minute(5 * number), base=base) for base in "AB")
+        merge.upsert_snapshots(ticks(*rows, first_id=2 * number + 1), at("table"))
+    assert Table(spark, at("table")).unused_folders() == []
+
+    merge.upsert_snapshots(
+        ticks(tick(NOON, base="A", id=9), tick(minute(5), base="A")), at("table")
+    )
+    stored = Table(spark, at("table"))
+    assert values_of(spark.read.parquet(*stored.unused_folders()), "id") == [1, 2]
+    assert values_of(stored.read(), "id") == [*range(2, 10)]

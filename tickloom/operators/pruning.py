@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.clock import micros, period_number
 
 _MAX_RANGES = 32
+_BLOCK_BITS = 22
 
 
 def value_range(rows: DataFrame, value: str) -> tuple[int, int] | None:
@@ -25,20 +26,32 @@ def in_range_of(stored: DataFrame, increment: DataFrame, serial: str) -> DataFra
     return stored.where(f"{serial} BETWEEN {numbers[0]} AND {numbers[1]}" if numbers else "false")
 
 
-def in_periods_of(stored: DataFrame, increment: DataFrame, length: timedelta) -> DataFrame:
-    """At least the stored ticks of each period in which the increment has one, null included.
+def in_blocks_of(stored: DataFrame, increment: DataFrame, serial: str) -> DataFrame:
+    """Like ``in_range_of``, but a few stray numbers do not make all between them be read."""
+    found = increment.selectExpr(f"shiftright({serial}, {_BLOCK_BITS})").distinct().collect()
+    ranges = (
+        f"{serial} BETWEEN {first << _BLOCK_BITS} AND {(last + 1 << _BLOCK_BITS) - 1}"
+        for first, last in _covering_ranges(sorted(block for (block,) in found))
+    )
+    return stored.where(" OR ".join(["false", *ranges]))
+
+
+def in_periods_of(
+    stored: DataFrame, increment: DataFrame, length: timedelta, time: str = "timestamp"
+) -> DataFrame:
+    """At least the stored rows of each period in which the increment has one, null included.
 
     Only the list of those periods is gathered. To keep the filter short, the narrowest gaps
     between them are read too.
     """
-    found = increment.selectExpr(period_number("timestamp", length)).distinct().collect()
+    found = increment.selectExpr(period_number(time, length)).distinct().collect()
     periods = sorted(number for (number,) in found if number is not None)
     ranges = [
-        f"timestamp >= timestamp_micros({first * micros(length)}) "
-        f"AND timestamp < timestamp_micros({(last + 1) * micros(length)})"
+        f"{time} >= timestamp_micros({first * micros(length)}) "
+        f"AND {time} < timestamp_micros({(last + 1) * micros(length)})"
         for first, last in _covering_ranges(periods)
     ]
-    untimed = "timestamp IS NULL" if len(periods) < len(found) else "false"
+    untimed = f"{time} IS NULL" if len(periods) < len(found) else "false"
     return stored.where(" OR ".join([untimed, *ranges]))
 
 

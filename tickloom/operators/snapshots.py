@@ -56,14 +56,14 @@ def clean_quotes(ticks: DataFrame) -> DataFrame:
     return first_ticks(quotes).where("NOT flagged").drop("flagged")
 
 
-def latest_fetches(loaded: DataFrame) -> DataFrame:
+def latest_fetches(loaded: DataFrame, **extra: str) -> DataFrame:
     """One row per snapshot: the latest fetch, then the highest id, then the earliest load.
 
     The rows carry a ``first_load`` and a ``last_load``. As the earlier load wins a full tie,
-    loading the same ticks again changes nothing.
+    loading the same ticks again changes nothing. ``extra`` are further aggregates.
     """
     order = "struct(last_fetch_at, id, -last_load)"
-    return one_per(loaded, _BY_SNAPSHOT, "max_by", order, first_load="min(first_load)")
+    return one_per(loaded, _BY_SNAPSHOT, "max_by", order, first_load="min(first_load)", **extra)
 
 
 def greatest_id(ticks: DataFrame) -> int:

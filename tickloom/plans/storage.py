@@ -44,7 +44,8 @@ def append_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     before = merge.append_ticks(load(spark, data_dir, "ticks"), location)
     increment = load(spark, data_dir, "new_ticks")
     merge.append_unseen_ticks(increment, location)
-    added = merge.append_unseen_ticks(increment, location).read_written_after(before.version)
+    after = merge.append_unseen_ticks(increment, location)
+    added = after.read_written_after(before.version.number)
     return (
         before.read()
         .selectExpr(*SERIES_TICK, "false AS is_new")
@@ -61,8 +62,9 @@ FROM (SELECT *, false AS is_new FROM ticks UNION ALL SELECT *, true FROM ({ADDED
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per snapshot, the latest fetch, and what merging ``new_ticks`` did to it."""
     location = new_folder(spark, "snapshots")
-    merge.upsert_snapshots(load(spark, data_dir, "ticks"), location)
-    increment = merge.upsert_snapshots(load(spark, data_dir, "new_ticks"), location)
+    # Two bulk loads gain nothing from hourly partitions.
+    merge.upsert_snapshots(load(spark, data_dir, "ticks"), location, hourly=False)
+    increment = merge.upsert_snapshots(load(spark, data_dir, "new_ticks"), location, hourly=False)
     outcome = f"""CASE {increment}
         WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'kept' END AS outcome"""
     snapshots = Table(spark, location).read()

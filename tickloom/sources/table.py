@@ -16,7 +16,7 @@ import logging
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple, Self
+from typing import Literal, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -60,22 +60,40 @@ class Staged(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the ``writes`` in each partition, and the ``notes`` of its jobs."""
+    """One state of a table: the ``writes`` in each partition, and the ``notes`` of its jobs.
+
+    ``compacted`` names the last write that changed a partition's rows, if it was merged since.
+    """
 
     columns: dict[str, str]
     layout: Layout
     number: int = 0
     appends: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, int | str] = field(default_factory=dict)
+    compacted: dict[str, str] = field(default_factory=dict)
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         names = sorted(self.writes if partitions is None else set(partitions))
         return [f"data/{write}/{name}" for name in names for write in self.writes.get(name, ())]
 
+    def last_change(self, partition: str) -> str | None:
+        return self.compacted.get(partition) or self.writes.get(partition, [None])[-1]
+
     def differing_from(self, other: Self) -> list[str]:
+        """The partitions whose rows differ."""
         names = {*self.writes, *other.writes}
-        return sorted(name for name in names if self.writes.get(name) != other.writes.get(name))
+        return sorted(name for name in names if self.last_change(name) != other.last_change(name))
+
+    def writes_after(self, dropped: Iterable[str], staged: Staged) -> dict[str, list[str]]:
+        dropped, folders, writes = set(dropped), self.folders(), {}
+        if not dropped.issubset(folders):
+            raise WriteConflict("another job has replaced the folders that this one read")
+        for folder in (*folders, *(f"data/{staged.write}/{name}" for name in staged.partitions)):
+            if folder not in dropped:
+                _, write, partition = folder.split("/", 2)
+                writes.setdefault(partition, []).append(write)
+        return writes
 
 
 def column_types(schema: StructType | str) -> dict[str, str]:
@@ -138,7 +156,7 @@ class Table:
         return sorted(name for (name,) in names.collect())
 
     def changed_since(self, number: int) -> list[str]:
-        """The partitions that were written or dropped after version ``number``."""
+        """The partitions whose rows changed after version ``number``."""
         return self.version.differing_from(self._load(number))
 
     def has_applied(self, batch: Batch | None) -> bool:
@@ -146,21 +164,32 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others are not even listed."""
-        return self._scan(self.version.folders(partitions))
+        return self.read_folders(self.version.folders(partitions))
 
-    def read_written_after(self, earlier: Version) -> DataFrame:
-        return self._scan(sorted(set(self.version.folders()) - set(earlier.folders())))
+    def read_written_after(self, number: int) -> DataFrame:
+        """The rows of the folders that version ``number`` did not have."""
+        earlier = self._load(number).folders()
+        return self.read_folders(sorted(set(self.version.folders()).difference(earlier)))
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        return self._scan([f"data/{staged.write}/{name}" for name in staged.partitions])
+        return self.read_folders([f"data/{staged.write}/{name}" for name in staged.partitions])
 
-    def file_counts(self) -> DataFrame:
-        """The number of data files and their bytes per partition, from listings alone."""
-        depth = len(self.version.layout)
-        partition = f"array_join(slice(split(path, '/'), -{depth + 1}, {depth}), '/')"
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in self.version.columns.items())
+        return self._list(self.spark.read.format("parquet").schema(schema), folders)
+
+    def folder_of(self, path: str = "_metadata.file_path") -> str:
+        """SQL for the folder that holds a file, by default that of a row being read."""
+        depth = len(self.version.layout) + 2
+        return f"array_join(slice(split({path}, '/'), -{depth + 1}, {depth}), '/')"
+
+    def file_counts(self, per: Literal["partition", "folder"] = "partition") -> DataFrame:
+        """The number of data files and their bytes, from listings alone."""
         return (
             self._list(self.spark.read.format("binaryFile"), self.version.folders())
-            .groupBy(*named(partition=partition))
+            .selectExpr("length", f"{self.folder_of('path')} AS folder")
+            .selectExpr("*", "split(folder, '/', 3)[2] AS partition")
+            .groupBy(per)
             .agg(*named(n_files="count(*)", n_bytes="sum(length)"))
         )
 
@@ -179,7 +208,7 @@ class Table:
         rows: DataFrame,
         partitions: Iterable[str] | None = None,
         batch: Batch | None = None,
-        **notes: int,
+        **notes: int | str,
     ) -> None:
         """Put rows in place of the whole table, or of the given partitions."""
         if not self.has_applied(batch):
@@ -190,6 +219,9 @@ class Table:
     def drop(self, partitions: Iterable[str]) -> None:
         self.commit(Staged("", []), replacing=partitions)
 
+    def note(self, **notes: int | str) -> None:
+        self.commit(Staged("", []), **notes)
+
     def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
         """Write rows to a new folder. Rebalancing merges small partitions and splits hot ones."""
         require_columns(rows.schema, self.version.columns)
@@ -209,35 +241,47 @@ class Table:
         staged: Staged,
         replacing: Iterable[str] = (),
         batch: Batch | None = None,
-        **notes: int,
+        superseded: Iterable[str] = (),
+        **notes: int | str,
     ) -> None:
-        """Make staged files, the removal of ``replacing`` and the notes visible in one step."""
-        replaced = set(replacing)
-        number = self._newest_number(self.version.number)
-        newest = self.version if number == self.version.number else self._load(number)
+        """Add staged files and notes in one step, in place of partitions or single folders."""
+        replaced, newest = set(replacing), self._newest()
         appending = bool(set(staged.partitions) - replaced)
         overtaken = appending and newest.appends != self.version.appends
         if overtaken or replaced.intersection(newest.differing_from(self.version)):
             raise WriteConflict(f"{self.folder.location} changed during the write")
 
-        writes = {name: kept for name, kept in newest.writes.items() if name not in replaced}
-        for name in staged.partitions:
-            writes[name] = [*writes.get(name, ()), staged.write]
         if batch:
             notes[batch.writer] = batch.number
-        changed = replace(newest, writes=writes, notes={**newest.notes, **notes})
-        if changed != newest:
-            changed = replace(changed, number=number + 1, appends=newest.appends + appending)
-            _publish(self.folder, changed)
-        self.version = changed
+        touched = replaced.union(staged.partitions)
+        self._advance(
+            newest,
+            writes=newest.writes_after([*newest.folders(replaced), *superseded], staged),
+            notes=newest.notes | notes,
+            compacted={name: w for name, w in newest.compacted.items() if name not in touched},
+            appends=newest.appends + appending,
+        )
+
+    def swap(self, folders: Iterable[str], staged: Staged) -> None:
+        """Put staged files in place of folders with the same rows. That counts as no change."""
+        newest = self._newest()
+        kept = {name: newest.last_change(name) for name in staged.partitions}
+        writes = newest.writes_after(folders, staged)
+        self._advance(newest, writes=writes, compacted=newest.compacted | kept)
+
+    def _newest(self) -> Version:
+        number = self._newest_number(self.version.number)
+        return self.version if number == self.version.number else self._load(number)
+
+    def _advance(self, newest: Version, **changes) -> None:
+        if replace(newest, **changes) != newest:
+            newest = replace(newest, number=newest.number + 1, **changes)
+            _publish(self.folder, newest)
+        self.version = newest
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.folder.location}/{name}" for name in folders]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in self.version.columns.items())
-        return self._list(self.spark.read.format("parquet").schema(schema), folders)
-
     def _list(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         """Load folders with one listing task per core, where Spark would start one per folder."""
         cores = str(self.spark.sparkContext.defaultParallelism)
