@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
 from tickloom.jobs.merge import append_ticks
 from tickloom.operators import slices
+from tickloom.operators.alerts import alerts_at_ticks
 from tickloom.operators.conversion import check_conversions
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.pruning import in_periods_of
@@ -61,6 +62,15 @@ def test_slices_shrink_until_a_burst_fits(spark, monkeypatch):
         assert slices.slice_length(burst).total_seconds() == seconds
 
 
+def test_alerts_at_ticks_cut_a_burst_finer_than_their_windows(spark, monkeypatch, plan_of):
+    burst = ticks(*(tick(minute(n / 60), 100 + 3 * (n >= 300)) for n in range(600)))
+    monkeypatch.setattr(slices, "MAX_SLICE_TICKS", 10)
+    alerts = alerts_at_ticks(burst)
+    assert re.search(r"div 10000000\) AS slice", plan_of(alerts))
+    # From the 200th of 300 dearer ticks on, the current mean is 102 or more.
+    assert values_of(alerts, "as_of") == [minute(n / 60) for n in range(499, 600)]
+
+
 @pytest.mark.parametrize("query", ORDERED)
 def test_the_shortest_slices_give_the_same_result(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(slices, "MAX_SLICE_TICKS", 0)

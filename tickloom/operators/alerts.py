@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import micros, period_number, shifted, utc_date
 from tickloom.functions.exact import Mean, percent_change, totals
-from tickloom.functions.expressions import named, over
+from tickloom.functions.expressions import BEFORE, named, over
 from tickloom.operators.changes import (
     DEFAULT_RULE,
     METRICS,
@@ -64,43 +64,53 @@ def alerts_at_marks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     return alerts_of(compare_at_marks(ticks, rule.window), rule)
 
 
-def with_alert_text(alerts: DataFrame) -> DataFrame:
-    return alerts.selectExpr("*", f"format_string('{ALERT_TEXT}', metric, base) AS alert_text")
+def alert_text(metric: str) -> str:
+    return f"format_string('{ALERT_TEXT}', {metric}, base)"
+
+
+def with_alert_text(alerts: DataFrame, metric: str = "metric") -> DataFrame:
+    return alerts.selectExpr("*", f"{alert_text(metric)} AS alert_text")
 
 
 def alerts_at_ticks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Price alerts at every instant with a tick, over windows that end with that instant.
 
-    Window sums are differences of running sums. A sliding frame would add up its rows anew for
-    every tick, which is quadratic on a busy series.
+    An instant's prices enter the current window, move to the previous one a window later and leave
+    after two. Window sums are running sums of these steps: within a slice, plus the total of the
+    slices before it. No slice looks back, so a burst can be cut as finely as it needs.
     """
-
-    def running(column: str, windows_back: int) -> str:
-        end = f"{micros(windows_back * rule.window)} PRECEDING"
-        frame = over(SERIES_SLICE, "position", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end}")
-        kind = "DECIMAL(37,8)" if column == "price_sum" else "BIGINT"
-        return f"coalesce(CAST(sum({column}) {frame} AS {kind}), 0)"
-
-    amounts = {
-        name: f"{running(column, back)} - {running(column, back + 1)}"
-        for back, mean in enumerate((CURRENT, PREVIOUS))
+    signs = {CURRENT: "array(1, -1, 0)[step]", PREVIOUS: "array(0, 1, -1)[step]"}
+    moved = {
+        name: f"CASE {sign} WHEN 1 THEN {column} WHEN -1 THEN -{column} END"
+        for mean, sign in signs.items()
         for name, column in zip(mean, Mean.stored("price"), strict=True)
     }
-    instants = (
+
+    def running(name: str, window: str) -> str:
+        kind = "DECIMAL(37,8)" if name.endswith("_sum") else "BIGINT"
+        return f"coalesce(CAST(sum({name}) {window} AS {kind}), 0)"
+
+    position = f"timestamp_micros(unix_micros(timestamp) + step * {micros(rule.window)}L)"
+    steps = (
         ticks.where(f"{CAN_ALERT} AND timestamp IS NOT NULL")
         .groupBy(*SERIES, "timestamp")
         .agg(*named(**totals("price", "last_price")))
-        .selectExpr("*", "unix_micros(timestamp) AS position")
+        .selectExpr("*", "explode(array(0, 1, 2)) AS step")
+        .select(*SERIES, "step", *named(position=position, **moved))
+        .selectExpr("*", f"{period_number('position', slice_length(ticks))} AS slice")
+    )
+    earlier_slices, so_far = over(SERIES, "slice", BEFORE), over(SERIES_SLICE, "position")
+    carried = (
+        steps.groupBy(*SERIES_SLICE)
+        .agg(*named(**{name: f"sum({name})" for name in moved}))
+        .selectExpr(*SERIES_SLICE, *(f"{running(n, earlier_slices)} AS carried_{n}" for n in moved))
     )
-    # An instant also joins the next slice if that looks back as far as it.
-    length = slice_length(ticks, at_least=2 * rule.window)
-    own_slice = period_number("timestamp", length)
-    last_slice = period_number(shifted("timestamp", 2 * rule.window), length)
+    sums = {name: f"carried_{name} + {running(name, so_far)}" for name in moved}
     return (
-        instants.selectExpr("*", f"explode(sequence({own_slice}, {last_slice})) AS slice")
-        .select("*", *named(**amounts))
-        .where(f"slice = {own_slice} AND {rule.is_met(CURRENT, PREVIOUS)}")
-        .select(*SERIES, *named(as_of="timestamp", **_MOVE))
+        steps.join(carried.hint("shuffle_hash"), [*SERIES_SLICE])
+        .select(*SERIES, "step", "position", *named(**sums))
+        .where(f"step = 0 AND {rule.is_met(CURRENT, PREVIOUS)}")
+        .select(*SERIES, *named(as_of="position", **_MOVE))
     )
 
 

@@ -2,7 +2,7 @@
 
 One series or coin can hold a third of all ticks, so nothing sorts a key's ticks in one task.
 Operators first collapse the ticks of one instant with an aggregate, then work within slices, and
-connect the slices through a summary row each or through a short overlap.
+connect the slices through a summary row each.
 """
 
 from collections.abc import Iterable
@@ -23,17 +23,27 @@ MAX_SLICE_TICKS = 20_000_000
 _LENGTHS = tuple(timedelta(seconds=seconds) for seconds in (3600, 600, 60, 10, 1))
 
 
-def slice_length(ticks: DataFrame, at_least: timedelta = _LENGTHS[-1]) -> timedelta:
+def slice_length(ticks: DataFrame) -> timedelta:
     """The longest length at which no slice holds more than ``MAX_SLICE_TICKS`` ticks.
 
-    Only timestamps are read for this, and usually only once.
+    The timestamps are counted once, by the second, and those counts are rolled up to each length.
     """
-    timed = ticks.where("timestamp IS NOT NULL")
-    for length in (length for length in _LENGTHS if length > at_least):
-        sizes = sliced(timed, length).groupBy("slice").count()
-        if sizes.where(f"count > {MAX_SLICE_TICKS}").isEmpty():
-            return length
-    return at_least
+    if ticks.count() <= MAX_SLICE_TICKS:
+        return _LENGTHS[0]
+    lengths = ", ".join(str(length // _LENGTHS[-1]) for length in _LENGTHS)
+    longest = (
+        sliced(ticks.where("timestamp IS NOT NULL"), _LENGTHS[-1])
+        .groupBy("slice")
+        .count()
+        .selectExpr("*", f"explode(array({lengths})) AS length")
+        .groupBy("length", *named(start="slice - pmod(slice, length)"))
+        .agg(*named(size="sum(count)"))
+        .groupBy("length")
+        .agg(*named(fits=f"max(size) <= {MAX_SLICE_TICKS}"))
+        .selectExpr("max(length) FILTER (WHERE fits)")
+        .first()[0]
+    )
+    return (longest or 1) * _LENGTHS[-1]
 
 
 def sliced(rows: DataFrame, length: timedelta) -> DataFrame:
