@@ -1,19 +1,21 @@
 """The monitoring rule on hand-made cases, and the messages that it publishes."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import MICROSECOND, NOON, minute, tick, ticks
 from tests.comparing import assert_same_rows, rows_of, values_of
-from tickloom.functions.clock import MINUTE, epoch_micros
+from tickloom.functions.clock import DAY, MINUTE, epoch_micros
 from tickloom.jobs.merge import append_ticks
 from tickloom.jobs.monitor import backfill, monitor, monitor_new_marks
 from tickloom.operators.changes import Rule, changes_at, changes_at_marks
 from tickloom.operators.messages import decode_messages, encode_messages, latest_alerts
 from tickloom.sources.ticks import read_ticks
-from tickloom.sources.topics import Topics, kafka_records
+from tickloom.sources.topics import Kafka, Topics, kafka_records
 
 PREVIOUS, CURRENT = minute(-8), minute(-3)
 
@@ -148,3 +150,43 @@ def test_consumers_count_a_redelivered_alert_once(spark):
 
     latest = latest_alerts(messages.unionByName(messages))
     assert values_of(latest, "market_name", "n_alerts", "last_change") == [(name, 2, -50)]
+
+
+@pytest.mark.parametrize("runs", [(0, 5, 0), (5, 0, 5, 0)])
+def test_runs_in_any_order_publish_each_instant_once(spark, at, runs):
+    rising = ticks(tick(PREVIOUS, 100), tick(CURRENT, 110), tick(minute(2), 121))
+    append_ticks(rising, at("ticks"))
+    topics = Topics(at("topics"))
+    for offset in runs:
+        monitor(spark, at("ticks"), topics, minute(offset))
+    assert values_of(topics.read(spark), "as_of") == [NOON, NOON, minute(5), minute(5)]
+
+    monitor_new_marks(spark, at("ticks"), topics)
+    monitor(spark, at("ticks"), topics, minute(-5))
+    assert_same_rows(topics.read(spark), encode_messages(changes_at_marks(rising)))
+
+
+@pytest.mark.parametrize("from_now", [False, True])
+def test_a_tick_stamped_far_ahead_silences_nothing(spark, at, from_now):
+    ahead, topics = (datetime.now(UTC) if from_now else NOON) + 30 * DAY, Topics(at("topics"))
+    append_ticks(ticks(tick(minute(716), 100), tick(ahead)), at("ticks"))
+    monitor_new_marks(spark, at("ticks"), topics, topic="t")
+    append_ticks(ticks(tick(minute(717), 100), tick(minute(721), 150), first_id=3), at("ticks"))
+    lines = monitor_new_marks(spark, at("ticks"), topics, topic="t")
+    assert values_of(lines, "as_of") == [minute(725)]
+    assert topics.read(spark, ["t"]).count() == (2 if from_now else 3)
+
+
+def test_the_broker_gets_records_and_producer_settings(spark):
+    messages = encode_messages(changes_at(ticks(tick(CURRENT)), NOON))
+    with patch.object(DataFrameWriter, "save", autospec=True) as save:
+        # The address is made up, and nothing connects to it.
+        Kafka("broker.invalid:9092", {"kafka.client.id": "monitor"}).send(messages)
+    (writer,), options = save.call_args
+    assert_same_rows(writer._df, kafka_records(messages))
+    assert options == {
+        "format": "kafka",
+        "mode": "append",
+        "kafka.client.id": "monitor",
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+    }

@@ -65,10 +65,10 @@ def run_jobs(
     site: Deployment,
     jobs: Collection[str] = JOBS,
     until: datetime | None = None,
-) -> None:
+) -> DataFrame | None:
     """Run some of the three jobs, or all. Each takes up only what is new, so retries are safe.
 
-    Monitoring covers the marks up to ``until``, or else up to the newest tick.
+    Monitoring covers the marks up to ``until``, by default now, and its alert lines are returned.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOBS}")
@@ -78,7 +78,8 @@ def run_jobs(
     if "view" in jobs:
         refresh_changed_days(spark, site.table, site.view, archive=site.archive)
     if "monitor" in jobs:
-        monitor_new_marks(spark, site.table, site.topics, until, site.rule, site.topic)
+        return monitor_new_marks(spark, site.table, site.topics, until, site.rule, site.topic)
+    return None
 
 
 def daily_report(spark: SparkSession, site: Deployment) -> DataFrame:

@@ -1,18 +1,34 @@
 """The monitoring job: publish each series' change, and copy large moves to anomaly topics."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.clock import DAY, epoch_micros, from_epoch_micros, instant, micros
-from tickloom.operators.alerts import alerts_at, with_alert_text
-from tickloom.operators.changes import DEFAULT_RULE, Rule, changes_at, changes_at_marks
-from tickloom.operators.messages import MAIN_TOPIC, encode_messages
-from tickloom.operators.pruning import value_range
+from tickloom.functions.clock import (
+    DAY,
+    HOUR,
+    epoch_micros,
+    from_epoch_micros,
+    instant,
+    micros,
+    period_end,
+)
+from tickloom.functions.expressions import named
+from tickloom.operators.changes import (
+    DEFAULT_RULE,
+    Rule,
+    changes_at,
+    changes_at_marks,
+    compare_at_instants,
+    evaluate,
+)
+from tickloom.operators.messages import MAIN_TOPIC, alert_lines, anomaly_topics, encode_messages
+from tickloom.operators.pruning import in_periods_of, value_range
 from tickloom.sources.partitions import by_period, dated_between
-from tickloom.sources.table import Batch, Table
-from tickloom.sources.ticks import read_ticks
+from tickloom.sources.table import Table
+from tickloom.sources.ticks import TickTable, read_ticks
 from tickloom.sources.topics import Topics
+from tickloom.workspace import cut_lineage
 
 
 def monitor(
@@ -25,13 +41,20 @@ def monitor(
 ) -> DataFrame:
     """Publish the monitoring result at one instant, by default now, and return its alert lines.
 
-    Only the two windows before the instant are read. A retry for the same instant sends nothing.
+    Only the two windows before the instant are read. An instant that the topic holds is not sent
+    again, whatever was published since. The lines are stored with the messages.
     """
     as_of = as_of or datetime.now(UTC)
-    ticks = read_ticks(spark, table, as_of - 2 * rule.window, as_of)
-    messages = encode_messages(changes_at(ticks, as_of, rule), topic)
-    topics.publish(messages, Batch(f"instant:{topic}", epoch_micros(as_of)))
-    return with_alert_text(alerts_at(ticks, as_of, rule))
+    this_instant, since = f"as_of = {instant(as_of)}", _day_of(epoch_micros(as_of))
+    newest = topics.notes(spark).get(f"newest:{topic}", -(2**63))
+    if epoch_micros(as_of) > newest or topics.read(
+        spark, [topic], since
+    ).where(this_instant).isEmpty():
+        ticks = read_ticks(spark, table, as_of - 2 * rule.window, as_of)
+        messages = encode_messages(changes_at(ticks, as_of, rule), topic)
+        topics.publish(messages, **{f"newest:{topic}": max(newest, epoch_micros(as_of))})
+    alerts = topics.read(spark, anomaly_topics(topic).values(), since)
+    return alert_lines(alerts.where(this_instant), topic)
 
 
 def monitor_new_marks(
@@ -41,27 +64,84 @@ def monitor_new_marks(
     until: datetime | None = None,
     rule: Rule = DEFAULT_RULE,
     topic: str = MAIN_TOPIC,
-) -> None:
-    """Publish every clock-aligned mark up to ``until`` that was not published before.
+) -> DataFrame:
+    """Publish each clock-aligned mark that the topic lacks, and return the new alert lines.
 
-    A run that is skipped or fails leaves no hole, because the next one catches up. Without
-    ``until`` the table is taken as complete, up to the mark after its newest tick.
+    Marks after ``until`` or in the future wait. The others are found from the ticks that were
+    stored since the last run or had to wait then. So a run that is skipped or fails leaves no
+    hole, and a tick that is stamped far ahead hides nothing that comes after it.
     """
-    writer, length = f"marks:{topic}", micros(rule.window)
-    done = topics.last_batch(spark, writer)
-    ticks = read_ticks(spark, table, None if done is None else from_epoch_micros(done - length))
-    if until is not None:
-        last = epoch_micros(until) // length * length
-    elif times := value_range(ticks, "unix_micros(timestamp)"):
-        last = (times[1] // length + 1) * length
-    else:
-        return
-    if done is not None and last <= done:
-        return
-    changes = changes_at_marks(ticks.where(f"timestamp < timestamp_micros({last})"), rule)
-    if done is not None:
-        changes = changes.where(f"as_of > timestamp_micros({done})")
-    topics.publish(encode_messages(changes, topic), Batch(writer, last))
+    stored, notes, length = TickTable(spark, table), topics.notes(spark), micros(rule.window)
+    limit = min(map(epoch_micros, filter(None, (until, datetime.now(UTC))))) // length * length
+    fresh = stored.read_written_after(notes.get(f"ticks:{topic}", 0)).select("timestamp")
+    if (done := notes.get(f"marks:{topic}")) is not None:
+        fresh = fresh.union(read_ticks(spark, table, from_epoch_micros(done)).select("timestamp"))
+    closed = fresh.where(f"timestamp < timestamp_micros({limit})")
+    due = cut_lineage(
+        closed.selectExpr(f"{period_end('timestamp', rule.window)} AS as_of").distinct()
+    )
+    if not (span := value_range(due, "unix_micros(as_of)")):
+        return alert_lines(topics.read(spark, []))
+
+    (first, last), newest = span, notes.get(f"newest:{topic}", -(2**63))
+    if first <= newest:
+        held = in_periods_of(topics.read(spark, [topic], _day_of(first)), due, HOUR, "as_of")
+        due = cut_lineage(due.join(held.select("as_of").distinct(), "as_of", "left_anti"))
+    ticks = stored.read() if done is None else _ticks_behind(due, stored, rule.window)
+    changes = changes_at_marks(ticks, rule).join(due, "as_of", "left_semi")
+    progress = {
+        f"ticks:{topic}": stored.version.number,
+        f"marks:{topic}": min(max(last, newest), limit),
+        f"newest:{topic}": max(last, newest),
+    }
+    return alert_lines(topics.publish(encode_messages(changes, topic), **progress), topic)
+
+
+def monitor_scheduled(
+    attempts: DataFrame,
+    table: str,
+    topics: Topics,
+    rule: Rule = DEFAULT_RULE,
+    topic: str = MAIN_TOPIC,
+) -> DataFrame:
+    """Publish those runs of a scheduler that the topic lacks, and return the new alert lines.
+
+    A run is the ``attempts`` with one ``scheduled_at``, and its instant is their last
+    ``started_at``. Messages name their run, so runs may come in any order and any number of times.
+    """
+    spark, started = attempts.sparkSession, attempts.where("started_at IS NOT NULL")
+    first, last = started.selectExpr(
+        "unix_micros(min(least(scheduled_at, started_at)))", "unix_micros(max(started_at))"
+    ).first()
+    if first is None:
+        return alert_lines(topics.read(spark, []))
+
+    runs = started.groupBy("scheduled_at").agg(*named(as_of="max(started_at)"))
+    held = in_periods_of(topics.read(spark, [topic], _day_of(first)), runs, HOUR, "scheduled_at")
+    due = cut_lineage(
+        runs.join(held.select("scheduled_at").distinct(), "scheduled_at", "left_anti")
+    )
+    if due.isEmpty():
+        return alert_lines(topics.read(spark, []))
+
+    start, end = from_epoch_micros(first) - 2 * rule.window, from_epoch_micros(last)
+    comparisons = compare_at_instants(read_ticks(spark, table, start, end), due, rule.window)
+    messages = encode_messages(evaluate(comparisons, rule).join(due, "as_of"), topic)
+    newest = max(last, topics.notes(spark).get(f"newest:{topic}", last))
+    return alert_lines(topics.publish(messages, **{f"newest:{topic}": newest}), topic)
+
+
+def _day_of(time: int) -> date:
+    return from_epoch_micros(max(time, epoch_micros(datetime.min))).date()
+
+
+def _ticks_behind(marks: DataFrame, stored: Table, window: timedelta) -> DataFrame:
+    """At least the ticks of the two windows before each mark, from just the days that hold them."""
+    reach, step = micros(2 * window), micros(min(window, DAY))
+    backs = f"array_append(sequence({reach}L, 1L, -{step}L), 1L)"
+    moments = f"transform({backs}, back -> timestamp_micros(unix_micros(as_of) - back))"
+    needed = marks.selectExpr(f"explode({moments}) AS timestamp")
+    return in_periods_of(stored.read(stored.partitions_of(needed)), needed, window)
 
 
 def backfill(

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import named
+from tickloom.operators.alerts import alert_text
 from tickloom.operators.changes import CHANGE_COLUMNS, METRICS
 from tickloom.schema import SERIES
 
@@ -14,6 +15,7 @@ MAIN_TOPIC = "tickers_agg"
 _KEY = "concat_ws('|', base, target, coalesce(market_name, 'None'))"
 _JSON_OPTIONS = """map('ignoreNullFields', 'false', 'timeZone', 'UTC',
     'timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSXXX')"""
+_UNSCHEDULED = "timestamp(NULL) AS scheduled_at"
 VALUE_SCHEMA = ", ".join(
     [*(f"{c} {'string' if c in SERIES else 'double'}" for c in CHANGE_COLUMNS), "as_of timestamp"]
 )
@@ -30,25 +32,29 @@ def encode_messages(changes: DataFrame, topic: str = MAIN_TOPIC, dated: bool = F
     """One message per monitoring row on ``topic``, and a copy per alerting metric.
 
     The value is a JSON object of the series and its four figures, nulls included. With ``dated``
-    it also carries ``as_of``.
+    it also carries ``as_of``. Each copy has its alert's line in ``alert_text``.
     """
     fields = ", ".join((*CHANGE_COLUMNS, "as_of") if dated else CHANGE_COLUMNS)
     copies = (f"if({m}_alert, '{name}', NULL)" for m, name in anomaly_topics(topic).items())
+    lines = (
+        f"WHEN '{name}' THEN {alert_text(repr(m))}" for m, name in anomaly_topics(topic).items()
+    )
     return (
-        changes.select(
+        changes.selectExpr(
+            f"binary({_KEY}) AS key",
+            f"binary(to_json(struct({fields}), {_JSON_OPTIONS})) AS value",
             "as_of",
-            *named(
-                topics=f"array('{topic}', {', '.join(copies)})",
-                key=f"binary({_KEY})",
-                value=f"binary(to_json(struct({fields}), {_JSON_OPTIONS}))",
-            ),
+            "scheduled_at" if "scheduled_at" in changes.columns else _UNSCHEDULED,
+            "base",
+            f"array('{topic}', {', '.join(copies)}) AS topics",
         )
-        .selectExpr("explode_outer(topics) AS topic", "key", "value", "as_of")
+        .selectExpr("explode_outer(topics) AS topic", "*")
         .where("topic IS NOT NULL")
+        .selectExpr("* EXCEPT (base, topics)", f"CASE topic {' '.join(lines)} END AS alert_text")
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *carried: str) -> DataFrame:
     """Key and value as text, the fields of the value, and the instant that it describes."""
     stamp = "coalesce(fields.as_of, as_of)" if "as_of" in messages.columns else "fields.as_of"
     return messages.selectExpr(
@@ -59,6 +65,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "string(value) AS message_value",
         *(f"fields.{name}" for name in CHANGE_COLUMNS),
         f"{stamp} AS as_of",
+        *carried,
+    )
+
+
+def alert_lines(messages: DataFrame, topic: str = MAIN_TOPIC) -> DataFrame:
+    """The alerts among some messages, each with its line."""
+    topics = anomaly_topics(topic)
+    metric = " ".join(f"WHEN '{name}' THEN '{m}'" for m, name in topics.items())
+    alerts = decode_messages(messages.where("alert_text IS NOT NULL"), "scheduled_at", "alert_text")
+    return alerts.selectExpr(
+        "scheduled_at",
+        "as_of",
+        *SERIES,
+        f"CASE topic {metric} END AS metric",
+        f"{_alerting_change(topics)} AS percent_change",
+        "alert_text",
     )
 
 
@@ -69,12 +91,11 @@ def latest_alerts(messages: DataFrame, topic: str = MAIN_TOPIC) -> DataFrame:
     name holds a ``|``.
     """
     topics = anomaly_topics(topic)
-    change = " ".join(f"WHEN '{topics[m]}' THEN percent_change_{c}" for m, c in METRICS.items())
     keys = ("topic", *SERIES, "message_key")
     return (
         decode_messages(messages.where(f"topic IN ({', '.join(map(repr, topics.values()))})"))
         .groupBy(*keys, "as_of")
-        .agg(*named(change=f"max(CASE topic {change} END)"))
+        .agg(*named(change=f"max({_alerting_change(topics)})"))
         .groupBy(*keys)
         .agg(
             *named(
@@ -82,3 +103,9 @@ def latest_alerts(messages: DataFrame, topic: str = MAIN_TOPIC) -> DataFrame:
             )
         )
     )
+
+
+def _alerting_change(topics: dict[str, str]) -> str:
+    """The change that put a decoded message on its anomaly topic."""
+    cases = " ".join(f"WHEN '{topics[m]}' THEN percent_change_{c}" for m, c in METRICS.items())
+    return f"CASE topic {cases} END"

@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import EPOCH, from_epoch_micros
-from tickloom.jobs.monitor import backfill, monitor
+from tickloom.jobs.monitor import backfill, monitor, monitor_scheduled
 from tickloom.operators import alerts, backtests, changes
 from tickloom.operators.changes import CHANGE_COLUMNS, DEFAULT_RULE
-from tickloom.operators.messages import decode_messages
+from tickloom.operators.messages import alert_lines, anomaly_topics, decode_messages
 from tickloom.operators.snapshots import clean_quotes
 from tickloom.plans.bars import CLEAN_TICKS_SQL
 from tickloom.schema import SERIES
 from tickloom.sources.dataset import load, table_location
 from tickloom.sources.topics import Topics
+from tickloom.streaming.replay import in_deliveries
 from tickloom.workspace import new_folder
 
 
@@ -161,6 +162,29 @@ WHERE alerting
 """
 
 
+def scheduled_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored line of every alert, after the runs came out of order and some of them twice."""
+    topics, ticks = Topics(new_folder(spark, "topics")), table_location(data_dir, "ticks")
+    runs = load(spark, data_dir, "monitor_runs")
+    early, middle, late = in_deliveries(runs, "unix_micros(scheduled_at)", 3)
+    for attempts in (middle, late, early, middle):
+        monitor_scheduled(attempts, ticks, topics)
+    return alert_lines(topics.read(spark, anomaly_topics().values()))
+
+
+SCHEDULED_ALERTS_SQL = f"""
+SELECT scheduled_at, as_of, base, target, market_name, metric, percent_change,
+       format('Alert: a significant percentual change in {{}} was detected for {{}}!', metric, base)
+           AS alert_text
+FROM (SELECT *, unnest(['price', 'volume']) AS metric,
+             unnest([percent_change_last_price, percent_change_volume]) AS percent_change,
+             unnest([price_alert, volume_alert]) AS alerting
+      FROM ({CHANGES_AT_RUNS_SQL}))
+JOIN (SELECT scheduled_at, max(started_at) AS as_of FROM monitor_runs GROUP BY ALL) USING (as_of)
+WHERE alerting
+"""
+
+
 def monitor_replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring result of every recorded attempt, at its own unaligned start time."""
     ticks, runs = load(spark, data_dir, "ticks"), load(spark, data_dir, "monitor_runs")

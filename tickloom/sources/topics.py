@@ -1,19 +1,24 @@
 """Where keyed messages go: folders, or a Kafka-compatible broker.
 
 A message is a row of ``topic``, ``key`` and ``value`` (both UTF-8 bytes) and ``as_of``, the instant
-that it describes.
+that it describes. The folders also keep an alert's line, ``alert_text``, and the ``scheduled_at``
+of a scheduled run.
 """
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.partitions import by_period
+from tickloom.sources.partitions import by_period, partition_date
 from tickloom.sources.table import Batch, Table
 
-MESSAGE_SCHEMA = "topic string, key binary, value binary, as_of timestamp"
+MESSAGE_SCHEMA = (
+    "topic string, key binary, value binary, as_of timestamp, scheduled_at timestamp, "
+    "alert_text string"
+)
 
 
 class Broker(Protocol):
@@ -25,35 +30,42 @@ class Broker(Protocol):
 class Topics:
     """A folder per topic, and optionally a broker that gets every message too.
 
-    A batch reaches all its folders at once, and only once. It is recorded there only after the
-    broker has taken it, so the broker gets it at least once.
+    A batch reaches all its folders at once. It is recorded there only after the broker has taken
+    it, so the broker gets it at least once.
     """
 
     location: str
     broker: Broker | None = None
 
-    def publish(self, messages: DataFrame, batch: Batch | None = None) -> bool:
-        """Deliver all messages before returning. False if ``batch`` had been delivered before."""
+    def publish(self, messages: DataFrame, batch: Batch | None = None, **notes: int) -> DataFrame:
+        """Deliver all messages, record ``batch`` and the notes with them, and return them."""
         table = self._table(messages.sparkSession)
-        if table.has_applied(batch):
-            return False
         staged = table.stage(messages)
-        if self.broker:
-            self.broker.send(table.read_staged(staged))
-        table.commit(staged, batch=batch)
-        return True
-
-    def last_batch(self, spark: SparkSession, writer: str) -> int | None:
-        """The number of the batch that ``writer`` published last."""
-        return self._table(spark).version.notes.get(writer)
-
-    def read(self, spark: SparkSession, topics: Iterable[str] | None = None) -> DataFrame:
-        """The messages of some topics, or of all."""
+        stored = table.read_staged(staged)
+        if self.broker and staged.partitions:
+            self.broker.send(stored)
+        table.commit(staged, batch=batch, **notes)
+        return stored
+
+    def has_published(self, spark: SparkSession, batch: Batch) -> bool:
+        return self._table(spark).has_applied(batch)
+
+    def notes(self, spark: SparkSession) -> dict[str, int]:
+        return self._table(spark).version.notes
+
+    def read(
+        self, spark: SparkSession, topics: Iterable[str] | None = None, since: date = date.min
+    ) -> DataFrame:
+        """The messages of some topics, or of all. Months that end before ``since`` are left out."""
         table = self._table(spark)
-        if topics is None:
-            return table.read()
-        folders = tuple(f"name={topic}/" for topic in topics)
-        return table.read(name for name in table.partitions if name.startswith(folders))
+        folders = "name=" if topics is None else tuple(f"name={topic}/" for topic in topics)
+        return table.read(
+            name
+            for name in table.partitions
+            if name.startswith(folders) and partition_date(
+                name.split("/")[1]
+            ) >= since.replace(day=1)
+        )
 
     def _table(self, spark: SparkSession) -> Table:
         layout = {"name": "topic", **by_period("month", "as_of")}

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, interval
+from tickloom.functions.clock import MINUTE, interval, shifted
 from tickloom.operators.alerts import alerts_of
 from tickloom.operators.changes import DEFAULT_RULE, Rule, both_windows, evaluate
 from tickloom.operators.cooldown import (
@@ -29,6 +29,10 @@ from tickloom.workspace import cut_lineage
 
 PATIENCE = 10 * MINUTE
 
+# A watermark starts in 1970 and would drop all that is older. It therefore follows a clock that
+# runs about this far ahead, half of Spark's range, as the query's progress reports show.
+_CLOCK_LEAD = timedelta(microseconds=2**62)
+
 
 def closed_comparisons(ticks: DataFrame, window: timedelta, patience: timedelta) -> DataFrame:
     """One comparison per series and closed mark.
@@ -36,15 +40,16 @@ def closed_comparisons(ticks: DataFrame, window: timedelta, patience: timedelta)
     A sliding window twice as long holds both halves of a comparison, so one stateful aggregate
     does the work of two aggregates and a join.
     """
-    span = F.window("timestamp", interval(2 * window), interval(window))
+    lead = _CLOCK_LEAD // window * window
+    span = F.window("clock", interval(2 * window), interval(window))
     return (
-        ticks.selectExpr(*SERIES, "timestamp", "last_price", "volume")
-        .where("timestamp IS NOT NULL")
-        .withWatermark("timestamp", interval(patience))
+        ticks.selectExpr(*SERIES, "last_price", "volume", f"{shifted('timestamp', lead)} AS clock")
+        .where("clock IS NOT NULL")
+        .withWatermark("clock", interval(patience))
         .withColumn("span", span)
         .groupBy("span", *SERIES)
-        .agg(*both_windows(f"timestamp >= span.start + INTERVAL {interval(window)}"))
-        .selectExpr("span.end AS as_of", "*")
+        .agg(*both_windows(f"clock >= {shifted('span.start', window)}"))
+        .selectExpr(f"{shifted('span.end', -lead)} AS as_of", "*")
         .drop("span")
     )
 
@@ -59,8 +64,10 @@ def route_alerts(
     """Publish each closed mark to the main topic, and its large moves to the anomaly topics."""
 
     def write(comparisons: DataFrame, batch: Batch) -> None:
-        if not topics.publish(encode_messages(evaluate(comparisons, rule), topic), batch):
+        if topics.has_published(comparisons.sparkSession, batch):
             drain(comparisons)
+        else:
+            topics.publish(encode_messages(evaluate(comparisons, rule), topic), batch)
 
     return StreamJob(closed_comparisons(ticks, rule.window, patience), write, stateful=True)
 
