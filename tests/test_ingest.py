@@ -1,6 +1,8 @@
 """The ingest job: ids, quarantine, restarts and the run of all jobs."""
 
 import json
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,6 +17,7 @@ from tickloom.sources.landing import land_responses, read_responses
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import TickTable
 from tickloom.streaming.replay import stop_before_progress
+from tickloom.workspace import shared_folder
 
 
 def test_ids_continue_the_table_in_order_of_response_and_position(spark, at):
@@ -27,7 +30,8 @@ def test_ids_continue_the_table_in_order_of_response_and_position(spark, at):
 
 def test_a_body_with_a_repeated_key_is_ingested_and_counts_as_healthy(spark, at):
     landed = responses(response(1, f'{{"tickers": null, "tickers": [{json.dumps(ticker())}]}}'))
-    assert ingest.ingest(landed, at("ticks"), at("quarantine")).count() == 1
+    ingest.ingest(landed, at("ticks"), at("quarantine"))
+    assert Table(spark, at("ticks")).read().count() == 1
     assert values_of(response_outcomes(landed), "outcome") == ["ok"]
 
 
@@ -52,7 +56,7 @@ def test_a_stop_between_quarantine_and_ticks_is_repaired_by_the_replay(spark, at
 
 def test_nothing_is_stored_if_the_tickers_do_not_add_up(spark, at, monkeypatch):
     check = ingest.check_tickers
-    monkeypatch.setattr(ingest, "check_tickers", lambda rows: check(rows).where("ticker_no != 2"))
+    monkeypatch.setattr(ingest, "check_tickers", lambda *a: check(*a).where("ticker_no != 2"))
     with pytest.raises(ingest.LostTickers):
         ingest.ingest(responses(response(1, [ticker(), ticker()])), at("ticks"), at("quarantine"))
     assert Table(spark, at("ticks")).read().isEmpty()
@@ -78,6 +82,8 @@ def test_landed_responses_come_back_unchanged_and_by_coin(spark, at):
     assert_same_rows(read_responses(spark, at("landing")), rows)
     assert values_of(read_responses(spark, at("landing"), ["aaa", ""]), "coin_id") == ["", "aaa"]
     assert read_responses(spark, at("landing"), []).isEmpty()
+    assert read_responses(spark, at("landing"), since=NOON.date()).count() == len(coins)
+    assert read_responses(spark, at("landing"), since=date.max).isEmpty()
 
 
 def test_a_torn_landed_line_goes_to_quarantine(spark, at):
@@ -85,7 +91,7 @@ def test_a_torn_landed_line_goes_to_quarantine(spark, at):
     land_responses(responses(response(1, [ticker()])), site.landing)
     # A line that was cut off, made up for the test.
     torn = '{"response_id": 2, "coin_id": "aaa", "bo'
-    (next(Path(site.landing).glob("coin=*")) / "torn.json").write_text(torn)
+    (next(Path(site.landing).glob("coin=*/landed_on=*")) / "torn.json").write_text(torn)
 
     run_jobs(spark, site, ["ingest"])
     assert values_of(Table(spark, site.quarantine).read(), "payload") == [torn]
@@ -110,3 +116,50 @@ def test_all_jobs_survive_a_stop_and_a_rerun_changes_nothing(spark, at):
     assert values_of(Table(spark, site.table).read(), "id", "last_price") == [(1, 100), (4, 102)]
     counts = ("n_ticks", "n_bars", "n_messages", "price_alerts", "volume_alerts")
     assert values_of(daily_report(spark, site), *counts) == [(2, 1, 2, 1, 0)]
+
+
+def test_ids_are_unique_and_repeatable_however_the_responses_are_dealt(spark, at):
+    landed = [response(n // 2 or None, [ticker()] * (n // 2 % 4)) for n in range(60)]
+    for tasks in (1, 7):
+        ingest.ingest(responses(*landed).repartition(tasks), at(f"ticks{tasks}"), at("quarantine"))
+    one, other = (Table(spark, at(f"ticks{tasks}")).read() for tasks in (1, 7))
+    assert_same_rows(one, other)
+    assert len(set(values_of(one, "id"))) == one.count() == 86
+    assert not list(Path(shared_folder(spark)).glob("scratch-*"))
+
+
+def test_no_exchange_carries_a_body(spark, at):
+    land_responses(responses(response(2, [ticker()]), response(1, [ticker()])), at("landing"))
+    settled = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    history = spark._jsparkSession.sharedState().statusStore()
+    settled()
+    first = history.executionsList().last().executionId() + 1
+    ingest.ingest(read_responses(spark, at("landing")), at("ticks"), at("quarantine"))
+    settled()
+    numbers = range(first, history.executionsList().last().executionId() + 1)
+    plans = [history.execution(number).get().physicalPlanDescription() for number in numbers]
+    (parsing,) = [plan for plan in plans if re.search(r"\bbody#", plan)]
+    assert "Exchange" not in parsing
+
+
+def test_a_committed_run_is_not_parsed_again(spark, at, monkeypatch):
+    def watched(rows, *carried):
+        parsed.extend(values_of(rows, "run_id"))
+        return check(rows, *carried)
+
+    check, parsed = ingest.check_tickers, []
+    monkeypatch.setattr(ingest, "check_tickers", watched)
+    landed = [response(1, [ticker()]), response(2, [None]), response(3, [ticker()])]
+    for count in (2, 3):
+        ingest.ingest_whole_runs(responses(*landed[:count]), at("ticks"), at("runs"))
+    assert parsed == [1, 2, 2, 3]
+
+
+def test_a_run_that_was_stored_but_not_logged_is_not_stored_again(spark, at, monkeypatch):
+    first, second = (responses(response(number, [ticker()])) for number in (1, 2))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "overwrite", None)
+        ingest.ingest_whole_runs(first, at("ticks"), at("runs"))
+    for landed in (second, first):
+        ingest.ingest_whole_runs(landed, at("ticks"), at("runs"))
+    assert values_of(Table(spark, at("ticks")).read(), "run_id") == [1, 2]

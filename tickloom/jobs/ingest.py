@@ -1,21 +1,23 @@
 """The ingest job: from API responses to the tick table and its quarantine."""
 
 import logging
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import HOUR
 from tickloom.functions.expressions import named
+from tickloom.operators.joins import as_lookup, join_on
 from tickloom.operators.numbering import Numbered, number_rows
-from tickloom.operators.pruning import in_periods_of, in_range_of
+from tickloom.operators.pruning import in_periods_of
 from tickloom.operators.runs import counted_responses, run_verdicts
 from tickloom.operators.snapshots import unseen_snapshots
 from tickloom.operators.tickers import REJECTED, VALID, check_tickers, rejects
-from tickloom.session import USE_ALL_CORES, overriding
-from tickloom.sources.partitions import UNDIVIDED, by_period
+from tickloom.sources.partitions import by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.ticks import STORED_TICK_SCHEMA, TickTable
-from tickloom.workspace import cut_lineage
+from tickloom.workspace import cut_lineage, staged_briefly
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,8 @@ QUARANTINE_SCHEMA = (
     "response_id bigint, ticker_no int, coin_id string, reason string, payload string, "
     "fetched_at timestamp"
 )
+_RUN_SCHEMA = "run_id bigint, status string, n_tickers bigint, n_invalid bigint"
+_RUN_LAYOUT = {"runs": "run_id div 100000"}
 
 
 class LostTickers(RuntimeError):
@@ -41,52 +45,64 @@ def ingest(
     quarantine: str,
     batch: Batch | None = None,
     drop_repeats: bool = False,
-) -> DataFrame:
+    then: Callable[[DataFrame], object] | None = None,
+) -> None:
     """Append the valid tickers of ``responses`` under new ids, and quarantine everything else.
 
     Ids follow the order of response and position. With ``drop_repeats``, only the first ticker of
     a snapshot is ever stored. A ``batch`` that is replayed writes only what is still missing.
-    Returns the valid tickers, repeats included.
+    ``then`` is called with the valid tickers, repeats included, while they are still at hand.
     """
     spark = responses.sparkSession
     ticks = TickTable.at(spark, table)
-    checked, last_id = _check_and_number(responses, ticks)
-    quarantine_table(spark, quarantine).append(rejects(checked), batch)
-
-    valid = fresh = _valid_ticks(checked)
-    if drop_repeats:
-        same_days = ticks.read(ticks.partitions_of(valid))
-        fresh = unseen_snapshots(valid, in_periods_of(same_days, valid, HOUR))
-    ticks.add(fresh, last_id, batch)
-    return valid
+    with _checked(responses) as checked:
+        valid, last_id = _numbered_ticks(checked, ticks.last_id)
+        quarantine_table(spark, quarantine).append(rejects(checked), batch)
+        fresh = valid
+        if drop_repeats:
+            same_days = ticks.read(ticks.partitions_of(valid))
+            fresh = unseen_snapshots(valid, in_periods_of(same_days, valid, HOUR))
+        ticks.add(fresh, last_id, batch)
+        if then:
+            then(valid)
 
 
 def screen(responses: DataFrame, quarantine: str, batch: Batch | None = None) -> None:
     """Quarantine what ``ingest`` would reject, without storing any tick."""
-    checked = cut_lineage(check_tickers(responses))
-    _reconcile(checked)
-    quarantine_table(responses.sparkSession, quarantine).append(rejects(checked), batch)
+    with _checked(responses) as checked:
+        _reconcile(_tallies(checked))
+        quarantine_table(responses.sparkSession, quarantine).append(rejects(checked), batch)
 
 
 def ingest_whole_runs(responses: DataFrame, table: str, run_log: str) -> None:
     """Ingest each run as one transaction, and record its status in ``run_log``.
 
     One coin without a usable response, or one bad ticker, keeps the whole run out. ``responses``
-    must hold whole runs. A run that is stored already is not stored again.
+    must hold whole runs. Those that the log shows as committed are left out before parsing.
     """
     spark = responses.sparkSession
     ticks = TickTable.at(spark, table)
-    checked, last_id = _check_and_number(responses, ticks)
-    counted = cut_lineage(counted_responses(checked))
-    verdicts = run_verdicts(counted)
-
-    stored = in_range_of(ticks.read(), counted, "run_id").select("run_id").distinct()
-    due = verdicts.where("status = 'committed'").join(stored, "run_id", "left_anti")
-    accepted = counted.join(due, "run_id", "left_semi").select("response_id")
-    ticks.add(_valid_ticks(checked).join(accepted, "response_id", "left_semi"), last_id)
-
-    runs = Table.create_if_absent(spark, run_log, verdicts.schema, UNDIVIDED)
-    runs.overwrite(runs.read().join(verdicts, "run_id", "left_anti").unionByName(verdicts))
+    runs = Table.create_if_absent(spark, run_log, _RUN_SCHEMA, _RUN_LAYOUT)
+    if runs.partitions:
+        committed = runs.read().where("status = 'committed'").select("run_id")
+        responses = responses.join(as_lookup(committed), "run_id", "left_anti")
+    with _checked(responses) as checked:
+        valid, last_id = _numbered_ticks(checked, ticks.last_id)
+        counted = cut_lineage(counted_responses(checked))
+        verdicts = run_verdicts(counted)
+
+        # A stop between the two writes below leaves runs that are stored but not logged.
+        unlogged = ticks.read_written_after(runs.version.notes.get("ticks", 0))
+        stored = unlogged.select("run_id").dropna().distinct()
+        due = verdicts.where("status = 'committed'").join(stored, "run_id", "left_anti")
+        accepted = counted.join(due, "run_id", "left_semi").select("response_id")
+        ticks.add(valid.join(accepted, "response_id", "left_semi"), last_id)
+
+    touched = runs.partitions_of(verdicts)
+    others = join_on(runs.read(touched), verdicts.select("run_id"), ["run_id"], "left_anti")
+    runs.overwrite(others.unionByName(verdicts), touched)
+    if stored.join(runs.read().where("status = 'committed'"), "run_id", "left_anti").isEmpty():
+        runs.note(ticks=ticks.version.number)
 
 
 def run_statuses(spark: SparkSession, table: str, run_log: str) -> DataFrame:
@@ -95,24 +111,38 @@ def run_statuses(spark: SparkSession, table: str, run_log: str) -> DataFrame:
     return Table(spark, run_log).read().join(written, "run_id", "left").fillna({"n_written": 0})
 
 
-def _check_and_number(responses: DataFrame, ticks: TickTable) -> Numbered:
-    with overriding(responses.sparkSession, USE_ALL_CORES):
-        numbered = number_rows(check_tickers(responses.orderBy("response_id")), ticks.last_id)
-    _reconcile(numbered.rows)
-    return numbered
+def _checked(responses: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Parse the bodies once, where they lie. ``arrival`` tells apart responses that share an id."""
+    arrived = responses.selectExpr("*", "monotonically_increasing_id() AS arrival")
+    return staged_briefly(check_tickers(arrived, "arrival"))
+
+
+def _tallies(checked: DataFrame) -> DataFrame:
+    return checked.groupBy("response_id", "arrival").agg(
+        *named(
+            n_rows="count(*)",
+            received="max(n_tickers)",
+            valid=f"count_if({VALID})",
+            rejected=f"count_if(ticker_no > 0 AND {REJECTED})",
+            unusable=f"count_if(ticker_no = 0 AND {REJECTED})",
+        )
+    )
 
 
-def _valid_ticks(checked: DataFrame) -> DataFrame:
-    return checked.where(VALID).selectExpr(*STORED_TICK_SCHEMA.names)
+def _numbered_ticks(checked: DataFrame, after: int) -> Numbered:
+    """The valid tickers under new ids. Only one narrow row per response is sorted for that."""
+    tallies = _tallies(checked).orderBy("response_id", "arrival")
+    tallies, last_id = number_rows(tallies, after, width="n_rows")
+    _reconcile(tallies)
+    firsts = as_lookup(tallies.selectExpr("arrival", "id AS first_id"))
+    valid = checked.where(VALID).join(firsts, "arrival")
+    numbered = valid.selectExpr("*", "first_id + ticker_no - 1 AS id")
+    return Numbered(numbered.selectExpr(*STORED_TICK_SCHEMA.names), last_id)
 
 
-def _reconcile(checked: DataFrame) -> None:
-    received, valid, rejected, unusable = checked.selectExpr(
-        "coalesce(sum(n_tickers) FILTER (WHERE ticker_no = 1), 0)",
-        f"count_if({VALID})",
-        f"count_if(ticker_no > 0 AND {REJECTED})",
-        f"count_if(ticker_no = 0 AND {REJECTED})",
-    ).first()
+def _reconcile(tallies: DataFrame) -> None:
+    sums = (f"coalesce(sum({name}), 0)" for name in ("received", "valid", "rejected", "unusable"))
+    received, valid, rejected, unusable = tallies.selectExpr(*sums).first()
     log.info("%d valid and %d rejected tickers; %d unusable responses", valid, rejected, unusable)
     if valid + rejected != received:
         raise LostTickers(f"{received} tickers received, but {valid} valid and {rejected} rejected")

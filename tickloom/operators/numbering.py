@@ -19,19 +19,23 @@ class Numbered(NamedTuple):
     last_id: int
 
 
-def number_rows(ordered: DataFrame, after: int) -> Numbered:
+def number_rows(ordered: DataFrame, after: int, width: str | None = None) -> Numbered:
     """Add an ``id`` that counts the rows of a sorted frame from ``after + 1``, without gaps.
 
+    With ``width``, a row takes as many ids as that column says, and gets the first of them.
+
     Each partition counts its own rows, and only the partition sizes are gathered. The rows are
     checkpointed first, so a retried task cannot number them differently.
     """
     placed = cut_lineage(ordered.selectExpr("monotonically_increasing_id() AS _place", "*"))
-    part = f"int(shiftright(_place, {_ROW_BITS}))"
-    sizes = dict(placed.groupBy(*named(part=part)).count().collect())
+    part, before = f"int(shiftright(_place, {_ROW_BITS}))", f"_place % {2**_ROW_BITS}"
+    if width:
+        before = f"coalesce(sum({width}) {over([part], '_place', BEFORE)}, 0)"
+    sizes = dict(placed.groupBy(*named(part=part)).agg(*named(size=f"sum({width or 1})")).collect())
     counts = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
     offsets = list(accumulate(counts, initial=after))
     offset = f"array({', '.join(f'{value}L' for value in offsets)})[{part}]"
-    rows = placed.selectExpr(f"{offset} + _place % {2**_ROW_BITS} + 1 AS id", "*")
+    rows = placed.selectExpr(f"{offset} + {before} + 1 AS id", "*")
     return Numbered(rows.drop("_place"), offsets[-1])
 
 
@@ -42,7 +46,7 @@ def with_greatest_before(rows: DataFrame, value: str, name: str) -> DataFrame:
     to the one below. No window holds more than 2**23 rows, however the ids are spread.
     """
     rows = rows.selectExpr("*", f"shiftright(id, {_BLOCK_BITS}) AS _block")
-    blocks = (
+    blocks = cut_lineage(
         rows.groupBy("_block")
         .agg(*named(top=f"max({value})"))
         .selectExpr("*", f"shiftright(_block, {_REGION_BITS}) AS region")

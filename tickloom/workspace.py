@@ -2,12 +2,15 @@
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +40,17 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 def staged(frame: DataFrame, purpose: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet: compressed, of known size and readable by column."""
+    return _written(frame, new_folder(frame.sparkSession, purpose), divided_by)
+
+
+@contextmanager
+def staged_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` for the length of a block, after which the copy is removed."""
     spark = frame.sparkSession
-    location = new_folder(spark, purpose)
+    with Folder(spark, shared_folder(spark)).scratch() as folder:
+        yield _written(frame, f"{folder.location}/rows")
+
+
+def _written(frame: DataFrame, location: str, divided_by: Sequence[str] = ()) -> DataFrame:
     frame.write.partitionBy(*divided_by).parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
