@@ -1,14 +1,20 @@
 """Streaming jobs, each stopped after a write and before Spark records it, and then restarted."""
 
+import os
+import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.building import MICROSECOND, NOON, minute, response, responses, tick, ticker, ticks
-from tests.comparing import values_of
-from tickloom.functions.clock import MINUTE
+from tests.comparing import assert_same_rows, values_of
+from tickloom.functions.clock import DAY, MINUTE
+from tickloom.jobs.upkeep import fold
 from tickloom.jobs.views import read_view
+from tickloom.operators.alerts import alerts_at_marks
 from tickloom.operators.bars import MEASURES
+from tickloom.operators.changes import Rule, changes_at_marks, merge_comparisons
 from tickloom.operators.messages import decode_messages
 from tickloom.sources.feed import deliver_ticks, stream_ticks
 from tickloom.sources.landing import land_responses, stream_responses
@@ -150,7 +156,7 @@ def test_an_alert_that_later_tickers_undo_vanishes(spark, at):
         job = ingest.ingest_and_alert(stream_responses(spark, at("landing")), *outputs)
         stop_before_progress(job, at("progress"))
         job.catch_up(at("progress"))
-        assert values_of(Table(spark, at("alerts")).read(), "percent_change") == standing
+        assert values_of(tables.read_price_alerts(spark, outputs[3]), "percent_change") == standing
     assert [Table(spark, location).read().count() for location in outputs[:2]] == [3, 1]
 
 
@@ -165,3 +171,79 @@ def test_a_running_job_picks_up_new_files(spark, at):
     finally:
         query.stop()
     assert values_of(read_view(spark, at("view")), "total_volume") == [20]
+
+
+@pytest.mark.parametrize(
+    "deliver, follow",
+    [
+        (lambda number, to: deliver_ticks(ticks(tick(NOON), first_id=number), to), stream_ticks),
+        (lambda number, to: land_responses(responses(response(number, [])), to), stream_responses),
+    ],
+    ids=["feed", "landing"],
+)
+def test_a_file_with_an_old_file_time_is_read_once(spark, at, deliver, follow):
+    def catch_up():
+        job = StreamJob(follow(spark, at("in")), lambda rows, _: seen.extend(rows.collect()))
+        job.catch_up(at("progress"))
+
+    seen, month_ago = [], time.time() - (30 * DAY).total_seconds()
+    deliver(1, at("in"))
+    catch_up()
+    earlier = set(Path(at("in")).rglob("part-*"))
+    deliver(2, at("in"))
+    for file in set(Path(at("in")).rglob("part-*")) - earlier:
+        os.utime(file, (month_ago, month_ago))
+    deliver(3, at("in"))
+    catch_up()
+    catch_up()
+    assert sorted(row[0] for row in seen) == [1, 2, 3]
+
+
+def test_the_live_jobs_work_in_any_year(spark, at):
+    starts = [datetime(year, 6, 1, tzinfo=UTC) for year in (1, 1969, 2300, 9999)]
+    rows = [tick(t + n * MINUTE, p) for t in starts for n, p in ((1, 100), (6, 110), (40, 110))]
+    history, topics = ticks(*rows).selectExpr("*", "(id - 1) div 6 AS delivery"), Topics(at("t"))
+    replay_ticks(history, lambda feed: alerts.route_alerts(feed, topics, topic="t"))
+    replay_ticks(history, lambda feed: alerts.alert_with_cooldown(feed, at("sent"), at("quiet")))
+    replay_ticks(history, lambda feed: sessions.track_sessions(feed, at("up")))
+
+    marks = [start + 10 * MINUTE for start in starts]
+    assert values_of(topics.read(spark, ["t_price_anomalies"]), "as_of") == marks
+    assert values_of(Table(spark, at("sent")).read(), "as_of") == marks
+    finished = [(t + n * MINUTE, size) for t in starts for n, size in ((1, 2), (40, 1))][:-1]
+    assert values_of(Table(spark, at("up")).read(), "session_start", "n_ticks") == finished
+
+
+def test_many_small_batches_write_little_more_than_is_kept(spark, at):
+    def written(name):
+        return spark.read.parquet(at(f"{name}/data"), recursiveFileLookup=True).count()
+
+    def assert_current():
+        assert_same_rows(tables.read_changes(spark, at("changes")), changes_at_marks(history))
+        standing = tables.read_price_alerts(spark, at("alerts")).drop("alert_text")
+        assert_same_rows(standing, alerts_at_marks(history).select(standing.columns))
+
+    batches = [[tick(minute(5 * n), 100 + 9 * n, base=base) for base in "ABC"] for n in range(12)]
+    history = ticks(*sum(batches, []))
+    tables.create_changes(spark, at("changes"))
+    for rows in batches:
+        tables.revise_changes(ticks(*rows), at("changes"))
+        tables.refresh_price_alerts(spark, at("changes"), at("alerts"))
+    assert (written("changes"), written("alerts")) == (2 * 36, 33)
+    assert_current()
+
+    fold(spark, at("changes"), merge_comparisons)
+    fold(spark, at("alerts"), tables.standing_alerts)
+    assert Table(spark, at("changes")).read().count() == 39
+    assert_current()
+    with pytest.raises(ValueError, match="was made for"):
+        tables.create_changes(spark, at("changes"), Rule(threshold=3))
+
+
+def test_a_batch_of_the_daily_view_is_computed_once(spark, at):
+    for first_id in (1, 3):
+        deliver_ticks(ticks(tick(NOON), tick(NOON), first_id=first_id), at("feed"))
+        job = tables.keep_daily_view(stream_ticks(spark, at("feed")), at("view"))
+        query = job.start(at("progress"))
+        query.awaitTermination()
+        assert query.lastProgress.numInputRows == 2

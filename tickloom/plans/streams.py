@@ -52,7 +52,7 @@ def stream_responses_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = [f"{folder}/{name}" for name in ("ticks", "quarantine", "changes", "alerts")]
     responses = load(spark, data_dir, "api_responses")
     replay_responses(responses, lambda landed: ingest.ingest_and_alert(landed, *outputs))
-    return Table(spark, outputs[-1]).read()
+    return tables.read_price_alerts(spark, outputs[-1]).drop("alert_text")
 
 
 RESPONSE_PRICE_ALERTS_SQL = f"""

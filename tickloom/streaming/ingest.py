@@ -1,5 +1,7 @@
 """Continuous ingest of landed responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tickloom.jobs.ingest import ingest
@@ -29,7 +31,6 @@ def ingest_and_alert(
     changes: str,
     alerts: str,
     rule: Rule = DEFAULT_RULE,
-    hourly: bool = False,
 ) -> StreamJob:
     """The whole live path: store the ticks, revise ``changes`` and keep price ``alerts`` current.
 
@@ -38,9 +39,10 @@ def ingest_and_alert(
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        revise_changes(ingest(rows, table, quarantine, batch), changes, rule, batch)
+        revise = partial(revise_changes, changes=changes, batch=batch)
+        ingest(rows, table, quarantine, batch, then=revise)
         refresh_price_alerts(rows.sparkSession, changes, alerts)
 
-    create_changes(responses.sparkSession, changes, hourly)
+    create_changes(responses.sparkSession, changes, rule)
     refresh_price_alerts(responses.sparkSession, changes, alerts)
     return StreamJob(responses, write)

@@ -3,21 +3,21 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, interval
-from tickloom.functions.expressions import named
-from tickloom.sources.partitions import by_period
+from tickloom.functions.clock import MINUTE, elapsed, micros, period_number
+from tickloom.functions.expressions import BEFORE, named, over
+from tickloom.operators.pruning import value_range
+from tickloom.sources.partitions import UNDIVIDED, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.alerts import PATIENCE
-from tickloom.streaming.job import StreamJob, drain
+from tickloom.streaming.job import StreamJob
+from tickloom.workspace import cut_lineage
 
-# Watermarks count milliseconds, but a session can end on any microsecond. Event time is therefore
-# stretched by this factor, which also shows in the watermark of the query's progress reports.
-_STRETCH = 1000
-
-# Each task merges its own sessions first, so a busy market's ticks never meet in one task.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+SESSION_SCHEMA = (
+    "market_identifier string, session_start timestamp, session_end timestamp, "
+    "n_ticks bigint, n_stale bigint"
+)
+_MARKET = ["market_identifier"]
 
 
 def track_sessions(
@@ -26,30 +26,55 @@ def track_sessions(
     """Append each run of a market's ticks at most ``gap`` apart, once it has ended.
 
     A session has ended when the newest tick of any market is ``gap + patience`` past its last one.
+    It is never revised, so ticks that come later still count in a session of their own.
+
+    The unfinished sessions, among them that of the newest tick, wait in a small table under
+    ``sessions``. It is written last, so a replayed batch starts from the same ones.
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        stored = Table(rows.sparkSession, sessions)
-        if stored.has_applied(batch):
-            drain(rows)
-        stored.append(rows, batch)
-
-    stretched = f"timestamp_micros(try_multiply(unix_micros(timestamp), {_STRETCH})) AS clock"
-    finished = (
-        ticks.selectExpr("market_identifier", "timestamp", "is_stale", stretched)
-        .where("clock IS NOT NULL")
-        .withWatermark("clock", interval(patience * _STRETCH))
-        .groupBy("market_identifier", F.session_window("clock", interval(gap * _STRETCH)))
+        waiting = Table(rows.sparkSession, unfinished)
+        if waiting.has_applied(batch):
+            return
+        known = cut_lineage(_joined(_stretches(rows, gap).unionByName(waiting.read()), gap))
+        if ends := value_range(known, "unix_micros(session_end)"):
+            ended = f"unix_micros(session_end) <= {ends[1] - micros(gap + patience)}"
+            Table(rows.sparkSession, sessions).append(known.where(ended), batch)
+            waiting.overwrite(known.where(f"NOT {ended}"), batch=batch)
+
+    spark, unfinished = ticks.sparkSession, f"{sessions}/unfinished"
+    Table.create_if_absent(spark, sessions, SESSION_SCHEMA, by_period("month", "session_start"))
+    Table.create_if_absent(spark, unfinished, SESSION_SCHEMA, UNDIVIDED)
+    timed = ticks.where("timestamp IS NOT NULL")
+    return StreamJob(timed.select(*_MARKET, "timestamp", "is_stale"), write)
+
+
+def _stretches(ticks: DataFrame, gap: timedelta) -> DataFrame:
+    """A market's ticks in one clock period of ``gap`` share a session, so tasks can merge them."""
+    figures = named(
+        session_start="min(timestamp)",
+        session_end="max(timestamp)",
+        n_ticks="count(*)",
+        n_stale="count_if(is_stale)",
+    )
+    periods = ticks.groupBy(*_MARKET, *named(period=period_number("timestamp", gap)))
+    return periods.agg(*figures).drop("period")
+
+
+def _joined(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Join the stretches of a market that are at most ``gap`` apart."""
+    reach = f"max(session_end) {over(_MARKET, 'session_start', BEFORE)}"
+    return (
+        stretches.selectExpr("*", f"{elapsed(reach, 'session_start')} > {micros(gap)} AS opens")
+        .selectExpr("*", f"count_if(opens) {over(_MARKET, 'session_start')} AS session")
+        .groupBy(*_MARKET, "session")
         .agg(
             *named(
-                session_start="min(timestamp)",
-                session_end="max(timestamp)",
-                n_ticks="count(*)",
-                n_stale="count_if(is_stale)",
+                session_start="min(session_start)",
+                session_end="max(session_end)",
+                n_ticks="sum(n_ticks)",
+                n_stale="sum(n_stale)",
             )
         )
-        .drop("session_window")
+        .drop("session")
     )
-    layout = by_period("month", "session_start")
-    Table.create_if_absent(ticks.sparkSession, sessions, finished.schema, layout)
-    return StreamJob(finished, write, stateful=True, settings=_MERGE_EARLY)

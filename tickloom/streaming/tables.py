@@ -1,32 +1,45 @@
 """Tables that follow the tick stream and count every tick, however late it is.
 
 Without a limit on lateness no watermark could ever free Spark's state store. These jobs therefore
-keep no state of their own: a batch is reduced to mergeable figures, which are folded into the
-partitions of the stored table that the batch touches.
+keep no state of their own: a batch is reduced to mergeable figures. Those of daily bars and
+quotes are folded into the stored ones. Those of marks are appended and folded on reading, because a
+day of marks is hundreds of times larger than a batch.
 """
 
+from datetime import timedelta
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.clock import micros
 from tickloom.jobs.merge import append_unseen_snapshots, merge_into
 from tickloom.jobs.views import VIEW_LAYOUT
+from tickloom.operators.alerts import alerts_of, with_alert_text
 from tickloom.operators.bars import merge_daily_bars, partial_daily_bars
 from tickloom.operators.changes import (
     DEFAULT_RULE,
-    RESULT_COLUMNS,
     Rule,
+    evaluate,
     merge_comparisons,
     partial_comparisons,
-    with_verdicts,
 )
+from tickloom.operators.pruning import in_periods_of
 from tickloom.operators.snapshots import one_per
 from tickloom.schema import SERIES, TICK_SCHEMA
 from tickloom.sources.feed import DELIVERED_AT
-from tickloom.sources.partitions import UNDIVIDED, by_hour, by_period
+from tickloom.sources.partitions import UNDIVIDED, by_period
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.job import StreamJob
+from tickloom.workspace import cut_lineage
 
 QUOTE_COLUMNS = ("id", "timestamp", "last_price", "volume", "is_stale")
 
+_ALERT = ("as_of", *SERIES)
+_REVISION_SCHEMA = (
+    "as_of timestamp, base string, target string, market_name string, percent_change double, "
+    "alert_text string, revision bigint"
+)
+
 
 def keep_first_ticks(ticks: DataFrame, table: str) -> StreamJob:
     """Pass the first tick of each timed snapshot on to a tick table, and drop all later ones."""
@@ -47,54 +60,70 @@ def keep_daily_view(ticks: DataFrame, view: str) -> StreamJob:
     return StreamJob(ticks.selectExpr(*SERIES, "id", "timestamp", "last_price", "volume"), write)
 
 
-def keep_changes(
-    ticks: DataFrame, changes: str, rule: Rule = DEFAULT_RULE, hourly: bool = False
-) -> StreamJob:
+def keep_changes(ticks: DataFrame, changes: str, rule: Rule = DEFAULT_RULE) -> StreamJob:
     """Keep the monitoring result of every mark current. Read it with ``read_changes``."""
-    create_changes(ticks.sparkSession, changes, hourly)
+    create_changes(ticks.sparkSession, changes, rule)
     return StreamJob(
         ticks.selectExpr(*SERIES, "timestamp", "last_price", "volume"),
-        lambda rows, batch: revise_changes(rows, changes, rule, batch),
+        lambda rows, batch: revise_changes(rows, changes, batch),
     )
 
 
-def create_changes(spark: SparkSession, changes: str, hourly: bool = False) -> None:
-    """Create, if it is absent, the table of evaluated comparisons with their exact sums.
+def create_changes(spark: SparkSession, changes: str, rule: Rule = DEFAULT_RULE) -> None:
+    """Create, if it is absent, the table of exact partial sums. It remembers its rule."""
+    parts = partial_comparisons(spark.createDataFrame([], TICK_SCHEMA), rule.window)
+    schema = merge_comparisons(parts).schema
+    stored = Table.create_if_absent(spark, changes, schema, by_period("day", "as_of"))
+    if "window" not in stored.version.notes:
+        stored.note(window=micros(rule.window), threshold=str(rule.threshold))
+    if (kept := _rule_of(stored)) != Rule(rule.window, Decimal(str(rule.threshold))):
+        raise ValueError(f"{changes} was made for {kept}")
 
-    A batch rewrites the days that it touches or, with ``hourly``, only the hours.
-    """
-    layout = by_hour("as_of") if hourly else by_period("day", "as_of")
-    parts = partial_comparisons(spark.createDataFrame([], TICK_SCHEMA), DEFAULT_RULE.window)
-    schema = with_verdicts(merge_comparisons(parts), DEFAULT_RULE).schema
-    Table.create_if_absent(spark, changes, schema, layout)
-
-
-def revise_changes(ticks: DataFrame, changes: str, rule: Rule, batch: Batch | None = None) -> None:
-    """Add new ticks to both comparisons that each belongs to, and evaluate those anew."""
-    merge_into(
-        Table(ticks.sparkSession, changes),
-        partial_comparisons(ticks, rule.window),
-        lambda parts: with_verdicts(merge_comparisons(parts), rule),
-        batch,
-    )
+
+def revise_changes(ticks: DataFrame, changes: str, batch: Batch | None = None) -> None:
+    """Append what new ticks add to the two comparisons that each belongs to."""
+    stored = Table(ticks.sparkSession, changes)
+    stored.append(merge_comparisons(partial_comparisons(ticks, _rule_of(stored).window)), batch)
 
 
 def read_changes(spark: SparkSession, changes: str) -> DataFrame:
     """The monitoring result, without the marks whose own window has no tick so far."""
-    return Table(spark, changes).read().where("n_ticks > 0").selectExpr(*RESULT_COLUMNS)
+    stored = Table(spark, changes)
+    return evaluate(merge_comparisons(stored.read()), _rule_of(stored))
 
 
 def refresh_price_alerts(spark: SparkSession, changes: str, alerts: str) -> None:
-    """Rewrite the alerts of the days that were revised, so alerts that late ticks undo vanish."""
+    """Append a revision of each alert that new ticks raised, changed or undid."""
+    source = Table(spark, changes)
+    stored = Table.create_if_absent(spark, alerts, _REVISION_SCHEMA, source.version.layout)
+    seen, number = stored.version.notes.get("changes", 0), source.version.number
+    if not (days := source.changed_since(seen)):
+        return
+    rule, added = _rule_of(source), source.read_written_after(seen)
+    marks = cut_lineage(added.select("as_of").distinct())
+    sums, before = (
+        in_periods_of(t.read(days), marks, rule.window, "as_of") for t in (source, stored)
+    )
+    due = alerts_of(merge_comparisons(sums), rule, ["price"]).select(*_ALERT, "percent_change")
+    standing = standing_alerts(before).selectExpr(*_ALERT, "percent_change AS was")
+    revised = due.join(standing, [*_ALERT], "full").where("NOT percent_change <=> was").drop("was")
+    revisions = with_alert_text(revised, "'price'").selectExpr("*", f"{number}L AS revision")
+    stored.append(revisions, changes=number)
 
-    def price_alerts(days: list[str]) -> DataFrame:
-        alerting = source.read(days).where("price_alert")
-        return alerting.selectExpr("as_of", *SERIES, "percent_change_last_price AS percent_change")
 
-    source = Table(spark, changes)
-    stored = Table.create_if_absent(spark, alerts, price_alerts([]).schema, source.version.layout)
-    if revised := source.changed_since(stored.version.notes.get("changes", 0)):
-        stored.overwrite(price_alerts(revised), revised, changes=source.version.number)
+def standing_alerts(revisions: DataFrame) -> DataFrame:
+    """The last revision of each alert, unless it withdrew the alert by a null change."""
+    return one_per(revisions, _ALERT, "max_by", "revision").where("percent_change IS NOT NULL")
+
+
+def read_price_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The price alerts that stand, each with its line."""
+    return standing_alerts(Table(spark, alerts).read()).drop("revision")
+
+
+def _rule_of(changes: Table) -> Rule:
+    notes = changes.version.notes
+    return Rule(timedelta(microseconds=notes["window"]), Decimal(notes["threshold"]))
 
 
 def keep_latest_quotes(ticks: DataFrame, quotes: str, arrival: str = DELIVERED_AT) -> StreamJob:
