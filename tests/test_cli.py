@@ -1,18 +1,15 @@
 """The command line, from landed responses to every output."""
 
-from unittest.mock import Mock
+from unittest.mock import patch
 
 import pytest
 
 from tests.building import NOON, minute, response, responses, tick, ticker, ticks
 from tests.comparing import values_of
 from tickloom.cli import main
-from tickloom.sources.database import Database
 from tickloom.sources.landing import land_responses
 from tickloom.sources.table import Table
-
-# The address is made up for the tests, and nothing connects to it.
-MADE_UP_URL = "jdbc:postgresql://db.invalid/ticks"
+from tickloom.sources.topics import Kafka
 
 
 @pytest.fixture
@@ -54,10 +51,34 @@ def test_all_jobs_together(run, stored, landed):
     assert stored("out/topics", "as_of") == [minute(-5), NOON]
 
 
-def test_the_live_path_with_hourly_partitions(spark, at, run, stored, landed):
-    run("live --landing @landing --root @out --coins aaa --threshold 1 --hourly")
-    assert stored("out/alerts", "as_of", "percent_change") == [(NOON, -1)]
-    assert len(Table(spark, at("out/changes")).partitions) == 2
+def test_the_live_path_and_the_folding_of_its_tables(spark, at, run, stored, landed):
+    run("live --landing @landing --root @out --coins aaa --threshold 1")
+    line = "Alert: a significant percentual change in price was detected for AAA!"
+    assert stored("out/alerts", "as_of", "percent_change", "alert_text") == [(NOON, -1, line)]
+    land_responses(responses(response(3, [ticker(minute(-2), last=101)])), at("landing"))
+    run("live --landing @landing --root @out --coins aaa --threshold 1")
+    run("compact --table @out/alerts --fold alerts")
+    run("compact --table @out/changes --fold changes")
+    assert (stored("out/alerts", "as_of"), stored("out/changes", "n_ticks")) == ([], [0, 1, 2])
+
+
+def test_fifty_alerts_give_fifty_lines(spark, at, run, stored, capsys):
+    moves = [ticker(minute(at), base=f"C{n}", last=-at) for n in range(50) for at in (-8, -3)]
+    land_responses(responses(response(1, moves)), at("landing"))
+    run("run --landing @landing --root @out")
+    assert "50 alert lines" in capsys.readouterr().out
+    run("alerts --topics @out/topics --since 2025-02-10")
+    run("monitor --table @out/ticks --topics @topics --as-of 2025-02-10T12:00")
+    assert capsys.readouterr().out.count("was detected for C") == 100
+    assert stored("topics", "count(alert_text)") == stored(
+        "out/topics", "count(alert_text)"
+    ) == [50]
+
+
+def test_producer_settings_reach_the_broker(run, landed):
+    with patch.object(Kafka, "send", autospec=True) as send:
+        run("run --landing @landing --root @out --kafka made.up:1 --kafka-option client.id=a=b")
+    assert send.call_args.args[0] == Kafka("made.up:1", {"kafka.client.id": "a=b"})
 
 
 def test_upkeep(at, run, stored, capsys):
@@ -88,20 +109,3 @@ def test_every_ready_made_query_is_listed_with_its_purpose(run, capsys):
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert {"ohlcv_daily", "stream_ingest"} <= set(purposes)
     assert all(purpose.endswith(".") for purpose in purposes.values())
-
-
-def test_an_export_appends_over_a_limited_number_of_connections():
-    rows = Mock()
-    Database(MADE_UP_URL, connections=4).append(rows, "bars")
-    _, options = rows.write.jdbc.call_args
-    assert (options["mode"], options["properties"]["numPartitions"]) == ("append", "4")
-
-
-def test_a_database_table_is_read_in_id_ranges_up_to_a_fixed_end():
-    session = Mock()
-    session.read.jdbc.return_value.first.return_value = (6, 90)
-    Database(MADE_UP_URL, connections=4).read_ticks(session, "quotes", 5)
-
-    (_, source), options = session.read.jdbc.call_args
-    assert source == "(SELECT * FROM quotes WHERE id > 5 AND id <= 90) ticks"
-    assert [options[name] for name in ("lowerBound", "upperBound", "numPartitions")] == [6, 90, 4]

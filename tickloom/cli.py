@@ -5,20 +5,23 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.deployment import JOBS, Deployment, run_jobs
-from tickloom.jobs import ingest, layouts, merge, monitor, upkeep, views
-from tickloom.operators.changes import DEFAULT_RULE, Rule
-from tickloom.operators.messages import MAIN_TOPIC
+from tickloom.functions.clock import from_epoch_micros, utc_date
+from tickloom.jobs import databases, ingest, layouts, merge, monitor, upkeep, views
+from tickloom.operators.changes import DEFAULT_RULE, Rule, merge_comparisons
+from tickloom.operators.messages import MAIN_TOPIC, alert_lines, anomaly_topics
 from tickloom.plans import ready_made_queries
+from tickloom.schema import SERIES
 from tickloom.session import build_session
-from tickloom.sources.database import Database
+from tickloom.sources.database import Database, Export
 from tickloom.sources.feed import stream_ticks
 from tickloom.sources.landing import read_responses, stream_responses
 from tickloom.sources.table import Table
-from tickloom.sources.ticks import TickTable, read_ticks
+from tickloom.sources.ticks import read_ticks
 from tickloom.sources.topics import Kafka, Topics
 from tickloom.streaming import alerts, sessions, tables
 from tickloom.streaming.ingest import ingest_and_alert, ingest_stream
@@ -35,10 +38,11 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         drop_repeats=args.drop_repeats,
         rule=_rule(args),
         topic=args.topic,
-        broker=args.kafka,
+        broker=_broker(args),
         archive=args.archive,
     )
-    run_jobs(spark, site, args.jobs, args.until or datetime.now(UTC))
+    if (lines := run_jobs(spark, site, args.jobs, args.until)) is not None:
+        print(f"{lines.count()} alert lines stored in {site.topics.location}")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -52,13 +56,14 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     """Ingest landed responses and keep a table of price alerts current, in one stream."""
     responses = stream_responses(spark, args.landing, args.coins, args.files_per_batch)
     outputs = (f"{args.root}/{name}" for name in ("ticks", "quarantine", "changes", "alerts"))
-    job = ingest_and_alert(responses, *outputs, _rule(args), args.hourly)
+    job = ingest_and_alert(responses, *outputs, _rule(args))
     job.start(f"{args.root}/live_progress", args.every).awaitTermination()
 
 
 def _ingest_runs(spark: SparkSession, args: Namespace) -> None:
     """Ingest each run whole or not at all, and log its status."""
-    ingest.ingest_whole_runs(read_responses(spark, args.landing), args.table, args.run_log)
+    responses = read_responses(spark, args.landing, since=args.since)
+    ingest.ingest_whole_runs(responses, args.table, args.run_log)
 
 
 def _view(spark: SparkSession, args: Namespace) -> None:
@@ -68,10 +73,25 @@ def _view(spark: SparkSession, args: Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
-    """Publish every series' change at one instant, and show the first alert lines."""
-    topics = Topics(args.topics, args.kafka)
+    """Publish every series' change at one instant, and store and print its alert lines."""
+    topics = Topics(args.topics, _broker(args))
     lines = monitor.monitor(spark, args.table, topics, args.as_of, _rule(args), args.topic)
-    lines.select("target", "market_name", "percent_change", "alert_text").show(truncate=False)
+    print(f"{_print_lines(lines)} alert lines stored in {args.topics}")
+
+
+def _monitor_runs(spark: SparkSession, args: Namespace) -> None:
+    """Publish each run in a Parquet list of a scheduler's attempts, unless it was published."""
+    attempts, topics = spark.read.parquet(args.runs), Topics(args.topics, _broker(args))
+    lines = monitor.monitor_scheduled(attempts, args.table, topics, _rule(args), args.topic)
+    print(f"{lines.count()} alert lines stored in {args.topics}")
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Print the stored line of every alert that was published."""
+    since = args.since or date.min
+    messages = Topics(args.topics).read(spark, anomaly_topics(args.topic).values(), since)
+    lines = alert_lines(messages, args.topic)
+    _print_lines(lines.where(f"{utc_date('as_of')} >= DATE '{since}'"))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -82,13 +102,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 _STREAMS = {
     "dedup": lambda ticks, args: tables.keep_first_ticks(ticks, args.output),
     "bars": lambda ticks, args: tables.keep_daily_view(ticks, args.output),
-    "changes": lambda ticks, args: tables.keep_changes(
-        ticks, args.output, _rule(args), args.hourly
-    ),
+    "changes": lambda ticks, args: tables.keep_changes(ticks, args.output, _rule(args)),
     "quotes": lambda ticks, args: tables.keep_latest_quotes(ticks, args.output),
     "sessions": lambda ticks, args: sessions.track_sessions(ticks, args.output),
     "routing": lambda ticks, args: alerts.route_alerts(
-        ticks, Topics(args.output, args.kafka), _rule(args), args.topic
+        ticks, Topics(args.output, _broker(args)), _rule(args), args.topic
     ),
     "cooldown": lambda ticks, args: alerts.alert_with_cooldown(
         ticks, f"{args.output}/sent", f"{args.output}/silences", _rule(args)
@@ -109,18 +127,23 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet increment into a table of one row per snapshot."""
-    merge.upsert_snapshots(spark.read.parquet(args.increment), args.table)
+    merge.upsert_snapshots(spark.read.parquet(args.increment), args.table, not args.daily)
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
-    """Copy the newer ticks of a SQL database's table to the tick table, over JDBC."""
-    last_id = TickTable.at(spark, args.table).last_id
-    merge.append_ticks(Database(args.url).read_ticks(spark, args.source, last_id), args.table)
+    """Copy the ticks of a SQL database's table that the tick table lacks, over JDBC."""
+    databases.import_ticks(spark, _database(args), args.source, args.table, args.archive)
+
+
+def _mirror(spark: SparkSession, args: Namespace) -> None:
+    """Bring a SQL database's tick table and daily view up to date, in one transaction."""
+    targets = args.tick_target, args.view_target
+    databases.export_store(spark, args.table, args.view, _database(args), *targets)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Insert the rows of a stored table, such as the daily view, into a SQL database."""
-    Database(args.url).append(Table(spark, args.table).read(), args.target)
+    """Copy any stored table into a SQL database, whole or not at all."""
+    _database(args).export(Export(Table(spark, args.table).read(), args.target, args.replace))
 
 
 def _layout(spark: SparkSession, args: Namespace) -> None:
@@ -134,8 +157,13 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     upkeep.archive_old_days(spark, args.table, args.archive, args.keep_days, today)
 
 
+_FOLDS = {"changes": merge_comparisons, "alerts": tables.standing_alerts}
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the small files of any stored table into few large ones."""
+    if args.fold:
+        upkeep.fold(spark, args.table, _FOLDS[args.fold])
     upkeep.compact(spark, args.table)
 
 
@@ -163,6 +191,25 @@ def _rule(args: Namespace) -> Rule:
     return Rule(args.window, args.threshold)
 
 
+def _broker(args: Namespace) -> Kafka | None:
+    settings = (setting.partition("=") for setting in args.kafka_option)
+    return args.kafka and Kafka(args.kafka, {f"kafka.{name}": value for name, _, value in settings})
+
+
+def _print_lines(lines: DataFrame) -> int:
+    """Print alert lines, fetching one partition at a time, and count them."""
+    ordered, count = lines.orderBy("as_of", *SERIES, "metric"), 0
+    rows = ordered.selectExpr("unix_micros(as_of)", "alert_text", "target", "market_name")
+    for count, (at, line, target, market) in enumerate(rows.toLocalIterator(), 1):
+        print(f"{from_epoch_micros(at).isoformat()} {line} ({target}, {market})")
+    return count
+
+
+def _database(args: Namespace) -> Database:
+    lines = Path(args.credentials).read_text().splitlines() if args.credentials else ()
+    return Database(args.url, dict(line.split("=", 1) for line in lines if "=" in line))
+
+
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
@@ -175,7 +222,11 @@ _OPTIONS = {
     "--drop-repeats": {"action": "store_true", "help": "store each snapshot only once"},
     "--every": {"type": _minutes, "help": "keep running, with a batch every so many minutes"},
     "--files-per-batch": {"type": int},
-    "--hourly": {"action": "store_true", "help": "store changes by the hour, to rewrite less"},
+    "--credentials": {"help": "a file of JDBC properties, such as user=... and password=..."},
+    "--daily": {"action": "store_true", "help": "divide by day and not by hour, for small tables"},
+    "--fold": {"choices": list(_FOLDS), "help": "first fold a live table of this kind"},
+    "--replace": {"action": "store_true", "help": "replace the target's rows instead of adding"},
+    "--since": {"type": date.fromisoformat, "help": "leave out the UTC days before this one"},
     "--incremental": {"action": "store_true", "help": "rebuild only the days that changed"},
     "--open": {"choices": ("lowest", "first"), "default": "lowest"},
     "--archive": {"help": "the archive, so that archived days keep their bars"},
@@ -184,7 +235,13 @@ _OPTIONS = {
     "--window": {"type": _minutes, "default": DEFAULT_RULE.window, "help": "in minutes"},
     "--threshold": {"type": Decimal, "default": DEFAULT_RULE.threshold, "help": "in percent"},
     "--topic": {"default": MAIN_TOPIC},
-    "--kafka": {"type": Kafka, "metavar": "SERVERS", "help": "also send to this broker"},
+    "--kafka": {"metavar": "SERVERS", "help": "also send to this broker"},
+    "--kafka-option": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a producer setting such as client.id=monitor; may be repeated",
+    },
     "--days": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "--period": {"choices": ("day", "week", "month"), "default": "month"},
     "--keep-days": {"type": int, "default": 30},
@@ -192,11 +249,13 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result as Parquet"},
 }
 
+_PUBLISHING = "--window --threshold --topic --kafka --kafka-option"
+
 # Each command with the locations that it requires and the options that it takes.
 _COMMANDS: dict[Command, tuple[str, str]] = {
     _run: (
         "--landing --root",
-        "--jobs --coins --drop-repeats --archive --until --window --threshold --topic --kafka",
+        f"--jobs --coins --drop-repeats --archive --until {_PUBLISHING}",
     ),
     _ingest: (
         "--landing --table --quarantine --checkpoint",
@@ -204,23 +263,26 @@ _COMMANDS: dict[Command, tuple[str, str]] = {
     ),
     _live: (
         "--landing --root",
-        "--coins --every --files-per-batch --hourly --window --threshold",
+        "--coins --every --files-per-batch --window --threshold",
     ),
-    _ingest_runs: ("--landing --table --run-log", ""),
+    _ingest_runs: ("--landing --table --run-log", "--since"),
     _view: ("--table --view", "--incremental --open --archive"),
-    _monitor: ("--table --topics", "--as-of --window --threshold --topic --kafka"),
+    _monitor: ("--table --topics", f"--as-of {_PUBLISHING}"),
+    _monitor_runs: ("--table --runs --topics", _PUBLISHING),
+    _alerts: ("--topics", "--since --topic"),
     _backfill: ("--table --history", "--days --window --threshold"),
     _stream: (
         "--feed --output --checkpoint",
-        "job --every --files-per-batch --hourly --window --threshold --topic --kafka",
+        f"job --every --files-per-batch {_PUBLISHING}",
     ),
     _append: ("--increment --table", ""),
-    _upsert: ("--increment --table", ""),
-    _migrate: ("--url --source --table", ""),
-    _export: ("--table --url --target", ""),
+    _upsert: ("--increment --table", "--daily"),
+    _migrate: ("--url --source --table", "--credentials --archive"),
+    _mirror: ("--table --view --url --tick-target --view-target", "--credentials"),
+    _export: ("--table --url --target", "--credentials --replace"),
     _layout: ("--table --store", "--period"),
     _archive: ("--table --archive", "--keep-days --today"),
-    _compact: ("--table", ""),
+    _compact: ("--table", "--fold"),
     _unused: ("--table", ""),
     _query: ("--data", "name --output"),
     _queries: ("", ""),
