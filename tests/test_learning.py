@@ -10,6 +10,7 @@ from tests.building import NOON, minute, tick, ticks
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tickloom.functions.clock import instant
 from tickloom.learning import anomalies, clusters, forecasts, outliers, trust
+from tickloom.operators.changes import Rule
 from tickloom.plans import models
 from tickloom.schema import SERIES
 from tickloom.sources.dataset import load
@@ -168,3 +169,30 @@ def test_a_lagging_market_is_forecast_from_its_leader_and_never_from_the_future(
 def test_zero_negative_and_missing_values_still_give_figures(spark, awkward_dir, query, figure):
     figures = query(spark, awkward_dir).select(figure).toPandas()[figure]
     assert len(figures) and np.isfinite(figures).all()
+
+
+def test_clusters_that_do_not_settle_are_not_returned(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_SEEDS", range(1))
+    monkeypatch.setattr(clusters, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.cluster_series(spark, sample_dir)
+
+
+def test_ordinary_moves_are_warned_of_where_a_leader_foretells_them(spark):
+    prices = np.exp(np.random.default_rng(0).choice([-0.035, 0, 0, 0.035], 401).cumsum())
+    rows = [tick(minute(5 * n), f"{prices[n + 1]:.8f}") for n in range(400)]
+    rows += [tick(minute(5 * n), f"{prices[n]:.8f}", market_name="Lagging") for n in range(400)]
+    rule = Rule(threshold=1)
+    forecast = forecasts.forecast_price(ticks(*rows), minute(1200), rule)
+    record = forecasts.warning_record(forecast.where("market_name = 'Lagging'"), rule)
+    (ordinary,) = rows_of(record.where("kind = 'ordinary_move'"))
+    assert ordinary["n_small_moves"] == ordinary["n_moves"] > 20
+    assert ordinary["precision"] > 0.9 and ordinary["recall"] > 0.9
+
+
+def test_warnings_during_spikes_are_marked_and_counted_apart(spark, sample_dir):
+    forecast = models.forecast_next_window_price(spark, sample_dir)
+    record = {row["kind"]: row for row in rows_of(forecasts.warning_record(forecast))}
+    kinds = values_of(forecast.where("warning"), "warning_kind")
+    assert all(row["n_warnings"] == kinds.count(kind) for kind, row in record.items())
+    assert record["spike_reversal"]["precision"] > 0.5 < record["spike_reversal"]["recall"]

@@ -12,6 +12,7 @@ from tickloom.workspace import cut_lineage
 TRAITS = ("log_spread", "log_volume", "stale_share")
 
 _SEEDS = range(10)
+_MAX_ITERATIONS = 1000
 
 
 def series_traits(ticks: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def series_traits(ticks: DataFrame) -> DataFrame:
 def cluster_by_traits(ticks: DataFrame, groups: int = 4) -> DataFrame:
     """``series_traits`` plus a ``cluster`` from k-means on the standardized traits.
 
-    K-means runs until no series changes sides. It starts anew if a cluster ends up empty.
+    K-means runs until no series changes sides. It starts anew if a cluster ends up empty or it
+    does not settle, and raises if no start succeeds.
     """
     traits = cut_lineage(series_traits(ticks))
     distinct, *moments = traits.selectExpr(
@@ -55,7 +57,9 @@ def cluster_by_traits(ticks: DataFrame, groups: int = 4) -> DataFrame:
     points = with_features(traits.select("*", *named(**scaled)), scaled)
     wanted = min(groups, distinct)
     for seed in _SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, tol=0, maxIter=300).fit(points)
-        if sum(map(bool, model.summary.clusterSizes)) == wanted:
-            break
-    return model.transform(points).selectExpr(*traits.columns, "prediction AS cluster")
+        search = KMeans(k=wanted, seed=seed, initSteps=2 + seed, tol=1e-12, maxIter=_MAX_ITERATIONS)
+        model = search.fit(points)
+        filled = sum(map(bool, model.summary.clusterSizes))
+        if filled == wanted and model.summary.numIter < _MAX_ITERATIONS:
+            return model.transform(points).selectExpr(*traits.columns, "prediction AS cluster")
+    raise RuntimeError(f"k-means did not settle on {wanted} clusters in {len(_SEEDS)} starts")

@@ -58,8 +58,11 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
     """At each mark from ``train_until`` on, forecast every series' mean price in the next window.
 
     One ridge regression, shared by all series, is fitted to the windows that end by
-    ``train_until``. ``warning`` tells that the forecast move would meet the rule, and
-    ``actual_price`` is what came, null if the next window stayed empty.
+    ``train_until``. ``actual_price`` is what came, null if the next window stayed empty.
+
+    ``warning`` tells that the forecast move would meet the rule. A price that is ``in_spike`` is
+    easily foreseen to return, so such a warning has the ``warning_kind`` ``spike_reversal`` and any
+    other ``ordinary_move``.
     """
     windows = cut_lineage(_price_features(ticks, rule.window))
     examples = windows.where(f"as_of < {instant(train_until)} AND label IS NOT NULL")
@@ -68,6 +71,7 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
         ridge = LinearRegression(solver="normal", regParam=1e-4)
         model = ridge.fit(with_features(examples, PRICE_FEATURES))
         prediction = linear_score(model, PRICE_FEATURES)
+    warning = f"abs(100 * expm1(prediction)) >= {percent(rule.threshold)}"
     later = windows.where(f"as_of >= {instant(train_until)}")
     return later.selectExpr("*", f"{prediction} AS prediction").selectExpr(
         *SERIES,
@@ -75,11 +79,43 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
         "mean_price",
         "mean_price * exp(prediction) AS forecast_price",
         "100 * expm1(prediction) AS forecast_change",
-        f"abs(100 * expm1(prediction)) >= {percent(rule.threshold)} AS warning",
+        f"{warning} AS warning",
+        f"if({warning}, if(spike = 0, 'ordinary_move', 'spike_reversal'), NULL) AS warning_kind",
+        "spike != 0 AS in_spike",
         "actual_price",
     )
 
 
+def warning_record(forecast: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """How well the warnings of ``forecast_price`` did, during spikes and at ordinary times.
+
+    A hit is a warning that is followed by a move that meets the rule in the forecast direction.
+    Moves and hits are also counted for small moves alone, those below the size of a spike.
+    """
+    move = "100 * (actual_price / mean_price - 1)"
+    moved, small = f"abs({move}) >= {percent(rule.threshold)}", f"abs({move}) < {100 * _SPIKE}"
+    hit = f"warning AND {moved} AND sign({move}) = sign(forecast_change)"
+    return (
+        forecast.where("actual_price IS NOT NULL")
+        .groupBy(*named(kind="if(in_spike, 'spike_reversal', 'ordinary_move')"))
+        .agg(
+            *named(
+                n_windows="count(*)",
+                n_warnings="count_if(warning)",
+                n_moves=f"count_if({moved})",
+                n_hits=f"count_if({hit})",
+                n_small_moves=f"count_if({moved} AND {small})",
+                n_small_hits=f"count_if({hit} AND {small})",
+            )
+        )
+        .selectExpr(
+            "*",
+            "try_divide(n_hits, n_warnings) AS precision",
+            "try_divide(n_hits, n_moves) AS recall",
+        )
+    )
+
+
 def _price_features(ticks: DataFrame, window: timedelta) -> DataFrame:
     """What is known of a series at each mark, in log prices, and its next move as ``label``.
 

@@ -85,6 +85,11 @@ def forecast_next_window_price(
     return forecasts.forecast_price(load(spark, data_dir, "ticks"), split)
 
 
+def forecast_warning_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the price forecast's warnings, during spikes and otherwise."""
+    return forecasts.warning_record(forecast_next_window_price(spark, data_dir))
+
+
 def cluster_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series in four groups by spread, dollar volume and staleness."""
     return clusters.cluster_by_traits(load(spark, data_dir, "ticks"))
