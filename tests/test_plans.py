@@ -1,8 +1,13 @@
 """Each ready-made query returns what its plain SQL statement returns."""
 
+from random import Random
+
 import pytest
 
+from tests.awkward import write_tables
+from tests.building import minute, tick
 from tests.comparing import assert_same_rows, run_sql
+from tickloom.operators import listings
 from tickloom.plans import (
     bars,
     feeds,
@@ -92,6 +97,8 @@ STATEMENTS = {
     models.learn_alert_thresholds: models.LEARNED_THRESHOLDS_SQL,
     models.forecast_daily_volume: models.VOLUME_FORECASTS_SQL,
     monitoring.monitor_publish: monitoring.PUBLISHED_FIELDS_SQL,
+    monitoring.scheduled_alert_log: monitoring.SCHEDULED_ALERTS_SQL,
+    ingest.listing_changes: ingest.LISTING_CHANGES_SQL,
 }
 JSON_TEXTS = ("payload", "message_value")
 
@@ -101,3 +108,31 @@ def test_query_matches_its_statement(spark, awkward_dir, query):
     expected = run_sql(STATEMENTS[query], awkward_dir)
     assert expected
     assert_same_rows(query(spark, awkward_dir).drop(*JSON_TEXTS), expected)
+
+
+def test_round_trips_match_their_statement(spark, tmp_path):
+    random = Random(0)
+    rows = [
+        tick(
+            minute(random.randrange(20)),
+            random.randrange(9),
+            id=number,
+            base=random.choice("ABCDEFGé"),
+            target=random.choice("AAABCDEFé"),
+            market_identifier=random.choice(["one", "two", None]),
+            bid_ask_spread_percentage=random.choice([None, -1, "0.25", 2, 3]),
+            is_stale=random.choice([None, False, False, True]),
+        )
+        for number in range(500)
+    ]
+    data_dir = write_tables(tmp_path, ticks=rows)
+    expected = run_sql(markets.ROUND_TRIPS_SQL, data_dir)
+    assert len(expected) > 50
+    assert_same_rows(markets.triangular_arbitrage(spark, data_dir), expected)
+
+
+def test_listings_change_alike_in_the_smallest_blocks(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(listings, "POLLS_PER_BLOCK", 2)
+    expected = run_sql(ingest.LISTING_CHANGES_SQL, sample_dir)
+    assert {row["change_type"] for row in expected} == {"new", "dropped", "returned"}
+    assert_same_rows(ingest.listing_changes(spark, sample_dir), expected)

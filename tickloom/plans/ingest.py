@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.deployment import Deployment, daily_report, run_jobs
 from tickloom.jobs import ingest
 from tickloom.jobs.views import read_view
-from tickloom.operators import api_reports, batches, tickers
+from tickloom.operators import api_reports, batches, listings, tickers
 from tickloom.operators.profiles import response_yield
 from tickloom.operators.snapshots import greatest_id
 from tickloom.plans.bars import DAILY_BARS_SQL
 from tickloom.plans.monitoring import CHANGES_AT_MARKS_SQL
-from tickloom.schema import FLAG, TEXT, TICKER_FIELDS, TIME, TickerField
+from tickloom.schema import FLAG, NESTED_OBJECTS, TEXT, TICKER_FIELDS, TIME, TickerField
 from tickloom.sources.dataset import load
 from tickloom.sources.landing import land_responses, read_responses
 from tickloom.sources.table import Table
@@ -46,6 +46,8 @@ def _unfit(field: TickerField) -> str:
     kind = f"json_type(ticker, '$.{field.path}')"
     if field.type == FLAG:
         return f"{kind} NOT IN ('BOOLEAN', 'NULL')"
+    if field.type == TEXT:
+        return f"{kind} NOT IN ('VARCHAR', 'NULL')"
     return f"{kind} IN ('OBJECT', 'ARRAY') OR {kind} != 'NULL' AND {field.column} IS NULL"
 
 
@@ -65,13 +67,15 @@ SELECT run_id, response_id, coin_id AS asked, fetched_at, unnest(tickers) AS tic
 FROM ({OPENED_RESPONSES_SQL})
 """
 _LIMITED_TEXTS = [f.column for f in TICKER_FIELDS if f.type == TEXT and f.column != "trade_url"]
+_NO_OBJECT = [f"json_type(ticker, '$.{name}') NOT IN ('OBJECT', 'NULL')" for name in NESTED_OBJECTS]
 CHECKED_TICKERS_SQL = f"""
 SELECT *, CASE WHEN base IS NULL OR target IS NULL THEN 'missing_pair'
                WHEN timestamp IS NULL OR last_traded_at IS NULL OR last_fetch_at IS NULL
                    THEN 'bad_time'
                WHEN {" OR ".join(f"length({name}) > 500" for name in _LIMITED_TEXTS)}
                    THEN 'too_long'
-               WHEN {" OR ".join(map(_unfit, TICKER_FIELDS))} THEN 'bad_value' END AS reason
+               WHEN {" OR ".join([*map(_unfit, TICKER_FIELDS), *_NO_OBJECT])}
+                   THEN 'bad_value' END AS reason
 FROM (SELECT *, {", ".join(f"{_stored(f)} AS {f.column}" for f in TICKER_FIELDS)}
       FROM ({ELEMENTS_SQL}))
 """
@@ -296,3 +300,31 @@ SELECT path, CASE WHEN type IS NULL THEN 'absent' WHEN type = 'VARCHAR' THEN 'st
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM (SELECT *, json_type(ticker, '$.' || path) AS type FROM paths) GROUP BY ALL
 """
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that were listed, delisted and listed again, as opposed to missed by a poll."""
+    return listings.listing_changes(load(spark, data_dir, "api_responses"))
+
+
+LISTING_CHANGES_SQL = f"""
+WITH held AS MATERIALIZED (
+    SELECT DISTINCT response_id, asked AS coin_id, fetched_at, ticker ->> '$.base' AS base,
+           ticker ->> '$.target' AS target, ticker ->> '$.market.identifier' AS market_identifier,
+           fetched_at AS seen
+    FROM ({ELEMENTS_SQL})
+    WHERE json_type(ticker, '$.base') = 'VARCHAR' AND json_type(ticker, '$.target') = 'VARCHAR'
+        AND json_type(ticker, '$.market.identifier') = 'VARCHAR'
+)
+SELECT response_id, coin_id, fetched_at, base, target, market_identifier,
+       CASE WHEN seen IS NULL THEN 'dropped' WHEN max(seen) OVER earlier IS NULL THEN 'new'
+            ELSE 'returned' END AS change_type,
+       max(seen) OVER earlier AS last_seen_at
+FROM (SELECT DISTINCT response_id, coin_id, fetched_at FROM held)
+JOIN (SELECT DISTINCT coin_id, base, target, market_identifier FROM held) USING (coin_id)
+LEFT JOIN held USING (response_id, coin_id, fetched_at, base, target, market_identifier)
+WINDOW polls AS (
+    PARTITION BY coin_id, base, target, market_identifier ORDER BY fetched_at, response_id
+), earlier AS (polls ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY (seen IS NULL) != (lag(seen) OVER polls IS NULL)
+"""

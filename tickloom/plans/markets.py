@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import conversion, markets
+from tickloom.operators import arbitrage, conversion, markets
 from tickloom.sources.dataset import load
 
 _LATEST = "ORDER BY timestamp DESC, id DESC"
@@ -174,3 +174,29 @@ FROM rated
 def usd_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's dollar price per day, through its shortest chains of traded pairs."""
     return conversion.prices_through_pairs(load(spark, data_dir, "ticks"))
+
+
+def triangular_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a market's prices agree: the yield of each round trip through three of its pairs."""
+    return arbitrage.round_trips(load(spark, data_dir, "ticks"))
+
+
+ROUND_TRIPS_SQL = f"""
+WITH quotes AS (
+    SELECT market_identifier, time_bucket(INTERVAL 5 MINUTE, timestamp) AS window_start,
+           least(base, target) AS low, greatest(base, target) AS high,
+           if(base < target, last_price::DOUBLE, 1 / last_price::DOUBLE) AS rate,
+           bid_ask_spread_percentage AS spread
+    FROM ticks
+    WHERE last_price > 0 AND base != target AND is_anomaly IS NOT TRUE AND is_stale IS NOT TRUE
+    QUALIFY row_number()
+        OVER (PARTITION BY market_identifier, window_start, low, high {_LATEST}) = 1
+)
+SELECT market_identifier, window_start,
+       ab.low AS symbol_a, ab.high AS symbol_b, bc.high AS symbol_c,
+       ab.rate * bc.rate / ac.rate AS round_trip, ab.spread + bc.spread + ac.spread AS total_spread
+FROM quotes ab
+JOIN quotes bc USING (market_identifier, window_start)
+JOIN quotes ac USING (market_identifier, window_start)
+WHERE bc.low = ab.high AND ac.low = ab.low AND ac.high = bc.high
+"""
