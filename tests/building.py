@@ -1,7 +1,7 @@
 """Builders of small inputs. All coins, markets and prices are made up for the tests."""
 
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
@@ -22,6 +22,21 @@ def minute(offset: float, day: int = 0) -> datetime:
     return NOON + timedelta(days=day, minutes=offset)
 
 
+def day(offset: int = 0) -> date:
+    """A date some days after that of ``NOON``."""
+    return minute(0, offset).date()
+
+
+def closes(*prices, **fields) -> list[dict]:
+    """One tick a day, from ``NOON`` on."""
+    return [tick(minute(0, offset), price, **fields) for offset, price in enumerate(prices)]
+
+
+def windows(*prices, **fields) -> list[dict]:
+    """One tick per five-minute window, from ``NOON`` on."""
+    return [tick(minute(5 * offset), price, **fields) for offset, price in enumerate(prices)]
+
+
 def tick(timestamp: datetime | None, price=100, volume=10, **fields) -> dict:
     row = {"base": "AAA", "target": "USD", "market_name": "Alpha", "market_identifier": "alpha"}
     row |= {"timestamp": timestamp, "last_price": price, "volume": volume, **fields}

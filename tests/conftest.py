@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_tables
 from tickloom.session import local_session
 
 
@@ -37,3 +37,14 @@ def awkward_dir(spark, tmp_path_factory):
 def at(tmp_path):
     """Names a location in the test's own folder."""
     return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a ready-made query on some ticks, numbered in the order given, and on other tables."""
+
+    def run(query, *ticks: dict, **tables: list[dict]):
+        numbered = [{"id": number, **row} for number, row in enumerate(ticks, 1)]
+        return query(spark, write_tables(tmp_path_factory.mktemp("data"), ticks=numbered, **tables))
+
+    return run
