@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
-return rows of ``docs`` with their columns unchanged. The mix repeats some rows and leaves out others.
+return rows of ``docs`` with their columns unchanged. The mix also repeats some of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
