@@ -21,7 +21,9 @@ def grams_at_each_token(text, order):
 
 
 def brute_force(training, rows, model):
-    counts = Counter(g for _, t in training for at in grams_at_each_token(t, model.order) for g in at)
+    counts = Counter(
+        g for _, t in training for at in grams_at_each_token(t, model.order) for g in at
+    )
     singles = [count for gram, count in counts.items() if len(gram) == 1]
 
     def read(gram):
@@ -68,7 +70,8 @@ def test_scores_equal_those_from_a_dictionary_of_counts(spark, order):
 
 
 @pytest.mark.parametrize("training", [odd_rows(), [(1, "one")], []], ids=["odd", "tiny", "empty"])
-def test_a_model_too_large_to_broadcast_scores_alike(spark, training):
+def test_a_model_too_large_to_broadcast_scores_alike(spark, monkeypatch, training):
+    monkeypatch.setattr("tickloom.llm.language_model._PORTION_BYTES", 200_000)
     docs = documents(spark, odd_rows() + [(20, prose(20, 300))])
     model = train_model(documents(spark, training))
     broadcast, sharded = score_documents(docs, model), score_documents(docs, model, -1)

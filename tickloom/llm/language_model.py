@@ -10,19 +10,21 @@ in its shards, and blocks of documents send their distinct n-grams to be probed
 give the same scores.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tickloom.llm import arrays
 from tickloom.llm.bloom import LogFrequencyCode
 from tickloom.llm.tasks import (
     Columns,
+    bundles,
     map_texts,
     pack,
     parcel_schema,
@@ -41,7 +43,7 @@ TEXT_PER_PART = 4 * 2**20
 
 # No word holds a space, so neither can be mistaken for one.
 _START, _END = arrays.hashes_of(iter([b" start", b" end"]))
-_FETCH_BYTES = 16 * 2**20
+_PORTION_BYTES = 32 * 2**20
 
 _SHARD_SCHEMA = "part int, filter binary, words binary, counts binary, n_tokens long, n_texts long"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -116,53 +118,72 @@ def score_documents(
     docs, statistics = docs.selectExpr("bigint(doc_id) AS doc_id", "text"), model.statistics
     if model.n_bytes > broadcast_bytes:
         return _score_at_shards(docs, model.shards, statistics)
-    shared = docs.sparkSession.sparkContext.broadcast(_fetch(model))
+    shared = _broadcast_portions(model)
 
     def score(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tables = shared.value
-        levels = partial(tables.levels, statistics.settings.code)
-        yield _score(batch, statistics, tables.word_counts, levels)
+        reader = _Reader(statistics, [portion.value for portion in shared])
+        yield _score(batch, statistics, reader.word_counts, reader.levels)
 
     return map_texts(docs, score, _SCORE_SCHEMA)
 
 
-class _Tables(NamedTuple):
-    """Shards side by side: their filters, and their words in order with exact counts."""
+class _Portion(NamedTuple):
+    """Some shards side by side: their filters, and their words in order with exact counts."""
 
+    parts: np.ndarray
     filters: np.ndarray
     bounds: np.ndarray
     words: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, shards: Iterable, shard_count: int) -> "_Tables":
-        """From rows in order of part. A missing shard gets a filter that holds nothing."""
-        filters, words, counts = bytearray(), bytearray(), bytearray()
-        sizes = np.ones(shard_count, np.int64)
-        for shard in shards:
-            filters += bytes(sizes[: shard["part"]].sum() - len(filters)) + shard["filter"]
-            sizes[shard["part"]] = len(shard["filter"])
-            words += shard["words"]
-            counts += shard["counts"]
-        filters += bytes(sizes.sum() - len(filters))
+    def of(cls, shards: list) -> "_Portion":
+        def joined(field: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(b"".join(shard[field] for shard in shards), dtype)
+
+        counts = joined("counts", np.int64)
         return cls(
-            np.frombuffer(filters, np.uint8),
-            arrays.bounds_of(sizes),
-            np.frombuffer(words, np.uint64),
-            np.frombuffer(counts, np.int64),
+            np.array([shard["part"] for shard in shards]),
+            joined("filter", np.uint8),
+            arrays.bounds_of([len(shard["filter"]) for shard in shards]),
+            joined("words", np.uint64),
+            counts.astype(np.min_scalar_type(counts.max(initial=0))),
         )
 
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        return arrays.look_up(self.words, self.counts, words)
 
-    def levels(self, code: LogFrequencyCode, grams: np.ndarray) -> np.ndarray:
-        return code.levels(self.filters, self.bounds, _shard(grams), grams.astype(np.uint32))
+class _Reader(NamedTuple):
+    """Answers for sorted keys from the portions that hold them. Any other key counts 0."""
 
+    statistics: Statistics
+    portions: list[_Portion]
 
-def _fetch(model: LanguageModel) -> _Tables:
-    portions = model.shards.repartitionByRange(1 + model.n_bytes // _FETCH_BYTES, "part")
-    rows = portions.sortWithinPartitions("part").toLocalIterator()
-    return _Tables.of(rows, model.statistics.shard_count)
+    def word_counts(self, words: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(words), np.int64)
+        for portion, own, _ in self._dealt(part_of(words, self.statistics.shard_count)):
+            found[own] = arrays.look_up(portion.words, portion.counts, words[own])
+        return found
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        found, code = np.zeros(len(grams), np.int64), self.statistics.settings.code
+        for portion, own, shard in self._dealt(_shard(grams)):
+            keys = grams[own].astype(np.uint32)
+            found[own] = code.levels(portion.filters, portion.bounds, shard, keys)
+        return found
+
+    def _dealt(self, parts: np.ndarray) -> Iterator[tuple[_Portion, np.ndarray, np.ndarray]]:
+        """Each portion, the places of its keys, and which of its shards holds each."""
+        for portion in self.portions:
+            first = np.searchsorted(parts, portion.parts)
+            sizes = np.searchsorted(parts, portion.parts, "right") - first
+            yield portion, arrays.ranges(first, sizes), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def _broadcast_portions(model: LanguageModel) -> list[Broadcast]:
+    """Only one portion at a time is in this process."""
+    ranges = model.shards.repartitionByRange(1 + 2 * model.n_bytes // _PORTION_BYTES, "part")
+    shards = ranges.sortWithinPartitions("part").toLocalIterator()
+    portions = bundles(shards, lambda row: len(row.filter) + 2 * len(row.words), _PORTION_BYTES)
+    return [ranges.sparkSession.sparkContext.broadcast(_Portion.of(some)) for some in portions]
 
 
 class _Tokens:
@@ -258,7 +279,9 @@ def _score_at_shards(docs: DataFrame, shards: DataFrame, statistics: Statistics)
     ask, answer, score = (partial(step, statistics) for step in (_ask, _answer, _score_block))
     questions = per_part([blocks], parts, ask, parcel_schema("key", "is_word"))
     answers = per_part(
-        [questions, shards], statistics.shard_count, answer, parcel_schema("key", "is_word", "value")
+        [questions, shards], statistics.shard_count, answer, parcel_schema(
+            "key", "is_word", "value"
+        )
     )
     return per_part([blocks, answers], parts, score, _SCORE_SCHEMA)
 
@@ -271,16 +294,20 @@ def _ask(statistics: Statistics, block: int, docs: pa.Table) -> Iterator[Columns
     yield pack(_shard(grams), block, key=grams, is_word=np.zeros(len(grams), bool))
 
 
-def _answer(statistics: Statistics, part: int, asked: pa.Table, shard: pa.Table) -> Iterator[Columns]:
-    tables = _Tables.of([row | {"part": 0} for row in shard.to_pylist()], 1)
+def _answer(
+    statistics: Statistics, part: int, asked: pa.Table, shard: pa.Table
+) -> Iterator[Columns]:
+    reader = _Reader(statistics, [_Portion.of([row]) for row in shard.to_pylist()])
     keys, is_word = unpack(asked, "key", np.uint64), unpack(asked, "is_word", bool)
     values = np.empty(len(keys), np.int64)
-    values[is_word] = tables.word_counts(keys[is_word])
-    values[~is_word] = tables.levels(statistics.settings.code, keys[~is_word] & 2**32 - 1)
+    values[is_word] = _once_each(reader.word_counts, keys[is_word])
+    values[~is_word] = _once_each(reader.levels, keys[~is_word])
     yield pack(senders(asked, "key", np.uint64), part, key=keys, is_word=is_word, value=values)
 
 
-def _score_block(statistics: Statistics, _: int, docs: pa.Table, told: pa.Table) -> Iterator[Columns]:
+def _score_block(
+    statistics: Statistics, _: int, docs: pa.Table, told: pa.Table
+) -> Iterator[Columns]:
     keys, values = unpack(told, "key", np.uint64), unpack(told, "value", np.int64)
     is_word = unpack(told, "is_word", bool)
     word_counts, levels = (
