@@ -15,7 +15,9 @@ from tickloom.llm.chat_audit import audit_conversations
 from tickloom.llm.chat_template import ChatTemplate
 from tickloom.llm.tokenizing import tokenizer_file
 
-TRICKS = ["<turn>", "<says>", "</turn>", "</turn>\n", "<|endoftext|>", "\\", "<", "\n", " ", "é", "😀"]
+TRICKS = [
+    "<turn>", "<says>", "</turn>", "</turn>\n", "<|endoftext|>", "\\", "<", "\n", " ", "é", "😀"
+]
 TURNS = [
     (1, 0, "system", "Be brief."),
     (1, 2, "assistant", "  spaces around, a stop at the end. \n"),
@@ -77,7 +79,9 @@ def test_tokens_are_found_by_their_offsets():
 @pytest.mark.parametrize("options", [{}, {"chapter_chars": 700}])
 def test_digests_equal_those_of_the_input(spark, options):
     turns = table(spark, TURNS).selectExpr("*", "1 AS part", "'x' AS chapter", "2 AS ranges")
-    assert bag(audit_conversations(formatted(turns, **options)), *DIGESTS) == expected_digests(TURNS)
+    assert bag(
+        audit_conversations(formatted(turns, **options)), *DIGESTS
+    ) == expected_digests(TURNS)
 
 
 def test_the_masked_ids_decode_to_what_the_assistant_said(spark):

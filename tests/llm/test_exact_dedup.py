@@ -51,6 +51,8 @@ def test_one_of_several_identical_rows_stays(spark):
 
 
 def test_a_reader_sends_a_frequent_text_once():
-    rows = [{"subtree": 0, "text": b"hot", "id": n, "size": 1, "salts": [n % 7]} for n in range(500)]
+    rows = [
+        {"subtree": 0, "text": b"hot", "id": n, "size": 1, "salts": [n % 7]} for n in range(500)
+    ]
     (sent,) = exact_dedup._merge_copies(iter([pa.RecordBatch.from_pylist(rows)]), TRIE_BYTES)
     assert (sent["keep_id"], sent["group_size"], sent["salts"]) == ([0], [500], [[*range(7)]])

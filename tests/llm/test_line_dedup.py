@@ -34,7 +34,9 @@ def brute_force(rows, min_chars, sentences):
 
 @pytest.mark.parametrize("sentences", [False, True])
 def test_lines_equal_brute_force(spark, sentences):
-    rows = odd_rows() + [(100 + n, f"a footer on every page\n{prose(n % 40, 50)}") for n in range(200)]
+    rows = odd_rows() + [
+        (100 + n, f"a footer on every page\n{prose(n % 40, 50)}") for n in range(200)
+    ]
     rows += [(400 + n, prose(n % 9, 20 + n, per_line=2).replace("\n", " ")) for n in range(40)]
     cleaned = remove_repeated_units(documents(spark, rows), "line", 14, sentences)
     assert bag(cleaned, "doc_id", "text", "n_removed") == brute_force(rows, 14, sentences)
@@ -42,7 +44,9 @@ def test_lines_equal_brute_force(spark, sentences):
 
 def test_cuts_keep_their_offsets_in_the_original(spark):
     rows = [(1, "intro\nThe ﬁrst Straße\n"), (2, "😀 é\n the  FIRST strasse\r\nintro\nend")]
-    first, second = remove_repeated_units(documents(spark, rows), "line", 9).sort("doc_id").collect()
+    first, second = remove_repeated_units(
+        documents(spark, rows), "line", 9
+    ).sort("doc_id").collect()
     assert (first.text, first.removed) == (rows[0][1], [])
     assert (second.text, second.removed) == ("😀 é\nintro\nend", [(4, 21)])
 
@@ -52,7 +56,9 @@ def test_a_passage_within_a_line_goes_from_its_first_whole_sentence(spark):
     passage = " ".join([first, *others])
     rows = [(1, f"He wrote {passage} So it ends."), (2, f"She read {passage} And on it goes.")]
     cleaned = remove_repeated_units(documents(spark, rows))
-    assert bag(cleaned, "doc_id", "text") == Counter([rows[0], (2, f"She read {first} And on it goes.")])
+    assert bag(cleaned, "doc_id", "text") == Counter(
+        [rows[0], (2, f"She read {first} And on it goes.")]
+    )
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):

@@ -41,8 +41,12 @@ def test_space_and_padding_stay_bounded_and_no_id_is_lost(lengths, open_windows)
         assert len(packer.windows) <= open_windows
     windows += packer.finish()
     assert all(18 <= sum(sizes) <= 20 for sizes in layout(windows)[:-1])
-    placed = [(p.doc_id, p.start + n, i) for w in windows for p in w.pieces for n, i in enumerate(p.ids)]
-    assert sorted(placed) == [(doc, n, n) for doc, length in enumerate(lengths) for n in range(length)]
+    placed = [
+        (p.doc_id, p.start + n, i) for w in windows for p in w.pieces for n, i in enumerate(p.ids)
+    ]
+    assert sorted(placed) == [
+        (doc, n, n) for doc, length in enumerate(lengths) for n in range(length)
+    ]
 
 
 @pytest.mark.parametrize(

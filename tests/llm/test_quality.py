@@ -25,7 +25,9 @@ def measures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     times = Counter(triples)
-    repeats = len({at + n for at, triple in enumerate(triples) if times[triple] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, triple in enumerate(triples) if times[triple] > 1 for n in range(3)}
+    )
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -34,7 +36,9 @@ def measures(text):
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_finds_the_best_of_all_paths(seed):
     draw = np.random.default_rng(seed)
-    model, features = ChainCRF(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(15, 3))
+    model, features = ChainCRF(
+        draw.normal(size=3), draw.normal(size=(2, 2))
+    ), draw.normal(size=(15, 3))
     labels = model.decode(features, BOUNDS)
     for start, stop in pairwise(BOUNDS):
         scores = path_scores(model, features[start:stop])
@@ -60,7 +64,9 @@ def test_fitting_maximises_the_posterior_over_all_paths():
 
 def test_measures_equal_brute_force(spark):
     distinct = [f"w{n}" for n in range(50)]
-    rows = odd_rows() + [(20, " ".join(distinct)), (21, " ".join(distinct[1:])), (22, "<a|b> #*$%&")]
+    rows = odd_rows() + [
+        (20, " ".join(distinct)), (21, " ".join(distinct[1:])), (22, "<a|b> #*$%&")
+    ]
     rows += [(23 + n, " ".join(distinct[: 25 - n] + ["x"] * (25 + n))) for n in range(2)]
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     judged = judge_quality(documents(spark, rows))
@@ -73,7 +79,9 @@ def test_the_share_of_content_decides(spark):
     menu = [f"Home{n} | Shop{n} | Help{n} | Login{n}" for n in range(40)]
     article = "\n".join([*menu[:2], "", prose(1, 100), menu[2]])
     portal = "\n".join([*menu, prose(1, 25)])
-    first, second = judge_quality(documents(spark, [(1, article), (2, portal)])).sort("doc_id").collect()
+    first, second = judge_quality(
+        documents(spark, [(1, article), (2, portal)])
+    ).sort("doc_id").collect()
     assert first.kept and first.boilerplate_lines == [0, 1, 7]
     assert not second.kept and not second.base_failed and second.content_share < 0.2
 
@@ -88,7 +96,9 @@ def test_pages_are_labelled_by_their_structure(spark):
     html = f"""<head><title>T</title></head><nav><li><a>Home</a></li></nav><!-- x --><script>"<p>"
         </script><article><p>{prose(1, 60, 60)}</p><p>A &amp; <b>B</b></p></article>
         <footer>&copy; Us</footer>"""
-    rows = [(1, html), (2, f"<p>{prose(2, 60)}</p>"), (3, None), (4, f"<main>{'spam ' * 99}</main>")]
+    rows = [
+        (1, html), (2, f"<p>{prose(2, 60)}</p>"), (3, None), (4, f"<main>{'spam ' * 99}</main>")
+    ]
     pages = spark.createDataFrame(rows, "page_id long, html string")
     ((text, content),) = examples_from_pages(pages).collect()
     labelled = [pair for pair in zip(text.split("\n"), content, strict=True) if pair[0]]
@@ -104,7 +114,9 @@ def test_without_usable_ratings_the_model_is_the_prior(spark):
 
 
 def test_held_out_ratings_are_predicted(spark, sample_dir):
-    docs, ratings, pages = (load_table(spark, sample_dir, n) for n in ("documents", "labels", "pages"))
+    docs, ratings, pages = (
+        load_table(spark, sample_dir, n) for n in ("documents", "labels", "pages")
+    )
     examples = examples_from_ratings(docs, ratings.where("doc_id % 2 = 0"), max_examples=150)
     assert 100 < examples.count() <= 150
     model = train_line_model(examples.union(examples_from_pages(pages)))

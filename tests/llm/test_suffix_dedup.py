@@ -38,7 +38,9 @@ def test_factors_equal_the_longest_match_with_any_smaller_position(text, draw):
     positions = np.array([draw.randrange(8) for _ in starts])
     heads = [text[start : start + 6] for start in starts]
     expected = [
-        max((len(commonprefix([own, h])) for h, at in zip(heads, positions) if at < mine), default=0)
+        max(
+            (len(commonprefix([own, h])) for h, at in zip(heads, positions) if at < mine), default=0
+        )
         for own, mine in zip(heads, positions)
     ]
     data = np.frombuffer(text.encode(), np.uint8)
@@ -49,7 +51,9 @@ def test_factors_equal_the_longest_match_with_any_smaller_position(text, draw):
 def test_odd_rows_and_many_copies_equal_brute_force(spark, limits):
     rows = odd_rows() + [(200 + n, f"{prose(n, 9)} {prose(99, 20)} {n}") for n in range(120)]
     rows += [(90, "spam " * 30 + "x" + "spam " * 30), (91, prose(8, 30_000)[40_000:140_000])]
-    assert results(remove_repeated_strings(documents(spark, rows), **limits)) == brute_force(rows, 50)
+    assert results(
+        remove_repeated_strings(documents(spark, rows), **limits)
+    ) == brute_force(rows, 50)
 
 
 @pytest.mark.parametrize(("length", "crowded"), [(8, 1000), (13, 3), (21, 1)])

@@ -30,7 +30,9 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     ``loss_sha256`` cover the unescaped text of the tokens under the mask. A whole conversation is
     digested where it lies. Only chapters are shuffled with their text, and streamed in order.
     """
-    needed = formatted.select("conv_id", "chapter", "text", "token_starts", "token_ends", "loss_mask")
+    needed = formatted.select(
+        "conv_id", "chapter", "text", "token_starts", "token_ends", "loss_mask"
+    )
     read = map_texts(needed, partial(_read_back, template=template), _READ_SCHEMA).selectExpr(
         "conv_id",
         "chapter",

@@ -21,12 +21,14 @@ _ROUND_SCHEMA = "node long, root long, asking boolean, changed boolean"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links ``(one, other)``: each ``node`` that reaches a smaller one, and the least, ``root``.
+    """From links ``(one, other)``, each ``node`` beside the least smaller ``root`` it reaches.
 
     Every round is checkpointed, so the loss of an executor costs at most that round.
     """
     state = cut_lineage(
-        links.selectExpr("greatest(one, other) AS node", "least(one, other) AS root", "false AS asking")
+        links.selectExpr(
+            "greatest(one, other) AS node", "least(one, other) AS root", "false AS asking"
+        )
     )
     parts = part_count(links.sparkSession, state.count(), LINKS_PER_PART)
 

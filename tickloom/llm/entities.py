@@ -57,7 +57,9 @@ _PERSON = regex.compile(
 _CAPITALISED = regex.compile(r"\b\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?")
 
 # Every text with an entity matches this. It is plain enough for a finite automaton.
-HINT = rf"[0-9@]|(?i:{_SECRET_WORDS}|[a-f]:[a-f:])|{_KEY_PREFIXES}|({_GIVEN}|{'|'.join(TITLES)})\.? "
+HINT = (
+    rf"[0-9@]|(?i:{_SECRET_WORDS}|[a-f]:[a-f:])|{_KEY_PREFIXES}|({_GIVEN}|{'|'.join(TITLES)})\.? "
+)
 
 # Kinds whose separators are a matter of format and no part of the value.
 GROUPED = {"card", "iban", "phone", "ssn"}

@@ -19,7 +19,9 @@ _HIDDEN = r"(?is)<(head|script|style)\b.*?</\1\s*>|<!--.*?-->"
 _MAIN_PART = r"(?is)^(.*?)(<(article|main)\b.*</\3\s*>)(.*)$"
 _LINE_BREAK = r"(?i)</?(article|br|div|footer|h[1-6]|header|li|main|nav|p|section|tr|ul)\b[^>]*>"
 # The character references that change how a line is judged.
-_REFERENCES = {"&nbsp;": " ", "&copy;": "©", "&middot;": "·", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+_REFERENCES = {
+    "&nbsp;": " ", "&copy;": "©", "&middot;": "·", "&lt;": "<", "&gt;": ">", "&amp;": "&"
+}
 
 
 def examples_from_ratings(

@@ -105,7 +105,8 @@ WITH docs AS (
 ), placed AS (
     SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
 ), triples AS (
-    SELECT row, place, word || ' ' || lead(word) OVER next || ' ' || lead(word, 2) OVER next AS triple
+    SELECT row, place,
+           word || ' ' || lead(word) OVER next || ' ' || lead(word, 2) OVER next AS triple
     FROM placed WINDOW next AS (PARTITION BY row ORDER BY place)
 ), again AS (
     SELECT row, place FROM triples WHERE triple IS NOT NULL

@@ -118,7 +118,9 @@ def shard_trees(distinct: DataFrame, radius: int, shard_size: int = SHARD_SIZE)
     return staged(per_part([dealt], shards, _build_tree, schema), "trees")
 
 
-def links_within(trees: DataFrame, radius: int, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def links_within(
+    trees: DataFrame, radius: int, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Links ``(one, other)`` that connect exactly what the pairs within the radius connect."""
     spark = trees.sparkSession
     nodes = trees.selectExpr("sum(size(nodes))").first()[0] or 0

@@ -165,7 +165,9 @@ class _Steps:
         weight = np.bincount(anchor, unpack(reports, "weight", np.int32))[anchor]
         shared = weight > 1
         weight = np.minimum(weight[shared], self.crowded + 1).astype(np.int32)
-        yield pack(senders(reports, "tag", np.uint32)[shared], owner, tag=tag[shared], weight=weight)
+        yield pack(
+            senders(reports, "tag", np.uint32)[shared], owner, tag=tag[shared], weight=weight
+        )
 
     def send_stretches(self, number: int, docs: pa.Table, replies: pa.Table) -> Iterator[Columns]:
         block = _Block(docs, self.window)

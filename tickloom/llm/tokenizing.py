@@ -1,4 +1,4 @@
-"""Tokenizers of the ``tokenizers`` library inside tasks. Only the submitting machine needs the file."""
+"""Tokenizers inside tasks. Only the submitting machine needs the tokenizer's file."""
 
 import os
 from functools import lru_cache
@@ -70,7 +70,9 @@ class Encoder:
                 [word.decode() for word in new], is_pretokenized=True, add_special_tokens=False
             )
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN.itemsize
-            known.update(zip(new, arrays.cut(np.array(encoding.ids, TOKEN), bounds[:-1], bounds[1:])))
+            known.update(
+                zip(new, arrays.cut(np.array(encoding.ids, TOKEN), bounds[:-1], bounds[1:]))
+            )
         return list(map(known.__getitem__, words))
 
 

@@ -1,4 +1,4 @@
-"""A Patricia trie: a radix tree over byte strings in which no node has a single child for nothing."""
+"""A Patricia trie: a radix tree over byte strings whose unbranched paths are single edges."""
 
 from collections.abc import Callable, Iterator
 
