@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tickloom.functions.expressions import BEFORE, named, over
@@ -51,6 +52,8 @@ def remove_repeated_units(
     if unit not in UNITS or min_chars < 1:
         raise ValueError(f"unit must be one of {', '.join(UNITS)}, and min_chars at least 1")
     keyed = docs.selectExpr("bigint(doc_id) AS doc_id", TEXT_HASH, "text")
+    # In this order a batch meets its earliest units first, and a retry cuts the same batches.
+    keyed = keyed.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text_hash")
     units = map_texts(keyed, _Splitter(UNITS[unit], min_chars, sentences).of_batch, _UNIT_SCHEMA)
     group = ["digest", "if(digest IS NULL, xxhash64(doc_id, text_hash, start), 0)"]
     place = f"rank() {over(group, 'doc_id NULLS LAST, text_hash, start')}"
@@ -87,9 +90,8 @@ class _Splitter:
 
     def of_batch(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """The batch's units. One that repeats an earlier one of the batch has no digest."""
-        ranked = batch.sort_by([(name, "ascending") for name in DOCUMENT_KEY])
         units, seen = [], set()
-        for doc_id, text_hash, text in dict.fromkeys(rows_in([ranked])):
+        for doc_id, text_hash, text in dict.fromkeys(rows_in([batch])):
             for start, stop, wording in self._of_text(text or ""):
                 digest = xxh3_128_digest(wording.encode())
                 units.append((doc_id, text_hash, start, stop, None if digest in seen else digest))
