@@ -23,7 +23,7 @@ class LogFrequencyCode:
     """Levels grow by the factor ``base``. Each key and level takes ``bits_per_entry`` bits."""
 
     base: float = 2.0
-    bits_per_entry: int = 10
+    bits_per_entry: int = 8
 
     def __post_init__(self):
         if self.base < 1.2 or self.bits_per_entry < 2:
