@@ -89,10 +89,18 @@ def find_mentions(text: str) -> list[Mention]:
     return sorted(mentions)
 
 
+def luhn_sum(digits: str) -> int:
+    """A multiple of ten for a valid card number."""
+    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
+    return sum(number // 10 + number % 10 for number in weighted)
+
+
 def _pattern_mentions(text: str) -> Iterator[Mention]:
     for kind, detector in _DETECTORS.items():
         for found in detector.finditer(text):
-            yield Mention(found.start("value"), kind, found["value"])
+            mention = Mention(found.start("value"), kind, found["value"])
+            if kind != "card" or luhn_sum(mention.value) % 10 == 0:
+                yield mention
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import cache
 from itertools import count
 
-from tickloom.llm.entities import GIVEN_NAMES, GROUPED, NAME_POOLS
+from tickloom.llm.entities import GIVEN_NAMES, GROUPED, NAME_POOLS, luhn_sum
 
 # Vowels and consonants of the Latin, Cyrillic and Greek scripts, so that words stay pronounceable.
 _LETTER_SETS = (
@@ -63,7 +63,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             return ".".join(str(draws.choice(options)) for options in octets)
         case "card":
             body = value[0] + draws.like(value[1:-1])
-            return body + str((_luhn_sum(value) - _luhn_sum(body + "0")) % 10)
+            return body + str(-luhn_sum(body + "0") % 10)
         case "iban":
             country, account = value[:2], draws.like(value[4:])
             number = "".join(str(int(character, 36)) for character in f"{account}{country}00")
@@ -109,9 +109,3 @@ def _peers(character: str, letter_sets: Sequence[str]) -> str:
 
 def _sort(character: str) -> tuple[str, str]:
     return unicodedata.category(character), unicodedata.name(character, "").partition(" ")[0]
-
-
-def _luhn_sum(digits: str) -> int:
-    """A multiple of ten for a valid card number."""
-    weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
-    return sum(number // 10 + number % 10 for number in weighted)
