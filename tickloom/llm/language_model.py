@@ -42,7 +42,7 @@ BROADCAST_BYTES = 256 * 2**20
 TEXT_PER_PART = 4 * 2**20
 
 # No word holds a space, so neither can be mistaken for one.
-_START, _END = arrays.hashes_of(iter([b" start", b" end"]))
+_START, _END = arrays.hashes_of([b" start", b" end"])
 _PORTION_BYTES = 32 * 2**20
 
 _SHARD_SCHEMA = "part int, filter binary, words binary, counts binary, n_tokens long, n_texts long"
@@ -91,8 +91,8 @@ class LanguageModel:
 def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Learn from the ``text`` of every row; a repeated row counts again."""
     parts = part_count(docs.sparkSession, text_bytes(docs), TEXT_PER_PART)
-    count = partial(_count_batch, order=settings.order, parts=parts)
-    counts = map_texts(docs.select("text"), count, parcel_schema("key", "count"))
+    count = partial(_count, settings.order, parts, 0)
+    counts = map_texts(docs.select("text"), count, _parcel_schema("key", "count"))
     build = partial(_build_shard, code=settings.code)
     shards = staged(per_part([counts], parts, build, _SHARD_SCHEMA), "language-model")
     n_bytes, *totals = shards.selectExpr(
@@ -122,7 +122,8 @@ def score_documents(
 
     def score(batch: pa.RecordBatch) -> Iterator[Columns]:
         reader = _Reader(statistics, [portion.value for portion in shared])
-        yield _score(batch, statistics, reader.word_counts, reader.levels)
+        tokens = _Tokens(batch["text"])
+        yield _score(batch["doc_id"], tokens, statistics, reader.word_counts, reader.levels)
 
     return map_texts(docs, score, _SCORE_SCHEMA)
 
@@ -152,7 +153,7 @@ class _Portion(NamedTuple):
 
 
 class _Reader(NamedTuple):
-    """Answers for sorted keys from the portions that hold them. Any other key counts 0."""
+    """Answers for keys in order of shard, from the portions that hold them. Others count 0."""
 
     statistics: Statistics
     portions: list[_Portion]
@@ -164,7 +165,7 @@ class _Reader(NamedTuple):
         return found
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        found, code = np.zeros(len(grams), np.int64), self.statistics.settings.code
+        found, code = np.zeros(len(grams), np.uint8), self.statistics.settings.code
         for portion, own, shard in self._dealt(_shard(grams)):
             keys = grams[own].astype(np.uint32)
             found[own] = code.levels(portion.filters, portion.bounds, shard, keys)
@@ -191,8 +192,9 @@ class _Tokens:
 
     def __init__(self, column: pa.Array):
         texts = Texts(column, lower_case=True)
-        codes, words = texts.vocabulary()
-        self.hashes = np.insert(arrays.hashes_of(iter(words))[codes], texts.word_bounds[1:], _END)
+        coded = texts.coded_words()
+        words = arrays.hashes_of(coded.dictionary.to_numpy(zero_copy_only=False))
+        self.hashes = np.insert(words[coded.indices.to_numpy()], texts.word_bounds[1:], _END)
         self.bounds = texts.word_bounds + np.arange(len(texts) + 1)
 
     def before(self, values: np.ndarray, at_start) -> np.ndarray:
@@ -214,12 +216,13 @@ def _shard(grams: np.ndarray) -> np.ndarray:
 
 
 def _score(
-    docs: pa.RecordBatch | pa.Table,
+    ids: pa.Array | pa.ChunkedArray,
+    tokens: _Tokens,
     statistics: Statistics,
     word_counts: Callable[[np.ndarray], np.ndarray],
     levels: Callable[[np.ndarray], np.ndarray],
 ) -> Columns:
-    settings, tokens = statistics.settings, _Tokens(docs["text"])
+    settings = statistics.settings
     count = known = _once_each(word_counts, tokens.hashes).astype(float)
     chance = base = (count + 0.5) / (statistics.n_tokens + 0.5 * (statistics.n_distinct + 1))
     for grams in tokens.grams(settings.order, statistics.shard_count):
@@ -232,7 +235,7 @@ def _score(
         successors = settings.novelty * np.maximum(context, 1) ** settings.growth
         chance = (count + successors * chance) / (context + successors)
     return {
-        "doc_id": pa.chunked_array(docs["doc_id"]).combine_chunks(),
+        "doc_id": pa.chunked_array(ids).combine_chunks(),
         "n_tokens": np.diff(tokens.bounds),
         "n_known": arrays.run_sums(known > 0, tokens.bounds),
         "base_score": np.add.reduceat(np.log10(base), tokens.bounds[:-1]),
@@ -245,27 +248,42 @@ def _once_each(read: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np
     return read(distinct)[places]
 
 
-# In training the sender of a parcel does not matter, so that field says what the parcel holds.
-_WORDS, _GRAMS = 1, 2
+def _parcel_schema(*fields: str) -> str:
+    return f"{parcel_schema(*fields)}, of_words boolean"
 
 
-def _count_batch(batch: pa.RecordBatch, order: int, parts: int) -> Iterator[Columns]:
-    tokens = _Tokens(batch["text"])
+def _labelled(parcels: Columns, of_words: bool) -> Columns:
+    return {**parcels, "of_words": np.full(len(parcels["part"]), of_words)}
+
+
+def _words_and_grams(parcels: pa.Table) -> tuple[pa.Table, pa.Table]:
+    of_words = parcels["of_words"].to_numpy()
+    return parcels.filter(of_words), parcels.filter(~of_words)
+
+
+def _count(
+    order: int, parts: int, sender: int, docs: pa.RecordBatch | pa.Table
+) -> Iterator[Columns]:
+    """The distinct words and n-grams of some texts with their counts, addressed to their shards."""
+    tokens = _Tokens(docs["text"])
     words, counts = np.unique(tokens.hashes, return_counts=True)
-    yield pack(part_of(words, parts), _WORDS, key=words, count=counts.astype(np.int32))
+    parcels = pack(part_of(words, parts), sender, key=words, count=counts.astype(np.int32))
+    yield _labelled(parcels, of_words=True)
     grams, counts = np.unique(np.concatenate([*tokens.grams(order, parts)]), return_counts=True)
-    yield pack(_shard(grams), _GRAMS, key=grams.astype(np.uint32), count=counts.astype(np.int32))
+    parcels = pack(
+        _shard(grams), sender, key=grams.astype(np.uint32), count=counts.astype(np.int32)
+    )
+    yield _labelled(parcels, of_words=False)
 
 
 def _build_shard(part: int, parcels: pa.Table, code: LogFrequencyCode) -> Iterator[Columns]:
-    def totals(kind: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        own = parcels.filter(parcels["sender"].to_numpy() == kind)
-        return arrays.sum_by_key(unpack(own, "key", dtype), unpack(own, "count", np.int32))
-
-    words, counts = totals(_WORDS, np.uint64)
+    (words, counts), grams = (
+        arrays.sum_by_key(unpack(own, "key", dtype), unpack(own, "count", np.int32))
+        for own, dtype in zip(_words_and_grams(parcels), (np.uint64, np.uint32))
+    )
     yield {
         "part": [part],
-        "filter": [code.build_shard(*totals(_GRAMS, np.uint32)).tobytes()],
+        "filter": [code.build_shard(*grams).tobytes()],
         "words": [words.tobytes()],
         "counts": [counts.tobytes()],
         "n_tokens": [counts.sum()],
@@ -274,44 +292,35 @@ def _build_shard(part: int, parcels: pa.Table, code: LogFrequencyCode) -> Iterat
 
 
 def _score_at_shards(docs: DataFrame, shards: DataFrame, statistics: Statistics) -> DataFrame:
+    """Answers come without their keys, in the order asked, which a block can work out again."""
     parts = part_count(docs.sparkSession, text_bytes(docs), TEXT_PER_PART)
     blocks = docs.selectExpr(f"int(pmod(xxhash64(doc_id, text), {parts})) AS part", "*")
-    ask, answer, score = (partial(step, statistics) for step in (_ask, _answer, _score_block))
-    questions = per_part([blocks], parts, ask, parcel_schema("key", "is_word"))
-    answers = per_part(
-        [questions, shards], statistics.shard_count, answer, parcel_schema(
-            "key", "is_word", "value"
-        )
-    )
-    return per_part([blocks, answers], parts, score, _SCORE_SCHEMA)
-
-
-def _ask(statistics: Statistics, block: int, docs: pa.Table) -> Iterator[Columns]:
-    tokens, parts = _Tokens(docs["text"]), statistics.shard_count
-    words = np.unique(tokens.hashes)
-    grams = np.unique(np.concatenate([*tokens.grams(statistics.settings.order, parts)]))
-    yield pack(part_of(words, parts), block, key=words, is_word=np.ones(len(words), bool))
-    yield pack(_shard(grams), block, key=grams, is_word=np.zeros(len(grams), bool))
+    ask = partial(_count, statistics.settings.order, statistics.shard_count)
+    asked = per_part([blocks], parts, ask, _parcel_schema("key"))
+    answer = partial(_answer, statistics)
+    told = per_part([asked, shards], statistics.shard_count, answer, _parcel_schema("value"))
+    return per_part([blocks, told], parts, partial(_score_block, statistics), _SCORE_SCHEMA)
 
 
-def _answer(
-    statistics: Statistics, part: int, asked: pa.Table, shard: pa.Table
-) -> Iterator[Columns]:
-    reader = _Reader(statistics, [_Portion.of([row]) for row in shard.to_pylist()])
-    keys, is_word = unpack(asked, "key", np.uint64), unpack(asked, "is_word", bool)
-    values = np.empty(len(keys), np.int64)
-    values[is_word] = _once_each(reader.word_counts, keys[is_word])
-    values[~is_word] = _once_each(reader.levels, keys[~is_word])
-    yield pack(senders(asked, "key", np.uint64), part, key=keys, is_word=is_word, value=values)
+def _answer(statistics: Statistics, part: int, asked: pa.Table, own: pa.Table) -> Iterator[Columns]:
+    reader = _Reader(statistics, [_Portion.of([shard]) for shard in own.to_pylist()])
+    words, grams = _words_and_grams(asked)
+    counts = reader.word_counts(unpack(words, "key", np.uint64))
+    yield _labelled(pack(senders(words, "key", np.uint64), part, value=counts), of_words=True)
+    levels = reader.levels(unpack(grams, "key", np.uint32).astype(np.uint64) | part << 32)
+    yield _labelled(pack(senders(grams, "key", np.uint32), part, value=levels), of_words=False)
 
 
 def _score_block(
     statistics: Statistics, _: int, docs: pa.Table, told: pa.Table
 ) -> Iterator[Columns]:
-    keys, values = unpack(told, "key", np.uint64), unpack(told, "value", np.int64)
-    is_word = unpack(told, "is_word", bool)
-    word_counts, levels = (
-        partial(arrays.look_up, *arrays.sum_by_key(keys[kind], values[kind]))
-        for kind in (is_word, ~is_word)
-    )
-    yield _score(docs, statistics, word_counts, levels)
+    tokens, (words, grams) = _Tokens(docs["text"]), _words_and_grams(told.sort_by("sender"))
+    asked = np.concatenate([*tokens.grams(statistics.settings.order, statistics.shard_count)])
+    counts = partial(arrays.look_up, _distinct(tokens.hashes), unpack(words, "value", np.int64))
+    levels = partial(arrays.look_up, _distinct(asked), unpack(grams, "value", np.uint8))
+    yield _score(docs["doc_id"], tokens, statistics, counts, levels)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered[arrays.run_bounds(ordered)[:-1]]
