@@ -193,6 +193,6 @@ def test_ordinary_moves_are_warned_of_where_a_leader_foretells_them(spark):
 def test_warnings_during_spikes_are_marked_and_counted_apart(spark, sample_dir):
     forecast = models.forecast_next_window_price(spark, sample_dir)
     record = {row["kind"]: row for row in rows_of(forecasts.warning_record(forecast))}
-    kinds = values_of(forecast.where("warning"), "warning_kind")
+    kinds = values_of(forecast.where("warning AND actual_price IS NOT NULL"), "warning_kind")
     assert all(row["n_warnings"] == kinds.count(kind) for kind, row in record.items())
     assert record["spike_reversal"]["precision"] > 0.5 < record["spike_reversal"]["recall"]
