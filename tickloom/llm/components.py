@@ -1,6 +1,6 @@
 """Connected components of a graph that no single task could hold.
 
-Nodes are dealt to parts by hash. In each round every part joins the links that it has, and tells
+Nodes are dealt to parts by hash. In each pass every part joins the links that it has, and tells
 the owner of each node the least node that it found connected. It also sends one link to the owner
 of that least node, to hear of anything smaller. So a component's centre gets one link per part and
 not one per member, and a huge component makes no task large.
@@ -17,13 +17,13 @@ from tickloom.workspace import cut_lineage
 
 LINKS_PER_PART = 500_000
 
-_ROUND_SCHEMA = "node long, root long, asking boolean, changed boolean"
+_PASS_SCHEMA = "node long, root long, asking boolean, changed boolean"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links ``(one, other)``, each ``node`` beside the least smaller ``root`` it reaches.
 
-    Every round is checkpointed, so the loss of an executor costs at most that round.
+    The links are checkpointed as the passes go, so a lost executor costs only the latest.
     """
     state = cut_lineage(
         links.selectExpr(
@@ -32,15 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     parts = part_count(links.sparkSession, state.count(), LINKS_PER_PART)
 
-    def next_round(known: DataFrame) -> DataFrame:
+    def next_pass(known: DataFrame) -> DataFrame:
         owner = f"pmod(hash(if(asking, root, node)), {parts}) AS part"
         dealt = known.selectExpr(owner, "node", "root", "asking")
-        return per_part([dealt], parts, _join_links, _ROUND_SCHEMA)
+        return per_part([dealt], parts, _join_links, _PASS_SCHEMA)
 
-    # Nothing has been asked before the first round, so its being quiet proves nothing.
-    state = cut_lineage(next_round(next_round(state)))
+    # Nothing has been asked before the first pass, so its being quiet proves nothing.
+    state = cut_lineage(next_pass(next_pass(state)))
     while state.where("changed").count():
-        state = cut_lineage(next_round(state))
+        state = cut_lineage(next_pass(state))
     return state.where("NOT asking").select("node", "root").distinct()
 
 
