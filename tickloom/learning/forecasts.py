@@ -18,6 +18,7 @@ PRICE_FEATURES = ("own_move", "peer_move", "stretch", "spike")
 # Log moves beyond this size are mostly wrong ticks, which the next window takes back.
 _SPIKE = 0.05
 _RECENT_WINDOWS = 6
+_WARNING_STEPS = 50
 
 
 def forecast_volume(ticks: DataFrame, train_before: date, min_steps: int = 10) -> DataFrame:
@@ -60,18 +61,22 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
     One ridge regression, shared by all series, is fitted to the windows that end by
     ``train_until``. ``actual_price`` is what came, null if the next window stayed empty.
 
-    ``warning`` tells that the forecast move would meet the rule. A price that is ``in_spike`` is
-    easily foreseen to return, so such a warning has the ``warning_kind`` ``spike_reversal`` and any
-    other ``ordinary_move``.
+    A ``warning`` foretells a move that meets the rule. A price that is ``in_spike`` is easily
+    foreseen to return, so such a warning has the ``warning_kind`` ``spike_reversal``. Forecasts of
+    an ``ordinary_move`` are far smaller than the moves, so the size that warns is learned too.
     """
     windows = cut_lineage(_price_features(ticks, rule.window))
     examples = windows.where(f"as_of < {instant(train_until)} AND label IS NOT NULL")
+    # Nothing foretells the onset of a spike, and its size would swamp the fit.
+    examples = examples.where(f"spike != 0 OR abs(label) < {_SPIKE}")
     prediction = "0D"
     if not examples.isEmpty():
         ridge = LinearRegression(solver="normal", regParam=1e-4)
         model = ridge.fit(with_features(examples, PRICE_FEATURES))
         prediction = linear_score(model, PRICE_FEATURES)
-    warning = f"abs(100 * expm1(prediction)) >= {percent(rule.threshold)}"
+    size = f"abs(100 * expm1(prediction)) / {percent(rule.threshold)}"
+    calm = examples.where("spike = 0").selectExpr("label", f"{prediction} AS prediction")
+    warning = f"{size} >= if(spike = 0, {_warning_size(calm, size, rule)}D, 1)"
     later = windows.where(f"as_of >= {instant(train_until)}")
     return later.selectExpr("*", f"{prediction} AS prediction").selectExpr(
         *SERIES,
@@ -86,6 +91,26 @@ def forecast_price(ticks: DataFrame, train_until: datetime, rule: Rule = DEFAULT
     )
 
 
+def _warning_size(examples: DataFrame, size: str, rule: Rule) -> float:
+    """The forecast ``size``, up to 1, from which warnings have the best F1 score."""
+    moved = f"abs(100 * expm1(label)) >= {percent(rule.threshold)}"
+    steps = examples.groupBy(*named(step=f"floor(least({size}, 1) * {_WARNING_STEPS})")).agg(
+        *named(
+            n="count(*)",
+            moves=f"count_if({moved})",
+            hits=f"count_if({moved} AND label * prediction > 0)",
+        )
+    )
+    steps = steps.collect()
+
+    def score(least: int) -> float:
+        warned = [row for row in steps if row.step >= least]
+        cases = sum(row.n for row in warned) + sum(row.moves for row in steps)
+        return sum(row.hits for row in warned) / max(cases, 1)
+
+    return max(range(_WARNING_STEPS, 0, -1), key=score) / _WARNING_STEPS
+
+
 def warning_record(forecast: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """How well the warnings of ``forecast_price`` did, during spikes and at ordinary times.
 
