@@ -70,9 +70,7 @@ def test_fifty_alerts_give_fifty_lines(spark, at, run, stored, capsys):
     run("alerts --topics @out/topics --since 2025-02-10")
     run("monitor --table @out/ticks --topics @topics --as-of 2025-02-10T12:00")
     assert capsys.readouterr().out.count("was detected for C") == 100
-    assert stored("topics", "count(alert_text)") == stored(
-        "out/topics", "count(alert_text)"
-    ) == [50]
+    assert [stored(name, "count(alert_text)") for name in ("topics", "out/topics")] == [[50], [50]]
 
 
 def test_producer_settings_reach_the_broker(run, landed):

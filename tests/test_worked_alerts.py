@@ -140,9 +140,7 @@ def test_a_threshold_is_learned_from_thirty_changes_on(answer):
 
 def test_a_volume_that_doubles_daily_is_forecast_to_double(answer):
     # Day 19 is the first of March. The shorter series has only nine steps before it.
-    rows = [
-        tick(minute(0, n), volume=2**n - 1) for n in range(8, 19)
-    ] + [tick(minute(0, 19), volume=0)]
+    rows = [tick(minute(0, n), volume=2**n - 1 if n < 19 else 0) for n in range(8, 20)]
     rows += [tick(minute(0, n), volume=n, base="B") for n in range(9, 20)]
     forecast = answer(models.forecast_daily_volume, *rows)
     ((when, *figures),) = values_of(forecast, *forecast.columns[3:])

@@ -39,9 +39,8 @@ def test_a_gap_of_exactly_two_percent_is_wide(answer):
 def test_an_outlier_is_measured_from_the_mean_of_the_middle_two(answer):
     too_few = quote("a", 1, at=minute(5)), quote("b", 9, at=minute(5))
     strays = answer(markets.price_outliers, *map(quote, "abcd", (98, 99, 101, "101.99")), *too_few)
-    assert values_of(
-        strays, "id", "consensus_usd", "n_quotes", "deviation_percent"
-    ) == [(1, 100, 4, -2)]
+    columns = "id", "consensus_usd", "n_quotes", "deviation_percent"
+    assert values_of(strays, *columns) == [(1, 100, 4, -2)]
 
 
 def test_mirrored_coins_correlate_at_minus_one_and_a_flat_one_not_at_all(answer):

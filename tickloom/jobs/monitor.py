@@ -47,9 +47,8 @@ def monitor(
     as_of = as_of or datetime.now(UTC)
     this_instant, since = f"as_of = {instant(as_of)}", _day_of(epoch_micros(as_of))
     newest = topics.notes(spark).get(f"newest:{topic}", -(2**63))
-    if epoch_micros(as_of) > newest or topics.read(
-        spark, [topic], since
-    ).where(this_instant).isEmpty():
+    is_newest = epoch_micros(as_of) > newest
+    if is_newest or topics.read(spark, [topic], since).where(this_instant).isEmpty():
         ticks = read_ticks(spark, table, as_of - 2 * rule.window, as_of)
         messages = encode_messages(changes_at(ticks, as_of, rule), topic)
         topics.publish(messages, **{f"newest:{topic}": max(newest, epoch_micros(as_of))})

@@ -59,13 +59,9 @@ class Topics:
         """The messages of some topics, or of all. Months that end before ``since`` are left out."""
         table = self._table(spark)
         folders = "name=" if topics is None else tuple(f"name={topic}/" for topic in topics)
-        return table.read(
-            name
-            for name in table.partitions
-            if name.startswith(folders) and partition_date(
-                name.split("/")[1]
-            ) >= since.replace(day=1)
-        )
+        chosen = (name for name in table.partitions if name.startswith(folders))
+        month = since.replace(day=1)
+        return table.read(name for name in chosen if partition_date(name.split("/")[1]) >= month)
 
     def _table(self, spark: SparkSession) -> Table:
         layout = {"name": "topic", **by_period("month", "as_of")}
