@@ -44,9 +44,8 @@ def test_lines_equal_brute_force(spark, sentences):
 
 def test_cuts_keep_their_offsets_in_the_original(spark):
     rows = [(1, "intro\nThe ﬁrst Straße\n"), (2, "😀 é\n the  FIRST strasse\r\nintro\nend")]
-    first, second = remove_repeated_units(
-        documents(spark, rows), "line", 9
-    ).sort("doc_id").collect()
+    cleaned = remove_repeated_units(documents(spark, rows), min_chars=9)
+    first, second = cleaned.sort("doc_id").collect()
     assert (first.text, first.removed) == (rows[0][1], [])
     assert (second.text, second.removed) == ("😀 é\nintro\nend", [(4, 21)])
 

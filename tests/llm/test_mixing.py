@@ -11,9 +11,8 @@ from tickloom.llm.queries import cyclic_weights
 def corpus(spark, rows, partitions=3):
     """From ``(doc_id, words, source)``."""
     rows = [(doc_id, None if n is None else "w " * n, source) for doc_id, n, source in rows]
-    return spark.createDataFrame(
-        rows, "doc_id long, text string, source string"
-    ).repartition(partitions)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    return docs.repartition(partitions)
 
 
 def weights(spark, *rows):

@@ -36,9 +36,8 @@ def measures(text):
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_finds_the_best_of_all_paths(seed):
     draw = np.random.default_rng(seed)
-    model, features = ChainCRF(
-        draw.normal(size=3), draw.normal(size=(2, 2))
-    ), draw.normal(size=(15, 3))
+    model = ChainCRF(draw.normal(size=3), draw.normal(size=(2, 2)))
+    features = draw.normal(size=(15, 3))
     labels = model.decode(features, BOUNDS)
     for start, stop in pairwise(BOUNDS):
         scores = path_scores(model, features[start:stop])
@@ -79,9 +78,8 @@ def test_the_share_of_content_decides(spark):
     menu = [f"Home{n} | Shop{n} | Help{n} | Login{n}" for n in range(40)]
     article = "\n".join([*menu[:2], "", prose(1, 100), menu[2]])
     portal = "\n".join([*menu, prose(1, 25)])
-    first, second = judge_quality(
-        documents(spark, [(1, article), (2, portal)])
-    ).sort("doc_id").collect()
+    judged = judge_quality(documents(spark, [(1, article), (2, portal)]))
+    first, second = judged.sort("doc_id").collect()
     assert first.kept and first.boilerplate_lines == [0, 1, 7]
     assert not second.kept and not second.base_failed and second.content_share < 0.2
 

@@ -51,9 +51,8 @@ def test_factors_equal_the_longest_match_with_any_smaller_position(text, draw):
 def test_odd_rows_and_many_copies_equal_brute_force(spark, limits):
     rows = odd_rows() + [(200 + n, f"{prose(n, 9)} {prose(99, 20)} {n}") for n in range(120)]
     rows += [(90, "spam " * 30 + "x" + "spam " * 30), (91, prose(8, 30_000)[40_000:140_000])]
-    assert results(
-        remove_repeated_strings(documents(spark, rows), **limits)
-    ) == brute_force(rows, 50)
+    found = remove_repeated_strings(documents(spark, rows), **limits)
+    assert results(found) == brute_force(rows, 50)
 
 
 @pytest.mark.parametrize(("length", "crowded"), [(8, 1000), (13, 3), (21, 1)])
