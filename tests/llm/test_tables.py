@@ -14,6 +14,7 @@ from tickloom.llm.queries import cyclic_weights, training_sequences
 from tickloom.llm.rows import hand_back, salt, summarise
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.llm.suffix_dedup import remove_repeated_strings
+from tickloom.llm.tasks import in_blocks
 
 FILTERS = {
     "drop_low_quality": drop_low_quality,
@@ -65,3 +66,9 @@ def test_a_group_with_most_rows_is_joined_in_every_task(spark):
     joined = hand_back(rows, summarise(rows, ["key"], size="count(*)").hint("merge"), ["key"])
     per_task = bag(joined.where("size = 18000"), "spark_partition_id()")
     assert per_task.total() == 18_000 and max(per_task.values()) < 10_000
+
+
+def test_identical_rows_are_spread_over_all_blocks(spark):
+    blocks, parts = in_blocks(documents(spark, [(None, "the same text")] * 3000), 10_000)
+    sizes = bag(blocks, "part")
+    assert sizes == bag(blocks, "part") and len(sizes) == parts and max(sizes.values()) < 500

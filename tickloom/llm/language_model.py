@@ -25,6 +25,7 @@ from tickloom.llm.bloom import LogFrequencyCode
 from tickloom.llm.tasks import (
     Columns,
     bundles,
+    in_blocks,
     map_texts,
     pack,
     parcel_schema,
@@ -293,8 +294,7 @@ def _build_shard(part: int, parcels: pa.Table, code: LogFrequencyCode) -> Iterat
 
 def _score_at_shards(docs: DataFrame, shards: DataFrame, statistics: Statistics) -> DataFrame:
     """Answers come without their keys, in the order asked, which a block can work out again."""
-    parts = part_count(docs.sparkSession, text_bytes(docs), TEXT_PER_PART)
-    blocks = docs.selectExpr(f"int(pmod(xxhash64(doc_id, text), {parts})) AS part", "*")
+    blocks, parts = in_blocks(docs, TEXT_PER_PART)
     ask = partial(_count, statistics.settings.order, statistics.shard_count)
     asked = per_part([blocks], parts, ask, _parcel_schema("key"))
     answer = partial(_answer, statistics)

@@ -27,13 +27,12 @@ from tickloom.llm import arrays
 from tickloom.llm.factors import longest_previous_factors
 from tickloom.llm.tasks import (
     Columns,
+    in_blocks,
     pack,
     parcel_schema,
-    part_count,
     part_of,
     per_part,
     senders,
-    text_bytes,
     unpack,
 )
 from tickloom.llm.texts import Texts
@@ -69,11 +68,8 @@ def remove_repeated_strings(
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
-    parts = part_count(docs.sparkSession, text_bytes(docs), block_bytes)
+    blocks, parts = in_blocks(docs, block_bytes)
     steps = _Steps(min_length, parts, crowded)
-    blocks = docs.selectExpr(
-        f"int(pmod(xxhash64(doc_id, text), {parts})) AS part", "bigint(doc_id) AS doc_id", "text"
-    )
     tallies = parcel_schema("tag", "weight")
     cargo = parcel_schema(*_VERDICT, "rank", "lane", "text")
     anchors = per_part([blocks], parts, steps.report_anchors, tallies)

@@ -9,6 +9,7 @@ from io import BytesIO
 from itertools import chain
 from math import ceil
 from pathlib import Path
+from uuid import uuid4
 from zipfile import ZipFile
 
 import numpy as np
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.functions.expressions import named
 from tickloom.llm.arrays import binary_array, bytes_of, portions, run_bounds
 from tickloom.sources.files import Folder
-from tickloom.workspace import new_folder
+from tickloom.workspace import shared_folder, staged
 
 # A function sees about this much text at once, which bounds its working memory.
 BATCH_BYTES = 2**21
 
+# A row's text, with an allowance for its bookkeeping.
+_ROW_BYTES = "coalesce(octet_length(text), 0) + 16L"
 _PARTS_PER_TASK = 32
 _shipped_to: set[str] = set()
 
@@ -42,9 +46,9 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, new_folder(spark, "library"))
-        folder.create_file("tickloom-tasks.zip", content.getvalue())
-        context.addPyFile(f"{folder.location}/tickloom-tasks.zip")
+        folder, name = Folder(spark, shared_folder(spark)), f"tickloom-{uuid4().hex}.zip"
+        folder.create_file(name, content.getvalue())
+        context.addPyFile(f"{folder.location}/{name}")
     _shipped_to.add(context.applicationId)
 
 
@@ -109,8 +113,19 @@ def columns_of(rows: Iterable[tuple], names: Iterable[str]) -> Columns:
 
 
 def text_bytes(docs: DataFrame) -> int:
-    """The size of a corpus, with an allowance for the bookkeeping of each row."""
-    return docs.selectExpr("sum(coalesce(octet_length(text), 0) + 16L)").first()[0] or 0
+    return docs.selectExpr(f"sum({_ROW_BYTES})").first()[0] or 0
+
+
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Documents with a ``part`` that is the same at every reading, and the number of parts."""
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(doc_id, text) AS lot")
+    lots = rows.groupBy("lot").agg(*named(size=f"sum({_ROW_BYTES})", copies="count(*)"))
+    size, repeated = lots.selectExpr("sum(size)", "max(size) FILTER (WHERE copies > 1)").first()
+    if (repeated or 0) > block_bytes:
+        # Only their place tells identical rows apart, and that must be stored to stay the same.
+        rows = staged(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())), "blocks")
+    parts = part_count(docs.sparkSession, size or 0, block_bytes)
+    return rows.selectExpr(f"int(pmod(lot, {parts})) AS part", "doc_id", "text"), parts
 
 
 def part_count(spark: SparkSession, size: int, part_size: int) -> int:
