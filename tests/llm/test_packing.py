@@ -53,7 +53,7 @@ def test_space_and_padding_stay_bounded_and_no_id_is_lost(lengths, open_windows)
     ("name", "by_word", "packing"),
     [
         ("word_bpe_49k.json", True, Packing()),
-        ("byte_bpe_50k.json", False, Packing(256, open_windows=4, merge_tasks=2)),
+        ("byte_bpe_50k.json", False, Packing(256, open_windows=4, merge_windows=8)),
     ],
 )
 def test_sequences_hold_exactly_the_tokenized_documents(spark, name, by_word, packing):
@@ -67,7 +67,7 @@ def test_sequences_hold_exactly_the_tokenized_documents(spark, name, by_word, pa
     assert sum(row.n_padding for row in stored) < 0.02 * sum(row.n_tokens for row in stored)
     for row in stored:
         ids, filled = np.frombuffer(row.ids, "<u4"), 0
-        for doc_id, start, length, doc_tokens, offset in row.pieces:
+        for doc_id, start, length, doc_tokens, offset, _ in row.pieces:
             assert offset == filled and length > 0
             own, filled = ids[offset : offset + length], filled + length
             found[doc_id, doc_tokens] += enumerate(own.tolist(), start)
@@ -86,3 +86,10 @@ def test_a_length_that_is_a_power_of_two_is_not_padded(spark, count, padding):
     docs = documents(spark, [(None, None)] * count)
     sequences = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2, by_word=True)
     assert bag(sequences, "n_tokens", "n_padding") == {(count, padding): 1}
+
+
+def test_a_sequence_takes_the_position_of_its_earliest_piece(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(200)])
+    tokenizer, packing = tokenizer_file("word_bpe_49k.json"), Packing(128, open_windows=4)
+    sequences = pack_documents(docs, tokenizer, 2, packing, position="doc_id * 10")
+    assert set(bag(sequences, "position = array_min(pieces.doc_id) * 10")) == {(True,)}

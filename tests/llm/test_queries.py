@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import bag, documents, odd_rows
+from tests.llm.corpora import bag, documents, odd_rows, prose
 from tickloom.llm import queries
 from tickloom.llm.exact_dedup import mark_exact_copies
 from tickloom.llm.packing import piece_manifest
@@ -72,3 +72,12 @@ def test_the_pipeline_needs_nothing_but_documents(spark, at, rows):
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS source")
     docs.write.parquet(at("documents.parquet"))
     assert corpus_pipeline.run(spark, at("")).isEmpty() == (not rows)
+
+
+def test_packing_keeps_the_order_of_the_files_that_it_reads(spark, at):
+    rows = [(n, prose(n, 100 * n)) for n in range(60)]
+    documents(spark, rows).repartitionByRange(6, "doc_id").write.parquet(at("mix"))
+    sequences = corpus_pipeline.pack(spark, spark.read.parquet(at("mix")), at(""))
+    earliest = sequences.groupBy("position").agg(F.expr("min(array_min(pieces.doc_id))"))
+    firsts = [doc_id for _, doc_id in sorted(earliest.collect())]
+    assert len(firsts) == 6 and firsts == sorted(firsts)

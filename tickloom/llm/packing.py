@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
+from math import ceil
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -18,17 +19,21 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from tickloom.llm.tasks import Columns, map_partitions, per_part, small_batches
+from tickloom.llm.tasks import Columns, map_partitions, per_part, rows_in, small_batches
 from tickloom.llm.tokenizing import TOKEN, broadcast_tokenizer, shared_encoder
+from tickloom.operators.joins import as_lookup
+from tickloom.operators.numbering import number_rows
 from tickloom.workspace import staged
 
 # A sequence's id is the number of its task, then this many bits that count within the task.
 _COUNTER_BITS = 32
 _MERGED = 1 << (_COUNTER_BITS - 1)
 
+_POSITION = "array_min(pieces.position) AS position"
 _SEQUENCE_SCHEMA = """
     sequence_id long, n_tokens int, ids binary, leftover boolean,
-    pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>
+    pieces array<struct<
+        doc_id: long, start: long, length: long, doc_tokens: long, offset: long, position: double>>
 """
 
 
@@ -38,18 +43,18 @@ class Packing:
 
     A window about to be emitted with more than ``max_padding`` of it free is first filled with the
     head of the document that did not fit. So 0 wastes nothing, and 1 cuts only documents longer
-    than a sequence. The leftovers of ``merge_tasks`` tasks are repacked together, and only the
-    last sequence of each such group can have more padding than that.
+    than a sequence. Leftovers are repacked in groups of ``merge_windows``, and only the last
+    sequence of each group can have more padding than that.
     """
 
     sequence_length: int = 4096
     open_windows: int = 64
     max_padding: float = 0.01
-    merge_tasks: int = 64
+    merge_windows: int = 256
 
     def __post_init__(self):
-        if min(self.sequence_length, self.open_windows, self.merge_tasks) < 1:
-            raise ValueError("sequence_length, open_windows and merge_tasks must be positive")
+        if min(self.sequence_length, self.open_windows, self.merge_windows) < 1:
+            raise ValueError("sequence_length, open_windows and merge_windows must be positive")
         if not 0 <= self.max_padding <= 1:
             raise ValueError("max_padding is a share from 0 to 1")
 
@@ -60,8 +65,9 @@ def pack_documents(
     end_id: int,
     packing: Packing = Packing(),
     by_word: bool = False,
+    position: str = "0",
 ) -> DataFrame:
-    """Sequences ``(sequence_id, n_tokens, ids, pieces, n_padding)`` that hold every id once.
+    """Sequences ``(sequence_id, position, n_tokens, ids, pieces, n_padding)`` with every id once.
 
     A document is its text's ids followed by ``end_id``, so a null or empty text is that id alone.
     Every row is packed, a repeated one again, and a null id stays null. Other columns are ignored.
@@ -70,23 +76,28 @@ def pack_documents(
     says which ids of which document lie at which ``offset``.
 
     ``by_word`` encodes each distinct word once. It is exact for a tokenizer that drops white space.
+    ``position`` is SQL for a document's place in a curriculum. A sequence gets the least of its
+    pieces, so sorting by ``position`` and ``sequence_id`` gives the order of training.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
     tokenize = partial(_documents, definition=definition, end_id=end_id, by_word=by_word)
     first_pass = map_partitions(
-        docs.selectExpr("bigint(doc_id) AS doc_id", "text"),
+        docs.selectExpr("bigint(doc_id) AS doc_id", "text", f"double({position}) AS position"),
         lambda batches: _pack_partition(tokenize(batches), packing),
         _SEQUENCE_SCHEMA,
     )
     # Stored, because the two uses below must see the same packing even after a retry.
     windows = staged(first_pass, "sequences", divided_by=["leftover"])
-    group = f"int(shiftright(sequence_id, {_COUNTER_BITS}) DIV {packing.merge_tasks}) AS part"
-    leftovers = windows.where("leftover").selectExpr(group, "sequence_id", "ids", "pieces")
-    groups = (leftovers.selectExpr("max(part)").first()[0] or 0) + 1
+    leftovers = windows.where("leftover")
+    in_order = leftovers.selectExpr(_POSITION, "sequence_id").orderBy("position", "sequence_id")
+    numbered, count = number_rows(in_order, after=0)
+    groups = ceil(count / packing.merge_windows)
+    dealt = numbered.selectExpr("sequence_id", f"int((id - 1) * {groups} DIV {count or 1}) AS part")
+    leftovers = leftovers.join(as_lookup(dealt), "sequence_id")
     merged = per_part([leftovers], groups, partial(_merge, packing=packing), _SEQUENCE_SCHEMA)
     padding = f"if(bit_count(n_tokens) = 1, 0, {packing.sequence_length} - n_tokens) AS n_padding"
     sequences = windows.where("NOT leftover").unionByName(merged)
-    return sequences.selectExpr("sequence_id", "n_tokens", "ids", "pieces", padding)
+    return sequences.selectExpr("sequence_id", _POSITION, "n_tokens", "ids", "pieces", padding)
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
@@ -103,6 +114,7 @@ class _Piece(NamedTuple):
     start: int
     doc_tokens: int
     ids: np.ndarray
+    position: float = 0.0
 
     def split(self, length: int) -> tuple["_Piece", "_Piece"]:
         head = self._replace(ids=self.ids[:length])
@@ -166,8 +178,8 @@ def _documents(
         encoder = shared_encoder(definition.value)
         ids, bounds = (encoder.encode_by_word if by_word else encoder.encode)(batch["text"])
         ended = np.split(np.insert(ids, bounds[1:], end_id), bounds[1:] + np.arange(1, len(bounds)))
-        for doc_id, own in zip(batch["doc_id"].to_pylist(), ended):
-            yield _Piece(doc_id, 0, len(own), own)
+        for (doc_id, position), own in zip(rows_in([batch.select(["doc_id", "position"])]), ended):
+            yield _Piece(doc_id, 0, len(own), own, position or 0.0)
 
 
 def _pack_partition(documents: Iterator[_Piece], packing: Packing) -> Iterator[Columns]:
@@ -183,8 +195,10 @@ def _merge(group: int, leftovers: pa.Table, packing: Packing) -> Iterator[Column
     pieces = []
     for window in leftovers.sort_by("sequence_id").to_pylist():
         ids = np.frombuffer(window["ids"], TOKEN)
-        for doc_id, start, length, doc_tokens, offset in map(dict.values, window["pieces"]):
-            pieces.append(_Piece(doc_id, start, doc_tokens, ids[offset : offset + length]))
+        for piece in window["pieces"]:
+            doc_id, start, length, doc_tokens, offset, position = piece.values()
+            own = ids[offset : offset + length]
+            pieces.append(_Piece(doc_id, start, doc_tokens, own, position))
     packer = _Packer(packing)
     windows = [*packer.pack(sorted(pieces, key=lambda piece: -len(piece.ids))), *packer.finish()]
     yield _as_columns(windows, group << _COUNTER_BITS | _MERGED, leftover=False)
@@ -194,8 +208,8 @@ def _as_columns(windows: Iterable[_Window], first_id: int, leftover: bool) -> Co
     columns = {"n_tokens": [], "ids": [], "pieces": []}
     for window in windows:
         placed, offset = [], 0
-        for doc_id, start, doc_tokens, ids in window.pieces:
-            placed.append((doc_id, start, len(ids), doc_tokens, offset))
+        for doc_id, start, doc_tokens, ids, position in window.pieces:
+            placed.append((doc_id, start, len(ids), doc_tokens, offset, position))
             offset += len(ids)
         columns["n_tokens"].append(offset)
         columns["ids"].append(b"".join(piece.ids for piece in window.pieces))

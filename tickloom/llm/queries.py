@@ -185,8 +185,9 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_personal_data(load_documents(spark, data_dir).select("doc_id", "text"), key)
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, by_word=True)
+def training_sequences(docs: DataFrame, position: str = "0") -> DataFrame:
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT, by_word=True, position=position)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
