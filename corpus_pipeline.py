@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder.
 return rows of ``docs`` with their columns unchanged. The mix also repeats some of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.exact_dedup import drop_exact_copies
@@ -17,8 +19,16 @@ from tickloom.llm.queries import (
     training_sequences,
 )
 from tickloom.llm.simhash import drop_near_duplicates
+from tickloom.session import build_session
 from tickloom.workspace import staged
 
+# The mix keeps its order only in that of its files, which Spark does not read in order. This is the
+# number of a row's file and, as a fraction, the offset of its split.
+_PLACE_IN_FILES = r"""
+    try_cast(regexp_extract(input_file_name(), r'part-(\d+)[^/]*$') AS DOUBLE)
+        + input_file_block_start() / 1e12
+"""
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly boilerplate."""
@@ -41,8 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 4096 tokens."""
-    return training_sequences(docs)
+    """Tokenize the documents and pack them into sequences of 4096 tokens, in the mix's order."""
+    return training_sequences(docs, _PLACE_IN_FILES)
 
 
 STAGES = [
@@ -60,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
