@@ -1,8 +1,10 @@
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import bag, documents, odd_rows, prose
 from tickloom.llm.packing import Packing, _Packer, _Piece, pack_documents, piece_manifest
-from tickloom.llm.tokenizing import tokenizer_file
+from tickloom.llm.tokenizing import Encoder, tokenizer_file
 
 
 def pieces_of(lengths):
@@ -93,3 +95,11 @@ def test_a_sequence_takes_the_position_of_its_earliest_piece(spark):
     tokenizer, packing = tokenizer_file("word_bpe_49k.json"), Packing(128, open_windows=4)
     sequences = pack_documents(docs, tokenizer, 2, packing, position="doc_id * 10")
     assert set(bag(sequences, "position = array_min(pieces.doc_id) * 10")) == {(True,)}
+
+
+def test_words_encode_alike_however_few_are_remembered(monkeypatch):
+    monkeypatch.setattr("tickloom.llm.tokenizing._REMEMBERED_WORDS", 20)
+    encoder = Encoder(Path(tokenizer_file("word_bpe_49k.json")).read_text())
+    for seed in range(30):
+        texts = pa.array([prose(seed % 7, seed * 3), None, prose(seed, 5)])
+        assert all(map(np.array_equal, encoder.encode_by_word(texts), encoder.encode(texts)))

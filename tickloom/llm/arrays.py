@@ -1,6 +1,6 @@
 """NumPy and Arrow idioms for runs, spans and hashes, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -103,7 +103,7 @@ def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[byte
     return map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
 
 
-def hashes_of(strings: Iterator[bytes]) -> np.ndarray:
+def hashes_of(strings: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, strings, repeat(HASH_SEED)), np.uint64)
 
 

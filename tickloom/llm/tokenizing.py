@@ -1,12 +1,14 @@
 """Tokenizers inside tasks. Only the submitting machine needs the tokenizer's file."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,6 +20,7 @@ TOKEN = np.dtype("<u4")
 
 _DEFINITION_BYTES = 64 * 2**20
 _REMEMBERED_WORDS = 600_000
+_NO_STRINGS = pa.array([], pa.large_binary())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON definition to the executors."""
+    """Send the text of a tokenizer's file to the executors."""
     if os.path.getsize(path) > _DEFINITION_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer")
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
@@ -45,7 +48,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _WordMemory()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = column.fill_null("").to_pylist()
@@ -56,24 +59,53 @@ class Encoder:
     def encode_by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same, many times faster, for a tokenizer that drops the space between words."""
         texts = Texts(column)
-        codes, words = texts.vocabulary()
-        data, bounds = arrays.bytes_of(pa.array(self._ids_of(words), pa.large_binary()).take(codes))
+        coded = texts.coded_words()
+        ids = self._known.recall(coded.dictionary, self._encode_words)
+        data, bounds = arrays.bytes_of(ids.take(coded.indices))
         return data.view(TOKEN), bounds[texts.word_bounds] // TOKEN.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words tend to be met first, so it is the latest that are forgotten.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        known = self._known
-        for new in batched([word for word in words if word not in known], 1024):
-            encoding = self._tokenizer.encode(
-                [word.decode() for word in new], is_pretokenized=True, add_special_tokens=False
-            )
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN.itemsize
-            known.update(
-                zip(new, arrays.cut(np.array(encoding.ids, TOKEN), bounds[:-1], bounds[1:]))
-            )
-        return list(map(known.__getitem__, words))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        found = [_NO_STRINGS]
+        for some in batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), 1024):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            found.append(arrays.binary_array(np.array(encoding.ids, TOKEN), bounds))
+        return pa.concat_arrays(found)
+
+
+class _WordMemory:
+    """The ids of the most used words, in flat arrays that take a quarter of a dictionary's room.
+
+    A word is sought in the one slot that its hash names, and confirmed by its bytes.
+    """
+
+    def __init__(self):
+        # Entry 0 is no word, so an unused slot never matches.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._uses = np.array([np.inf], np.float32)
+        self._slots = np.zeros(8 * _REMEMBERED_WORDS, np.int32)
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of some distinct words. ``encode`` is asked for those that are not remembered."""
+        slot = arrays.hashes_of(words.to_numpy(zero_copy_only=False)) % len(self._slots)
+        entry = self._slots[slot]
+        new = pc.not_equal(self._words.take(entry), words).to_numpy(zero_copy_only=False)
+        self._ids = pa.concat_arrays([self._ids, encode(words.filter(new))])
+        self._slots[slot[new]] = entry[new] = len(self._words) + np.arange(new.sum())
+        self._words = pa.concat_arrays([self._words, words.filter(new)])
+        self._uses = np.pad(self._uses, (0, new.sum()))
+        self._uses[entry] += 1
+        ids = self._ids.take(entry)
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        return ids
+
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: _REMEMBERED_WORDS * 3 // 4])
+        renumbered = np.zeros(len(self._uses), np.int32)
+        renumbered[kept] = np.arange(len(kept))
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses, self._slots = self._uses[kept], renumbered[self._slots]
 
 
 @lru_cache(maxsize=1)
