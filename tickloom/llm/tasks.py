@@ -28,6 +28,9 @@ from tickloom.workspace import shared_folder, staged
 # A function sees about this much text at once, which bounds its working memory.
 BATCH_BYTES = 2**21
 
+# Unless the session says otherwise, it is told to hand over little more than that at a time.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A row's text, with an allowance for its bookkeeping.
 _ROW_BYTES = "coalesce(octet_length(text), 0) + 16L"
 _PARTS_PER_TASK = 32
@@ -194,6 +197,8 @@ def _cuts(texts: pa.Array) -> Iterator[slice]:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 2 * BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
