@@ -44,7 +44,7 @@ TEXT_PER_PART = 4 * 2**20
 
 # No word holds a space, so neither can be mistaken for one.
 _START, _END = arrays.hashes_of([b" start", b" end"])
-_PORTION_BYTES = 32 * 2**20
+_PORTION_BYTES = 8 * 2**20
 
 _SHARD_SCHEMA = "part int, filter binary, words binary, counts binary, n_tokens long, n_texts long"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
