@@ -34,6 +34,7 @@ from tickloom.llm.tasks import (
     per_part,
     senders,
     unpack,
+    unpack_strings,
 )
 from tickloom.llm.texts import Texts
 
@@ -191,7 +192,7 @@ class _Steps:
         block, start, count = block[~done], start[~done], count[~done]
         rank = unpack(parcels, "rank", np.int64)[~done]
         lane = unpack(parcels, "lane", np.uint8)[~done]
-        data = unpack(parcels, "text", np.uint8)
+        data = unpack_strings(parcels, "text")
         offset = arrays.bounds_of(count + self.window - 1)
         repeated = np.zeros(len(data), bool)
         for lanes in arrays.portions(np.bincount(lane, count).astype(np.int64), _CHUNK):

@@ -15,13 +15,14 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.expressions import named
-from tickloom.llm.arrays import binary_array, bytes_of, portions, run_bounds
+from tickloom.llm.arrays import binary_array, bytes_of, cut, portions, run_bounds
 from tickloom.sources.files import Folder
 from tickloom.workspace import shared_folder, staged
 
@@ -34,6 +35,7 @@ _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A row's text, with an allowance for its bookkeeping.
 _ROW_BYTES = "coalesce(octet_length(text), 0) + 16L"
 _PARTS_PER_TASK = 32
+_WORTH_COMPRESSING = 256
 _shipped_to: set[str] = set()
 
 type Columns = Mapping[str, object]
@@ -168,7 +170,8 @@ def pack(to: np.ndarray, sender: int, **fields: np.ndarray | pa.Array) -> Column
             parcels[name] = binary_array(values[order], bounds)
         else:
             data, string_bounds = bytes_of(values.take(order))
-            parcels[name] = binary_array(data, string_bounds[bounds])
+            edges = string_bounds[bounds]
+            parcels[name] = list(map(_compress, cut(data, edges[:-1], edges[1:])))
     return parcels
 
 
@@ -176,6 +179,13 @@ def unpack(parcels: pa.Table, field: str, dtype: type) -> np.ndarray:
     return bytes_of(parcels[field])[0].view(dtype)
 
 
+def unpack_strings(parcels: pa.Table, field: str) -> np.ndarray:
+    """The bytes of all strings of a field."""
+    packed = parcels[field].to_pylist()
+    plain = (zstandard.decompress(each[1:]) if each[0] else each[1:] for each in packed)
+    return np.frombuffer(b"".join(plain), np.uint8)
+
+
 def senders(parcels: pa.Table, field: str, dtype: type) -> np.ndarray:
     """The sender of each value that ``unpack`` returns."""
     sizes = pc.binary_length(parcels[field]).to_numpy() // np.dtype(dtype).itemsize
@@ -187,6 +197,13 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> 32) * parts >> 32).astype(np.int32)
 
 
+def _compress(strings: bytes) -> bytes:
+    """Spark's shuffle codec gains nothing on scraps of text. The first byte tells what was done."""
+    if len(strings) < _WORTH_COMPRESSING:
+        return b"\0" + strings
+    return b"\1" + zstandard.compress(strings, 1)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
