@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import bag, prose
 from tickloom.llm.chat import format_conversations, tokens_within
 from tickloom.llm.chat_audit import audit_conversations
@@ -79,9 +80,8 @@ def test_tokens_are_found_by_their_offsets():
 @pytest.mark.parametrize("options", [{}, {"chapter_chars": 700}])
 def test_digests_equal_those_of_the_input(spark, options):
     turns = table(spark, TURNS).selectExpr("*", "1 AS part", "'x' AS chapter", "2 AS ranges")
-    assert bag(
-        audit_conversations(formatted(turns, **options)), *DIGESTS
-    ) == expected_digests(TURNS)
+    audited = audit_conversations(formatted(turns, **options))
+    assert bag(audited, *DIGESTS) == expected_digests(TURNS)
 
 
 def test_the_masked_ids_decode_to_what_the_assistant_said(spark):
@@ -105,3 +105,9 @@ def test_the_chapters_of_a_long_conversation_equal_it_whole(spark):
 
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(formatted(table(spark, []))).collect() == []
+
+
+def test_a_file_of_ranks_gives_the_same_ids_offsets_and_masks(spark):
+    turns = table(spark, TURNS)
+    by_ranks = format_conversations(turns, tokenizer_file("byte_bpe_50k.tiktoken"))
+    assert_same_rows(by_ranks, formatted(turns))

@@ -10,8 +10,8 @@ turns. No token spans such a cut, so the chapters in order equal the conversatio
 
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import lru_cache, partial
-from itertools import chain, groupby
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tickloom.functions.expressions import named
 from tickloom.llm import arrays
@@ -33,7 +32,7 @@ from tickloom.llm.tasks import (
     rows_in,
     small_batches,
 )
-from tickloom.llm.tokenizing import broadcast_tokenizer, load_tokenizer
+from tickloom.llm.tokenizing import broadcast_tokenizer, offset_tokenizer
 from tickloom.operators.joins import as_lookup, join_on
 
 CHAPTER_CHARS = 2**18
@@ -56,7 +55,9 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows ``(conv_id, turn, role, text)`` into one training row per conversation.
 
-    It holds the formatted ``text`` and, per token, ``input_ids``, ``loss_mask`` and the offsets
+    The tokenizer is a JSON file of ``tokenizers`` or a file of ranks for ``tiktoken``.
+
+    A row holds the formatted ``text`` and, per token, ``input_ids``, ``loss_mask`` and the offsets
     ``token_starts`` and ``token_ends`` in code points. The markers get the ids after the
     tokenizer's own, whose special tokens are escaped like them. ``chapter`` is null, except in the
     rows of a conversation of more than ``chapter_chars``, which it puts in order.
@@ -99,16 +100,6 @@ def tokens_within(starts: np.ndarray, ends: np.ndarray, spans: np.ndarray) -> np
     return arrays.mask_of(first, np.maximum(first, stop), len(starts))
 
 
-@lru_cache(maxsize=1)
-def _chat_tokenizer(definition: str, template: ChatTemplate) -> tuple[Tokenizer, ChatTemplate]:
-    tokenizer = load_tokenizer(definition)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special]
-    tokenizer.add_special_tokens(template.markers)
-    # A post-processor may trim spaces from offsets, which would leave holes between tokens.
-    tokenizer.post_processor = None
-    return tokenizer, replace(template, reserved=(*template.reserved, *special))
-
-
 def _format(
     definition: Broadcast,
     template: ChatTemplate,
@@ -118,11 +109,9 @@ def _format(
 ) -> Iterator[Columns]:
     def encode(turns: list[tuple[str, str]]) -> tuple:
         text, spans = escaping.render(turns)
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2).T
+        ids, starts, ends = tokenizer.encode(text)
         trained = np.array([span for role, *span in spans if role == trained_role], int)
-        mask = tokens_within(starts, ends, trained.reshape(-1, 2))
-        return text, np.array(encoding.ids, np.int32), starts, ends, mask
+        return text, ids, starts, ends, tokens_within(starts, ends, trained.reshape(-1, 2))
 
     def rows() -> Iterator[tuple]:
         for (conv_id, part), own in groupby(rows_in(small_batches(batches)), itemgetter(0, 1)):
@@ -130,7 +119,8 @@ def _format(
             for number, turns in enumerate(chapters):
                 yield conv_id, None if part is None else [part, number], *encode(turns)
 
-    tokenizer, escaping = _chat_tokenizer(definition.value, template)
+    tokenizer = offset_tokenizer(definition.value, *template.markers)
+    escaping = replace(template, reserved=(*template.reserved, *tokenizer.special_tokens))
     for some in bundles(rows(), lambda row: len(row[2]), BATCH_BYTES):
         yield columns_of(some, _COLUMNS)
 

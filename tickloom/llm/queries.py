@@ -28,7 +28,7 @@ from tickloom.sources.files import Folder
 from tickloom.workspace import cut_lineage
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 # The setting that holds the key of the surrogates, and a public key for trying the query out.
 # Spark redacts settings whose name holds "secret" from its logs.

@@ -1,14 +1,16 @@
 """Tokenizers inside tasks. Only the submitting machine needs the tokenizer's file."""
 
 import os
-from collections.abc import Callable
+from base64 import b64decode
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,6 +20,9 @@ from tickloom.llm.texts import Texts
 
 TOKEN = np.dtype("<u4")
 
+# How the GPT-2 family cuts a text into words. A file of ranks does not say.
+RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _DEFINITION_BYTES = 64 * 2**20
 _REMEMBERED_WORDS = 600_000
 _NO_STRINGS = pa.array([], pa.large_binary())
@@ -112,3 +117,53 @@ class _WordMemory:
 def shared_encoder(definition: str) -> Encoder:
     """The encoder that a worker process keeps from task to task."""
     return Encoder(definition)
+
+
+class JsonTokenizer:
+    """Any tokenizer of the ``tokenizers`` library, with some markers as further special tokens."""
+
+    def __init__(self, definition: str, markers: Sequence[str]):
+        self._tokenizer = load_tokenizer(definition)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self.special_tokens = [token.content for token in added if token.special]
+        self._tokenizer.add_special_tokens(list(markers))
+        # A post-processor may trim spaces from offsets, which would leave holes between tokens.
+        self._tokenizer.post_processor = None
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids, and where each token starts and ends in code points."""
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
+        return np.array(encoding.ids, np.int32), offsets[0::2], offsets[1::2]
+
+
+class RankTokenizer:
+    """The same for a ``tiktoken`` file of ranks, and several times faster."""
+
+    special_tokens = ["<|endoftext|>"]
+
+    def __init__(self, definition: str, markers: Sequence[str]):
+        lines = map(str.split, definition.splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        first_free = max(ranks.values()) + 1
+        added = {text: n for n, text in enumerate((*self.special_tokens, *markers), first_free)}
+        self._encoding = tiktoken.Encoding(
+            "ranks", pat_str=RANKS_PATTERN, mergeable_ranks=ranks, special_tokens=added
+        )
+        self._sizes = np.zeros(first_free + len(added), np.int64)
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
+        self._sizes[first_free:] = [len(text.encode()) for text in added]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens spell out the text's bytes, so their sizes give their offsets."""
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        starts_character = np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80
+        characters_begun, sizes = starts_character.cumsum(dtype=np.int32), self._sizes[ids]
+        ends = sizes.cumsum()
+        return ids, characters_begun[ends - sizes] - 1, characters_begun[ends - 1]
+
+
+@lru_cache(maxsize=1)
+def offset_tokenizer(definition: str, *markers: str) -> JsonTokenizer | RankTokenizer:
+    kind = JsonTokenizer if definition.lstrip().startswith("{") else RankTokenizer
+    return kind(definition, markers)
