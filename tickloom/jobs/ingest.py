@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import HOUR
 from tickloom.functions.expressions import named
-from tickloom.operators.joins import as_lookup, join_on
+from tickloom.operators.joins import BROADCAST_BYTES, as_lookup, join_on
 from tickloom.operators.numbering import Numbered, number_rows
 from tickloom.operators.pruning import in_periods_of
 from tickloom.operators.runs import counted_responses, run_verdicts
@@ -134,7 +134,10 @@ def _numbered_ticks(checked: DataFrame, after: int) -> Numbered:
     tallies = _tallies(checked).orderBy("response_id", "arrival")
     tallies, last_id = number_rows(tallies, after, width="n_rows")
     _reconcile(tallies)
-    firsts = as_lookup(tallies.selectExpr("arrival", "id AS first_id"))
+    firsts = tallies.selectExpr("arrival", "id AS first_id")
+    # Each response takes at least one id, and sixteen bytes here.
+    if 16 * (last_id - after) <= BROADCAST_BYTES:
+        firsts = firsts.hint("broadcast")
     valid = checked.where(VALID).join(firsts, "arrival")
     numbered = valid.selectExpr("*", "first_id + ticker_no - 1 AS id")
     return Numbered(numbered.selectExpr(*STORED_TICK_SCHEMA.names), last_id)

@@ -75,9 +75,52 @@ def with_alert_text(alerts: DataFrame, metric: str = "metric") -> DataFrame:
 def alerts_at_ticks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Price alerts at every instant with a tick, over windows that end with that instant.
 
+    Window sums come from running sums. A sliding frame would add up its rows anew for every tick,
+    which is quadratic on a busy series.
+    """
+    instants = (
+        ticks.where(f"{CAN_ALERT} AND timestamp IS NOT NULL")
+        .groupBy(*SERIES, "timestamp")
+        .agg(*named(**totals("price", "last_price")))
+    )
+    length = slice_length(ticks)
+    with_sums = _sums_by_overlap if length >= 2 * rule.window else _sums_by_carry
+    alerting = with_sums(instants, rule.window, length).where(rule.is_met(CURRENT, PREVIOUS))
+    return alerting.select(*SERIES, *named(as_of="timestamp", **_MOVE))
+
+
+def _running(column: str, window: str) -> str:
+    kind = "DECIMAL(37,8)" if column.endswith("_sum") else "BIGINT"
+    return f"coalesce(CAST(sum({column}) {window} AS {kind}), 0)"
+
+
+def _sums_by_overlap(instants: DataFrame, window: timedelta, length: timedelta) -> DataFrame:
+    """For long slices. An instant also joins the next slice if that looks back as far as it."""
+
+    def up_to(column: str, windows_back: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(windows_back * window)} PRECEDING"
+        return _running(column, over(SERIES_SLICE, "position", frame))
+
+    sums = {
+        name: f"{up_to(column, back)} - {up_to(column, back + 1)}"
+        for back, mean in enumerate((CURRENT, PREVIOUS))
+        for name, column in zip(mean, Mean.stored("price"), strict=True)
+    }
+    own_slice = period_number("timestamp", length)
+    last_slice = period_number(shifted("timestamp", 2 * window), length)
+    return (
+        instants.selectExpr("*", "unix_micros(timestamp) AS position")
+        .selectExpr("*", f"explode(sequence({own_slice}, {last_slice})) AS slice")
+        .select("*", *named(**sums))
+        .where(f"slice = {own_slice}")
+    )
+
+
+def _sums_by_carry(instants: DataFrame, window: timedelta, length: timedelta) -> DataFrame:
+    """For the short slices of a burst, which cannot look back.
+
     An instant's prices enter the current window, move to the previous one a window later and leave
-    after two. Window sums are running sums of these steps: within a slice, plus the total of the
-    slices before it. No slice looks back, so a burst can be cut as finely as it needs.
+    after two. These steps are summed within a slice, on top of the total of the slices before it.
     """
     signs = {CURRENT: "array(1, -1, 0)[step]", PREVIOUS: "array(0, 1, -1)[step]"}
     moved = {
@@ -85,32 +128,23 @@ def alerts_at_ticks(ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
         for mean, sign in signs.items()
         for name, column in zip(mean, Mean.stored("price"), strict=True)
     }
-
-    def running(name: str, window: str) -> str:
-        kind = "DECIMAL(37,8)" if name.endswith("_sum") else "BIGINT"
-        return f"coalesce(CAST(sum({name}) {window} AS {kind}), 0)"
-
-    position = f"timestamp_micros(unix_micros(timestamp) + step * {micros(rule.window)}L)"
+    moment = f"timestamp_micros(unix_micros(timestamp) + step * {micros(window)}L)"
     steps = (
-        ticks.where(f"{CAN_ALERT} AND timestamp IS NOT NULL")
-        .groupBy(*SERIES, "timestamp")
-        .agg(*named(**totals("price", "last_price")))
-        .selectExpr("*", "explode(array(0, 1, 2)) AS step")
-        .select(*SERIES, "step", *named(position=position, **moved))
-        .selectExpr("*", f"{period_number('position', slice_length(ticks))} AS slice")
+        instants.selectExpr("*", "explode(array(0, 1, 2)) AS step")
+        .select(*SERIES, "step", *named(timestamp=moment, **moved))
+        .selectExpr("*", f"{period_number('timestamp', length)} AS slice")
     )
-    earlier_slices, so_far = over(SERIES, "slice", BEFORE), over(SERIES_SLICE, "position")
+    earlier, so_far = over(SERIES, "slice", BEFORE), over(SERIES_SLICE, "timestamp")
     carried = (
         steps.groupBy(*SERIES_SLICE)
         .agg(*named(**{name: f"sum({name})" for name in moved}))
-        .selectExpr(*SERIES_SLICE, *(f"{running(n, earlier_slices)} AS carried_{n}" for n in moved))
+        .selectExpr(*SERIES_SLICE, *(f"{_running(n, earlier)} AS carried_{n}" for n in moved))
     )
-    sums = {name: f"carried_{name} + {running(name, so_far)}" for name in moved}
+    sums = {name: f"carried_{name} + {_running(name, so_far)}" for name in moved}
     return (
         steps.join(carried.hint("shuffle_hash"), [*SERIES_SLICE])
-        .select(*SERIES, "step", "position", *named(**sums))
-        .where(f"step = 0 AND {rule.is_met(CURRENT, PREVIOUS)}")
-        .select(*SERIES, *named(as_of="position", **_MOVE))
+        .select(*SERIES, "step", "timestamp", *named(**sums))
+        .where("step = 0")
     )
 
 
