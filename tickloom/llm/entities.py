@@ -20,17 +20,24 @@ GIVEN_NAMES = {
 }
 NAME_POOLS = {name.lower(): pool for pool, names in GIVEN_NAMES.items() for name in names}
 TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
+PARTICLES = ("da", "de la", "de", "di", "du", "van den", "van der", "van", "von")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_WORDS = "api[_-]?key|passwd|password|secret|token"
 _KEY_PREFIXES = "AKIA|ASIA|gh[opsu]_|sk-|sk_live_|xox[abp]-"
+# What follows "eyJ" in a JSON Web Token.
+_WEB_TOKEN = r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
 
 # The group "value" is what identifies somebody. Where matches overlap, the earlier kind wins.
 _PATTERNS = {
     "email": r"(?<![\w.+-])(?P<value>\w[\w.+-]*+@[\w-]++(?:\.[\w-]+)*\.\p{L}{2,})",
-    "secret": rf"""(?i:{_SECRET_WORDS})["']?[ ]*+[=:][ ]*+["']?
+    "secret": rf"""(?i:{_SECRET_WORDS})["']?[ ]*+[=:][ ]*+["']?(?!eyJ{_WEB_TOKEN})
             (?P<value>(?=[\w+/!@\#$%^&*-]*?[\d_])[\w+/!@\#$%^&*-]{{5,}}\w)
-        | \b(?:{_KEY_PREFIXES})(?P<value>[A-Za-z0-9][A-Za-z0-9_-]{{15,}})""",
+        | \b(?:{_KEY_PREFIXES})(?P<value>[A-Za-z0-9][A-Za-z0-9_-]{{15,}})
+        | (?<![\w-])eyJ(?P<value>{_WEB_TOKEN})
+        | \b[Bb]earer[ ]++(?!eyJ{_WEB_TOKEN})(?P<value>(?=[\w.~+/-]*?\d)[\w.~+/-]{{19,}}\w)
+        | BEGIN[A-Z ]{{1,12}}PRIVATE[ ]KEY-----\s++
+            (?P<value>[A-Za-z0-9+/]{{16,}}+(?:\r?\n[A-Za-z0-9+/]++)*+)""",
     "iban": r"\b(?P<value>[A-Z]{2}\d\d(?:[ ]?[A-Z\d]{4})(?:[ ]?\d{4}){2,6}(?:[ ]?\d{1,3})?)\b",
     "card": r"""(?<![\w.-])(?P<value>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})
         (?![\w-]|\.\d)""",
@@ -49,16 +56,22 @@ _DETECTORS = {
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _PROPER_WORD = r"\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+# I, V and X more often number a ruler at the end of a sentence.
+_INITIAL = r"(?![IVX])\p{Lu}\."
 _PERSON = regex.compile(
-    rf"""\b(?:(?:{"|".join(TITLES)})\.?[ ]|(?=(?:{_GIVEN})[ ]\p{{Lu}}))
-        (?:(?P<name>{_GIVEN})[ ])*(?P<name>{_PROPER_WORD})\b""",
+    rf"""\b(?:(?:(?:{"|".join(TITLES)})\.?[ ])++(?:(?P<name>{_PROPER_WORD})[ ])?
+            | (?P<name>{_GIVEN})[ ])
+        (?:(?P<name>{_GIVEN})[ ]|{_INITIAL}[ ])*
+        (?:(?:{"|".join(map(regex.escape, PARTICLES))})[ ])?
+        (?P<name>{_PROPER_WORD})\b""",
     regex.VERBOSE,
 )
 _CAPITALISED = regex.compile(r"\b\p{Lu}\p{L}++(?:-\p{Lu}\p{L}++)?")
 
 # Every text with an entity matches this. It is plain enough for a finite automaton.
 HINT = (
-    rf"[0-9@]|(?i:{_SECRET_WORDS}|[a-f]:[a-f:])|{_KEY_PREFIXES}|({_GIVEN}|{'|'.join(TITLES)})\.? "
+    rf"[0-9@]|(?i:{_SECRET_WORDS}|[a-f]:[a-f:])|{_KEY_PREFIXES}|eyJ|PRIVATE KEY"
+    rf"|({_GIVEN}|{'|'.join(TITLES)})\.? "
 )
 
 # Kinds whose separators are a matter of format and no part of the value.
@@ -99,10 +112,17 @@ def _pattern_mentions(text: str) -> Iterator[Mention]:
     for kind, detector in _DETECTORS.items():
         for found in detector.finditer(text):
             mention = Mention(found.start("value"), kind, found["value"])
-            if kind != "card" or luhn_sum(mention.value) % 10 == 0:
+            if _is_plausible(mention):
                 yield mention
 
 
+def _is_plausible(mention: Mention) -> bool:
+    """Not a card number with a wrong check digit, nor the blank of a form."""
+    if mention.kind == "card":
+        return luhn_sum(mention.value) % 10 == 0
+    return any(map(str.isalnum, mention.written))
+
+
 def _name_mentions(text: str) -> Iterator[Mention]:
     """A title or a given name introduces a person. Their names then count wherever they stand."""
     names = {name.lower() for found in _PERSON.finditer(text) for name in found.captures("name")}

@@ -69,6 +69,7 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             number = "".join(str(int(character, 36)) for character in f"{account}{country}00")
             return f"{country}{98 - int(number) % 97:02}{account}"
         case _:
+            value += "00" * wider if kind == "secret" else ""
             hexadecimal = set(value) <= {*string.hexdigits, ":"}
             return draws.like(value, ("abcdef" if hexadecimal else string.ascii_lowercase,))
 
