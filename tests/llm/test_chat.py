@@ -103,6 +103,18 @@ def test_the_chapters_of_a_long_conversation_equal_it_whole(spark):
         assert [value for row in chapters for value in row[name]] == whole[name]
 
 
+@pytest.mark.parametrize(
+    "numbers", [[*range(299), 2**60], [7] * 300, [None] * 300], ids=["outlier", "tied", "null"]
+)
+def test_a_long_conversation_is_spread_however_its_turns_are_numbered(spark, numbers):
+    turns = [(1, turn, "assistant", prose(n, 12)) for n, turn in enumerate(numbers)]
+    chapters = formatted(table(spark, turns), chapter_chars=2000)
+    per_task = Counter()
+    for task, text in chapters.selectExpr("spark_partition_id()", "text").collect():
+        per_task[task] += text.count("<turn>")
+    assert per_task.total() == 300 and max(per_task.values()) < 200
+
+
 def test_no_turns_give_no_conversations(spark):
     assert audit_conversations(formatted(table(spark, []))).collect() == []
 

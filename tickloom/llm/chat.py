@@ -39,6 +39,8 @@ CHAPTER_CHARS = 2**18
 
 # What a turn weighs beside its role and text when chapters are sized.
 _TURN_CHARS = 32
+# Spark samples the keys of a range partitioning, so these hold only the start of a text.
+_KEY_CHARS = 64
 _COLUMNS = ("conv_id", "chapter", "text", "input_ids", "token_starts", "token_ends", "loss_mask")
 _SCHEMA = """
     conv_id long, chapter array<long>, text string, input_ids array<int>,
@@ -60,7 +62,8 @@ def format_conversations(
     A row holds the formatted ``text`` and, per token, ``input_ids``, ``loss_mask`` and the offsets
     ``token_starts`` and ``token_ends`` in code points. The markers get the ids after the
     tokenizer's own, whose special tokens are escaped like them. ``chapter`` is null, except in the
-    rows of a conversation of more than ``chapter_chars``, which it puts in order.
+    rows of a conversation of more than ``chapter_chars``, which it puts in order. Where those are
+    cut may differ from run to run; what they add up to does not.
 
     A null role or text is empty, and rows without an id are one conversation. Every row is a turn,
     a repeated one too. Ties are ordered by role and text, and a null ``turn`` comes last. Other
@@ -72,21 +75,17 @@ def format_conversations(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    sizes = rows.groupBy("conv_id").agg(
-        *named(
-            ranges=f"ceil(sum(length(role) + length(text) + {_TURN_CHARS}L) / {chapter_chars})",
-            lowest="double(min(turn))",
-            highest="double(max(turn))",
-        )
+    size = f"sum(length(role) + length(text) + {_TURN_CHARS}L)"
+    long = rows.groupBy("conv_id").agg(*named(is_long=f"{size} > {chapter_chars}")).where("is_long")
+    # A short conversation is one key. A long one is spread by quantiles of its turns' order.
+    turn, *ties = (
+        F.expr(f"if(is_long, {key}, NULL)") for key in ("turn", "role", f"left(text, {_KEY_CHARS})")
     )
-    # A long conversation is dealt to tasks by even ranges of its turn numbers.
-    part = "coalesce(floor((turn - lowest) / (highest - lowest + 1) * ranges), ranges) AS part"
     ordered = (
-        join_on(rows, as_lookup(sizes.where("ranges > 1")), ["conv_id"], "left")
-        .selectExpr("conv_id", part, "turn", "role", "text")
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
+        join_on(rows, as_lookup(long), ["conv_id"], "left")
+        .repartitionByRange("conv_id", turn.asc_nulls_last(), *ties)
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        .selectExpr("conv_id", "if(is_long, spark_partition_id(), NULL) AS part", "role", "text")
     )
     definition = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
     work = partial(_format, definition, template, trained_role, chapter_chars)
