@@ -32,8 +32,9 @@ def brute_force(rows, min_chars, sentences):
     return Counter((i, left[i, t], len(t or "") - len(left[i, t] or "")) for i, t in rows)
 
 
-@pytest.mark.parametrize("sentences", [False, True])
-def test_lines_equal_brute_force(spark, sentences):
+@pytest.mark.parametrize(("sentences", "memory"), [(False, 10**6), (True, 10**6), (True, 5)])
+def test_lines_equal_brute_force(spark, monkeypatch, sentences, memory):
+    monkeypatch.setattr("tickloom.llm.line_dedup.REMEMBERED", memory)
     rows = odd_rows() + [
         (100 + n, f"a footer on every page\n{prose(n % 40, 50)}") for n in range(200)
     ]

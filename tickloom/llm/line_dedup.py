@@ -1,8 +1,8 @@
 """Removal of repeated lines or paragraphs across a corpus, by hashing.
 
-Only a 128-bit digest and the offsets of each unit are grouped. Each batch ranks its own units
-first and enters only its earliest of each digest, so a line in every document makes no group
-large. The texts are shuffled at most once, to meet their cuts.
+Only a 128-bit digest and the offsets of each unit are grouped. Each task reads its documents in
+order and remembers the digests that it met lately, so a line in every document enters its group
+once per task. The texts are shuffled at most once, to meet their cuts.
 
 A passage pasted into the middle of a line makes no line equal to another. So the runs of sentences
 within a unit are hashed as well, and treated in the same way.
@@ -12,7 +12,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 from tickloom.functions.expressions import BEFORE, named, over
 from tickloom.llm.editing import apply_edits
 from tickloom.llm.rows import DOCUMENT_KEY, TEXT_HASH, restore, with_findings
-from tickloom.llm.tasks import Columns, columns_of, map_texts, rows_in
+from tickloom.llm.tasks import Columns, columns_of, map_partitions, rows_in, small_batches
 
 # A unit, together with the line breaks that end it. Paragraphs end at a blank line.
 UNITS = {
@@ -30,6 +30,10 @@ UNITS = {
     "paragraph": re.compile(r"(?:[^\S\n]*+\S[^\n]*+\n?)++(?:[^\S\n]*+\n)*+|\s++"),
 }
 
+# A task forgets a digest only after this many others, and holds at most twice as many.
+REMEMBERED = 2**19
+
+_UNITS_PER_BATCH = 2**15
 _SENTENCE_END = re.compile(r"""[.!?。！？](?:["')»”]*+\s++|(?<=[。！？]))(?=\S)""")
 _UNIT_COLUMNS = (*DOCUMENT_KEY, "start", "stop", "digest")
 _UNIT_SCHEMA = "doc_id long, text_hash long, start int, stop int, digest binary"
@@ -52,9 +56,10 @@ def remove_repeated_units(
     if unit not in UNITS or min_chars < 1:
         raise ValueError(f"unit must be one of {', '.join(UNITS)}, and min_chars at least 1")
     keyed = docs.selectExpr("bigint(doc_id) AS doc_id", TEXT_HASH, "text")
-    # In this order a batch meets its earliest units first, and a retry cuts the same batches.
+    # In this order a task meets its earliest units first, and a retry decides the same.
     keyed = keyed.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text_hash")
-    units = map_texts(keyed, _Splitter(UNITS[unit], min_chars, sentences).of_batch, _UNIT_SCHEMA)
+    splitter = _Splitter(UNITS[unit], min_chars, sentences, REMEMBERED)
+    units = map_partitions(keyed, splitter.of_partition, _UNIT_SCHEMA)
     group = ["digest", "if(digest IS NULL, xxhash64(doc_id, text_hash, start), 0)"]
     place = f"rank() {over(group, 'doc_id NULLS LAST, text_hash, start')}"
     later = units.selectExpr("*", f"digest IS NULL OR {place} > 1 AS later").where("later")
@@ -87,16 +92,24 @@ class _Splitter:
     unit: re.Pattern
     min_chars: int
     sentences: bool
+    remembered: int
+
+    def of_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        distinct = (row for row, _ in groupby(rows_in(small_batches(batches))))
+        for units in batched(self._of_documents(distinct), _UNITS_PER_BATCH):
+            yield columns_of(units, _UNIT_COLUMNS)
 
-    def of_batch(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """The batch's units. One that repeats an earlier one of the batch has no digest."""
-        units, seen = [], set()
-        for doc_id, text_hash, text in dict.fromkeys(rows_in([batch])):
+    def _of_documents(self, documents: Iterator[tuple]) -> Iterator[tuple]:
+        """The documents' units. One that is known to repeat an earlier one has no digest."""
+        recent, older = set(), set()
+        for doc_id, text_hash, text in documents:
             for start, stop, wording in self._of_text(text or ""):
                 digest = xxh3_128_digest(wording.encode())
-                units.append((doc_id, text_hash, start, stop, None if digest in seen else digest))
-                seen.add(digest)
-        yield columns_of(units, _UNIT_COLUMNS)
+                known = digest in recent or digest in older
+                yield doc_id, text_hash, start, stop, None if known else digest
+                recent.add(digest)
+                if len(recent) >= self.remembered:
+                    recent, older = set(), recent
 
     def _of_text(self, text: str) -> Iterator[tuple[int, int, str]]:
         for unit in self.unit.finditer(text):
