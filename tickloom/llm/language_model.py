@@ -3,7 +3,7 @@
 Tokens are words with A to Z in lower case, followed by one end token. Every n-gram of the training
 texts is counted, and none is pruned. Single tokens keep exact counts, by their 64-bit hash, and
 longer n-grams go into the filter. Each batch is counted before the shuffle, so a word in every
-document costs one record per batch, and each shard of the model is built by one task.
+document costs one record per batch, and each shard's task adds up its records as they arrive.
 
 A model that measures little enough is broadcast and scores without a shuffle. A larger one stays
 in its shards, and blocks of documents send their distinct n-grams to be probed there. Both ways
@@ -33,6 +33,7 @@ from tickloom.llm.tasks import (
     part_of,
     per_part,
     senders,
+    stream_parts,
     text_bytes,
     unpack,
 )
@@ -49,6 +50,9 @@ _PORTION_BYTES = 8 * 2**20
 _SHARD_SCHEMA = "part int, filter binary, words binary, counts binary, n_tokens long, n_texts long"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+# Distinct keys in order, and the count of each.
+type _Totals = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -95,7 +99,7 @@ def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> L
     count = partial(_count, settings.order, parts, 0)
     counts = map_texts(docs.select("text"), count, _parcel_schema("key", "count"))
     build = partial(_build_shard, code=settings.code)
-    shards = staged(per_part([counts], parts, build, _SHARD_SCHEMA), "language-model")
+    shards = staged(stream_parts(counts, parts, build, _SHARD_SCHEMA), "language-model")
     n_bytes, *totals = shards.selectExpr(
         "sum(length(filter) + length(words) + length(counts))",
         "sum(n_texts)",
@@ -277,11 +281,21 @@ def _count(
     yield _labelled(parcels, of_words=False)
 
 
-def _build_shard(part: int, parcels: pa.Table, code: LogFrequencyCode) -> Iterator[Columns]:
-    (words, counts), grams = (
-        arrays.sum_by_key(unpack(own, "key", dtype), unpack(own, "count", np.int32))
-        for own, dtype in zip(_words_and_grams(parcels), (np.uint64, np.uint32))
+def _add_counts(totals: _Totals, parcels: pa.Table) -> _Totals:
+    keys, counts = totals
+    return arrays.sum_by_key(
+        np.append(keys, unpack(parcels, "key", keys.dtype)),
+        np.append(counts, unpack(parcels, "count", np.int32)),
     )
+
+
+def _build_shard(
+    part: int, tables: Iterator[pa.Table], code: LogFrequencyCode
+) -> Iterator[Columns]:
+    totals = [(np.empty(0, dtype), np.empty(0, np.int64)) for dtype in (np.uint64, np.uint32)]
+    for parcels in tables:
+        totals = list(map(_add_counts, totals, _words_and_grams(parcels)))
+    (words, counts), grams = totals
     yield {
         "part": [part],
         "filter": [code.build_shard(*grams).tobytes()],
@@ -298,17 +312,22 @@ def _score_at_shards(docs: DataFrame, shards: DataFrame, statistics: Statistics)
     ask = partial(_count, statistics.settings.order, statistics.shard_count)
     asked = per_part([blocks], parts, ask, _parcel_schema("key"))
     answer = partial(_answer, statistics)
-    told = per_part([asked, shards], statistics.shard_count, answer, _parcel_schema("value"))
+    with_shards = asked.unionByName(shards, allowMissingColumns=True)
+    told = stream_parts(with_shards, statistics.shard_count, answer, _parcel_schema("value"))
     return per_part([blocks, told], parts, partial(_score_block, statistics), _SCORE_SCHEMA)
 
 
-def _answer(statistics: Statistics, part: int, asked: pa.Table, own: pa.Table) -> Iterator[Columns]:
-    reader = _Reader(statistics, [_Portion.of([shard]) for shard in own.to_pylist()])
-    words, grams = _words_and_grams(asked)
-    counts = reader.word_counts(unpack(words, "key", np.uint64))
-    yield _labelled(pack(senders(words, "key", np.uint64), part, value=counts), of_words=True)
-    levels = reader.levels(unpack(grams, "key", np.uint32).astype(np.uint64) | part << 32)
-    yield _labelled(pack(senders(grams, "key", np.uint32), part, value=levels), of_words=False)
+def _answer(statistics: Statistics, part: int, tables: Iterator[pa.Table]) -> Iterator[Columns]:
+    """The shard has no sender, and so arrives ahead of all questions."""
+    reader = _Reader(statistics, [])
+    for rows in tables:
+        if not rows["sender"][0].is_valid:
+            reader, rows = _Reader(statistics, [_Portion.of(rows[:1].to_pylist())]), rows[1:]
+        words, grams = _words_and_grams(rows)
+        counts = reader.word_counts(unpack(words, "key", np.uint64))
+        yield _labelled(pack(senders(words, "key", np.uint64), part, value=counts), of_words=True)
+        levels = reader.levels(unpack(grams, "key", np.uint32).astype(np.uint64) | part << 32)
+        yield _labelled(pack(senders(grams, "key", np.uint32), part, value=levels), of_words=False)
 
 
 def _score_block(

@@ -12,7 +12,8 @@ have equal anchors, and neighbouring windows mostly share one and travel as a si
 4. Owners sort the suffixes and report those whose longest previous factor is a whole window.
 5. Blocks cut these windows out.
 
-Hashes only route. Every match is established on the bytes.
+Hashes only route. Every match is established on the bytes. Owners read their input as a stream and
+let go of what is decided, so a passage in every block does not fill their memory.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,7 @@ from tickloom.llm.tasks import (
     part_of,
     per_part,
     senders,
+    stream_parts,
     unpack,
     unpack_strings,
 )
@@ -74,9 +76,9 @@ def remove_repeated_strings(
     tallies = parcel_schema("tag", "weight")
     cargo = parcel_schema(*_VERDICT, "rank", "lane", "text")
     anchors = per_part([blocks], parts, steps.report_anchors, tallies)
-    shared = per_part([anchors], parts, steps.find_shared, tallies)
+    shared = stream_parts(anchors, parts, steps.find_shared, tallies)
     stretches = per_part([blocks, shared], parts, steps.send_stretches, cargo)
-    repeats = per_part([stretches], parts, steps.find_repeats, parcel_schema(*_VERDICT))
+    repeats = stream_parts(stretches, parts, steps.find_repeats, parcel_schema(*_VERDICT))
     cleaned = per_part([blocks, repeats], parts, steps.cut_repeats, _RESULT_SCHEMA)
     return cleaned.selectExpr("*", "make_valid_utf8(string(kept)) AS text")
 
@@ -156,15 +158,22 @@ class _Steps:
         keys, weight = arrays.sum_by_key(self._keys(route), -(-count // self.window))
         yield pack(keys >> 32, block, tag=keys.astype(np.uint32), weight=weight.astype(np.int32))
 
-    def find_shared(self, owner: int, reports: pa.Table) -> Iterator[Columns]:
-        tag = unpack(reports, "tag", np.uint32)
-        anchor = arrays.codes_of(tag)
-        weight = np.bincount(anchor, unpack(reports, "weight", np.int32))[anchor]
-        shared = weight > 1
-        weight = np.minimum(weight[shared], self.crowded + 1).astype(np.int32)
-        yield pack(
-            senders(reports, "tag", np.uint32)[shared], owner, tag=tag[shared], weight=weight
-        )
+    def find_shared(self, owner: int, tables: Iterator[pa.Table]) -> Iterator[Columns]:
+        """A report waits for its anchor's total only until the anchor proves to be crowded."""
+        waiting, crowded_tags = [], np.empty(0, np.uint32)
+        for reports in tables:
+            tag, weight = unpack(reports, "tag", np.uint32), unpack(reports, "weight", np.int32)
+            arrived = senders(reports, "tag", np.uint32), tag, weight
+            block, tag, weight = map(np.concatenate, zip(*waiting, arrived))
+            anchor = arrays.codes_of(tag)
+            total = np.bincount(anchor, weight)[anchor]
+            crowded = (total > self.crowded) | np.isin(tag, crowded_tags)
+            total = np.where(crowded, self.crowded + 1, total).astype(np.int32)
+            yield pack(block[crowded], owner, tag=tag[crowded], weight=total[crowded])
+            waiting = [(block[~crowded], tag[~crowded], weight[~crowded])]
+            crowded_tags = np.union1d(crowded_tags, tag[crowded])
+        shared = (total > 1) & ~crowded
+        yield pack(block[shared], owner, tag=tag[shared], weight=total[shared])
 
     def send_stretches(self, number: int, docs: pa.Table, replies: pa.Table) -> Iterator[Columns]:
         block = _Block(docs, self.window)
@@ -183,28 +192,30 @@ class _Steps:
         windows = _Stretches(start, count, arrays.hashes_of(block.bytes_of(start, count)))
         yield self._parcels(number, block, windows, block.sources(windows))
 
-    def find_repeats(self, owner: int, parcels: pa.Table) -> Iterator[Columns]:
-        block = senders(parcels, "start", np.int32)
-        start, count, source = (unpack(parcels, name, np.int32) for name in _VERDICT)
-        done = source != _UNDECIDED
-        yield _verdicts(block[done], owner, start[done], count[done], source[done])
-
-        block, start, count = block[~done], start[~done], count[~done]
-        rank = unpack(parcels, "rank", np.int64)[~done]
-        lane = unpack(parcels, "lane", np.uint8)[~done]
-        data = unpack_strings(parcels, "text")
-        offset = arrays.bounds_of(count + self.window - 1)
-        repeated = np.zeros(len(data), bool)
-        for lanes in arrays.portions(np.bincount(lane, count).astype(np.int64), _CHUNK):
-            chosen = np.flatnonzero((lane >= lanes.start) & (lane < lanes.stop))
-            suffixes = arrays.ranges(offset[chosen], count[chosen])
-            positions = np.repeat(rank[chosen], count[chosen])
-            factors = longest_previous_factors(data, suffixes, positions, self.window)
-            repeated[suffixes] = factors == self.window
-        first, stop = arrays.spans_of(repeated)
-        home = np.searchsorted(offset, first, "right") - 1
-        at = start[home] + first - offset[home]
-        yield _verdicts(block[home], owner, at, stop - first, np.full(len(at), _REPEATED))
+    def find_repeats(self, owner: int, tables: Iterator[pa.Table]) -> Iterator[Columns]:
+        """Only stretches with the earliest occurrence of some window stay for the next table."""
+        staying = []
+        for parcels in tables:
+            block = senders(parcels, "start", np.int32)
+            start, count, source = (unpack(parcels, name, np.int32) for name in _VERDICT)
+            done = source != _UNDECIDED
+            yield _verdicts(block[done], owner, start[done], count[done], source[done])
+
+            rank, lane = unpack(parcels, "rank", np.int64), unpack(parcels, "lane", np.uint8)
+            arrived = [values[~done] for values in (block, start, count, rank, lane)]
+            arrived.append(unpack_strings(parcels, "text"))
+            *fields, data = map(np.concatenate, zip(*staying, arrived))
+            block, start, count, rank, lane = fields
+            offset = arrays.bounds_of(count + self.window - 1)
+            repeated = self._repeated_windows(data, offset, count, rank, lane)
+            first, stop = arrays.spans_of(repeated)
+            home = np.searchsorted(offset, first, "right") - 1
+            at = start[home] + first - offset[home]
+            yield _verdicts(block[home], owner, at, stop - first, np.full(len(at), _REPEATED))
+
+            stays = np.bincount(home, stop - first, len(count)) < count
+            own_bytes = data[np.repeat(stays, np.diff(offset))]
+            staying = [(*(values[stays] for values in fields), own_bytes)]
 
     def cut_repeats(self, _: int, docs: pa.Table, verdicts: pa.Table) -> Iterator[Columns]:
         block = _Block(docs, self.window)
@@ -231,6 +242,24 @@ class _Steps:
             "kept": arrays.binary_array(block.data[keep], kept_bounds),
         }
 
+    def _repeated_windows(
+        self,
+        data: np.ndarray,
+        offset: np.ndarray,
+        count: np.ndarray,
+        rank: np.ndarray,
+        lane: np.ndarray,
+    ) -> np.ndarray:
+        """Where in ``data`` a window starts that a stretch of smaller rank holds too."""
+        repeated = np.zeros(len(data), bool)
+        for lanes in arrays.portions(np.bincount(lane, count).astype(np.int64), _CHUNK):
+            chosen = np.flatnonzero((lane >= lanes.start) & (lane < lanes.stop))
+            suffixes = arrays.ranges(offset[chosen], count[chosen])
+            positions = np.repeat(rank[chosen], count[chosen])
+            factors = longest_previous_factors(data, suffixes, positions, self.window)
+            repeated[suffixes] = factors == self.window
+        return repeated
+
     def _keys(self, routes: np.ndarray) -> np.ndarray:
         """An anchor is known by its owner and 32 more bits. A clash only makes needless work."""
         return part_of(routes, self.parts).astype(np.uint64) << 32 | routes.astype(np.uint32)

@@ -6,7 +6,7 @@ another, each field packed as raw bytes, so a shuffle pays per parcel and not pe
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from io import BytesIO
-from itertools import chain
+from itertools import chain, groupby, pairwise
 from math import ceil
 from pathlib import Path
 from uuid import uuid4
@@ -29,6 +29,9 @@ from tickloom.workspace import shared_folder, staged
 # A function sees about this much text at once, which bounds its working memory.
 BATCH_BYTES = 2**21
 
+# A part that is streamed arrives in tables of at most about this size.
+STREAM_BYTES = 32 * 2**20
+
 # Unless the session says otherwise, it is told to hand over little more than that at a time.
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -142,10 +145,8 @@ def per_part(
     frames: list[DataFrame], parts: int, work: Callable[..., Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call ``work(part, *tables)`` with the rows that one or two frames have for each ``part``."""
-    spark = frames[0].sparkSession
-    layout = _prepare(spark, schema)
-    tasks = max(_shuffle_partitions(spark), parts // _PARTS_PER_TASK)
-    first, *others = (frame.repartitionById(tasks, "part").groupBy("part") for frame in frames)
+    layout = _prepare(frames[0].sparkSession, schema)
+    first, *others = (_dealt(frame, parts).groupBy("part") for frame in frames)
 
     def run(key, *tables):
         found = work(key[0].as_py(), *tables)
@@ -156,6 +157,32 @@ def per_part(
     return first.applyInArrow(lambda key, table: run(key, table), schema)
 
 
+def stream_parts(
+    frame: DataFrame,
+    parts: int,
+    work: Callable[[int, Iterator[pa.Table]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Call ``work(part, tables)`` with a part's parcels by ``sender``, a bounded table at a time.
+
+    A key that occurs everywhere brings its owner a parcel from every sender, and their number grows
+    with the corpus. So owners fold their parcels as they arrive and never hold them all.
+    """
+    limit = STREAM_BYTES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        runs = (
+            batch[start:stop]
+            for batch in batches
+            for start, stop in pairwise(run_bounds(batch["part"].to_numpy()).tolist())
+        )
+        for part, own in groupby(runs, lambda rows: rows["part"][0].as_py()):
+            tables = map(pa.Table.from_batches, bundles(own, lambda rows: rows.nbytes, limit))
+            yield from work(part, tables)
+
+    return map_partitions(_dealt(frame, parts).sortWithinPartitions("part", "sender"), run, schema)
+
+
 def parcel_schema(*fields: str) -> str:
     return ", ".join(["part int", "sender int", *(f"{field} binary" for field in fields)])
 
@@ -204,6 +231,11 @@ def _compress(strings: bytes) -> bytes:
     return b"\1" + zstandard.compress(strings, 1)
 
 
+def _dealt(frame: DataFrame, parts: int) -> DataFrame:
+    tasks = max(_shuffle_partitions(frame.sparkSession), parts // _PARTS_PER_TASK)
+    return frame.repartitionById(tasks, "part")
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
