@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpora import bag, documents, odd_rows, prose, rank
 from tickloom.llm.line_dedup import remove_repeated_units
+from tickloom.llm.queries import repeated_line_removal
 
 
 def wording(text):
@@ -25,7 +26,7 @@ def brute_force(rows, min_chars, sentences):
     for doc_id, text in sorted(set(rows), key=lambda row: rank(row[0])):
         gone = set()
         for start, stop in sorted(set(spans_of_units(text or "", min_chars, sentences))):
-            if len(unit := wording(text[start:stop])) >= min_chars and unit in seen:
+            if (unit := wording(text[start:stop])) and unit in seen:
                 gone.update(range(start, stop))
             seen.add(unit)
         left[doc_id, text] = text and "".join(c for at, c in enumerate(text) if at not in gone)
@@ -48,7 +49,44 @@ def test_cuts_keep_their_offsets_in_the_original(spark):
     cleaned = remove_repeated_units(documents(spark, rows), min_chars=9)
     first, second = cleaned.sort("doc_id").collect()
     assert (first.text, first.removed) == (rows[0][1], [])
-    assert (second.text, second.removed) == ("😀 é\nintro\nend", [(4, 21)])
+    assert (second.text, second.removed) == ("😀 é\nend", [(4, 27)])
+
+
+def test_short_lines_stay_only_where_they_first_occur(spark, tmp_path):
+    # The documents and their licence notices are made up for the test.
+    notices = [
+        "Licensed under the Apache License, Version 2.0.",
+        "Released under the MIT License.",
+        "Licensed under CC BY-NC 4.0.",
+        "All rights reserved.",
+        "©",
+    ]
+    rows = [(n, f"Page {n}\n{notices[n % 5]}") for n in range(30)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = repeated_line_removal(spark, str(tmp_path))
+    assert bag(cleaned, "doc_id", "text") == Counter(
+        rows[:5] + [(n, f"Page {n}\n") for n in range(5, 30)]
+    )
+
+
+def test_a_passage_of_short_lines_goes_whole(spark):
+    passage = prose(1, 60, per_line=3)
+    assert max(map(len, passage.split("\n"))) < 50
+    rows = [(1, passage), (2, f"Before\n{passage}\nAfter")]
+    first, second = remove_repeated_units(documents(spark, rows)).sort("doc_id").collect()
+    assert (first.text, first.removed) == (passage, [])
+    assert (second.text, second.removed) == ("Before\nAfter", [(7, len(passage) + 1)])
+
+
+@pytest.mark.parametrize(
+    ("unit", "left"),
+    [("line", " \n\nYes. It snows.\n \n"), ("paragraph", " \nYes. It snows.\n \n")],
+    ids=["line", "paragraph"],
+)
+def test_blank_lines_and_short_sentences_within_a_new_line_stay(spark, unit, left):
+    rows = [(1, " \nYes.\n\nYes. It rains."), (2, " \nYes.\n\nYes. It snows.\n \nYES.")]
+    cleaned = remove_repeated_units(documents(spark, rows), unit)
+    assert bag(cleaned, "doc_id", "text") == Counter([rows[0], (2, left)])
 
 
 def test_a_passage_within_a_line_goes_from_its_first_whole_sentence(spark):

@@ -44,9 +44,9 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Keep only the earliest occurrence of each line or paragraph, by id and then by offset.
 
-    Units are equal if they agree after NFKC, case folding and the collapsing of white space. Those
-    then shorter than ``min_chars`` can recur by chance and always stay. With ``sentences``, each
-    sentence and as many after it as reach that length form a unit too.
+    Units are equal if they agree after NFKC, case folding and the collapsing of white space. A line
+    or paragraph counts however short it is, but blank ones always stay. With ``sentences``, each
+    sentence within it and as many after it as reach ``min_chars`` form a unit too.
 
     ``text`` becomes what is left. ``removed`` lists the maximal cuts by ``start`` and ``length`` in
     code points of the original text, and ``n_removed`` is their total length. A text without cuts,
@@ -116,7 +116,7 @@ class _Splitter:
             ends = _SENTENCE_END.finditer(text, *unit.span()) if self.sentences else ()
             edges = [unit.start(), *(end.end() for end in ends), unit.end()]
             parts = [_normalise(text[start:stop]) for start, stop in pairwise(edges)]
-            if len(whole := " ".join(parts)) < self.min_chars:
+            if not (whole := " ".join(parts)):
                 continue
             yield *unit.span(), whole
             for first, run in enumerate(parts):
