@@ -4,19 +4,23 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import NOON, minute, response, responses, tick, ticks
 from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
-from tickloom.jobs.merge import append_ticks
+from tickloom.jobs.merge import append_ticks, append_unseen_snapshots
 from tickloom.operators import slices
 from tickloom.operators.alerts import alerts_at_ticks
 from tickloom.operators.conversion import check_conversions
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.pruning import in_periods_of
+from tickloom.operators.snapshots import first_ticks
 from tickloom.plans import bars, feeds, indicators, ingest, markets, monitoring
 from tickloom.session import overriding
 from tickloom.sources.landing import land_responses, read_responses
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.replay import replay_ticks
 from tickloom.workspace import cut_lineage, new_folder, shared_folder
 
 
@@ -131,6 +135,64 @@ def test_a_hot_day_is_written_by_several_tasks(hot_copies, at):
     assert len(append_ticks(hot_copies, at("ticks")).read().inputFiles()) > 1
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plans of the rows that are written as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def assert_one_shuffle_before_any_sort(plan: str) -> None:
+    assert steps(plan).count("Exchange") == 1
+    assert steps(plan).index("Exchange") < steps(plan).index("Sort")
+
+
+def test_unseen_snapshots_reach_their_table_in_one_shuffle(spark, at, written_plans):
+    append_unseen_snapshots(ticks(tick(NOON), tick(None), first_id=8), at("ticks"))
+    batch = ticks(tick(NOON), tick(None), tick(minute(1)), tick(minute(1)))
+    assert values_of(append_unseen_snapshots(batch, at("ticks")).read(), "id") == [3, 8, 9]
+    assert_one_shuffle_before_any_sort(written_plans[-1])
+
+
+def test_more_snapshots_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_TASK_ROWS", 50)
+    for count in (200, 800):
+        kept = first_ticks(ticks(*(tick(NOON, base=str(n)) for n in range(count))))
+        tasks = values_of(kept, "spark_partition_id()")
+        assert [tasks.count(task) for task in set(tasks)] == [50] * (count // 50)
+
+
+def test_a_hot_snapshot_is_shrunk_before_its_shuffle(hot_copies, monkeypatch, plan_of):
+    monkeypatch.setattr(slices, "MAX_TASK_ROWS", 1000)
+    others = ticks(tick(minute(1)), tick(minute(1)), tick(None), first_id=30000)
+    kept = first_ticks(hot_copies.unionByName(others), copies="count(*)")
+    assert "SortAggregate Exchange" in " ".join(steps(plan_of(kept)))
+    assert values_of(kept, "id", "copies") == [(1, 20000), (30000, 2), (30002, 1)]
+
+
+def test_a_replay_writes_mixed_deliveries_side_by_side(spark, monkeypatch):
+    setting, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    open_files, batches = [], []
+
+    def recording(writer, *args, **options):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, *args, **options)
+
+    def job(feed):
+        return StreamJob(feed, lambda rows, _: batches.append(values_of(rows, "id")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    replay_ticks(ticks(*[tick(NOON)] * 6).selectExpr("*", "id % 3 AS delivery").coalesce(1), job)
+    assert batches == [[3, 6], [1, 4], [2, 5]]
+    assert open_files[0] > len(batches) and spark.conf.get(setting) == "0"
+
+
 def test_unlisted_coins_are_pruned_as_folders(spark, at, plan_of):
     land_responses(responses(response(1, [])), at("landing"))
     plan = plan_of(read_responses(spark, at("landing"), ["aaa", "bbb"]))

@@ -62,7 +62,7 @@ def ingest(
         if drop_repeats:
             same_days = ticks.read(ticks.partitions_of(valid))
             fresh = unseen_snapshots(valid, in_periods_of(same_days, valid, HOUR))
-        ticks.add(fresh, last_id, batch)
+        ticks.add(fresh, last_id, batch, rebalance=not drop_repeats)
         if then:
             then(valid)
 

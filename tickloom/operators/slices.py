@@ -7,8 +7,9 @@ connect the slices through a summary row each or through a short overlap.
 
 from collections.abc import Iterable
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import period_number
 from tickloom.functions.expressions import SO_FAR, named, over
@@ -19,10 +20,20 @@ SERIES_SLICE = ("slice", *SERIES)
 
 MAX_SLICE_TICKS = 20_000_000
 
+# A whole tick takes about 500 bytes in a sort, many times its size in a file or a shuffle.
+MAX_TASK_ROWS = 250_000
+_MIN_TASK_ROWS = 10_000
+
 # Each length divides a day, and the shortest has room for only a million instants.
 _LENGTHS = tuple(timedelta(seconds=seconds) for seconds in (3600, 600, 60, 10, 1))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to give each ``MAX_TASK_ROWS`` at most, and to use all cores where that pays."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
+    return max(1, busy_cores, ceil(rows / MAX_TASK_ROWS))
+
+
 def slice_length(ticks: DataFrame) -> timedelta:
     """The longest length at which no slice holds more than ``MAX_SLICE_TICKS`` ticks.
 
