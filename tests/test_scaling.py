@@ -10,6 +10,7 @@ from tests.building import NOON, minute, response, responses, tick, ticks
 from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
 from tickloom.jobs.merge import append_ticks, append_unseen_snapshots
+from tickloom.jobs.upkeep import write_deduplicated
 from tickloom.operators import slices
 from tickloom.operators.alerts import alerts_at_ticks
 from tickloom.operators.conversion import check_conversions
@@ -160,6 +161,12 @@ def test_unseen_snapshots_reach_their_table_in_one_shuffle(spark, at, written_pl
     assert_one_shuffle_before_any_sort(written_plans[-1])
 
 
+def test_deduplicating_sorts_no_whole_input_split(spark, at, written_plans):
+    kept = write_deduplicated(ticks(tick(NOON, 1), tick(NOON, 2), tick(None)), at("kept")).read()
+    assert values_of(kept, "id", "copies", "conflicting") == [(1, 2, True), (3, 1, False)]
+    assert_one_shuffle_before_any_sort(written_plans[-1])
+
+
 def test_more_snapshots_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(slices, "MAX_TASK_ROWS", 50)
     for count in (200, 800):
