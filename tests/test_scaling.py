@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tests.building import NOON, minute, response, responses, tick, ticks
 from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
-from tickloom.jobs.merge import append_ticks, append_unseen_snapshots
+from tickloom.jobs.merge import append_ticks, append_unseen_snapshots, upsert_snapshots
 from tickloom.jobs.upkeep import write_deduplicated
 from tickloom.operators import slices
 from tickloom.operators.alerts import alerts_at_ticks
@@ -20,6 +20,7 @@ from tickloom.operators.snapshots import first_ticks
 from tickloom.plans import bars, feeds, indicators, ingest, markets, monitoring
 from tickloom.session import overriding
 from tickloom.sources.landing import land_responses, read_responses
+from tickloom.sources.table import Table
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.replay import replay_ticks
 from tickloom.workspace import cut_lineage, new_folder, shared_folder
@@ -167,6 +168,20 @@ def test_deduplicating_sorts_no_whole_input_split(spark, at, written_plans):
     assert_one_shuffle_before_any_sort(written_plans[-1])
 
 
+def test_loading_snapshots_sorts_no_whole_input_split(spark, at, written_plans):
+    upsert_snapshots(ticks(tick(NOON, last_fetch_at=NOON), tick(NOON), tick(None)), at("table"))
+    assert values_of(Table(spark, at("table")).read(), "id") == [1, 3]
+    assert_one_shuffle_before_any_sort(written_plans[-1])
+
+
+def test_a_hot_snapshot_replaces_its_stored_row(spark, at, hot_copies, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_TASK_ROWS", 1000)
+    upsert_snapshots(ticks(tick(NOON), tick(minute(1))), at("table"))
+    upsert_snapshots(hot_copies, at("table"))
+    stored = Table(spark, at("table")).read()
+    assert values_of(stored, "id", "first_load", "last_load") == [(2, 1, 1), (20000, 1, 2)]
+
+
 def test_more_snapshots_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(slices, "MAX_TASK_ROWS", 50)
     for count in (200, 800):
