@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.building import NOON, minute, response, responses, tick, ticks
+from tests.building import NOON, minute, response, responses, tick, ticks, windows
 from tests.comparing import assert_same_rows, run_sql, values_of
 from tickloom.functions.clock import DAY
 from tickloom.jobs.merge import append_ticks, append_unseen_snapshots, upsert_snapshots
 from tickloom.jobs.upkeep import write_deduplicated
 from tickloom.operators import slices
 from tickloom.operators.alerts import alerts_at_ticks
+from tickloom.operators.backtests import threshold_sweep
 from tickloom.operators.conversion import check_conversions
 from tickloom.operators.joins import as_lookup
 from tickloom.operators.pruning import in_periods_of
@@ -106,6 +107,18 @@ def test_no_python_no_cross_join_and_no_single_task(spark, sample_dir, plan_of,
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_the_sweep_spreads_one_long_series_and_judges_each_mark_once(spark, monkeypatch, plan_of):
+    # Fifteen days in which the price doubles or halves on every full hour.
+    history = ticks(*windows(*(100 * (1 + n // 12 % 2) for n in range(4320))))
+    monkeypatch.setattr(slices, "MAX_TASK_ROWS", 432)
+    sweep = threshold_sweep(history, thresholds=[10]).where("metric = 'price'")
+    assert re.search(r"hashpartitioning\(slice#[^)]*, 10\)", plan_of(sweep))
+    counts = values_of(sweep, "window_minutes", "n_compared", "n_alerts", "n_series")
+    assert counts == [(5, 4319, 359, 1), (15, 1439, 359, 1), (60, 359, 359, 1)]
+    uneven = threshold_sweep(history, (45, 80), [10]).where("metric = 'price'")
+    assert values_of(uneven, "window_minutes", "n_compared") == [(45, 479), (80, 269)]
+
+
 def test_replaying_runs_is_an_equi_join_that_shuffles_only_sums(spark, sample_dir, plan_of):
     plan = plan_of(monitoring.monitor_replay_runs(spark, sample_dir))
     in_order = [steps(plan).index(s) for s in ("BroadcastHashJoin", "HashAggregate", "Exchange")]

@@ -6,7 +6,7 @@ from math import gcd
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.clock import MINUTE, micros, period_end, shifted, utc_date
+from tickloom.functions.clock import MINUTE, micros, period_end, period_number, shifted, utc_date
 from tickloom.functions.exact import Mean, Percent, means_differ, percent, percent_change
 from tickloom.functions.expressions import named, over
 from tickloom.operators.alerts import CAN_ALERT, CURRENT, PREVIOUS, by_metric
@@ -21,8 +21,11 @@ from tickloom.operators.changes import (
     window_totals,
     with_previous,
 )
+from tickloom.operators.slices import SERIES_SLICE, task_count
 from tickloom.schema import SERIES
 
+_WINDOWS_PER_SLICE = 168
+
 
 def threshold_sweep(
     ticks: DataFrame,
@@ -31,31 +34,43 @@ def threshold_sweep(
 ) -> DataFrame:
     """Comparisons, alerts and alerting series for every window length, metric and threshold.
 
-    The ticks are read once, into windows that divide all the lengths.
+    The ticks are summed once, into windows that divide all the lengths. These are compared within
+    slices of time, in as many tasks as the number of ticks asks for. A slice judges the marks that
+    lie in it, and for that also gets the two longest windows before its start.
     """
     lengths = f"explode(array({', '.join(map(str, set(window_minutes)))})) AS window_minutes"
     levels = [percent(level) for level in sorted({Decimal(str(t)) for t in thresholds})]
     length = f"(window_minutes * {micros(MINUTE)}L)"
     end = f"timestamp_micros(unix_micros(as_of) + pmod(-unix_micros(as_of), {length}))"
-    keys = (*SERIES, "window_minutes")
+    keys = (*SERIES_SLICE, "window_minutes")
+
+    longest = max(window_minutes) * MINUTE
+    own = period_number("as_of", _WINDOWS_PER_SLICE * longest)
+    reached = period_number(shifted("as_of", 2 * longest), _WINDOWS_PER_SLICE * longest)
+    spark = ticks.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, task_count(spark, ticks.count()))
 
     windows = (
         window_totals(ticks.where(CAN_ALERT), gcd(*window_minutes) * MINUTE)
-        .repartition(*SERIES)
+        .selectExpr("*", f"explode(sequence({own}, {reached})) AS slice")
+        .repartition(tasks, *SERIES_SLICE)
         .selectExpr("*", lengths)
         .groupBy(*keys, *named(as_of=end))
         .agg(*named(**{name: f"sum({name})" for name in metric_totals()}))
     )
     previous_mark = f"timestamp_micros(unix_micros(as_of) - {length})"
     counts = ", ".join(f"count_if({means_differ(CURRENT, PREVIOUS, level)})" for level in levels)
+    sums = ", ".join(f"sum(alerts[{level}])" for level in range(len(levels)))
     per_series = (
         by_metric(with_previous(windows, metric_totals(), previous_mark, keys))
-        .where(f"{CURRENT.total} IS NOT NULL AND {PREVIOUS.total} != 0")
+        .where(f"slice = {own} AND {CURRENT.total} IS NOT NULL AND {PREVIOUS.total} != 0")
         .groupBy(*keys, "metric")
         .agg(*named(compared="count(*)", alerts=f"array({counts})"))
+        .groupBy(*SERIES, "window_minutes", "metric")
+        .agg(*named(compared="sum(compared)", alerts=f"array({sums})"))
     )
     # A setting without a single comparison still gets its row.
-    every_setting = ticks.sparkSession.sql(f"SELECT {lengths}").selectExpr(
+    every_setting = spark.sql(f"SELECT {lengths}").selectExpr(
         "*", f"explode(array({', '.join(map(repr, METRICS))})) AS metric"
     )
     return (
